@@ -1,0 +1,15 @@
+"""A writable warehouse for plans that start from a snapshot."""
+
+from collections.abc import Iterable
+
+from forgelake.schemas import TableSpec
+from forgelake.sources.scratch import Scratch
+from forgelake.sources.snapshot import Snapshot
+from forgelake.sources.warehouse import Warehouse
+
+
+def working_copy(snapshot: Snapshot, tables: Iterable[TableSpec] = (), location: str | None = None) -> Warehouse:
+    """A warehouse that has adopted some of the snapshot's tables; in scratch space if no location is given."""
+    warehouse = Warehouse(snapshot.spark, location or Scratch(snapshot.spark).path("warehouse"))
+    warehouse.set_up(snapshot, tables)
+    return warehouse
