@@ -3,6 +3,8 @@
 Payloads mix types freely: a typed ``from_json`` would lose a whole list over one odd element.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,18 +69,29 @@ class JsonValue:
         """A JSON string's content; null for every other type."""
         return F.when(self._stored_as() == "STRING", self.text())
 
-    def strict_integer(self) -> Column:
-        """A 64-bit integer written as a whole number or a string of digits; otherwise null."""
-        well_formed = (self._stored_as() == "BIGINT") | self.strict_text().rlike(r"^\d+\z")
-        return F.when(well_formed, self.cast("bigint"))
+    def pick(self, types: Mapping[str, str]) -> Column:
+        """The values at several dotted paths, converted to the given types, as one nested struct.
+
+        One walk through the document serves them all. A parent in the struct is null unless it is an object.
+        """
+        return self.cast(_struct_type(types))
 
     def _stored_as(self) -> Column:
         return F.schema_of_variant(self.cast("variant"))
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, which keeps later filters from being rewritten to recompute it."""
-    return F.explode(F.array(value))
+def _struct_type(types: Mapping[str, str]) -> str:
+    below = defaultdict(dict)
+    for path, data_type in types.items():
+        name, _, rest = path.partition(".")
+        below[name][rest] = data_type
+    fields = (f"`{name}`: {inner.get('') or _struct_type(inner)}" for name, inner in below.items())
+    return f"struct<{', '.join(fields)}>"
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a one-row generator, so that no later filter is rewritten to recompute it."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_json(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonValue]:
@@ -93,7 +106,7 @@ def with_json(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonValue]:
     sealed = F.concat(F.lit("["), text_column, F.lit(","), seal, F.lit("]"))
     name = f"_{text_column}_json"
     document = F.col(name)
-    parsed = rows.withColumn(name, evaluated_once(F.try_parse_json(sealed)))
+    parsed = with_column_once(rows, name, F.try_parse_json(sealed))
     checked = parsed.withColumn(name, F.when(JsonValue(document)[1].text() == seal, document))
     return checked, JsonValue(document)[0]
 

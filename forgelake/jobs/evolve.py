@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from forgelake.functions.events import known
 from forgelake.functions.times import utc_hour
 from forgelake.operators import languages
+from forgelake.operators.merge import conform
 from forgelake.schemas import EVENT_FACT, EVENT_RAW
+from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.warehouse import Warehouse
 
 EXTENDED_FACT = replace(
@@ -32,12 +34,16 @@ def with_derived_columns(facts: DataFrame, raw: DataFrame) -> DataFrame:
     return facts.join(load_times, "id", "left").withColumns(derived).drop("raw_ingested_at")
 
 
-def enrich_facts(warehouse: Warehouse) -> None:
+def enrich_facts(warehouse: Warehouse, source: Snapshot | None = None) -> None:
     """Give all facts their hour, repository owner, organisation flag and load time.
 
-    Only days with facts that lack them are rewritten, so a run after each load costs little.
+    In place, only days with facts that lack them are rewritten, so a run after each load costs little.
+    With a ``source``, the fact table is built from that snapshot instead.
     """
     table = warehouse.table(EXTENDED_FACT)
+    if source:
+        table.rebuild(with_derived_columns(conform(source.read(EVENT_FACT), EXTENDED_FACT), source.read(EVENT_RAW)))
+        return
     table.recover()
     facts, day = table.read(), F.col(EXTENDED_FACT.partition.column)
     days = [row[0] for row in facts.where(F.isnull("event_hour")).select(day).distinct().collect()]
@@ -45,8 +51,14 @@ def enrich_facts(warehouse: Warehouse) -> None:
         table.overwrite(with_derived_columns(facts.where(day.isin(days)), warehouse.read(EVENT_RAW)))
 
 
-def fill_languages(warehouse: Warehouse) -> None:
-    """Fill in missing languages throughout the fact table, leaving all its other values as they are."""
+def fill_languages(warehouse: Warehouse, source: Snapshot | None = None) -> None:
+    """Fill in missing languages throughout the fact table, leaving all its other values as they are.
+
+    With a ``source``, the fact table is built from that snapshot instead of being rewritten in place.
+    """
     table = warehouse.table(EXTENDED_FACT)
+    if source:
+        table.rebuild(languages.fill_language(source.read(EVENT_FACT), source.read(EVENT_RAW)))
+        return
     table.recover()
     table.overwrite(languages.fill_language(table.read(), warehouse.read(EVENT_RAW)))

@@ -2,14 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import utc_hour
+from forgelake.functions.times import instant, utc_hour
 from forgelake.operators import decode, developers, merge, repositories, sketches, volume
-from forgelake.operators.periods import in_periods_of
-from forgelake.schemas import EVENT_FACT, DayPartition, TableSpec
+from forgelake.operators.periods import in_periods_of, since
+from forgelake.schemas import EVENT_FACT, EVENT_RAW, DayPartition, TableSpec
 from forgelake.sources.landing import LINE_POSITION
 from forgelake.sources.scratch import Scratch, materialize
 from forgelake.sources.warehouse import Warehouse
@@ -97,13 +98,16 @@ def build_summary(warehouse: Warehouse, summary: Summary, facts: DataFrame | Non
     return table.read().select(summary.table.columns)
 
 
-def refresh_hours(warehouse: Warehouse, events: DataFrame) -> None:
-    """Recompute the hourly summary from the fact table, for only the hours that ``events`` fall into.
+def refresh_hours(warehouse: Warehouse, from_hour: datetime) -> None:
+    """Correct the hourly summary for the events that were loaded from archive hour ``from_hour`` onwards.
 
-    Distinct counts cannot be added up, and recomputing counts nothing twice however often it is repeated.
+    Only the hours that those events fall into are read and rewritten, however late the events are. Distinct
+    counts cannot be added up, so each is recomputed from the facts, which also counts nothing twice.
     """
-    facts = in_periods_of(warehouse.read(EVENT_FACT), events, utc_hour(), EVENT_FACT.partition)
-    warehouse.table(HOURLY.table).upsert(materialize(HOURLY.derive(facts)))
+    loaded = since(warehouse.read(EVENT_RAW), instant(from_hour), EVENT_RAW.partition)
+    facts = in_periods_of(warehouse.read(EVENT_FACT), loaded, utc_hour(), EVENT_FACT.partition)
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.table(HOURLY.table).upsert(scratch.table(HOURLY.derive(facts)))
 
 
 def absorb_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from forgelake.functions.events import row_count
 from forgelake.functions.times import instant
 from forgelake.operators.developers import activity_links
 from forgelake.operators.graph import BipartiteGraph
-from forgelake.operators.skew import HotKeys, lookup_join, top_per_group
 from forgelake.operators.periods import before
+from forgelake.operators.skew import lookup_join, top_per_group
 from forgelake.operators.timeline import Timeline
 from forgelake.sources.scratch import Scratch, materialize
 
@@ -24,9 +24,8 @@ PHANTOM_MEMBERS = 3
 
 POPULARITY_WEIGHT = 0.3
 
-# A ranked list is either one community's or, with both of these values, the one for everybody.
+# Names a ranked list: that of the community with some label, or the general one.
 _LIST = ["is_general", "label"]
-_GENERAL = {"is_general": True, "label": 0}
 
 
 def recommend_repos(facts: DataFrame, cutoff: datetime | None = None, size: int = 10) -> DataFrame:
@@ -47,11 +46,10 @@ def recommend_repos(facts: DataFrame, cutoff: datetime | None = None, size: int
         communities = _communities(described)
         rankings = _rankings(described, repos, communities)
 
-    general = {name: F.lit(value) for name, value in _GENERAL.items()}
     own = developers.join(communities, "actor_id").withColumn("is_general", F.lit(False))
     # Lists are read in pages of ``size`` entries, which turns "the first n + size" into an equi-join.
     pages = F.explode(F.sequence(F.lit(0), F.ceil(F.col("known_repos") / size))).alias("page")
-    requests = own.unionByName(developers.withColumns(general)).select("actor_id", *_LIST, pages)
+    requests = own.unionByName(_on_general_list(developers)).select("actor_id", *_LIST, pages)
     entries = rankings.select(*_LIST, F.floor((F.col("rank") - 1) / size).alias("page"), "repo_id", "score")
     candidates = (
         lookup_join(requests, entries, [*_LIST, "page"])
@@ -63,6 +61,10 @@ def recommend_repos(facts: DataFrame, cutoff: datetime | None = None, size: int
     return best.select("actor_id", "position", "repo_id", "score")
 
 
+def _on_general_list(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"is_general": F.lit(True), "label": F.lit(0)})
+
+
 def _communities(links: DataFrame) -> DataFrame:
     """Each developer's community ``label``. Repeated activity in a niche repository says the most."""
     weight = F.sqrt(F.col("weight") / F.col("audience")).alias("weight")
@@ -82,6 +84,6 @@ def _rankings(links: DataFrame, repos: DataFrame, communities: DataFrame) -> Dat
         .agg(score.alias("score"))
         .select(F.lit(False).alias("is_general"), "label", "repo_id", "score")
     )
-    general = repos.select(*(F.lit(value).alias(name) for name, value in _GENERAL.items()), "repo_id", F.col("popularity").alias("score"))
+    general = _on_general_list(repos.select("repo_id", F.col("popularity").alias("score")))
     lists = materialize(per_community.unionByName(general).withColumn("descending", -F.col("score")))
     return Timeline.of(lists, _LIST, ["descending", "repo_id"]).with_running_total("rank", F.lit(1)).rows

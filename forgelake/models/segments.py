@@ -34,15 +34,17 @@ def event_mix(facts: DataFrame) -> DataFrame:
 
 
 def segment_developers(facts: DataFrame, segments: int = 5) -> DataFrame:
-    """Each account's event mix, and the k-means ``segment`` that it falls into."""
+    """Each account's event mix and its k-means ``segment``. With too few mixes, each is its own segment."""
     spark = facts.sparkSession
     accounts = materialize(event_mix(facts))
     features = array_to_vector(F.array(*SHARES)).alias("features")
     with Scratch(spark) as scratch:
         # Most accounts have few events and so share their mix with many others; each mix is one weighted point.
-        mixes = scratch.table(accounts.groupBy(SHARES).agg(row_count("accounts")).select(features, "accounts"))
-        if mixes.isEmpty():
-            return accounts.withColumn("segment", F.lit(0))
+        mixes = scratch.table(accounts.groupBy(SHARES).agg(row_count("accounts")).select("*", features))
+        few = [list(mix) for mix in mixes.select(SHARES).take(segments + 1)]
+        if len(few) <= segments:
+            own_mix = F.array_position(F.lit(sorted(few)), F.array(*SHARES)) - 1
+            return accounts.withColumn("segment", own_mix.cast("int"))
 
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=segments, seed=seed, weightCol="accounts", maxIter=40, tol=1e-3).fit(mixes)

@@ -36,7 +36,8 @@ def star_rings(facts: DataFrame, watches: DataFrame, window: timedelta = DAY) ->
         links = scratch.table(_burst_links(stars, audiences, window))
         with BipartiteGraph(links.select("actor_id", "burst", "weight"), "actor_id", "burst") as graph:
             clusters = graph.propagate_labels("burst", LABEL_STEPS)
-        hits = materialize(_lockstep_stars(scratch.table(lookup_join(links, clusters, ["actor_id"])), clusters, scratch))
+        clustered = scratch.table(lookup_join(links, clusters, ["actor_id"]))
+        hits = materialize(_lockstep_stars(clustered, clusters, scratch))
 
     members = hits.groupBy("label", "actor_id").agg(
         row_count("lockstep_star_count"),
@@ -83,8 +84,8 @@ def _burst_links(stars: DataFrame, audiences: DataFrame, window: timedelta) -> D
     A burst weighs the share of its repository's stars that it holds, so the everyday traffic of a popular
     repository ties nobody together.
     """
-    starts = F.array(truncate("starred_at", window), shift(truncate(shift("starred_at", -window / 2), window), window / 2))
-    windowed = stars.withColumn("window_start", F.explode(starts))
+    staggered = shift(truncate(shift("starred_at", -window / 2), window), window / 2)
+    windowed = stars.withColumn("window_start", F.explode(F.array(truncate("starred_at", window), staggered)))
     bursts = (
         windowed.groupBy("repo_id", "window_start")
         .agg(row_count("accounts"))
@@ -99,7 +100,8 @@ def _lockstep_stars(clustered: DataFrame, clusters: DataFrame, scratch: Scratch)
     """The stars on their cluster's targets, of the accounts that have at least two such stars."""
     sizes = clusters.groupBy("label").agg(row_count("cluster_size"))
     turnouts = clustered.groupBy("label", "burst").agg(row_count("turnout")).where(F.col("turnout") > 1)
-    targets = HotKeys.find(clustered, ["label"]).join(turnouts, sizes).where(2 * F.col("turnout") >= F.col("cluster_size"))
+    is_majority = 2 * F.col("turnout") >= F.col("cluster_size")
+    targets = HotKeys.find(clustered, ["label"]).join(turnouts, sizes).where(is_majority)
     hits = lookup_join(clustered, targets, ["label", "burst"], "left_semi")
     hits = scratch.table(hits.select("label", "actor_id", "repo_id", "audience", "starred_at").distinct())
     regulars = hits.groupBy("actor_id").count().where(F.col("count") > 1)

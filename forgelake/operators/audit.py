@@ -7,7 +7,6 @@ from forgelake.functions.events import row_count
 from forgelake.functions.json_values import JsonValue, with_json
 from forgelake.functions.times import HOUR, seconds_between, shift, utc_hour
 from forgelake.operators.decode import valid_events
-from forgelake.operators.merge import stack
 from forgelake.operators.timeline import exact_percentiles
 
 _IDENTITY = ["type", "created_at", "actor_id", "actor_login", "repo_id", "repo_name"]

@@ -83,13 +83,14 @@ def contributor_concentration(pushes: DataFrame) -> DataFrame:
 
 def push_chain_breaks(pushes: DataFrame) -> DataFrame:
     """The pushes that do not start where their branch's previous push ended: lost events or a new branch."""
-    on_branch = pushes.where(known("repo_id", "ref")).select("event_id", "repo_id", "ref", "created_at", "before", "head")
+    columns = ["event_id", "repo_id", "ref", "created_at", "before"]
+    on_branch = pushes.where(known("repo_id", "ref")).select(*columns, "head")
     return (
         Timeline.of(on_branch, ["repo_id", "ref"], ["created_at", "event_id"])
         .with_previous("previous", F.struct("event_id", "head"))
         .rows.where(F.col("before") != F.col("previous.head"))
         .select(
-            *["event_id", "repo_id", "ref", "created_at", "before"],
+            *columns,
             F.col("previous.event_id").alias("previous_event_id"),
             F.col("previous.head").alias("previous_head"),
         )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.json_values import JsonValue, evaluated_once, with_json, without_nul
+from forgelake.functions.json_values import JsonValue, with_column_once, with_json, without_nul
 from forgelake.functions.times import instant, parse_instant
 from forgelake.schemas import EVENT_FACT, EVENT_RAW
 
@@ -33,7 +33,6 @@ _TEXTS = {
     "org_login": "org.login",
     "type": "type",
     "action": "payload.action",
-    "commit_id": "payload.commits[0].sha",
     "language": "payload.repository.language",
 }
 _PARENTS = ("actor", "repo", "org", "payload", "payload.member", "payload.repository")
@@ -59,19 +58,32 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     which are null unless the line is valid.
     """
     parsed, event = with_json(lines.withColumn("raw_event", without_nul(F.col("line"))), "raw_event")
+    paths = ["id", "created_at", *_ENTITY_IDS.values(), *_TEXTS.values()]
     fields = {
-        "id": event["id"].strict_integer(),
-        "created_at": event["created_at"].text(),
-        **{column: event[path].strict_integer() for column, path in _ENTITY_IDS.items()},
-        **{column: event[path].text() for column, path in _TEXTS.items()},
+        "id": _integer(event, "id"),
+        "created_at": parse_instant(_picked("created_at")),
+        "commit_id": F.nullif(event["payload.commits[0].sha"].text(), F.lit("")),
+        **{column: _integer(event, path) for column, path in _ENTITY_IDS.items()},
+        **{column: _picked(path) for column, path in _TEXTS.items()},
     }
-    refined = {"created_at": parse_instant(F.col("created_at")), "commit_id": F.nullif("commit_id", F.lit(""))}
-    judged = parsed.withColumns(fields).withColumns(refined).withColumn("error", evaluated_once(_error(event)))
+    extracted = parsed.withColumn("_picked", event.pick(dict.fromkeys(paths, "string"))).withColumns(fields)
+    judged = with_column_once(extracted, "error", _error(event))
     valid = is_valid()
     facts = (F.when(valid, F.col(column)).alias(column) for column in EVENT_FACT.columns)
     return judged.select(*lines.columns, "raw_event", "error", *facts)
 
 
+def _picked(path: str) -> Column:
+    return F.col(f"_picked.{path}")
+
+
+def _integer(event: JsonValue, path: str) -> Column:
+    """A 64-bit integer written as a whole number or as a string of digits; otherwise null."""
+    text = _picked(path)
+    is_negative_number = text.startswith("-") & event[path].strict_text().isNull()
+    return F.when(text.rlike(r"^\d+\z") | is_negative_number, text.try_cast("bigint"))
+
+
 def _error(event: JsonValue) -> Column:
     # Removing a NUL escape from outside any string could turn a broken line into JSON.
     mended = (F.col("raw_event") != F.col("line")) & F.try_parse_json("line").isNull()
@@ -82,9 +94,9 @@ def _error(event: JsonValue) -> Column:
         .when(F.isnull("created_at"), "created_at")
     )
     for path in _PARENTS:
-        error = error.when(~(event[path].is_object() | event[path].is_empty()), "shape")
+        error = error.when(_picked(path).isNull() & ~event[path].is_empty(), "shape")
     for column, path in _ENTITY_IDS.items():
-        error = error.when(F.isnull(column) & event[path].text().isNotNull(), "entity_id")
+        error = error.when(F.isnull(column) & _picked(path).isNotNull(), "entity_id")
     return error
 
 

@@ -92,18 +92,23 @@ def extract_details(raw: DataFrame, event_type: str, parsed_at: datetime | None
     """
     spec = DETAIL_TABLES[event_type]
     parsed, event = with_json(raw.where(has_type(event_type)), "raw_event")
-    payload = event["payload"]
-    values = {column: event[path] for column, path in _COMMON_PATHS.items()}
-    values |= {column: payload[path] for column, path in _PAYLOAD_PATHS[event_type].items()}
+    paths = _COMMON_PATHS | {column: f"payload.{path}" for column, path in _PAYLOAD_PATHS[event_type].items()}
+    picked = event.pick({path: spec.schema[column].dataType.simpleString() for column, path in paths.items()})
     columns = {
         "event_id": F.col("id"),
         "created_at": F.col("created_at"),
         "parsed_at": instant(parsed_at),
         "refusal": F.lit(None).cast("string"),
-        **{name: value.cast(spec.schema[name].dataType.simpleString()) for name, value in values.items()},
-        **(_DERIVED[event_type](payload) if event_type in _DERIVED else {}),
+        **{column: F.col(f"picked.{path}") for column, path in paths.items()},
+        **(_DERIVED[event_type](event["payload"]) if event_type in _DERIVED else {}),
     }
-    return parsed.select(*(columns[name].alias(name) for name in [*spec.columns, "refusal"]))
+    wanted = [columns[name].alias(name) for name in [*spec.columns, "refusal"]]
+    return parsed.withColumn("picked", picked).select(wanted)
+
+
+def usable_details(raw: DataFrame, event_type: str, parsed_at: datetime | None = None) -> DataFrame:
+    """The extracted rows that give no cause for refusal."""
+    return extract_details(raw, event_type, parsed_at).where(F.isnull("refusal")).drop("refusal")
 
 
 def _pushed_commits(payload: JsonValue) -> dict[str, Column]:

@@ -7,7 +7,6 @@ from forgelake.functions.events import developer_count, is_star, known, latest_k
 from forgelake.functions.json_values import with_json
 from forgelake.functions.times import DASHBOARD_ZONE, local_day
 from forgelake.operators.dashboard import BOARD_SIZE
-from forgelake.operators.merge import stack
 from forgelake.operators.skew import lookup_join, top_per_group
 from forgelake.operators.timeline import Timeline
 
@@ -23,29 +22,27 @@ def fill_language(facts: DataFrame, raw: DataFrame) -> DataFrame:
     An event's raw JSON comes first, then the latest language stored on an earlier event of its repository.
     Filled values are never passed on, not even by a second run over this function's own output.
     """
-    if "language_source" in facts.columns:
-        previous_source = F.col("language_source")
-    else:
-        previous_source = F.lit(None).cast("string")
-    origins = {
-        STORED: F.when(F.coalesce(previous_source, F.lit(STORED)) == STORED, F.col("language")),
-        "purged_raw": F.when(previous_source == RAW, F.col("language")),
-    }
-    events = facts.withColumns(origins)
-    in_repos = Timeline.of(events.where(known("repo_id")), ["repo_id"], ["created_at", "id"])
-    carried = stack([in_repos.with_previous(REPO, F.col(STORED)).rows, events.where(~known("repo_id"))])
+    if "language_source" not in facts.columns:
+        facts = facts.withColumn("language_source", F.lit(None).cast("string"))
+    source = F.coalesce("language_source", F.lit(STORED))
+    own = F.when(source == STORED, F.col("language"))
+
+    history = facts.where(known("repo_id")).select("repo_id", "created_at", "id", own.alias(STORED))
+    carried = Timeline.of(history, ["repo_id"], ["created_at", "id"]).with_previous(REPO, F.col(STORED)).rows
+    inherited = carried.where(F.isnull(STORED) & known(REPO)).select("id", REPO)
 
     parsed, event = with_json(raw, "raw_event")
     named = F.coalesce(*(event[path].strict_text() for path in _RAW_LANGUAGE_PATHS))
     replayed = parsed.select("id", named.alias(RAW)).where(known(RAW))
+    # An earlier run's finding stands when the raw row has been purged since.
+    from_raw = F.coalesce(RAW, F.when(source == RAW, F.col("language")))
 
-    source = F.coalesce(*(F.when(known(origin), origin) for origin in (STORED, RAW, REPO)))
-    return (
-        carried.join(replayed, "id", "left")
-        .withColumn(RAW, F.coalesce(RAW, "purged_raw"))
-        .withColumns({"language": F.coalesce(STORED, RAW, REPO), "language_source": source})
-        .select(list(dict.fromkeys([*facts.columns, "language_source"])))
-    )
+    choices = {STORED: own, RAW: from_raw, REPO: F.col(REPO)}
+    filled = {
+        "language": F.coalesce(*choices.values()),
+        "language_source": F.coalesce(*(F.when(value.isNotNull(), name) for name, value in choices.items())),
+    }
+    return facts.join(inherited, "id", "left").join(replayed, "id", "left").withColumns(filled).select(facts.columns)
 
 
 def daily_trend(facts: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:

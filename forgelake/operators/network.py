@@ -50,7 +50,7 @@ def collaboration_components(facts: DataFrame) -> DataFrame:
             .select("repo_id", F.coalesce("component", "repo_id").alias("component_id"), "anchored")
         )
     sizes = repos.groupBy("component_id").agg(row_count("repo_count"), F.sum("anchored").alias("developer_count"))
-    return lookup_join(repos, sizes, ["component_id"]).select("repo_id", "component_id", "repo_count", "developer_count")
+    return lookup_join(repos, sizes, ["component_id"]).select("repo_id", *sizes.columns)
 
 
 def repo_influence(facts: DataFrame, iterations: int = 20) -> DataFrame:

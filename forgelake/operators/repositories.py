@@ -137,7 +137,10 @@ def trending(facts: DataFrame, as_of: datetime | None = None, size: int = BOARD_
         .agg(F.min("created_at").alias("starred_at"))
         .where(starred_at >= shift(start, -WEEK))
         .groupBy("repo_id")
-        .agg(F.count_if(starred_at >= start).alias("recent_stars"), F.count_if(starred_at < start).alias("earlier_stars"))
+        .agg(
+            F.count_if(starred_at >= start).alias("recent_stars"),
+            F.count_if(starred_at < start).alias("earlier_stars"),
+        )
         .where(gain_in_sevenths > 0)
         .orderBy(*order)
         .limit(size)

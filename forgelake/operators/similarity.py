@@ -89,8 +89,9 @@ def _pairs_by_signature(repos: DataFrame, size: int) -> DataFrame:
         bits = F.expr(f"filter(sequence(1, {SIGNATURE_BITS - 1}), i -> getbit(signature & (signature - 1), i) = 1)")
         return rows.withColumn("bit", F.explode(bits))
 
+    signatures = repos.select("signature").distinct()
     matches = (
-        _tiled_join(by_bit(repos.select("signature").distinct()), by_bit(contenders), "bit", F.lit(shuffle_partitions(repos)))
+        _tiled_join(by_bit(signatures), by_bit(contenders), "bit", F.lit(shuffle_partitions(repos)))
         .withColumn("common", F.col("signature").bitwiseAND(F.col("other_signature")))
         .withColumn("shared_count", F.bit_count("common").cast("bigint"))
         # A pair meets once per bit; only the meeting at the highest one is kept.
@@ -154,14 +155,16 @@ def similar_repos(facts: DataFrame, threshold: float = 0.3, min_audience: int =
     sides = F.when(F.col("first_is_lower"), F.array(*pair)).otherwise(F.reverse(F.array(*pair)))
     probes = candidates.select(sides[0].alias("repo_id"), sides[1].alias("partner_id"))
     held = members.where(F.col("reach") > F.col("cutoff")).select("repo_id", "actor_id")
+    partners = members.select(F.col("repo_id").alias("partner_id"), "actor_id")
     found = (
         popular.join(held, probes)
-        .join(members.select(F.col("repo_id").alias("partner_id"), "actor_id"), ["partner_id", "actor_id"], "left_semi")
-        .groupBy(F.least("repo_id", "partner_id").alias("repo_id"), F.greatest("repo_id", "partner_id").alias("other_repo_id"))
+        .join(partners, ["partner_id", "actor_id"], "left_semi")
+        .groupBy(F.least(*probes.columns).alias("repo_id"), F.greatest(*probes.columns).alias("other_repo_id"))
         .agg(row_count("found"))
     )
     shared = F.col("counted") + F.zeroifnull("found")
-    return candidates.join(found, pair, "left").where(suffices(shared)).select(*pair, _jaccard(shared).alias("similarity"))
+    similar = candidates.join(found, pair, "left").where(suffices(shared))
+    return similar.select(*pair, _jaccard(shared).alias("similarity"))
 
 
 def _jaccard(shared: Column) -> Column:

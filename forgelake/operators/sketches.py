@@ -64,24 +64,21 @@ def heavy_hitters(facts: DataFrame, share: float = 0.005) -> DataFrame:
     if cut < 0.0005:
         raise ValueError("the sketch cannot resolve a share below 0.1%")
 
-    # The sketches of the scan tasks are merged in two steps, so that no task has to receive all of them.
-    per_lane = (
-        facts.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
-        .groupBy("lane")
-        .agg(
-            row_count(),
-            *(F.expr(f"approx_top_k_accumulate({ids}, {TRACKED_ITEMS})").alias(kind) for kind, ids in ENTITY_KINDS.items()),
-        )
-    )
-    merged = per_lane.agg(
-        F.sum("event_count").alias("event_count"),
-        *(F.expr(f"approx_top_k_combine({kind}, {TRACKED_ITEMS})").alias(kind) for kind in ENTITY_KINDS),
-    )
     # No more entities than this can reach the cut; the extra places are for the rows without an id.
     places = int(1 / cut) + 2
+    accumulated = [
+        F.expr(f"approx_top_k_accumulate({ids}, {TRACKED_ITEMS})").alias(kind) for kind, ids in ENTITY_KINDS.items()
+    ]
+    most_frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {places})")
+    # The sketches of the scan tasks are merged in two steps, so that no task has to receive all of them.
     return (
-        merged.unpivot("event_count", list(ENTITY_KINDS), "kind", "sketch")
-        .select("kind", "event_count", F.inline(F.expr(f"approx_top_k_estimate(sketch, {places})")))
+        facts.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("lane")
+        .agg(row_count(), *accumulated)
+        .unpivot("event_count", list(ENTITY_KINDS), "kind", "sketch")
+        .groupBy("kind")
+        .agg(F.sum("event_count").alias("event_count"), most_frequent.alias("most_frequent"))
+        .select("kind", "event_count", F.inline("most_frequent"))
         .where(known("item") & (F.col("count") >= F.col("event_count") * cut))
         .select("kind", F.col("item").alias("entity_id"), F.col("count").alias("event_estimate"))
     )

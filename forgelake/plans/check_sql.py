@@ -6,8 +6,12 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def check_sql(name: str, folder: Path = SQL_FOLDER) -> str:
-    """The statement in ``<name>.sql``, with each ``{{other}}`` replaced by the statement of that name."""
-    path = folder / f"{name}.sql"
-    text = (path if path.exists() else SQL_FOLDER / path.name).read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)}}", lambda include: check_sql(include[1], folder), text)
+def check_statements(*more_folders: Path) -> dict[str, str]:
+    """The text of every ``<name>.sql`` by name, with each ``{{other}}`` replaced by the text of that name."""
+    paths = [path for folder in (SQL_FOLDER, *more_folders) for path in folder.glob("*.sql")]
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
+
+    def expand(name: str) -> str:
+        return re.sub(r"\{\{(\w+)}}", lambda include: expand(include[1]), texts[name])
+
+    return {name: expand(name) for name in texts}

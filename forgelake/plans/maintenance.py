@@ -11,8 +11,8 @@ from forgelake.jobs.backfill import backfill
 from forgelake.operators import details, quality, sketches
 from forgelake.operators.merge import stack
 from forgelake.plans.defaults import LOAD_TIME
-from forgelake.plans.workspace import working_copy
 from forgelake.sources.snapshot import Snapshot
+from forgelake.sources.working_copy import WorkingCopy
 
 _EVENT_TABLES = [schemas.EVENT_RAW, schemas.EVENT_FACT]
 
@@ -20,7 +20,7 @@ _EVENT_TABLES = [schemas.EVENT_RAW, schemas.EVENT_FACT]
 def init_warehouse(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Set up the eight tables with the snapshot's rows, then again to no effect, and describe the result."""
     snapshot = Snapshot(spark, folder)
-    warehouse = working_copy(snapshot, schemas.CORE_TABLES, location)
+    warehouse = WorkingCopy(snapshot, schemas.CORE_TABLES, location)
     warehouse.set_up(snapshot)
     return quality.column_inventory({spec: warehouse.read(spec) for spec in schemas.CORE_TABLES})
 
@@ -30,7 +30,7 @@ def backfill_all_details(
 ) -> DataFrame:
     """Replay all raw JSON into the five detail tables, and report what was done for each type."""
     tables = [*_EVENT_TABLES, *schemas.DETAIL_TABLES.values()]
-    return backfill(working_copy(Snapshot(spark, folder), tables, location), clock=clock)
+    return backfill(WorkingCopy(Snapshot(spark, folder), tables, location), clock=clock)
 
 
 def backfill_oldest_events(
@@ -43,7 +43,7 @@ def backfill_oldest_events(
     """Replay only the oldest events of some types, to try out a change, and say what became of each."""
     snapshot = Snapshot(spark, folder)
     tables = {event_type: schemas.DETAIL_TABLES[event_type] for event_type in details.replayable_types(types)}
-    warehouse = working_copy(snapshot, [*_EVENT_TABLES, *tables.values()], location)
+    warehouse = WorkingCopy(snapshot, [*_EVENT_TABLES, *tables.values()], location)
     backfill(warehouse, types, limit)
 
     event = ["event_id", "type"]
@@ -60,7 +60,7 @@ def backfill_oldest_events(
 
 def _backfilled_table(snapshot: Snapshot, event_type: str, location: str | None, clock: datetime) -> DataFrame:
     spec = schemas.DETAIL_TABLES[event_type]
-    warehouse = working_copy(snapshot, [*_EVENT_TABLES, spec], location)
+    warehouse = WorkingCopy(snapshot, [*_EVENT_TABLES, spec], location)
     backfill(warehouse, [event_type], clock=clock)
     return warehouse.read(spec).select(spec.columns)
 
@@ -102,21 +102,23 @@ def backfill_pull_request_details(
 
 def backfill_fact_language(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Fill in the fact table's missing languages, and say where each value came from."""
-    warehouse = working_copy(Snapshot(spark, folder), _EVENT_TABLES, location)
-    evolve.fill_languages(warehouse)
+    snapshot = Snapshot(spark, folder)
+    warehouse = WorkingCopy(snapshot, location=location)
+    evolve.fill_languages(warehouse, snapshot)
     return warehouse.read(evolve.EXTENDED_FACT).select("id", "language", "language_source")
 
 
 def enrich_event_facts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Add hour, repository owner, organisation flag and load time to all of the fact table's history."""
-    warehouse = working_copy(Snapshot(spark, folder), _EVENT_TABLES, location)
-    evolve.enrich_facts(warehouse)
+    snapshot = Snapshot(spark, folder)
+    warehouse = WorkingCopy(snapshot, location=location)
+    evolve.enrich_facts(warehouse, snapshot)
     facts = warehouse.read(evolve.EXTENDED_FACT)
     return facts.select("id", "event_hour", "repo_owner", "is_org_repo", "ingested_at")
 
 
 def _stored_summary(snapshot: Snapshot, summary: summaries.Summary, location: str | None) -> DataFrame:
-    warehouse = working_copy(snapshot, location=location)
+    warehouse = WorkingCopy(snapshot, location=location)
     return summaries.build_summary(warehouse, summary, snapshot.read(schemas.EVENT_FACT))
 
 
@@ -149,7 +151,7 @@ def approx_rolling_developers(spark: SparkSession, folder: str, location: str |
 def refresh_hourly_summary(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store the hourly summary, then correct the hours that the landed files add events to."""
     snapshot = Snapshot(spark, folder)
-    warehouse = working_copy(snapshot, [schemas.EVENT_FACT], location)
+    warehouse = WorkingCopy(snapshot, [schemas.EVENT_FACT], location)
     summaries.build_summary(warehouse, summaries.HOURLY)
     added = summaries.absorb_lines(warehouse, snapshot.hour_lines())
     summary = warehouse.read(summaries.HOURLY.table).select(summaries.HOURLY.table.columns)

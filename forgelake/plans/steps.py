@@ -118,8 +118,7 @@ def log_load_finished(spark: SparkSession, folder: str, clock: datetime = LOAD_T
 
 
 def _extracted(snapshot: Snapshot, event_type: str, clock: datetime) -> DataFrame:
-    rows = details.extract_details(snapshot.read(schemas.EVENT_RAW), event_type, clock)
-    return rows.where(F.isnull("refusal")).drop("refusal")
+    return details.usable_details(snapshot.read(schemas.EVENT_RAW), event_type, clock)
 
 
 def raw_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A load compiles more than the default 100 classes, and a stream would recompile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the planning time of wide extracts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

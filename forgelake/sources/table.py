@@ -55,11 +55,11 @@ class StoredTable:
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not stored yet. Rows that share a key are refused as a whole."""
         self.recover()
-        candidates, _ = self._inspect(self._storable(rows))
-        if self.exists():
-            rows = merge.match_keys(rows, self.read().where(candidates), self._key, "left_anti")
-        self.create()
-        self.append(rows)
+        candidates, days = self._inspect(self._storable(rows))
+        if days:
+            self.append(merge.match_keys(rows, self.read().where(candidates), self._key, "left_anti"))
+        else:
+            self.create()
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Replace or add ``rows`` by key, rewriting only the days that change.
@@ -132,11 +132,8 @@ class StoredTable:
         """Refuse repeated keys. Return a filter for the stored rows that can share a key, and the days."""
         day = F.col(self.spec.partition.column) if self.spec.partition else F.lit(None).cast("date")
         per_key = rows.groupBy(self._key).agg(F.count("*").alias("copies"), F.max(day).alias("_day"))
-        per_day = (
-            per_key.groupBy("_day")
-            .agg(F.max("copies").alias("copies"), F.min(self._key[0]).alias("low"), F.max(self._key[0]).alias("high"))
-            .collect()
-        )
+        bounds = F.min(self._key[0]).alias("low"), F.max(self._key[0]).alias("high")
+        per_day = per_key.groupBy("_day").agg(F.max("copies").alias("copies"), *bounds).collect()
         if any(row.copies > 1 for row in per_day):
             raise ValueError(f"rows for {self.spec.name} repeat a value of its key {self.spec.key}")
         days = [row["_day"] for row in per_day]

@@ -16,6 +16,9 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = str(root)
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.root)
+
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, self.root, spec)
 

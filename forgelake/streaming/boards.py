@@ -78,8 +78,8 @@ def stream_star_ranking(
             .groupBy("window_end", "repo_id")
             .agg(F.sum("star_count").alias("star_count"), F.max("latest_star_at").alias("latest_star_at"))
         )
-        boards = top_per_group(counts, ["window_end"], [F.desc("star_count"), F.desc("latest_star_at"), "repo_id"], size)
-        warehouse.table(STAR_RANKING).upsert(scratch.table(boards))
+        best_first = [F.desc("star_count"), F.desc("latest_star_at"), "repo_id"]
+        warehouse.table(STAR_RANKING).upsert(scratch.table(top_per_group(counts, ["window_end"], best_first, size)))
 
     hourly_counts = (
         watches.where(has_action("started") & known("repo_id"))

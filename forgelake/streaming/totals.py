@@ -49,7 +49,11 @@ def stream_hourly_trend(warehouse: Warehouse, lines: DataFrame, every: str | Non
         totals = (
             _record(warehouse, _HOURLY_SIGHTINGS, seen)
             .groupBy(F.col("period").alias("event_hour"))
-            .agg(_distinct("id", "event_count"), _distinct("actor_id", "developer_count"), _distinct("repo_id", "repo_count"))
+            .agg(
+                _distinct("id", "event_count"),
+                _distinct("actor_id", "developer_count"),
+                _distinct("repo_id", "repo_count"),
+            )
         )
         warehouse.table(HOURLY_TREND).upsert(scratch.table(totals))
 
