@@ -10,9 +10,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
-_USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+_USUAL_INSTANT = r"^2\d{3}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 _ISO_INSTANT = (
-    r"^(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"^(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
     r"[T ](?<hour>\d\d)(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
     r"(?<zone>Z|[+-]\d\d(?::?\d\d)?)?\z"
 )

@@ -1,5 +1,6 @@
 """Changes to the history of the fact table: added columns and filled-in languages."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.events import known
 from forgelake.functions.times import utc_hour
-from forgelake.operators import languages
-from forgelake.operators.merge import conform
+from forgelake.operators import languages, merge
+from forgelake.operators.periods import days_of, on_days
 from forgelake.schemas import EVENT_FACT, EVENT_RAW
 from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.warehouse import Warehouse
@@ -34,31 +35,30 @@ def with_derived_columns(facts: DataFrame, raw: DataFrame) -> DataFrame:
     return facts.join(load_times, "id", "left").withColumns(derived).drop("raw_ingested_at")
 
 
-def enrich_facts(warehouse: Warehouse, source: Snapshot | None = None) -> None:
+def enrich_facts(warehouse: Warehouse) -> None:
     """Give all facts their hour, repository owner, organisation flag and load time.
 
-    In place, only days with facts that lack them are rewritten, so a run after each load costs little.
-    With a ``source``, the fact table is built from that snapshot instead.
+    Only days with facts that lack them are rewritten, so a run after each load costs little.
     """
     table = warehouse.table(EXTENDED_FACT)
-    if source:
-        table.rebuild(with_derived_columns(conform(source.read(EVENT_FACT), EXTENDED_FACT), source.read(EVENT_RAW)))
-        return
     table.recover()
-    facts, day = table.read(), F.col(EXTENDED_FACT.partition.column)
-    days = [row[0] for row in facts.where(F.isnull("event_hour")).select(day).distinct().collect()]
-    if days:
-        table.overwrite(with_derived_columns(facts.where(day.isin(days)), warehouse.read(EVENT_RAW)))
+    if days := days_of(table.read().where(F.isnull("event_hour")), EXTENDED_FACT.partition):
+        facts = table.read().where(on_days(days, EXTENDED_FACT.partition))
+        raw = warehouse.read(EVENT_RAW).where(merge.within("id", merge.id_ranges(facts)))
+        table.overwrite(with_derived_columns(facts, raw))
 
 
-def fill_languages(warehouse: Warehouse, source: Snapshot | None = None) -> None:
-    """Fill in missing languages throughout the fact table, leaving all its other values as they are.
-
-    With a ``source``, the fact table is built from that snapshot instead of being rewritten in place.
-    """
+def fill_languages(warehouse: Warehouse) -> None:
+    """Fill in missing languages throughout the fact table, leaving all its other values as they are."""
     table = warehouse.table(EXTENDED_FACT)
-    if source:
-        table.rebuild(languages.fill_language(source.read(EVENT_FACT), source.read(EVENT_RAW)))
-        return
     table.recover()
     table.overwrite(languages.fill_language(table.read(), warehouse.read(EVENT_RAW)))
+
+
+def copy_evolved(source: Snapshot, target: Warehouse, change: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Write a snapshot's facts to a new fact table with either change applied on the way, and return that table."""
+    table = target.table(EXTENDED_FACT)
+    if table.exists():
+        raise FileExistsError(f"{table.path} already exists; change it in place instead")
+    table.append(change(merge.conform(source.read(EVENT_FACT), EXTENDED_FACT), source.read(EVENT_RAW)))
+    return table.read()

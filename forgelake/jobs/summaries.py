@@ -118,6 +118,7 @@ def absorb_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Returns the ``added_count`` per hour and type.
     """
     facts = warehouse.table(EVENT_FACT)
+    facts.recover()
     with Scratch(warehouse.spark) as scratch:
         events = scratch.table(decode.valid_events(lines).select(*LINE_POSITION, *EVENT_FACT.columns))
         maybe_stored = facts.read().where(merge.within("id", merge.id_ranges(events)))

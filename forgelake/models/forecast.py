@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.events import has_type, row_count
 from forgelake.functions.times import HOUR, WEEK, hour_of_day, instant, seconds_between, shift, utc_day, utc_hour
-from forgelake.operators.periods import before
+from forgelake.operators.periods import before, since
 from forgelake.schemas import DETAIL_TABLES
 from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import materialize
@@ -21,6 +21,12 @@ DAILY_HARMONICS = 2
 HALF_LIFE = timedelta(weeks=4)
 """An hour of this age has half the say of the latest one."""
 
+MEMORY = 8 * HALF_LIFE
+"""Older hours would have next to no say, so their partitions are not read."""
+
+MAX_GROWTH = 2
+"""A trend fitted to a short history can run away, so no forecast exceeds this multiple of the busiest hour."""
+
 OUTLIER_FACTOR = 1.5
 """An hour this far off the usual for its time of day, beyond what chance explains, is an outage or a burst."""
 
@@ -32,32 +38,38 @@ def forecast_hourly_events(facts: DataFrame, cutoff: datetime, hours: int = 72)
     all types share. For comparison, each row also has the ``actual_count`` so far, and as ``naive_count``
     that of the same hour a week earlier.
     """
-    events = before(facts, instant(cutoff + HOUR * hours)).where(F.col("type").isin(TYPES))
+    events = before(since(facts, instant(cutoff - MEMORY)), instant(cutoff + HOUR * hours))
+    events = events.where(F.col("type").isin(TYPES))
     per_type = [F.count_if(has_type(event_type)).alias(event_type) for event_type in TYPES]
     hourly = materialize(events.groupBy(utc_hour().alias("event_hour")).agg(row_count("total"), *per_type))
 
     slots = [(event_type, cutoff + HOUR * step) for event_type in TYPES for step in range(hours)]
     horizon = literal_table(facts.sparkSession, slots, "type string, event_hour timestamp")
     history = _by_type(_ordinary_hours(hourly.where(F.col("event_hour") < instant(cutoff))), "label")
-    if history.isEmpty():
-        forecast = horizon.withColumn("prediction", F.lit(0.0))
-    else:
-        age = seconds_between("event_hour", instant(cutoff)) / HALF_LIFE.total_seconds()
-        features = _features(age)
-        examples = materialize(history.withColumns({"features": features, "weight": F.pow(F.lit(0.5), age)}))
-        model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3, tol=1e-4).fit(examples)
-        forecast = model.transform(horizon.withColumn("features", features))
 
     slot = ["type", "event_hour"]
     week_before = _by_type(hourly, "naive_count").withColumn("event_hour", shift("event_hour", WEEK))
     return (
-        forecast.join(_by_type(hourly, "actual_count"), slot, "left")
+        _extrapolate(history, horizon, cutoff)
+        .join(_by_type(hourly, "actual_count"), slot, "left")
         .join(week_before, slot, "left")
-        .select(*slot, "actual_count", "naive_count", F.col("prediction").alias("forecast_count"))
+        .select(*slot, "actual_count", "naive_count", "forecast_count")
         .fillna(0, ["actual_count", "naive_count"])
     )
 
 
+def _extrapolate(history: DataFrame, horizon: DataFrame, cutoff: datetime) -> DataFrame:
+    peak = history.agg(F.max("label")).first()[0]
+    if not peak:
+        return horizon.withColumn("forecast_count", F.lit(0.0))
+    age = seconds_between("event_hour", instant(cutoff)) / HALF_LIFE.total_seconds()
+    features = _features(age)
+    examples = materialize(history.withColumns({"features": features, "weight": F.pow(F.lit(0.5), age)}))
+    model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3, tol=1e-4).fit(examples)
+    predicted = model.transform(horizon.withColumn("features", features))
+    return predicted.withColumn("forecast_count", F.least("prediction", F.lit(float(MAX_GROWTH * peak))))
+
+
 def _by_type(hourly: DataFrame, count_name: str) -> DataFrame:
     return hourly.unpivot("event_hour", TYPES, "type", count_name)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.events import developer_count, has_action, is_star, known, repo_count, row_count
 from forgelake.functions.times import DASHBOARD_ZONE, DAY, utc_hour
-from forgelake.operators.periods import recent, today
+from forgelake.operators.periods import newest_days, recent, today
 
 BOARD_SIZE = 100
 FEED_SIZE = 200
@@ -101,7 +101,7 @@ def starred_repos_detail(
 
 def latest_events(facts: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """The newest events of all history."""
-    return facts.select(FEED_COLUMNS).orderBy(F.desc("created_at"), F.desc("id")).limit(size)
+    return newest_days(facts, size).select(FEED_COLUMNS).orderBy(F.desc("created_at"), F.desc("id")).limit(size)
 
 
 def event_type_distribution(facts: DataFrame, as_of: datetime | None = None, span: timedelta = DAY) -> DataFrame:

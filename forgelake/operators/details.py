@@ -1,6 +1,6 @@
 """From stored raw JSON to the typed rows of the five detail tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.events import has_type
 from forgelake.functions.json_values import JsonValue, with_json
 from forgelake.functions.times import instant, parse_instant
+from forgelake.operators.merge import stack
 from forgelake.schemas import DETAIL_TABLES, FORK, ISSUES, PULL_REQUEST, PUSH, WATCH
 
 MALFORMED_MERGED_AT = "malformed_merged_at"
@@ -111,6 +112,22 @@ def usable_details(raw: DataFrame, event_type: str, parsed_at: datetime | None =
     return extract_details(raw, event_type, parsed_at).where(F.isnull("refusal")).drop("refusal")
 
 
+def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The five detail tables, given by event type, as one list of who did what to which subject."""
+    events = stack(rows.withColumn("type", F.lit(event_type)) for event_type, rows in tables.items())
+    return events.select(
+        "event_id",
+        "type",
+        "repo_id",
+        "actor_login",
+        "created_at",
+        "action",
+        F.coalesce("push_id", "forkee_id", "issue_id", "pull_request_id").alias("subject_id"),
+        F.coalesce("issue_title", "pull_request_title").alias("title"),
+        "commit_count",
+    )
+
+
 def _pushed_commits(payload: JsonValue) -> dict[str, Column]:
     """The usable hashes, in order and with repeats. The payload's own ``size`` also counts unlisted commits."""
     hashes = F.transform(payload["commits"].elements(), lambda commit: JsonValue(commit)["sha"].text())

@@ -20,7 +20,7 @@ STEPS_BETWEEN_SAVES = 4
 class BipartiteGraph:
     """Distinct links between two kinds of node, along which values are passed from side to side.
 
-    The links are cached once per direction, partitioned by the sending node with hubs salted, so that a step
+    The links are cached once per direction, partitioned and sorted by sender with hubs salted, so that a step
     shuffles only node values and combined messages. ``links`` should be stored already. Use the graph in a
     ``with`` block, which frees the cache.
     """
@@ -31,7 +31,10 @@ class BipartiteGraph:
         hubs = run_concurrently(links.sparkSession, lambda side: HotKeys.find(links, [side]), [left, right])
         self._hubs = dict(zip([left, right], hubs, strict=True))
         self._outgoing = {
-            side: hot.scatter(links).repartition(shuffle_partitions(links), *hot.join_columns).persist()
+            side: hot.scatter(links)
+            .repartition(shuffle_partitions(links), *hot.join_columns)
+            .sortWithinPartitions(hot.join_columns)
+            .persist()
             for side, hot in self._hubs.items()
         }
 
@@ -79,7 +82,7 @@ class BipartiteGraph:
         state = IterationState()
         for step in range(1, steps + 1):
             hubs = self._hubs[sender]
-            messages = self._outgoing[sender].join(hubs.replicate(values).hint("shuffle_hash"), hubs.join_columns)
+            messages = self._outgoing[sender].join(hubs.replicate(values).hint("merge"), hubs.join_columns)
             sender = self._opposite[sender]
             values = gather(messages, sender)
             if step % STEPS_BETWEEN_SAVES == 0 or step == steps:

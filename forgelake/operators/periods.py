@@ -3,6 +3,7 @@
 The dashboard's periods have no upper bound: an event stamped slightly after ``as_of`` still counts.
 """
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -34,17 +35,41 @@ def today(rows: DataFrame, as_of: datetime | None, zone: str = DASHBOARD_ZONE) -
     return since(rows, day_start(instant(as_of), zone))
 
 
+def newest_days(rows: DataFrame, enough_rows: int, partition: DayPartition = BY_EVENT_DATE) -> DataFrame:
+    """A partitioned table cut down to the fewest last days that have ``enough_rows``; any other as it is.
+
+    Counting rows per day reads no column, and the join then prunes the other days while the query runs.
+    """
+    day = partition.column
+    if day not in rows.columns:
+        return rows
+    candidates = rows.groupBy(day).count().orderBy(F.desc(day)).limit(enough_rows)
+    in_later_days = F.sum("count").over(Window.orderBy(F.desc(day))) - F.col("count")
+    days = candidates.withColumn("later", in_later_days).where(F.col("later") < enough_rows)
+    return rows.join(F.broadcast(days), day, "left_semi")
+
+
 def over_days(key: str, first: int = Window.unboundedPreceding, last: int = 0) -> WindowSpec:
     """Calendar days relative to a row's ``day``. With one row per key and day, no key can be large."""
     return Window.partitionBy(key).orderBy(F.unix_date("day")).rangeBetween(first, last)
 
 
+def days_of(rows: DataFrame, partition: DayPartition) -> list[int]:
+    """The partitions that ``rows`` lie in. They are day numbers, since Python cannot hold every date."""
+    return [row[0] for row in rows.select(F.unix_date(partition.column)).distinct().collect()]
+
+
+def on_days(days: Iterable[int], partition: DayPartition) -> Column:
+    """A filter that reads only the given partitions."""
+    return F.unix_date(partition.column).isin(*days)
+
+
 def in_periods_of(rows: DataFrame, others: DataFrame, period: Column, partition: DayPartition) -> DataFrame:
     """The rows of a partitioned table that share their ``period``, such as the hour, with any of ``others``.
 
-    ``period`` gives the start of a period that lies within one UTC day. The periods become literals, of
-    which the calendar allows few, so that only their days are read.
+    ``period`` is a time on the same UTC day as the row's partition. The periods become literals, of which
+    the calendar allows few, so that only their days are read.
     """
-    touched = others.select(F.unix_seconds(period).alias("start"), utc_day(period).alias("day")).distinct().collect()
-    days, starts = {row.day for row in touched}, [row.start for row in touched]
-    return rows.where(F.col(partition.column).isin(days) & F.unix_seconds(period).isin(starts))
+    starts = [row[0] for row in others.select(F.unix_seconds(period)).distinct().collect()]
+    days = {start // 86400 for start in starts}
+    return rows.where(on_days(days, partition) & F.unix_seconds(period).isin(starts))

@@ -1,12 +1,13 @@
 """Data quality of the stored tables: load status, missing values, coverage and broken constraints."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import developer_count, known, repo_count, row_count
-from forgelake.functions.times import seconds_between, utc_hour
+from forgelake.functions.times import instant, seconds_between, utc_hour
 from forgelake.operators.load_log import COUNTERS, FAILED
 from forgelake.operators.merge import conform, stack
 from forgelake.schemas import DETAIL_TABLES, EVENT_FACT, INGEST_LOG, TableSpec
@@ -97,6 +98,23 @@ def event_detail_parse_coverage(raw: DataFrame, details: Mapping[TableSpec, Data
     )
 
 
+def replay_progress(details: Mapping[TableSpec, DataFrame], replayed_at: datetime) -> DataFrame:
+    """Per detail table and event hour: its rows, and how many of them the replay at ``replayed_at`` wrote.
+
+    Logins and commits are counted alongside, since a faulty parser shows as nulls and zeros in them.
+    """
+    return (
+        stack(rows.withColumn("table_name", F.lit(spec.name)) for spec, rows in details.items())
+        .groupBy("table_name", utc_hour().alias("event_hour"))
+        .agg(
+            row_count("row_count"),
+            F.count_if(F.col("parsed_at") == instant(replayed_at)).alias("replayed_count"),
+            F.count_distinct("actor_login").alias("login_count"),
+            F.sum("commit_count").alias("commit_count"),
+        )
+    )
+
+
 def constraint_violations(
     tables: Mapping[TableSpec, DataFrame], batches: Mapping[TableSpec, DataFrame] | None = None
 ) -> DataFrame:

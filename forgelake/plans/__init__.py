@@ -1,4 +1,4 @@
-"""Ready-to-run plans over a snapshot folder. Each takes ``(spark, folder)`` and returns a DataFrame.
+"""Ready-to-run plans over a snapshot folder. All but the loads take ``(spark, folder)``.
 
 A plan that writes does so in a working copy, never in the snapshot. The ``sql`` folder restates what plans
 return in DuckDB's SQL, as an independent check for the tests.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelake import schemas
 from forgelake.jobs import evolve, summaries
 from forgelake.jobs.backfill import backfill
-from forgelake.operators import details, quality, sketches
+from forgelake.operators import details, languages, quality, sketches
 from forgelake.operators.merge import stack
 from forgelake.plans.defaults import LOAD_TIME
 from forgelake.sources.snapshot import Snapshot
@@ -103,17 +103,14 @@ def backfill_pull_request_details(
 def backfill_fact_language(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Fill in the fact table's missing languages, and say where each value came from."""
     snapshot = Snapshot(spark, folder)
-    warehouse = WorkingCopy(snapshot, location=location)
-    evolve.fill_languages(warehouse, snapshot)
-    return warehouse.read(evolve.EXTENDED_FACT).select("id", "language", "language_source")
+    facts = evolve.copy_evolved(snapshot, WorkingCopy(snapshot, location=location), languages.fill_language)
+    return facts.select("id", "language", "language_source")
 
 
 def enrich_event_facts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Add hour, repository owner, organisation flag and load time to all of the fact table's history."""
     snapshot = Snapshot(spark, folder)
-    warehouse = WorkingCopy(snapshot, location=location)
-    evolve.enrich_facts(warehouse, snapshot)
-    facts = warehouse.read(evolve.EXTENDED_FACT)
+    facts = evolve.copy_evolved(snapshot, WorkingCopy(snapshot, location=location), evolve.with_derived_columns)
     return facts.select("id", "event_hour", "repo_owner", "is_org_repo", "ingested_at")
 
 

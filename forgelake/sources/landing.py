@@ -86,6 +86,8 @@ class Landing:
         """Every line of the files, as ``archive_hour``, ``line_order`` and ``line``.
 
         Gzip cannot be split, so one task streams through each file and numbers its lines consecutively.
+        A retried task reads the same files in the same order, so it gives them the same numbers.
+
         If one file is more than a fair share of the work, the lines are then spread over more tasks,
         because parsing them costs far more than inflating them.
         """

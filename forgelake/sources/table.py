@@ -1,6 +1,5 @@
 """One warehouse table: a Parquet folder, usually partitioned by UTC day. It expects one writer at a time."""
 
-from datetime import date
 from secrets import randbits
 from uuid import uuid4
 
@@ -10,6 +9,7 @@ from pyspark.sql.types import BooleanType, DateType, StructType
 
 from forgelake.functions.times import utc_day
 from forgelake.operators import merge
+from forgelake.operators.periods import days_of, on_days
 from forgelake.schemas import TableSpec
 from forgelake.sources import files
 from forgelake.sources.literals import literal_table
@@ -88,10 +88,10 @@ class StoredTable:
             self._replace_safely(merged)
             return
 
-        day = F.col(self.spec.partition.column)
-        leaving = merge.match_keys(stored.where(candidates & ~day.isin(days)), keys, self._key, "left_semi")
-        vacated = [row[0] for row in leaving.select(day).distinct().collect()]
-        merged = merged.where(day.isin(days + vacated))
+        elsewhere = stored.where(candidates & ~on_days(days, self.spec.partition))
+        leaving = merge.match_keys(elsewhere, keys, self._key, "left_semi")
+        vacated = days_of(leaving, self.spec.partition)
+        merged = merged.where(on_days(days + vacated, self.spec.partition))
         if vacated:
             merged = merged.unionByName(leaving.withColumn(RETIRED, F.lit(True)), allowMissingColumns=True)
         if days or vacated:
@@ -128,20 +128,21 @@ class StoredTable:
         if not file_system.rename(location.suffix(f"/{_READY}"), location.suffix(f"/{_PUBLISHED}")):
             raise OSError(f"could not mark {staged} as published")
 
-    def _inspect(self, rows: DataFrame) -> tuple[Column, list[date]]:
-        """Refuse repeated keys. Return a filter for the stored rows that can share a key, and the days."""
-        day = F.col(self.spec.partition.column) if self.spec.partition else F.lit(None).cast("date")
-        per_key = rows.groupBy(self._key).agg(F.count("*").alias("copies"), F.max(day).alias("_day"))
-        bounds = F.min(self._key[0]).alias("low"), F.max(self._key[0]).alias("high")
-        per_day = per_key.groupBy("_day").agg(F.max("copies").alias("copies"), *bounds).collect()
+    def _inspect(self, rows: DataFrame) -> tuple[Column, list[int]]:
+        """Refuse repeated keys. Return a filter for the stored rows that can share a key, and the rows' days."""
+        partition = self.spec.partition
+        day = F.unix_date(partition.column) if partition else F.lit(0)
+        # Unless the key decides the day, a stored row with the same key may lie in any day.
+        can_move = partition is not None and partition.source not in self._key
+        bounds = [F.min(self._key[0]).alias("low"), F.max(self._key[0]).alias("high")] if can_move else []
+        per_key = rows.groupBy(self._key).agg(F.count("*").alias("copies"), F.max(day).alias("stored_day"))
+        per_day = per_key.groupBy("stored_day").agg(F.max("copies").alias("copies"), *bounds).collect()
         if any(row.copies > 1 for row in per_day):
             raise ValueError(f"rows for {self.spec.name} repeat a value of its key {self.spec.key}")
-        days = [row["_day"] for row in per_day]
-        if not self.spec.partition:
-            return F.lit(True), days
-        if self.spec.partition.source in self._key:
-            return day.isin(days), days
-        return merge.within(self._key[0], [(row.low, row.high) for row in per_day]), days
+        days = [row.stored_day for row in per_day]
+        if can_move:
+            return merge.within(self._key[0], [(row.low, row.high) for row in per_day]), days
+        return on_days(days, partition) if partition else F.lit(True), days
 
     def _stored_schema(self) -> StructType:
         schema = StructType(list(self.spec.schema)).add(RETIRED, BooleanType())

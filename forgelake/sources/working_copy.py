@@ -30,6 +30,10 @@ class WorkingCopy(Warehouse):
             return _ContinuedTable(self._inherited[spec], self.root, spec)
         return super().table(spec)
 
+    def appended(self, spec: TableSpec) -> DataFrame:
+        """The rows of the raw or the fact table that were added here."""
+        return super().table(spec).read().select(spec.columns)
+
 
 class _ContinuedTable(StoredTable):
     def __init__(self, inherited: DataFrame, root: str, spec: TableSpec):

@@ -85,7 +85,12 @@ def stream_sessions(
         # An upsert completes entirely or not at all, so any row of this batch means that it is a replay.
         if not nearby.where(in_this_batch).isEmpty():
             return
-        affected = nearby.select(SESSIONS.columns).join(spans, "actor_id", "left_semi")
+        reach = spans.groupBy("actor_id").agg(
+            shift(F.min("session_start"), -gap).alias("reach_start"),
+            shift(F.max("session_end"), gap).alias("reach_end"),
+        )
+        in_reach = (F.col("session_end") >= F.col("reach_start")) & (F.col("session_start") <= F.col("reach_end"))
+        affected = nearby.join(reach, "actor_id").where(in_reach).select(SESSIONS.columns)
         sessions = scratch.table(join_spans(affected.unionByName(spans), gap))
         absorbed = scratch.table(affected.join(sessions, list(SESSIONS.key), "left_anti"))
         table.upsert(sessions.where(in_this_batch), remove=absorbed)

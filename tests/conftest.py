@@ -6,6 +6,7 @@ import pytest
 from forgelake.operators import skew
 from forgelake.session import build_session
 from forgelake.sources.warehouse import Warehouse
+from tests.odd_snapshot import OddSnapshot
 from tests.samples import LandingFolder
 
 
@@ -30,6 +31,14 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, spark, data_dir, tmp_path_factory) -> str:
+    """A realistic snapshot, and then an awkward one."""
+    if request.param == "odd":
+        return OddSnapshot(seed=1).write(tmp_path_factory.mktemp("odd"))
+    return str(data_dir / request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "the warehouse")

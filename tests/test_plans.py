@@ -1,4 +1,4 @@
-"""The plans against their DuckDB statements, on a whole snapshot."""
+"""The plans against their DuckDB statements, on a realistic snapshot and on an awkward one."""
 
 import inspect
 
@@ -19,11 +19,6 @@ PLANS = {
 }
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return str(data_dir / "sf0.01")
-
-
 @pytest.fixture(scope="module")
 def database(folder):
     return snapshot_database(folder)
@@ -36,6 +31,11 @@ def test_a_plan_returns_the_rows_of_its_statement(spark, folder, database, name)
     assert_same_rows(result, database, STATEMENTS[name])
 
 
+def test_a_dry_run_logs_the_outcomes_of_the_pending_files(spark, folder, database):
+    log = steps.log_load_finished(spark, folder).drop("archive_url", "error_message", "started_at", "finished_at")
+    assert_same_rows(log.toArrow(), database, STATEMENTS["outcomes_of_pending_files"])
+
+
 def test_every_view_has_the_size_of_its_statement(spark, folder, database):
     sizes = rows(dashboard.publish_sql_views(spark, folder))
     assert len(sizes) == 18

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelake.operators import dashboard, decode, details, quality, volume
 from forgelake.schemas import EVENT_FACT, EVENT_RAW, PULL_REQUEST
-from tests.samples import at
+from tests.samples import at, facts
 
 
 @pytest.fixture
@@ -38,6 +38,13 @@ def test_a_leaderboard_reads_few_days_and_columns_and_never_sorts_everything(sto
     assert operators(plan, "TakeOrderedAndProject") == 1 and operators(plan, "Sort") == 0
 
 
+def test_the_feed_reads_columns_only_from_the_last_days(spark, warehouse, plan_of):
+    warehouse.table(EVENT_FACT).append(facts(spark, [{"created_at": at(days=day)} for day in (0, 1, 1, 5)]))
+    feed = dashboard.latest_events(warehouse.read(EVENT_FACT), 2)
+    assert re.search(r"PartitionFilters: .*dynamicpruning", plan_of(feed))
+    assert [event.id for event in feed.collect()] == [4, 3]
+
+
 def test_null_rates_take_one_scan(stored, plan_of):
     assert operators(plan_of(quality.event_field_null_rate(stored(EVENT_FACT))), "Scan") == 1
 
