@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.functions.hour_names import parse_hour
 from forgelake.jobs import evolve, summaries, views
 from forgelake.jobs.backfill import backfill
+from forgelake.jobs.bootstrap import build_from_landing
 from forgelake.jobs.ingest import ingest, ingest_tolerantly
 from forgelake.jobs.reports import REPORTS, run_report
 from forgelake.operators.manifest import HourSelection, hour_manifest
@@ -40,7 +41,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     warehouse = Warehouse(spark or build_session(), options.warehouse)
-    if options.run is not _init and not warehouse.exists():
+    if options.run not in (_init, _bootstrap) and not warehouse.exists():
         parser.error(f"there is no warehouse at {options.warehouse}; create one with init")
     return options.run(warehouse, options) or 0
 
@@ -61,6 +62,11 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> int:
     return 1 if report.failed else 0
 
 
+def _bootstrap(warehouse: Warehouse, options: Namespace) -> int:
+    """Create the tables, then load and replay everything that has landed."""
+    return 1 if build_from_landing(warehouse, Landing(warehouse.spark, options.landing)).failed else 0
+
+
 def _salvage(warehouse: Warehouse, options: Namespace) -> None:
     """Load the valid lines of hour files, and move the invalid ones to the reject table."""
     _present(ingest_tolerantly(warehouse, Landing(warehouse.spark, options.landing), options.hours))
@@ -137,7 +143,7 @@ def _parser() -> ArgumentParser:
     command(_init).add_argument("--adopt", metavar="SNAPSHOT", help="also take over the rows of this snapshot")
 
     load, salvage, watch = command(_ingest), command(_salvage), command(_watch)
-    for subparser in (load, salvage, watch):
+    for subparser in (load, salvage, watch, command(_bootstrap)):
         subparser.add_argument("landing", help="the folder with the hour files")
     load.add_argument("--hours", nargs="+", default=(), metavar="HOUR")
     load.add_argument("--start", metavar="HOUR", help="the first hour of a range")

@@ -14,7 +14,7 @@ from forgelake.operators import decode, load_log, merge
 from forgelake.operators.manifest import HourSelection, hour_manifest
 from forgelake.schemas import EVENT_FACT, EVENT_RAW, INGEST_LOG, REJECTED_LINES, TableSpec
 from forgelake.session import run_concurrently
-from forgelake.sources.landing import LINE_POSITION, HourFile, Landing
+from forgelake.sources.landing import LINE_POSITION, Landing
 from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.warehouse import Warehouse
@@ -107,15 +107,15 @@ def ingest_tolerantly(
     spark = warehouse.spark
     tallies = []
     for wave in _waves(landing.hour_files(hours), hours_per_wave):
+        intact, unreadable = landing.verify(wave)
+        for reason in unreadable.values():
+            logger.warning("skipped: %s", reason)
         with Scratch(spark) as scratch:
-            decoded, unreadable = _decode_files(landing, wave, scratch)
-            for reason in unreadable.values():
-                logger.warning("skipped: %s", reason)
+            decoded = _decode(landing.lines(intact), scratch)
             warehouse.table(REJECTED_LINES).insert_missing(load_log.rejected_lines(decoded, now_or(clock)))
             added = store_events(warehouse, decoded.where(decode.is_valid()), scratch, now_or(clock))
-            loaded = [(file.hour,) for file in wave if file.hour not in unreadable]
             tally = (
-                literal_table(spark, loaded, "archive_hour timestamp")
+                literal_table(spark, [(file.hour,) for file in intact], "archive_hour timestamp")
                 .join(load_log.line_tallies(decoded), "archive_hour", "left")
                 .join(added, "archive_hour", "left")
                 .fillna(0)
@@ -153,8 +153,9 @@ def _load_hours(
     spark = warehouse.spark
     hour_files = landing.hour_files(hours)
     missing = dict.fromkeys(set(hours) - {file.hour for file in hour_files}, "the hour file has not landed")
+    intact, unreadable = landing.verify(hour_files)
     with Scratch(spark) as scratch:
-        decoded, unreadable = _decode_files(landing, hour_files, scratch)
+        decoded = _decode(landing.lines(intact), scratch)
         verdicts = [tuple(row.values()) for row in _per_hour(load_log.hour_verdicts(decoded))]
         verdicts += [(hour, 0, reason) for hour, reason in (missing | unreadable).items()]
         failed = [hour for hour, _, error in verdicts if error]
@@ -166,16 +167,10 @@ def _load_hours(
     return LoadReport(sorted(attempts, key=lambda attempt: attempt.archive_hour))
 
 
-def _decode_files(
-    landing: Landing, hour_files: Sequence[HourFile], scratch: Scratch
-) -> tuple[DataFrame, dict[datetime, str]]:
-    """Inflate and parse the files once, into a columnar table from which later steps read only what they need."""
-
-    def decode_and_store(lines: DataFrame) -> DataFrame:
-        decoded = decode.decode_lines(lines)
-        return scratch.table(decoded.withColumn("line", F.when(decode.is_invalid(), F.col("line"))))
-
-    return landing.consume(hour_files, decode_and_store)
+def _decode(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Parse the lines once, into a columnar table from which later steps read only what they need."""
+    decoded = decode.decode_lines(lines)
+    return scratch.table(decoded.withColumn("line", F.when(decode.is_invalid(), F.col("line"))))
 
 
 def _per_hour(summary: DataFrame) -> list[dict]:

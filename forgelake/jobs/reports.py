@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from forgelake.functions.times import DAY, WEEK, now_or
+from forgelake.jobs.summaries import ORG_SKETCHES
 from forgelake.models import bots, forecast, issue_kinds, merge_prediction, recommendations, segments, star_farming
 from forgelake.operators import (
     audit,
@@ -82,6 +83,7 @@ REPORTS = {
     "co_starred_repos": Report(similarity.co_starred_repos, [WATCH_DETAIL]),
     "similar_repos": Report(similarity.similar_repos, [EVENT_FACT]),
     "active_counts": Report(sketches.active_counts, [EVENT_FACT]),
+    "rolling_developers": Report(sketches.rolling_developers, [ORG_SKETCHES.table]),
     "heavy_hitters": Report(sketches.heavy_hitters, [EVENT_FACT]),
     "change_size_quantiles": Report(sketches.change_size_quantiles, [PULL_REQUEST_DETAIL]),
     "merge_predictions": Report(merge_prediction.predict_merges, [PULL_REQUEST_DETAIL], _whole_hour_back(DAY)),

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import heaviest, known, row_count
-from forgelake.operators.skew import HotKeys, shuffle_partitions
-from forgelake.session import run_concurrently
+from forgelake.operators.skew import HotKeys
+from forgelake.session import fixed_partitions, run_concurrently
 from forgelake.sources.scratch import IterationState
 
 STEPS_BETWEEN_SAVES = 4
@@ -32,7 +32,7 @@ class BipartiteGraph:
         self._hubs = dict(zip([left, right], hubs, strict=True))
         self._outgoing = {
             side: hot.scatter(links)
-            .repartition(shuffle_partitions(links), *hot.join_columns)
+            .repartition(fixed_partitions(links.sparkSession), *hot.join_columns)
             .sortWithinPartitions(hot.join_columns)
             .persist()
             for side, hot in self._hubs.items()

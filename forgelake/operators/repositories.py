@@ -18,9 +18,10 @@ from forgelake.functions.times import DASHBOARD_ZONE, DAY, WEEK, instant, local_
 from forgelake.operators.dashboard import BOARD_SIZE
 from forgelake.operators.merge import stack
 from forgelake.operators.periods import over_days, recent
-from forgelake.operators.skew import lookup_join
+from forgelake.operators.skew import HotKeys, lookup_join
 from forgelake.operators.timeline import Timeline
 from forgelake.schemas import FORK, ISSUES, PULL_REQUEST, PUSH
+from forgelake.sources.scratch import materialize
 
 
 def daily_summary(facts: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:
@@ -77,11 +78,32 @@ def scorecard(
 
 
 def name_history(facts: DataFrame) -> DataFrame:
-    """A slowly changing dimension: one version per unbroken run of a repository's events under one name."""
-    named = facts.where(known("repo_id", "repo_name")).select("repo_id", "repo_name", "created_at", "id")
+    """A slowly changing dimension: one version per unbroken run of a repository's events under one name.
+
+    Few repositories are ever renamed, and only their events are put in order.
+    """
+    events = facts.where(known("repo_id", "repo_name")).select("repo_id", "repo_name", "created_at", "id")
+    repos = materialize(
+        events.groupBy("repo_id", "repo_name")
+        .agg(F.min("created_at").alias("first_at"), row_count("events"))
+        .groupBy("repo_id")
+        .agg(
+            row_count("names"),
+            F.min("repo_name").alias("repo_name"),
+            F.min("first_at").alias("valid_from"),
+            F.sum("events").alias("event_count"),
+        )
+    )
+    hot = HotKeys.find(events, ["repo_id"])
+    of_renamed = hot.join(events, materialize(repos.where("names > 1").select("repo_id")), "left_semi")
+    never_renamed = repos.where("names = 1").drop("names").withColumn("version", F.lit(1))
+    return stack([_name_runs(of_renamed, hot), never_renamed])
+
+
+def _name_runs(events: DataFrame, hot: HotKeys) -> DataFrame:
     renamed = ~F.col("repo_name").eqNullSafe(F.col("previous_name"))
     versions = (
-        Timeline.of(named, ["repo_id"], ["created_at", "id"])
+        Timeline.of(events, ["repo_id"], ["created_at", "id"], hot)
         .with_previous("previous_name", F.col("repo_name"))
         .with_running_total("version", renamed.cast("int"))
         .rows.groupBy("repo_id", F.col("version").cast("int").alias("version"), "repo_name")

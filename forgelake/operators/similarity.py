@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.events import has_action, row_count
 from forgelake.operators.developers import activity_links, human_links
-from forgelake.operators.skew import HotKeys, lookup_join, shuffle_partitions, top_per_group
+from forgelake.operators.skew import HotKeys, lookup_join, top_per_group
+from forgelake.session import fixed_partitions
 from forgelake.sources.scratch import Scratch, materialize
 
 TILE_SIZE = 256
@@ -91,7 +92,7 @@ def _pairs_by_signature(repos: DataFrame, size: int) -> DataFrame:
 
     signatures = repos.select("signature").distinct()
     matches = (
-        _tiled_join(by_bit(signatures), by_bit(contenders), "bit", F.lit(shuffle_partitions(repos)))
+        _tiled_join(by_bit(signatures), by_bit(contenders), "bit", F.lit(fixed_partitions(repos.sparkSession)))
         .withColumn("common", F.col("signature").bitwiseAND(F.col("other_signature")))
         .withColumn("shared_count", F.bit_count("common").cast("bigint"))
         # A pair meets once per bit; only the meeting at the highest one is kept.
@@ -197,4 +198,4 @@ def _tiled_join(left: DataFrame, right: DataFrame, key: str, tiles: Column) -> D
         *(F.col(column).alias(f"other_{column}") for column in right.columns if column != key),
     )
     # A fixed number of partitions, because adaptive execution would size them by the join's small input.
-    return left.repartition(shuffle_partitions(left), key, "tile").join(right, [key, "tile"])
+    return left.repartition(fixed_partitions(left.sparkSession), key, "tile").join(right, [key, "tile"])

@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.session import fixed_partitions
+
 SALT = "_salt"
 
 SAMPLE_FRACTION = 0.01
@@ -15,15 +17,11 @@ MAX_HOT_KEYS = 1000
 """Any key beyond this many of the most frequent holds less than a thousandth of the rows."""
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of some join columns that are too frequent for one task.
+    """The values of some key columns that are too frequent for one task.
 
-    They only decide where rows are processed: a join gives the same result whichever keys are listed.
+    They only decide where rows are processed: the result is the same whichever keys are listed.
     """
 
     columns: tuple[str, ...]
@@ -42,33 +40,34 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        return cls(tuple(columns), tuple(row.hash for row in frequent), shuffle_partitions(rows))
+        return cls(tuple(columns), tuple(row.hash for row in frequent), fixed_partitions(rows.sparkSession))
 
     @property
     def join_columns(self) -> list[str]:
         return [*self.columns, SALT] if self.hashes else list(self.columns)
 
+    def matches(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.xxhash64(*self.columns).isin(*self.hashes)
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal a hot key's rows out to lanes by their content, so that a retried task deals them alike."""
         if not self.hashes:
             return rows
         lane = F.pmod(F.hash(*rows.columns), F.lit(self.lanes))
-        return rows.withColumn(SALT, F.when(self._is_hot(), lane).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.matches(), lane).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy a hot key's rows to every lane."""
         if not self.hashes:
             return lookup
-        last_lane = F.when(self._is_hot(), self.lanes - 1).otherwise(0)
+        last_lane = F.when(self.matches(), self.lanes - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_lane)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of ``rows`` with a ``lookup`` that has few rows per key."""
         return self.scatter(rows).join(self.replicate(lookup), self.join_columns, how).drop(SALT)
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with hot keys salted. Finding them reads the key columns of ``rows`` once more, right away."""
@@ -82,7 +81,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     rows per task. For a limit too large for that, each group is first cut down within salted lanes.
     """
     if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        lane = F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows)))
+        lane = F.pmod(F.hash(*rows.columns), F.lit(fixed_partitions(rows.sparkSession)))
         rows = _first_rows(rows, [*group, lane], order, size)
     return _first_rows(rows, group, order, size)
 

@@ -1,4 +1,4 @@
-"""Ordered scans within a key that never put a whole key into one task."""
+"""Ordered scans within a key that never put a hot key into one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -7,33 +7,43 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from forgelake.operators.skew import HotKeys
 from forgelake.sources.scratch import materialize
 
 _SLICE, _CARRIED = "_slice", "_carried"
+_UNCUT = -1
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ``(keys, order)`` sequence, cut into slices of similar size whatever their distribution.
+    """Rows in ``order`` within their ``keys``, on which windows run one slice at a time.
 
-    A window runs within each slice. A key can only continue from earlier slices if it is the first key of
-    its slice, so what has to be carried between slices is at most two rows per slice, and is broadcast.
+    An ordinary key is a single slice, and costs what a plain window costs. The rows of hot keys are range
+    partitioned into slices of similar size, however they are distributed in time. A key can only continue
+    from earlier slices if it is the first key of its slice, so what has to be carried between slices is at
+    most two rows per slice, and is broadcast.
     """
 
     sliced: DataFrame
     keys: list[str]
     order: list[str]
-    first_keys: DataFrame
+    first_keys: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Self:
         """Slice rows whose keys are not null and whose ``order`` is unique within a key.
 
-        The slices are stored because their bounds come from a sample, and every reader must see the same.
+        Pass ``hot`` if the hot keys can be found in something cheaper to read than ``rows``.
         """
-        sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        first_keys = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
-        return cls(sliced, list(keys), list(order), first_keys)
+        hot = hot or HotKeys.find(rows, keys)
+        uncut = rows.withColumn(_SLICE, F.lit(_UNCUT))
+        if not hot.hashes:
+            return cls(uncut, list(keys), list(order), None)
+        # The bounds of the ranges come from a sample, so the slices are stored for every reader to see the same.
+        ranges = rows.where(hot.matches()).repartitionByRange(*keys, *order)
+        cut = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        first_keys = cut.groupBy(_SLICE, *keys).count().groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key"))
+        return cls(uncut.where(~hot.matches()).unionByName(cut), list(keys), list(order), first_keys.select("key.*"))
 
     @property
     def rows(self) -> DataFrame:
@@ -41,32 +51,35 @@ class Timeline:
 
     def with_previous(self, name: str, value: Column) -> Self:
         """Add the latest non-null ``value`` among the key's earlier rows."""
-        in_slice = F.last(value, True).over(self._in_slice().rowsBetween(Window.unboundedPreceding, -1))
+        in_slice = F.last(value, True).over(self._in_slice(up_to=-1))
         slice_latest = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
         carried = self._carry(slice_latest, lambda latest: F.last(latest, True), up_to=-1)
         return replace(self, sliced=carried.withColumn(name, F.coalesce(in_slice, _CARRIED)).drop(_CARRIED))
 
     def with_running_total(self, name: str, value: Column) -> Self:
-        """Add the sum of a non-null ``value`` over the key's rows up to and including this one."""
-        in_slice = F.sum(value).over(self._in_slice().rowsBetween(Window.unboundedPreceding, 0))
+        """Add the sum of a non-null whole ``value`` over the key's rows up to and including this one."""
+        total = F.sum(value).over(self._in_slice(up_to=0)) + F.zeroifnull(_CARRIED)
         carried = self._carry(F.sum(value), F.sum, up_to=-1)
-        return replace(self, sliced=carried.withColumn(name, in_slice + F.zeroifnull(_CARRIED)).drop(_CARRIED))
+        return replace(self, sliced=carried.withColumn(name, total).drop(_CARRIED))
 
     def with_total(self, name: str, value: Column) -> Self:
         """Add the sum of a non-null ``value`` over all of the key's rows."""
-        whole_slice = self._in_slice().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        total = F.coalesce(_CARRIED, F.sum(value).over(whole_slice))
+        total = F.coalesce(_CARRIED, F.sum(value).over(self._in_slice(up_to=Window.unboundedFollowing)))
         carried = self._carry(F.sum(value), F.sum, up_to=Window.unboundedFollowing)
         return replace(self, sliced=carried.withColumn(name, total).drop(_CARRIED))
 
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
+    def _in_slice(self, up_to: int) -> WindowSpec:
+        in_order = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        return in_order.rowsBetween(Window.unboundedPreceding, up_to)
 
     def _carry(self, summary: Column, combine: Callable[[Column], Column], up_to: int) -> DataFrame:
         """Attach the combination of a key's per-slice summaries, from its first slice to offset ``up_to``."""
+        if self.first_keys is None:
+            return self.sliced.withColumn(_CARRIED, F.lit(None))
         across = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, up_to)
         carried = (
-            self.sliced.join(F.broadcast(self.first_keys), self.keys, "left_semi")
+            self.sliced.where(F.col(_SLICE) != _UNCUT)
+            .join(F.broadcast(self.first_keys), self.keys, "left_semi")
             .groupBy(_SLICE, *self.keys)
             .agg(summary.alias(_CARRIED))
             .withColumn(_CARRIED, combine(F.col(_CARRIED)).over(across))
@@ -79,9 +92,10 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
 
     Spark's own exact percentiles would hold all of a group's values in one task's memory.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    values = rows.where(F.col(value).isNotNull())
+    histogram = values.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ranked = (
-        Timeline.of(histogram, keys, [value])
+        Timeline.of(histogram, keys, [value], HotKeys.find(values, keys))
         .with_running_total("reached", F.col("copies"))
         .with_total("total", F.col("copies"))
     )

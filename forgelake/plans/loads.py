@@ -22,7 +22,8 @@ LOAD_TABLES = (INGEST_LOG, EVENT_RAW, EVENT_FACT)
 
 def landed_lines(landing: Landing) -> DataFrame:
     """The lines of all intact hour files that are not blank, with their hour and their place in the file."""
-    lines, _ = landing.consume(landing.hour_files(), materialize)
+    intact, _ = landing.verify(landing.hour_files())
+    lines = materialize(landing.lines(intact))
     return load_log.with_line_numbers(lines).where(~decode.is_blank()).select("archive_hour", "line_no", "line")
 
 

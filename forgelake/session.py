@@ -26,6 +26,7 @@ PREFERRED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -42,6 +43,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of partitions for work that adaptive execution cannot resize, such as cached links or state.
+
+    It is the session's setting, unless that is just Spark's default of 200 on a single machine.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,10 +1,9 @@
 """The landing folder: one gzip file of JSON lines per UTC hour."""
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from forgelake.session import run_concurrently
 from forgelake.sources import files
 from forgelake.sources.literals import literal_table
 
-Result = TypeVar("Result")
-
 LINE_POSITION = ("archive_hour", "line_order")
 """Identifies a line, and orders lines by hour and then by their place in the file."""
 
@@ -93,8 +90,7 @@ class Landing:
         """
         if not hour_files:
             return literal_table(self.spark, [], "archive_hour timestamp, line_order bigint, line string")
-        reader = self.spark.read.options(lineSep="\n", ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        lines = reader.text([files.child(self.folder, file.name) for file in hour_files]).select(
+        lines = self._text(hour_files).select(
             hour_of_file(F.col("_metadata.file_name")).alias("archive_hour"),
             F.monotonically_increasing_id().alias("line_order"),
             F.col("value").alias("line"),
@@ -105,32 +101,28 @@ class Landing:
             return lines.repartition(sum(sizes) // fair_share, "line_order")
         return lines
 
-    def consume(
-        self, hour_files: Sequence[HourFile], action: Callable[[DataFrame], Result]
-    ) -> tuple[Result, dict[datetime, str]]:
-        """Run ``action`` on the lines of the intact files. Also return why each other hour is unreadable.
+    def verify(self, hour_files: Sequence[HourFile]) -> tuple[list[HourFile], dict[datetime, str]]:
+        """Split files into the intact ones, and the hours of the others with what is wrong with each.
 
-        Spark can only fail on a cut-off file or silently keep part of it. Healthy files are the rule, so
-        the action is tried on all of them, and the files are examined only after it has failed.
+        A read can only fail on a cut-off file or silently keep part of it, so the files are inflated once in
+        advance, at about a tenth of the cost of parsing them.
         """
-        damaged: dict[HourFile, str] = {}
-        while True:
-            intact = [file for file in hour_files if file not in damaged]
-            try:
-                return action(self.lines(intact)), {file.hour: reason for file, reason in damaged.items()}
-            except Py4JJavaError as error:
-                culprit, reason = _read_failure(error, intact)
-            if damaged:
-                damaged |= self._find_damage([file for file in intact if file != culprit])
-            damaged[culprit] = reason
-
-    def _find_damage(self, hour_files: Sequence[HourFile]) -> dict[HourFile, str]:
-        """Inflate the files without parsing them; after each failure, go on with both halves of the rest."""
+        damage = self._find_damage(hour_files)
+        return [file for file in hour_files if file.hour not in damage], damage
+
+    def _find_damage(self, hour_files: Sequence[HourFile]) -> dict[datetime, str]:
+        """A failed read names one file. The rest is tried again in halves, so that many bad files cost little."""
+        if not hour_files:
+            return {}
         try:
-            self.lines(hour_files).count()
+            self._text(hour_files).count()
             return {}
         except Py4JJavaError as error:
             culprit, reason = _read_failure(error, hour_files)
         rest = [file for file in hour_files if file != culprit]
         first, second = run_concurrently(self.spark, self._find_damage, [rest[::2], rest[1::2]])
-        return {culprit: reason} | first | second
+        return {culprit.hour: reason} | first | second
+
+    def _text(self, hour_files: Sequence[HourFile]) -> DataFrame:
+        reader = self.spark.read.options(lineSep="\n", ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.text([files.child(self.folder, file.name) for file in hour_files])

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.session import configure
+from forgelake.session import configure, is_single_machine
 from forgelake.sources import files
 
 
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -41,7 +41,7 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, and return a DataFrame that reads the stored result."""
         path = self.path(uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def close(self) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forgelake.schemas import TableSpec
+from forgelake.session import SHUFFLE_PARTITIONS, fixed_partitions
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.warehouse import Warehouse
 
@@ -31,7 +32,8 @@ def table_stream(
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Start the job ``name``, or resume it from its checkpoint in the warehouse."""
     settings = warehouse.spark.conf
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if settings.get(key, None) is None}
+    defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: fixed_partitions(warehouse.spark)}
+    unset = {key: value for key, value in defaults.items() if settings.get(key, None) is None}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     try:
         for key, value in unset.items():

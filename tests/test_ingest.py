@@ -69,8 +69,8 @@ def test_every_one_of_many_damaged_files_is_found(landing):
     damaged = {1: 1, 2: 8, 4: 20, 5: 60, 7: 9}
     for hour in range(8):
         landing.put(f"2024-01-01-{hour}", [line(hour)], cut_bytes=damaged.get(hour, 0))
-    count, unreadable = landing.consume(landing.hour_files(), lambda lines: lines.count())
-    assert (count, set(unreadable)) == (3, set(map(at, damaged)))
+    intact, unreadable = landing.verify(landing.hour_files())
+    assert ([file.hour for file in intact], set(unreadable)) == ([at(0), at(3), at(6)], set(map(at, damaged)))
 
 
 @pytest.mark.parametrize("hours_per_wave", [1, 10])
