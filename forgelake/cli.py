@@ -17,6 +17,7 @@ from forgelake.operators.manifest import HourSelection, hour_manifest
 from forgelake.operators.quality import constraint_violations
 from forgelake.schemas import CORE_TABLES, DETAIL_TABLES, INGEST_LOG
 from forgelake.session import build_session
+from forgelake.sources import files
 from forgelake.sources.landing import Landing
 from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.warehouse import Warehouse
@@ -43,6 +44,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     warehouse = Warehouse(spark or build_session(), options.warehouse)
     if options.run not in (_init, _bootstrap) and not warehouse.exists():
         parser.error(f"there is no warehouse at {options.warehouse}; create one with init")
+    if "landing" in options and not files.exists(warehouse.spark, options.landing):
+        parser.error(f"there is no landing folder at {options.landing}")
     return options.run(warehouse, options) or 0
 
 
@@ -89,8 +92,8 @@ def _summarise(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
-    """Correct the hourly summary for recently loaded hours."""
-    summaries.refresh_hours(warehouse, options.from_hour)
+    """Correct the hourly and daily summaries for recently loaded hours."""
+    summaries.refresh_summaries(warehouse, options.from_hour)
 
 
 def _check(warehouse: Warehouse, _options: Namespace) -> int:
@@ -115,7 +118,8 @@ def _report(warehouse: Warehouse, options: Namespace) -> None:
 
 def _watch(warehouse: Warehouse, options: Namespace) -> None:
     """Load hour files as they land."""
-    stream_ingest(warehouse, Landing(warehouse.spark, options.landing), options.every).awaitTermination()
+    landing = Landing(warehouse.spark, options.landing)
+    stream_ingest(warehouse, landing, options.every, options.with_details).awaitTermination()
 
 
 def _follow(warehouse: Warehouse, options: Namespace) -> None:
@@ -152,6 +156,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--retry-failed", action="store_true", help="the hours that are logged as failed")
     load.add_argument("--force", action="store_true", help="include hours that are logged as done")
     load.add_argument("--dry-run", action="store_true", help="only show the hours and whether they are pending")
+    watch.add_argument("--with-details", action="store_true", help="also keep the detail tables current")
     salvage.add_argument("--hours", nargs="+", type=parse_hour, metavar="HOUR", help="default: all landed")
 
     replay = command(_backfill)

@@ -1,7 +1,7 @@
 """Replay stored raw JSON into the detail tables."""
 
+from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.times import instant, now_or
 from forgelake.operators import details, merge
-from forgelake.operators.periods import since
+from forgelake.operators.periods import days_of, on_days, since
 from forgelake.schemas import BY_ARCHIVE_DATE, DETAIL_TABLES, EVENT_FACT, EVENT_RAW, REFUSED_EVENTS
-from forgelake.session import run_concurrently
+from forgelake.session import in_waves, run_concurrently
 from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.warehouse import Warehouse
 
+DAYS_PER_WAVE = 180
+"""Archive days that are replayed and stored together. It bounds the scratch space in use and the work a crash loses."""
 
-@dataclass(frozen=True)
-class Replayed:
-    """How many events of one type a replay stored, and how many it set aside."""
-
-    upserted: int
-    refused: int
+UPSERTED, REFUSED = "upserted", "refused"
 
 
 def backfill(
@@ -31,6 +28,7 @@ def backfill(
     limit: int | None = None,
     from_hour: datetime | None = None,
     clock: datetime | None = None,
+    days_per_wave: int = DAYS_PER_WAVE,
 ) -> DataFrame:
     """Replay the raw events of some types, all five by default, and report what happened to each type.
 
@@ -48,21 +46,26 @@ def backfill(
         table.recover()
         return table.read().count()
 
-    with Scratch(spark) as scratch:
-        chosen = details.raw_replay(raw, types, limit)
-        before = run_concurrently(spark, size, types)
-        results = replay(warehouse, chosen if limit is None else scratch.table(chosen), types, now_or(clock))
+    before = run_concurrently(spark, size, types)
+    chosen, now = details.raw_replay(raw, types, limit), now_or(clock)
+    counts = Counter()
+    if limit is None:
+        for days in in_waves(sorted(days_of(raw, BY_ARCHIVE_DATE)), days_per_wave):
+            counts += replay(warehouse, chosen.where(on_days(days, BY_ARCHIVE_DATE)), types, now)
+    else:
+        with Scratch(spark) as scratch:
+            counts += replay(warehouse, scratch.table(chosen), types, now)
     after = run_concurrently(spark, size, types)
     report = [
-        (event_type, results[event_type].upserted, new - old, results[event_type].refused, new)
+        (event_type, counts[event_type, UPSERTED], new - old, counts[event_type, REFUSED], new)
         for event_type, old, new in zip(types, before, after, strict=True)
     ]
     schema = "type string, upserted bigint, inserted bigint, refused bigint, stored_count bigint"
     return literal_table(spark, report, schema)
 
 
-def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime) -> dict[str, Replayed]:
-    """Upsert the given raw events into their detail tables.
+def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime) -> Counter[tuple[str, str]]:
+    """Upsert the given raw events into their detail tables, and count them by type and outcome.
 
     An event without a fact, or with a value that cannot be stored, goes to the table of refused events
     instead, and leaves that table once a later replay accepts it.
@@ -86,9 +89,8 @@ def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime
         changes = [(DETAIL_TABLES[event_type], rows.where(accepted), None) for event_type, rows in extracted.items()]
         changes.append((REFUSED_EVENTS, refused, verdicts.where(accepted)))
         run_concurrently(spark, lambda change: warehouse.table(change[0]).upsert(*change[1:]), changes)
-        counts = verdicts.groupBy("type").agg(F.count_if(accepted), F.count("refusal")).collect()
-    found = {event_type: Replayed(upserted, refused) for event_type, upserted, refused in counts}
-    return dict.fromkeys(types, Replayed(0, 0)) | found
+        counts = verdicts.groupBy("type", F.when(accepted, UPSERTED).otherwise(REFUSED)).count().collect()
+    return Counter({(event_type, outcome): count for event_type, outcome, count in counts})
 
 
 def unaccounted_events(warehouse: Warehouse) -> DataFrame:

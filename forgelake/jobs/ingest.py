@@ -1,7 +1,7 @@
 """Load hour files from the landing folder into the raw and fact tables."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from forgelake.functions.times import as_utc, now_or
 from forgelake.operators import decode, load_log, merge
 from forgelake.operators.manifest import HourSelection, hour_manifest
 from forgelake.schemas import EVENT_FACT, EVENT_RAW, INGEST_LOG, REJECTED_LINES, TableSpec
-from forgelake.session import run_concurrently
+from forgelake.session import in_waves, run_concurrently
 from forgelake.sources.landing import LINE_POSITION, Landing
 from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import Scratch
@@ -76,7 +76,7 @@ def ingest(
     manifest = hour_manifest(log.read(), selection, landing.folder, force, clock).where("pending")
     pending = sorted((as_utc(row["archive_hour"]), row["archive_url"]) for row in _per_hour(manifest))
     attempts = []
-    for wave in _waves(pending, hours_per_wave):
+    for wave in in_waves(pending, hours_per_wave):
         hours = literal_table(warehouse.spark, wave, "archive_hour timestamp, archive_url string")
         running = load_log.started(hours, now_or(clock))
         log.upsert(running)
@@ -106,7 +106,7 @@ def ingest_tolerantly(
     """
     spark = warehouse.spark
     tallies = []
-    for wave in _waves(landing.hour_files(hours), hours_per_wave):
+    for wave in in_waves(landing.hour_files(hours), hours_per_wave):
         intact, unreadable = landing.verify(wave)
         for reason in unreadable.values():
             logger.warning("skipped: %s", reason)
@@ -176,9 +176,3 @@ def _decode(lines: DataFrame, scratch: Scratch) -> DataFrame:
 def _per_hour(summary: DataFrame) -> list[dict]:
     """Fetch a result that has one row per archive hour. Arrow keeps the zone on its times."""
     return summary.toArrow().to_pylist()
-
-
-def _waves(items: Sequence, size: int) -> Iterator[Sequence]:
-    if size < 1:
-        raise ValueError("a wave needs at least one hour")
-    return (items[start : start + size] for start in range(0, len(items), size))

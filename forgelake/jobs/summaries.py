@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import instant, utc_hour
+from forgelake.functions.times import DAY, HOUR, day_start, instant, utc_hour
 from forgelake.operators import decode, developers, merge, repositories, sketches, volume
 from forgelake.operators.periods import in_periods_of, since
 from forgelake.schemas import EVENT_FACT, EVENT_RAW, DayPartition, TableSpec
@@ -19,12 +19,25 @@ BY_DAY = DayPartition("summary_date", "day")
 BY_HOUR = DayPartition("event_date", "event_hour")
 
 
+@dataclass(frozen=True)
+class Period:
+    """A way to cut time: the start of an event's period, and the greatest length that a period can have."""
+
+    start: Callable[[str], Column]
+    longest: timedelta
+
+
+UTC_HOUR = Period(utc_hour, HOUR)
+LOCAL_DAY = Period(day_start, DAY + HOUR)
+
+
 @dataclass(frozen=True)
 class Summary:
-    """A table, and how it follows from the facts."""
+    """A table, how it follows from the facts, and the ``period`` if each row depends on only one."""
 
     table: TableSpec
     derive: Callable[[DataFrame], DataFrame]
+    period: Period | None = None
 
 
 REPO_DAILY = Summary(
@@ -37,6 +50,7 @@ REPO_DAILY = Summary(
         partition=BY_DAY,
     ),
     repositories.daily_summary,
+    LOCAL_DAY,
 )
 REPO_NAMES = Summary(
     TableSpec(
@@ -74,6 +88,7 @@ ORG_SKETCHES = Summary(
         partition=BY_DAY,
     ),
     sketches.org_daily_sketches,
+    LOCAL_DAY,
 )
 HOURLY = Summary(
     TableSpec(
@@ -83,6 +98,7 @@ HOURLY = Summary(
         partition=BY_HOUR,
     ),
     volume.hourly_summary,
+    UTC_HOUR,
 )
 
 SUMMARIES = {
@@ -98,16 +114,16 @@ def build_summary(warehouse: Warehouse, summary: Summary, facts: DataFrame | Non
     return table.read().select(summary.table.columns)
 
 
-def refresh_hours(warehouse: Warehouse, from_hour: datetime) -> None:
-    """Correct the hourly summary for the events that were loaded from archive hour ``from_hour`` onwards.
+def refresh_summaries(warehouse: Warehouse, from_hour: datetime) -> None:
+    """Correct the stored hourly and daily summaries for the events loaded from archive hour ``from_hour`` on.
 
-    Only the hours that those events fall into are read and rewritten, however late the events are. Distinct
-    counts cannot be added up, so each is recomputed from the facts, which also counts nothing twice.
+    Only the periods that those events fall into are read and rewritten, however late the events are. Distinct
+    counts cannot be added up, so each period is recomputed from the facts, which also counts nothing twice.
     """
     loaded = since(warehouse.read(EVENT_RAW), instant(from_hour), EVENT_RAW.partition)
-    facts = in_periods_of(warehouse.read(EVENT_FACT), loaded, utc_hour(), EVENT_FACT.partition)
-    with Scratch(warehouse.spark) as scratch:
-        warehouse.table(HOURLY.table).upsert(scratch.table(HOURLY.derive(facts)))
+    for summary in SUMMARIES.values():
+        if summary.period and warehouse.table(summary.table).exists():
+            _recompute(warehouse, summary, _facts_around(warehouse, loaded, summary.period))
 
 
 def absorb_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -123,8 +139,17 @@ def absorb_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         events = scratch.table(decode.valid_events(lines).select(*LINE_POSITION, *EVENT_FACT.columns))
         maybe_stored = facts.read().where(merge.within("id", merge.id_ranges(events)))
         new = merge.insert_new(maybe_stored, events, "id", LINE_POSITION, scratch.table)
-        affected = in_periods_of(facts.read(), new, utc_hour(), EVENT_FACT.partition)
-        warehouse.table(HOURLY.table).upsert(scratch.table(HOURLY.derive(merge.stack([affected, new]))))
+        _recompute(warehouse, HOURLY, merge.stack([_facts_around(warehouse, new, UTC_HOUR), new]))
         facts.append(new)
         added = new.groupBy(utc_hour().alias("event_hour"), "type").agg(F.count("*").alias("added_count"))
         return materialize(added)
+
+
+def _facts_around(warehouse: Warehouse, events: DataFrame, period: Period) -> DataFrame:
+    facts = warehouse.read(EVENT_FACT)
+    return in_periods_of(facts, events, period.start("created_at"), EVENT_FACT.partition, period.longest)
+
+
+def _recompute(warehouse: Warehouse, summary: Summary, facts: DataFrame) -> None:
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.table(summary.table).upsert(scratch.table(summary.derive(facts)))

@@ -86,7 +86,8 @@ def _integer(event: JsonValue, path: str) -> Column:
 
 def _error(event: JsonValue) -> Column:
     # Removing a NUL escape from outside any string could turn a broken line into JSON.
-    mended = (F.col("raw_event") != F.col("line")) & F.try_parse_json("line").isNull()
+    was_json = F.try_parse_json("line").isNotNull() & F.col("line").rlike(r"\}\s*\z")
+    mended = (F.col("raw_event") != F.col("line")) & ~was_json
     error = (
         F.when(is_blank(), BLANK)
         .when(~event.is_object() | mended, "json")

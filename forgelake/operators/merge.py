@@ -21,7 +21,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's columns in declared order and type, with defaults for those that older rows lack."""
     columns = []
     for column in spec.schema:
@@ -32,7 +32,7 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
         if column.name in spec.defaults:
             value = F.coalesce(value, F.lit(spec.defaults[column.name]))
         columns.append(value.cast(column.dataType).alias(column.name))
-    return rows.select(*columns, *keep)
+    return rows.select(columns)
 
 
 def id_ranges(events: DataFrame, id_column: str = "id") -> list[IdRange]:

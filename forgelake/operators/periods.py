@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import DASHBOARD_ZONE, DAY, day_start, instant, shift, utc_day
+from forgelake.functions.times import DASHBOARD_ZONE, DAY, HOUR, day_start, instant, shift, utc_day
 from forgelake.schemas import BY_EVENT_DATE, DayPartition
 
 
@@ -44,9 +44,10 @@ def newest_days(rows: DataFrame, enough_rows: int, partition: DayPartition = BY_
     if day not in rows.columns:
         return rows
     candidates = rows.groupBy(day).count().orderBy(F.desc(day)).limit(enough_rows)
-    in_later_days = F.sum("count").over(Window.orderBy(F.desc(day))) - F.col("count")
-    days = candidates.withColumn("later", in_later_days).where(F.col("later") < enough_rows)
-    return rows.join(F.broadcast(days), day, "left_semi")
+    newest_first = candidates.agg(F.sort_array(F.collect_list(F.struct(day, "count")), asc=False).alias("days"))
+    in_later_days = F.expr("reduce(slice(days.count, 1, place), 0L, (total, rows) -> total + rows)")
+    days = newest_first.select("days", F.posexplode(f"days.{day}").alias("place", day))
+    return rows.join(F.broadcast(days.where(in_later_days < enough_rows)), day, "left_semi")
 
 
 def over_days(key: str, first: int = Window.unboundedPreceding, last: int = 0) -> WindowSpec:
@@ -64,12 +65,15 @@ def on_days(days: Iterable[int], partition: DayPartition) -> Column:
     return F.unix_date(partition.column).isin(*days)
 
 
-def in_periods_of(rows: DataFrame, others: DataFrame, period: Column, partition: DayPartition) -> DataFrame:
+def in_periods_of(
+    rows: DataFrame, others: DataFrame, period: Column, partition: DayPartition, length: timedelta = HOUR
+) -> DataFrame:
     """The rows of a partitioned table that share their ``period``, such as the hour, with any of ``others``.
 
-    ``period`` is a time on the same UTC day as the row's partition. The periods become literals, of which
-    the calendar allows few, so that only their days are read.
+    ``period`` gives a row's period by its start, which lies less than ``length`` before the time that the row
+    is partitioned by. The periods become literals, of which the calendar allows few, so only their days are read.
     """
     starts = [row[0] for row in others.select(F.unix_seconds(period)).distinct().collect()]
-    days = {start // 86400 for start in starts}
+    last_second = int(length.total_seconds()) - 1
+    days = {day for start in starts for day in range(start // 86400, (start + last_second) // 86400 + 1)}
     return rows.where(on_days(days, partition) & F.unix_seconds(period).isin(starts))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import developer_count, known, repo_count, row_count
@@ -11,7 +11,6 @@ from forgelake.functions.times import instant, seconds_between, utc_hour
 from forgelake.operators.load_log import COUNTERS, FAILED
 from forgelake.operators.merge import conform, stack
 from forgelake.schemas import DETAIL_TABLES, EVENT_FACT, INGEST_LOG, TableSpec
-from forgelake.sources.literals import literal_table
 
 
 def ingest_hourly_status(log: DataFrame) -> DataFrame:
@@ -127,22 +126,29 @@ def constraint_violations(
     def keys_of(spec: TableSpec, rows: DataFrame) -> DataFrame:
         (key,) = spec.key
         number = F.unix_micros(key) if dict(rows.dtypes)[key] == "timestamp" else F.col(key)
-        return rows.select(F.lit(spec.name).alias("table_name"), number.alias("id"))
-
-    def incomplete_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        return rows.where(~known(*spec.required)).select(F.lit(spec.name).alias("table_name"))
-
-    detail_names = [spec.name for spec in tables if spec in DETAIL_TABLES.values()]
-    keys = stack(keys_of(*table) for table in [*tables.items(), *(batches or {}).items()])
-    surplus = keys.groupBy("table_name", "id").agg((F.count("*") - 1).alias("violations"))
-    orphans = keys.where(F.col("table_name").isin(detail_names)).join(tables[EVENT_FACT], "id", "left_anti")
-    incomplete = stack(incomplete_rows(*table) for table in tables.items())
-    checks = [(spec.name, rule, 0) for spec in tables for rule in ("duplicate_key", "null_required")]
-    checks += [(name, "missing_fact", 0) for name in detail_names]
-    findings = [
-        literal_table(keys.sparkSession, checks, "table_name string, rule string, violations bigint"),
-        surplus.withColumn("rule", F.lit("duplicate_key")),
-        incomplete.withColumns({"rule": F.lit("null_required"), "violations": F.lit(1)}),
-        orphans.withColumns({"rule": F.lit("missing_fact"), "violations": F.lit(1)}),
+        return rows.select(number.alias("key"), F.lit(spec.name).alias("table_name"))
+
+    def finding(spec: TableSpec, rule: str, count: Column) -> Column:
+        names = F.lit(spec.name).alias("table_name"), F.lit(rule).alias("rule")
+        return F.struct(*names, F.zeroifnull(count).alias("violation_count"))
+
+    def report(rows: DataFrame, findings: list[Column]) -> DataFrame:
+        return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+    # One shuffle gives every key its number of rows in each table, which answers both checks without a join.
+    copies = (
+        stack(keys_of(*table) for table in [*tables.items(), *(batches or {}).items()])
+        .groupBy("key")
+        .agg(*(F.count_if(F.col("table_name") == spec.name).alias(spec.name) for spec in tables))
+    )
+    duplicates = [finding(spec, "duplicate_key", F.sum(F.greatest(F.col(spec.name) - 1, F.lit(0)))) for spec in tables]
+    orphans = [
+        finding(spec, "missing_fact", F.sum(F.when(F.col(EVENT_FACT.name) == 0, F.col(spec.name))))
+        for spec in DETAIL_TABLES.values()
+        if spec in tables
+    ]
+    incomplete = [
+        report(rows.where(~known(*spec.required)), [finding(spec, "null_required", F.count("*"))])
+        for spec, rows in tables.items()
     ]
-    return stack(findings).groupBy("table_name", "rule").agg(F.sum("violations").alias("violation_count"))
+    return stack([report(copies, duplicates + orphans), *incomplete])

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import (
@@ -52,7 +52,7 @@ def scorecard(
 ) -> DataFrame:
     """The last 24 hours of all five detail tables side by side per repository, from one aggregation."""
 
-    def contribution(rows: DataFrame, **measures) -> DataFrame:
+    def contribution(rows: DataFrame, **measures: Column) -> DataFrame:
         current = recent(rows, as_of).where(known("repo_id"))
         return current.withColumns(measures).select("repo_id", "actor_id", *measures)
 
@@ -152,7 +152,7 @@ def trending(facts: DataFrame, as_of: datetime | None = None, size: int = BOARD_
     start = shift(instant(as_of), -DAY)
     starred_at = F.col("starred_at")
     gain_in_sevenths = 7 * F.col("recent_stars") - F.col("earlier_stars")
-    order = [gain_in_sevenths.desc(), F.desc("recent_stars"), "repo_id"]
+    rank_key = F.struct((-gain_in_sevenths).alias("loss"), (-F.col("recent_stars")).alias("fewer"), "repo_id")
     board = (
         facts.where(is_star() & known("repo_id", "actor_id"))
         .groupBy("repo_id", "actor_id")
@@ -164,12 +164,13 @@ def trending(facts: DataFrame, as_of: datetime | None = None, size: int = BOARD_
             F.count_if(starred_at < start).alias("earlier_stars"),
         )
         .where(gain_in_sevenths > 0)
-        .orderBy(*order)
+        .orderBy(rank_key)
         .limit(size)
+        .agg(F.sort_array(F.collect_list(F.struct(rank_key, "repo_id", "recent_stars", "earlier_stars"))).alias("rows"))
     )
-    # This window sees only the rows of the finished board.
-    position = F.row_number().over(Window.orderBy(*order)).alias("position")
-    return board.select("repo_id", position, "recent_stars", "earlier_stars", (gain_in_sevenths / 7).alias("gain"))
+    entries = board.select(F.posexplode("rows").alias("place", "entry")).select("place", "entry.*")
+    position = (F.col("place") + 1).alias("position")
+    return entries.select("repo_id", position, "recent_stars", "earlier_stars", (gain_in_sevenths / 7).alias("gain"))
 
 
 def contribution_funnel(watches: DataFrame, forks: DataFrame, pull_requests: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Spark session settings, and a way to run independent Spark jobs side by side."""
+"""Spark session settings, and ways to run Spark jobs side by side or in waves."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -67,3 +67,10 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def in_waves(items: Sequence[Item], size: int) -> list[Sequence[Item]]:
+    """Consecutive parts of at most ``size`` items, for a long job that stores its progress after each."""
+    if size < 1:
+        raise ValueError("a wave needs at least one item")
+    return [items[start : start + size] for start in range(0, len(items), size)]

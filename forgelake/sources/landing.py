@@ -18,8 +18,8 @@ from forgelake.sources.literals import literal_table
 LINE_POSITION = ("archive_hour", "line_order")
 """Identifies a line, and orders lines by hour and then by their place in the file."""
 
-# Compressed bytes that one task should have to parse.
-BYTES_PER_TASK = 4 << 20
+# Fewer compressed bytes than this are not worth a task of their own.
+BYTES_PER_TASK = 1 << 20
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\][^\n]*/([\d-]+\.json\.gz)")
@@ -85,21 +85,17 @@ class Landing:
         Gzip cannot be split, so one task streams through each file and numbers its lines consecutively.
         A retried task reads the same files in the same order, so it gives them the same numbers.
 
-        If one file is more than a fair share of the work, the lines are then spread over more tasks,
+        The lines of a file that is far more than a fair share of the work are then spread over more tasks,
         because parsing them costs far more than inflating them.
         """
-        if not hour_files:
-            return literal_table(self.spark, [], "archive_hour timestamp, line_order bigint, line string")
-        lines = self._text(hour_files).select(
-            hour_of_file(F.col("_metadata.file_name")).alias("archive_hour"),
-            F.monotonically_increasing_id().alias("line_order"),
-            F.col("value").alias("line"),
-        )
-        sizes = [file.size for file in hour_files]
-        fair_share = max(sum(sizes) // self.spark.sparkContext.defaultParallelism, BYTES_PER_TASK)
-        if max(sizes) > 2 * fair_share:
-            return lines.repartition(sum(sizes) // fair_share, "line_order")
-        return lines
+        total = sum(file.size for file in hour_files)
+        fair_share = max(total // self.spark.sparkContext.defaultParallelism, BYTES_PER_TASK)
+        large = [file for file in hour_files if file.size > 2 * fair_share]
+        lines = self._numbered_lines([file for file in hour_files if file not in large])
+        if not large:
+            return lines
+        tasks = sum(file.size for file in large) // fair_share
+        return lines.unionByName(self._numbered_lines(large).repartition(tasks, "line_order"))
 
     def verify(self, hour_files: Sequence[HourFile]) -> tuple[list[HourFile], dict[datetime, str]]:
         """Split files into the intact ones, and the hours of the others with what is wrong with each.
@@ -123,6 +119,15 @@ class Landing:
         first, second = run_concurrently(self.spark, self._find_damage, [rest[::2], rest[1::2]])
         return {culprit.hour: reason} | first | second
 
+    def _numbered_lines(self, hour_files: Sequence[HourFile]) -> DataFrame:
+        if not hour_files:
+            return literal_table(self.spark, [], "archive_hour timestamp, line_order bigint, line string")
+        return self._text(hour_files).select(
+            hour_of_file(F.col("_metadata.file_name")).alias("archive_hour"),
+            F.monotonically_increasing_id().alias("line_order"),
+            F.col("value").alias("line"),
+        )
+
     def _text(self, hour_files: Sequence[HourFile]) -> DataFrame:
         reader = self.spark.read.options(lineSep="\n", ignoreCorruptFiles=False, ignoreMissingFiles=False)
         return reader.text([files.child(self.folder, file.name) for file in hour_files])

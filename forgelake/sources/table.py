@@ -1,4 +1,8 @@
-"""One warehouse table: a Parquet folder, usually partitioned by UTC day. It expects one writer at a time."""
+"""One warehouse table: a partitioned Parquet folder. It expects one writer at a time.
+
+Rows are only ever appended, or exchanged by Spark's dynamic partition overwrite once their replacement has
+been written. The table's folder itself is never cleared.
+"""
 
 from secrets import randbits
 from uuid import uuid4
@@ -10,14 +14,19 @@ from pyspark.sql.types import BooleanType, DateType, StructType
 from forgelake.functions.times import utc_day
 from forgelake.operators import merge
 from forgelake.operators.periods import days_of, on_days
-from forgelake.schemas import TableSpec
+from forgelake.schemas import DayPartition, TableSpec
 from forgelake.sources import files
 from forgelake.sources.literals import literal_table
+from forgelake.sources.scratch import Scratch
 
 # Spark replaces only the partitions that a write has rows for. A day that only loses rows therefore gets
 # them back once more with this flag set, and readers skip them.
 RETIRED = "retired"
 
+# A table that is not partitioned by day has all its rows in one partition with a nominal date.
+_UNDATED = DayPartition("undated", "")
+_NOMINAL_DAY = "1970-01-01"
+
 _READY, _PUBLISHED = "_READY", "_PUBLISHED"
 
 
@@ -28,24 +37,19 @@ class StoredTable:
         self.path = files.child(root, spec.name)
         self._staging = files.child(root, "_staging", spec.name)
         self._key = list(spec.key)
-        self._partitioning = [spec.partition.column] if spec.partition else []
+        self._partition = spec.partition or _UNDATED
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The declared columns, then the partition column. A table that was never written is empty."""
-        if self.exists():
-            stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        else:
-            stored = literal_table(self.spark, [], self._stored_schema())
-        live = stored.where(F.col(RETIRED).isNull()).drop(RETIRED)
-        return merge.conform(live, self.spec, self._partitioning) if self.spec.defaults else live
+        """The declared columns, then the day partition if there is one. A table that was never written is empty."""
+        return self._live_rows().drop(_UNDATED.column)
 
     def create(self) -> None:
         """Create the table if it is absent, as one file that has the declared schema and no rows."""
         if not self.exists():
-            folder = files.child(self.path, *(f"{column}=1970-01-01" for column in self._partitioning))
+            folder = files.child(self.path, f"{self._partition.column}={_NOMINAL_DAY}")
             literal_table(self.spark, [], self.spec.schema).write.mode("append").parquet(folder)
 
     def append(self, rows: DataFrame) -> None:
@@ -57,7 +61,7 @@ class StoredTable:
         self.recover()
         candidates, days = self._inspect(self._storable(rows))
         if days:
-            self.append(merge.match_keys(rows, self.read().where(candidates), self._key, "left_anti"))
+            self.append(merge.match_keys(rows, self._live_rows().where(candidates), self._key, "left_anti"))
         else:
             self.create()
 
@@ -75,36 +79,33 @@ class StoredTable:
                 self.append(rows)
             return
 
-        stored = self.read()
+        stored = remaining = self._live_rows()
         keys = incoming.select(self._key)
-        merged = stored
         if remove is not None:
-            remove = self._with_day(remove)
-            candidates |= self._inspect(remove)[0]
+            candidates |= self._inspect(self._with_day(remove))[0]
             keys = keys.unionByName(remove.select(self._key))
-            merged = merge.match_keys(stored, remove, self._key, "left_anti")
-        merged = merge.upsert(merged, incoming, self._key)
-        if not self.spec.partition:
-            self._replace_safely(merged)
-            return
-
-        elsewhere = stored.where(candidates & ~on_days(days, self.spec.partition))
+            remaining = merge.match_keys(stored, remove, self._key, "left_anti")
+        elsewhere = stored.where(candidates & ~on_days(days, self._partition))
         leaving = merge.match_keys(elsewhere, keys, self._key, "left_semi")
-        vacated = days_of(leaving, self.spec.partition)
-        merged = merged.where(on_days(days + vacated, self.spec.partition))
-        if vacated:
-            merged = merged.unionByName(leaving.withColumn(RETIRED, F.lit(True)), allowMissingColumns=True)
+        vacated = days_of(leaving, self._partition) if self._rows_can_move() or remove is not None else []
         if days or vacated:
-            self._replace_safely(merged)
+            merged = merge.upsert(remaining.where(on_days(days + vacated, self._partition)), incoming, self._key)
+            self._replace_safely(merge.stack([merged, _retired(leaving)]) if vacated else merged)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace each day that ``rows`` touch, or all of a table without days. They may derive from it."""
+        """Replace each partition that ``rows`` touch. They may derive from this table."""
         self._replace_safely(self._storable(rows))
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Replace the whole content of a table that is derived from others, so a rerun repairs a crash."""
-        writer = self._writer(self._storable(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        """Replace the whole content of a table that is derived from others, so that a rerun repairs a crash."""
+        self.recover()
+        if not self.exists():
+            self.append(rows)
+            return
+        with Scratch(self.spark) as scratch:
+            incoming = scratch.table(self._storable(rows))
+            stale = self._live_rows().where(~on_days(days_of(incoming, self._partition), self._partition))
+            self._exchange_partitions(merge.stack([incoming, _retired(stale)]))
 
     def recover(self) -> None:
         """Finish a replacement that an earlier run had fully staged when it died."""
@@ -113,47 +114,58 @@ class StoredTable:
                 self._publish(staged)
 
     def _replace_safely(self, rows: DataFrame) -> None:
-        """Stage ``rows`` before publishing them, since an overwrite drops old files before new ones are in."""
+        """Stage ``rows`` before publishing them, since Spark drops a partition just before it moves the new one in."""
         staged = files.child(self._staging, uuid4().hex)
         rows.write.parquet(staged)
         file_system, location = files.locate(self.spark, staged)
         file_system.createNewFile(location.suffix(f"/{_READY}"))
-        self._publish(staged)
+        self._publish(staged, rows.schema)
         file_system.delete(location, True)
 
-    def _publish(self, staged: str) -> None:
-        rows = self.spark.read.schema(self._stored_schema()).parquet(staged)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+    def _publish(self, staged: str, schema: StructType | None = None) -> None:
+        """Without a ``schema`` the files' own applies: the run that staged them may have known more columns."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        self._exchange_partitions(reader.parquet(staged))
         file_system, location = files.locate(self.spark, staged)
         if not file_system.rename(location.suffix(f"/{_READY}"), location.suffix(f"/{_PUBLISHED}")):
             raise OSError(f"could not mark {staged} as published")
 
+    def _exchange_partitions(self, rows: DataFrame) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+    def _rows_can_move(self) -> bool:
+        """Unless the key decides the day, a stored row with the same key may lie in any day."""
+        return self.spec.partition is not None and self.spec.partition.source not in self._key
+
     def _inspect(self, rows: DataFrame) -> tuple[Column, list[int]]:
         """Refuse repeated keys. Return a filter for the stored rows that can share a key, and the rows' days."""
-        partition = self.spec.partition
-        day = F.unix_date(partition.column) if partition else F.lit(0)
-        # Unless the key decides the day, a stored row with the same key may lie in any day.
-        can_move = partition is not None and partition.source not in self._key
-        bounds = [F.min(self._key[0]).alias("low"), F.max(self._key[0]).alias("high")] if can_move else []
-        per_key = rows.groupBy(self._key).agg(F.count("*").alias("copies"), F.max(day).alias("stored_day"))
+        day = F.max(F.unix_date(self._partition.column)).alias("stored_day")
+        ids = self._key[0]
+        bounds = [F.min(ids).alias("low"), F.max(ids).alias("high")] if self._rows_can_move() else []
+        per_key = rows.groupBy(self._key).agg(F.count("*").alias("copies"), day)
         per_day = per_key.groupBy("stored_day").agg(F.max("copies").alias("copies"), *bounds).collect()
         if any(row.copies > 1 for row in per_day):
             raise ValueError(f"rows for {self.spec.name} repeat a value of its key {self.spec.key}")
         days = [row.stored_day for row in per_day]
-        if can_move:
-            return merge.within(self._key[0], [(row.low, row.high) for row in per_day]), days
-        return on_days(days, partition) if partition else F.lit(True), days
+        if bounds:
+            return merge.within(ids, [(row.low, row.high) for row in per_day]), days
+        return on_days(days, self._partition), days
+
+    def _live_rows(self) -> DataFrame:
+        if self.exists():
+            stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        else:
+            stored = literal_table(self.spark, [], self._stored_schema())
+        live = stored.where(F.col(RETIRED).isNull()).drop(RETIRED)
+        return live.fillna(self.spec.defaults) if self.spec.defaults else live
 
     def _stored_schema(self) -> StructType:
-        schema = StructType(list(self.spec.schema)).add(RETIRED, BooleanType())
-        for column in self._partitioning:
-            schema.add(column, DateType())
-        return schema
+        return StructType(list(self.spec.schema)).add(RETIRED, BooleanType()).add(self._partition.column, DateType())
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
-        if not self.spec.partition:
-            return rows
-        column, source = self.spec.partition
+        column, source = self._partition
+        if self._partition is _UNDATED:
+            return rows.withColumn(column, F.lit(_NOMINAL_DAY).cast("date"))
         is_date = self.spec.schema[source].dataType == DateType()
         return rows.withColumn(column, F.col(source) if is_date else utc_day(source))
 
@@ -167,8 +179,12 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing merges small days into few files and splits a huge day over many tasks."""
-        order = [*self._partitioning, *(self.spec.sort_by or self._key)]
-        arranged = rows.hint("rebalance", *self._partitioning).sortWithinPartitions(*order)
+        day = self._partition.column
+        balanced = rows.hint("rebalance") if self._partition is _UNDATED else rows.hint("rebalance", day)
+        writer = balanced.sortWithinPartitions(day, *(self.spec.sort_by or self._key)).write.partitionBy(day)
         # Under the default attempt id, a commit would also publish the task output that a killed run left.
-        writer = arranged.write.option("mapreduce.job.application.attempt.id", randbits(30))
-        return writer.partitionBy(*self._partitioning) if self._partitioning else writer
+        return writer.option("mapreduce.job.application.attempt.id", randbits(30))
+
+
+def _retired(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(RETIRED, F.lit(True))

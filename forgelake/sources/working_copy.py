@@ -40,8 +40,8 @@ class _ContinuedTable(StoredTable):
         super().__init__(inherited.sparkSession, root, spec)
         self._inherited = inherited
 
-    def read(self) -> DataFrame:
-        return self._with_day(self._inherited).unionByName(super().read())
+    def _live_rows(self) -> DataFrame:
+        return self._with_day(self._inherited).unionByName(super()._live_rows())
 
     def _refuse_rewrite(self, *_: DataFrame | None, **__: DataFrame | None) -> None:
         raise ValueError(f"{self.spec.name} is shared with a snapshot and can only be appended to")

@@ -5,27 +5,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from forgelake.functions.times import now_or
+from forgelake.functions.times import instant, now_or
 from forgelake.jobs.backfill import replay
 from forgelake.jobs.ingest import ingest
 from forgelake.operators.manifest import HourSelection
-from forgelake.schemas import DETAIL_TABLES
+from forgelake.operators.periods import since
+from forgelake.schemas import DETAIL_TABLES, EVENT_RAW
 from forgelake.sources.landing import Landing, listed_hour_files
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.warehouse import Warehouse
 from forgelake.streaming.runner import for_each_batch
 
 
-def stream_ingest(warehouse: Warehouse, landing: Landing, every: str | None = None) -> StreamingQuery:
-    """Load hour files as they land, and log each one's outcome.
+def stream_ingest(
+    warehouse: Warehouse, landing: Landing, every: str | None = None, with_details: bool = False
+) -> StreamingQuery:
+    """Load hour files as they land and log each one's outcome; ``with_details``, replay their events too.
 
     The stream carries files rather than lines. That way an empty file is logged too, and a cut-off one fails
     its own hour instead of the query. A stream sees each name once: load a replaced file with a retry.
     """
 
     def load(arrivals: DataFrame, _batch_id: int, _scratch: Scratch) -> None:
-        if hours := [file.hour for file in listed_hour_files(arrivals)]:
-            ingest(warehouse, landing, HourSelection(hours))
+        hours = [file.hour for file in listed_hour_files(arrivals)]
+        if not hours:
+            return
+        ingest(warehouse, landing, HourSelection(hours))
+        if with_details:
+            raw = since(warehouse.read(EVENT_RAW), instant(hours[0]), EVENT_RAW.partition)
+            replay(warehouse, raw.where(raw["archive_hour"].isin(hours)), list(DETAIL_TABLES), now_or(None))
 
     return for_each_batch(landing.arrivals(), load, warehouse, "ingest", every)
 
@@ -33,7 +41,11 @@ def stream_ingest(warehouse: Warehouse, landing: Landing, every: str | None = No
 def stream_details(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None, clock: datetime | None = None
 ) -> StreamingQuery:
-    """Upsert a stream of raw events into the five detail tables."""
+    """Upsert a stream of raw events into the five detail tables.
+
+    A load writes raw rows before their facts, and an event without a fact is refused. So run this after each
+    load rather than during one; for continuous loading, ``stream_ingest`` can replay in step with itself.
+    """
 
     def upsert(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         replay(warehouse, scratch.table(batch), list(DETAIL_TABLES), now_or(clock))

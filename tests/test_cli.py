@@ -7,7 +7,7 @@ import pytest
 from forgelake.cli import main
 from forgelake.jobs import summaries
 from forgelake.jobs.reports import REPORTS
-from forgelake.schemas import FORK, WATCH_DETAIL
+from forgelake.schemas import FORK, FORK_DETAIL, WATCH_DETAIL
 from forgelake.streaming import lifecycles, totals
 from tests.samples import at, line, rows, table
 
@@ -30,7 +30,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, landing, tmp_path, c
     run("summarise", "--tables", "hourly_summary")
     run("follow", "daily_kpis")
     landing.put("2024-01-03-0", [line(3, FORK)])
-    run("watch", landing.folder)
+    run("watch", landing.folder, "--with-details")
+    assert rows(warehouse.read(FORK_DETAIL), "event_id") == [(2,), (3,)]
     run("refresh", "--from-hour", "2024-01-03-0")
     run("follow", "daily_kpis")
     run("follow", "star_then_fork")

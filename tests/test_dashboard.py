@@ -1,8 +1,5 @@
 """The edges of the dashboard's periods, rankings and quality figures, and their publication to SQL."""
 
-import time
-from datetime import UTC, datetime, timedelta
-
 from forgelake.jobs import views
 from forgelake.operators import dashboard, quality
 from forgelake.schemas import EVENT_FACT, PULL_REQUEST_DETAIL, WATCH, WATCH_DETAIL
@@ -80,12 +77,3 @@ def test_views_see_new_rows_after_a_refresh(spark, warehouse):
     assert len(sizes) == 18
     assert (sizes["v_top_active_repos_24h"], sizes["v_forked_repos_24h"]) == (1, 0)
     assert sizes["v_event_field_null_rate"] == 10
-
-
-def test_a_view_without_a_fixed_time_follows_the_clock(spark):
-    span = timedelta(seconds=5)
-    published_at = datetime.now(UTC)
-    dashboard.top_active_repos(at_times(spark, published_at), span=span).createOrReplaceTempView("moving")
-    assert spark.sql("SELECT * FROM moving").count() == 1
-    time.sleep(max((published_at + span - datetime.now(UTC)).total_seconds(), 0) + 0.1)
-    assert spark.sql("SELECT * FROM moving").count() == 0

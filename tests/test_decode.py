@@ -46,6 +46,7 @@ VERDICTS = {
         "<html></html>",
         GOOD.replace('"', "'"),
         GOOD.replace("{", r"{\u0000", 1),
+        GOOD + r"\u0000",
     ],
     "id": [
         "{}",

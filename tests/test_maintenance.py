@@ -72,6 +72,26 @@ def test_a_limited_backfill_leaves_all_other_rows_as_they_were(loaded):
     assert rows(loaded.read(WATCH_DETAIL), "event_id", "parsed_at") == [(1, at(9)), (2, at(10)), (9, at(0))]
 
 
+def test_a_backfill_in_waves_adds_up(spark, warehouse):
+    events = [raw_event(n, WATCH, 0) | {"archive_hour": at(days=n // 2)} for n in (1, 2, 3)]
+    warehouse.table(EVENT_RAW).append(table(spark, EVENT_RAW, events))
+    warehouse.table(EVENT_FACT).append(facts(spark, [{}, {}]))
+    assert rows(backfill(warehouse, [WATCH], days_per_wave=1)) == [(WATCH, 2, 2, 1, 2)]
+
+
+def test_a_refresh_recomputes_the_whole_local_day_of_a_late_event_and_no_other(spark, warehouse):
+    def store(first_id, *hours):
+        records = [{"id": n, "repo_id": 1, "created_at": at(hour)} for n, hour in enumerate(hours, first_id)]
+        warehouse.table(EVENT_FACT).append(facts(spark, records))
+
+    store(1, 15, 16, 39, 40)
+    summaries.build_summary(warehouse, summaries.REPO_DAILY)
+    store(5, 20, 41)
+    warehouse.table(EVENT_RAW).append(table(spark, EVENT_RAW, [raw_event(5, PUSH, 20) | {"archive_hour": at(90)}]))
+    summaries.refresh_summaries(warehouse, from_hour=at(90))
+    assert column(warehouse.read(summaries.REPO_DAILY.table), "event_count", by="day") == [1, 3, 1]
+
+
 def test_late_lines_correct_their_hour_once(spark, warehouse):
     stored = [{"actor_id": 10}, {"actor_id": 11}, {"created_at": at(days=3)}]
     warehouse.table(EVENT_FACT).append(facts(spark, stored))

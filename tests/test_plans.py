@@ -17,6 +17,16 @@ PLANS = {
     for name, plan in inspect.getmembers(module, inspect.isfunction)
     if name in STATEMENTS
 }
+WITH_HOT_KEY_HANDLING = [
+    "backfill_fact_language",
+    "ingest_lag_monitor",
+    "issue_resolution_times",
+    "language_daily_trend",
+    "pull_request_merge_efficiency",
+    "push_chain_breaks",
+    "repo_name_history",
+    "star_to_contribution_funnel",
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +41,12 @@ def test_a_plan_returns_the_rows_of_its_statement(spark, folder, database, name)
     assert_same_rows(result, database, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("folder", ["odd"], indirect=True)
+@pytest.mark.parametrize("name", WITH_HOT_KEY_HANDLING)
+def test_a_plan_returns_the_same_rows_when_its_keys_count_as_hot(spark, folder, database, as_if_huge, name):
+    assert_same_rows(PLANS[name](spark, folder).toArrow(), database, STATEMENTS[name])
+
+
 def test_a_dry_run_logs_the_outcomes_of_the_pending_files(spark, folder, database):
     log = steps.log_load_finished(spark, folder).drop("archive_url", "error_message", "started_at", "finished_at")
     assert_same_rows(log.toArrow(), database, STATEMENTS["outcomes_of_pending_files"])

@@ -1,10 +1,13 @@
 """Properties of the physical plans that the library's behaviour at scale rests on."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from forgelake.functions.times import DAY
+from forgelake.jobs.views import publish_views
 from forgelake.operators import dashboard, decode, details, quality, volume
 from forgelake.schemas import EVENT_FACT, EVENT_RAW, PULL_REQUEST
 from tests.samples import at, facts
@@ -45,6 +48,16 @@ def test_the_feed_reads_columns_only_from_the_last_days(spark, warehouse, plan_o
     assert [event.id for event in feed.collect()] == [4, 3]
 
 
+def test_a_view_without_a_fixed_time_reads_the_clock_at_every_query(spark, warehouse, plan_of):
+    warehouse.set_up(tables=[EVENT_FACT])
+    publish_views(warehouse)
+    for _ in range(2):
+        asked_at = datetime.now(UTC)
+        plan = plan_of(spark.sql("SELECT * FROM v_top_active_repos_24h"))
+        start = datetime.fromisoformat(re.search(r"created_at#\d+ >= ([\d :.-]+)", plan)[1]).replace(tzinfo=UTC)
+        assert asked_at <= start + DAY <= datetime.now(UTC)
+
+
 def test_null_rates_take_one_scan(stored, plan_of):
     assert operators(plan_of(quality.event_field_null_rate(stored(EVENT_FACT))), "Scan") == 1
 

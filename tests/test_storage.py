@@ -1,6 +1,7 @@
 """Stored tables: keys, upserts, and what is left after a crash."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -45,7 +46,8 @@ def test_new_tables_are_empty_and_carry_their_schema(spark, warehouse):
 
 def test_a_column_added_later_reads_as_its_default(spark, warehouse):
     log = warehouse.table(INGEST_LOG)
-    table(spark, INGEST_LOG, [{"status": "success"}]).drop("raw_inserted_count").write.parquet(log.path)
+    older = replace(INGEST_LOG, ddl=INGEST_LOG.ddl.replace("raw_inserted_count int not null,", ""), defaults={})
+    warehouse.table(older).append(table(spark, older, [{"status": "success"}]))
     assert rows(log.read(), "status", "raw_inserted_count") == [("success", 0)]
 
 
@@ -76,7 +78,7 @@ def test_rows_that_break_a_constraint_are_refused(spark, stored):
 
 
 def test_a_crash_while_days_are_swapped_loses_nothing(spark, stored, monkeypatch):
-    def die_after_dropping_the_old_files(self, _staged):
+    def die_after_dropping_the_old_files(self, *_):
         shutil.rmtree(Path(self.path, "event_date=2024-01-01"))
         raise KeyboardInterrupt
 
@@ -88,6 +90,25 @@ def test_a_crash_while_days_are_swapped_loses_nothing(spark, stored, monkeypatch
     assert content(stored) == [(1, 0, "new"), (2, 0, "newer"), (3, 1, "c"), (4, 2, "d")]
 
 
+def test_recovery_keeps_columns_that_the_recovering_job_does_not_know(spark, warehouse, stored, monkeypatch):
+    wider = warehouse.table(replace(WATCH_DETAIL, ddl=f"{WATCH_DETAIL.ddl}, note string"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "_publish", lambda *_: 1 / 0)
+        wider.overwrite(stored.read().selectExpr("*", "'added' as note"))
+    stored.recover()
+    assert rows(wider.read(), "note") == [("added",)] * 4
+
+
+def test_a_rebuild_replaces_all_rows_but_no_other_files(spark, warehouse, stored):
+    log = warehouse.table(INGEST_LOG)
+    log.append(table(spark, INGEST_LOG, [{"status": "success"}]))
+    for target, new_rows in [(stored, watches(spark, (9, 1, "x"))), (log, table(spark, INGEST_LOG, []))]:
+        bystander = Path(target.path, "_notes.txt")
+        bystander.touch()
+        target.rebuild(new_rows)
+        assert rows(target.read(), *new_rows.columns) == rows(new_rows) and bystander.exists()
+
+
 def test_an_append_does_not_publish_what_a_killed_append_left(spark, stored):
     day = "event_date=2024-01-01"
     shutil.copytree(Path(stored.path, day), Path(stored.path, "_temporary/0/task_202401010000_0001_m_000000", day))
