@@ -75,7 +75,7 @@ def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime
     accepted = F.isnull("refusal")
     with Scratch(spark) as scratch:
         facts = warehouse.read(EVENT_FACT).where(merge.within("id", merge.id_ranges(raw)))
-        orphans = raw.select("id").join(facts.select("id"), "id", "left_anti")
+        orphans = merge.absent_from(facts, raw.select("id"), "id")
         orphans = scratch.table(orphans.select(F.col("id").alias("event_id"), F.lit(True).alias("is_orphan")))
 
         def extract(event_type: str) -> DataFrame:

@@ -39,20 +39,23 @@ def define_views(tables: Mapping[TableSpec, DataFrame], as_of: datetime | None =
     }
 
 
-def publish_views(source: TableSource, as_of: datetime | None = None) -> list[str]:
-    """Make the eight tables and all views queryable by name in this session, replacing earlier ones.
+def publish_views(source: TableSource, as_of: datetime | None = None, shared: bool = False) -> list[str]:
+    """Make the eight tables and all views queryable by name, replacing earlier ones; return the views' names.
 
-    Without an ``as_of``, the views follow the clock. Returns the names of the views.
+    Without an ``as_of``, the views follow the clock. They belong to this session, unless they are ``shared``:
+    then the application's other sessions, such as a dashboard's connections, find them in ``global_temp``.
     """
     tables = {spec: source.read(spec) for spec in CORE_TABLES}
     views = define_views(tables, as_of)
     for name, rows in ({spec.name: rows for spec, rows in tables.items()} | views).items():
         rows.createOrReplaceTempView(name)
+        if shared:
+            rows.createOrReplaceGlobalTempView(name)
     return list(views)
 
 
 def refresh_views(spark: SparkSession) -> None:
-    """Let published views see the files that were written since they were published."""
+    """Let the views that this session published see the files that were written since."""
     for spec in CORE_TABLES:
         spark.catalog.refreshTable(spec.name)
 

@@ -79,6 +79,8 @@ class BipartiteGraph:
     def _alternate(
         self, values: DataFrame, sender: str, gather: Callable[[DataFrame, str], DataFrame], steps: int
     ) -> DataFrame:
+        if steps < 1:
+            raise ValueError("at least one iteration is needed")
         state = IterationState()
         for step in range(1, steps + 1):
             hubs = self._hubs[sender]

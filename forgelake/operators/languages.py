@@ -45,16 +45,20 @@ def fill_language(facts: DataFrame, raw: DataFrame) -> DataFrame:
     return facts.join(inherited, "id", "left").join(replayed, "id", "left").withColumns(filled).select(facts.columns)
 
 
+def repo_languages(facts: DataFrame) -> DataFrame:
+    """Each repository's ``language``: that of its latest event that has one."""
+    labelled = facts.where(known("repo_id", "language"))
+    return labelled.groupBy("repo_id").agg(latest_known("language").alias("language"))
+
+
 def daily_trend(facts: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:
     """Each language's activity per day, with its share of that day's events and its rank."""
-    current = facts.where(known("repo_id", "language")).groupBy("repo_id")
-    current = current.agg(latest_known("language").alias("language"))
     events = facts.select("id", "repo_id", "actor_id", "language", local_day(zone=zone).alias("day"))
     unlabelled = events.where(F.isnull("language") & known("repo_id")).drop("language")
     day = Window.partitionBy("day")
     return (
         events.where(known("language"))
-        .unionByName(lookup_join(unlabelled, current, ["repo_id"]))
+        .unionByName(lookup_join(unlabelled, repo_languages(facts), ["repo_id"]))
         .groupBy("day", "language")
         .agg(row_count(), developer_count(), repo_count())
         .withColumn("event_share", F.col("event_count") / F.sum("event_count").over(day))
@@ -64,15 +68,8 @@ def daily_trend(facts: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:
 
 def top_repos(facts: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """Each language's repositories with the most stargazers; a repository counts under its latest language."""
-    repos = (
-        facts.where(known("repo_id"))
-        .groupBy("repo_id")
-        .agg(
-            latest_known("language").alias("language"),
-            F.count_distinct(F.when(is_star(), F.col("actor_id"))).alias("stargazer_count"),
-            row_count(),
-        )
-        .where(known("language"))
-    )
+    stargazers = F.count_distinct(F.when(is_star(), F.col("actor_id"))).alias("stargazer_count")
+    activity = facts.where(known("repo_id")).groupBy("repo_id").agg(stargazers, row_count())
+    repos = activity.join(repo_languages(facts), "repo_id")
     ranked = top_per_group(repos, ["language"], [F.desc("stargazer_count"), F.desc("event_count"), "repo_id"], size)
     return ranked.select("language", "position", "repo_id", "stargazer_count", "event_count")

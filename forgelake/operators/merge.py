@@ -53,6 +53,14 @@ def within(column: str, ranges: Iterable[IdRange]) -> Column:
     return reduce(or_, (F.col(column).between(low, high) for low, high in ranges), F.lit(False))
 
 
+def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key a large table lacks.
+
+    The join is pinned to a sort-merge: ids compress so well that Spark would take millions for a small table.
+    """
+    return rows.join(stored.select(key).hint("merge"), key, "left_anti")
+
+
 def insert_new(
     existing: DataFrame,
     incoming: DataFrame,
@@ -67,12 +75,8 @@ def insert_new(
     been appended to ``existing``; where they are few, the wide rows are filtered without any shuffle.
     """
     arrival = list(arrival)
-    winners = (
-        incoming.groupBy(key)
-        .agg(F.min(F.struct(*arrival)).alias("first"))
-        .join(existing.select(key), key, "left_anti")
-        .select("first.*")
-    )
+    firsts = incoming.groupBy(key).agg(F.min(F.struct(*arrival)).alias("first"))
+    winners = absent_from(existing, firsts, key).select("first.*")
     redundant = store(incoming.select(arrival).join(winners, arrival, "left_anti"))
     return incoming.join(redundant, arrival, "left_anti").select(incoming.columns)
 

@@ -68,26 +68,23 @@ class StoredTable:
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Replace or add ``rows`` by key, rewriting only the days that change.
 
+        After a crash and the next ``recover``, either all of the change is stored or none of it.
         ``remove`` names further rows to take out, by their key and the column that decides their day.
         Both inputs are read more than once, so they should be cheap or already stored.
         """
         self.recover()
         incoming = self._storable(rows)
         candidates, days = self._inspect(incoming)
-        if not self.exists():
-            if days:
-                self.append(rows)
-            return
-
         stored = remaining = self._live_rows()
         keys = incoming.select(self._key)
-        if remove is not None:
+        removing = remove is not None and self.exists()
+        if removing:
             candidates |= self._inspect(self._with_day(remove))[0]
             keys = keys.unionByName(remove.select(self._key))
             remaining = merge.match_keys(stored, remove, self._key, "left_anti")
         elsewhere = stored.where(candidates & ~on_days(days, self._partition))
         leaving = merge.match_keys(elsewhere, keys, self._key, "left_semi")
-        vacated = days_of(leaving, self._partition) if self._rows_can_move() or remove is not None else []
+        vacated = days_of(leaving, self._partition) if self._rows_can_move() or removing else []
         if days or vacated:
             merged = merge.upsert(remaining.where(on_days(days + vacated, self._partition)), incoming, self._key)
             self._replace_safely(merge.stack([merged, _retired(leaving)]) if vacated else merged)

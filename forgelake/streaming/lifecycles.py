@@ -1,18 +1,19 @@
 """Following single things through their events: pull requests, and stars that lead to forks."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.functions.events import has_action, known
-from forgelake.functions.times import DAY, shift, truncate, utc_day
+from forgelake.functions.times import DAY, shift, truncate
+from forgelake.operators.merge import stack
+from forgelake.operators.periods import in_periods_of
 from forgelake.operators.pull_requests import current_state
-from forgelake.schemas import DayPartition, TableSpec
+from forgelake.operators.skew import lookup_join
+from forgelake.schemas import BY_EVENT_DATE, DayPartition, TableSpec
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.warehouse import Warehouse
-from forgelake.streaming.runner import for_each_batch, start
+from forgelake.streaming.runner import for_each_batch
 
 PULL_REQUEST_STATE = TableSpec(
     "live_pull_request_state",
@@ -28,6 +29,14 @@ STAR_THEN_FORK = TableSpec(
     key=("star_event_id", "fork_event_id"),
     partition=DayPartition("fork_date", "forked_at"),
 )
+_STARS_AND_FORKS = TableSpec(
+    "live_stars_and_forks",
+    """created_at timestamp not null, is_star boolean not null, event_id bigint not null, actor_id bigint,
+       repo_id bigint""",
+    key=("is_star", "created_at", "event_id"),
+    partition=BY_EVENT_DATE,
+)
+_PAIR = ["actor_id", "repo_id"]
 
 
 def stream_pull_request_state(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -39,35 +48,48 @@ def stream_pull_request_state(warehouse: Warehouse, events: DataFrame, every: st
     return for_each_batch(current_state(events), update, warehouse, PULL_REQUEST_STATE.name, every)
 
 
-def stars_then_forks(watches: DataFrame, forks: DataFrame, within: timedelta = DAY) -> DataFrame:
-    """Each star with each fork of the same repository by the same developer at most ``within`` later.
+def stars_then_forks(stars: DataFrame, forks: DataFrame) -> DataFrame:
+    """Each star with each fork of the same repository by the same developer at most a day later.
 
-    Time is part of the join key, in periods as long as ``within``. That spreads a very active pair over tasks
-    and compares a fork with the stars of two periods instead of all history.
+    The day is part of the join key, so a fork is compared with the stars of two days instead of all history.
     """
-    pair = ["actor_id", "repo_id"]
-    stars = watches.where(has_action("started") & known(*pair)).select(
-        *pair,
-        truncate("created_at", within).alias("period"),
-        F.col("event_id").alias("star_event_id"),
-        F.col("created_at").alias("starred_at"),
+    day = truncate("created_at", DAY)
+    starred = stars.select(
+        *_PAIR, day.alias("day"), F.col("event_id").alias("star_event_id"), F.col("created_at").alias("starred_at")
     )
-    own_period = truncate("created_at", within)
-    forked = forks.where(known(*pair)).select(
-        *pair,
-        F.explode(F.array(own_period, shift(own_period, -within))).alias("period"),
+    forked = forks.select(
+        *_PAIR,
+        F.explode(F.array(day, shift(day, -DAY))).alias("day"),
         F.col("event_id").alias("fork_event_id"),
         F.col("created_at").alias("forked_at"),
     )
-    in_time = F.col("forked_at").between(F.col("starred_at"), shift("starred_at", within))
-    return stars.join(forked, [*pair, "period"]).where(in_time).select(STAR_THEN_FORK.columns)
+    in_time = F.col("forked_at").between(F.col("starred_at"), shift("starred_at", DAY))
+    return lookup_join(starred, forked, [*_PAIR, "day"]).where(in_time).select(STAR_THEN_FORK.columns)
 
 
 def stream_star_then_fork(
     warehouse: Warehouse, watches: DataFrame, forks: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append the matches between a stream of stars and one of forks, whichever of the two arrives first."""
-    day_column, time_column = STAR_THEN_FORK.partition
-    matches = stars_then_forks(watches, forks).withColumn(day_column, utc_day(time_column))
-    sink = matches.writeStream.format("parquet").partitionBy(day_column)
-    return start(sink.option("path", warehouse.table(STAR_THEN_FORK).path), warehouse, STAR_THEN_FORK.name, every)
+    """Append the matches between a stream of stars and one of forks, whichever of the two arrives first.
+
+    Without a watermark, a stream-stream join would keep every star and fork on the executors for ever. Here they
+    go to a table, and a batch is matched against only the days next to its own.
+    """
+    is_star = F.col("is_star")
+
+    def update(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
+        arrived = scratch.table(batch)
+        history = warehouse.table(_STARS_AND_FORKS)
+        history.insert_missing(arrived)
+
+        reach = F.array(*(shift("created_at", DAY, days) for days in (-1, 0, 1)))
+        around = arrived.select(F.explode(reach).alias("created_at"))
+        nearby = in_periods_of(history.read(), around, truncate("created_at", DAY), BY_EVENT_DATE, DAY)
+        earlier_stars = nearby.where(is_star).join(arrived.where(is_star), "event_id", "left_anti")
+        of_new_stars = stars_then_forks(arrived.where(is_star), nearby.where(~is_star))
+        of_new_forks = stars_then_forks(earlier_stars, arrived.where(~is_star))
+        warehouse.table(STAR_THEN_FORK).insert_missing(scratch.table(of_new_stars.unionByName(of_new_forks)))
+
+    stars = watches.where(has_action("started")).withColumn("is_star", F.lit(True))
+    both = stack([stars, forks.withColumn("is_star", F.lit(False))]).where(known(*_PAIR))
+    return for_each_batch(both.select(_STARS_AND_FORKS.columns), update, warehouse, STAR_THEN_FORK.name, every)

@@ -1,9 +1,10 @@
 """Sources and triggers that the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.schemas import TableSpec
 from forgelake.session import SHUFFLE_PARTITIONS, fixed_partitions
@@ -29,22 +30,6 @@ def table_stream(
     return spark.readStream.schema(spec.schema).options(**options).parquet(str(folder))
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    """Start the job ``name``, or resume it from its checkpoint in the warehouse."""
-    settings = warehouse.spark.conf
-    defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: fixed_partitions(warehouse.spark)}
-    unset = {key: value for key, value in defaults.items() if settings.get(key, None) is None}
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    try:
-        for key, value in unset.items():
-            settings.set(key, value)
-        return writer.trigger(**trigger).option("checkpointLocation", warehouse.checkpoint_location(name)).start()
-    finally:
-        # A query copies the session's settings when it starts, so the caller's session can have its own back.
-        for key in unset:
-            settings.unset(key)
-
-
 def for_each_batch(
     rows: DataFrame,
     apply: Callable[[DataFrame, int, Scratch], None],
@@ -52,10 +37,34 @@ def for_each_batch(
     name: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch's new or changed rows, its id, and scratch space that ends with it."""
+    """Start the job ``name``, or resume it from its checkpoint in the warehouse.
+
+    ``apply`` gets each batch's new or changed rows, its id, and scratch space that ends with the batch.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             apply(batch, batch_id, scratch)
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(apply_batch), warehouse, name, every)
+    writer = (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(apply_batch)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .option("checkpointLocation", warehouse.checkpoint_location(name))
+    )
+    with _state_defaults(rows.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it has not chosen itself; a query copies them when it starts."""
+    defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: fixed_partitions(spark)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

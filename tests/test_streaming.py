@@ -25,6 +25,7 @@ from forgelake.schemas import (
     WATCH_DETAIL,
 )
 from forgelake.sources.scratch import Scratch
+from forgelake.sources.table import StoredTable
 from forgelake.sources.warehouse import Warehouse
 from forgelake.streaming import boards, lifecycles, loading, runner, sessions, totals
 from tests.samples import at, facts, line, rows, table
@@ -195,6 +196,21 @@ def test_a_late_event_joins_two_sessions_across_midnight(warehouse, run_through)
     assert stored(warehouse, sessions.SESSIONS) == [(1, at(23.5), at(24.5), 3, 0)]
 
 
+def test_sessions_are_whole_after_a_stop_halfway_through_a_write(warehouse, feed, monkeypatch):
+    write = StoredTable._writer
+
+    def write_one_day_and_stop(target, new_rows):
+        write(target, new_rows.where("end_date = '2024-01-01'")).mode("append").parquet(target.path)
+        raise OSError("a made-up failure between two partitions")
+
+    stream = feed(EVENT_FACT, [{"actor_id": 1, "created_at": at(days=day)} for day in (0, 1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(StoredTable, "_writer", write_one_day_and_stop)
+        sessions.stream_sessions(warehouse, stream).awaitTermination()
+    sessions.stream_sessions(warehouse, stream).awaitTermination()
+    assert stored(warehouse, sessions.SESSIONS) == [(1, at(days=day), at(days=day), 1, 0) for day in (0, 1)]
+
+
 def test_pull_request_state_follows_event_time_not_arrival(warehouse, run_through):
     run_through(lifecycles.stream_pull_request_state, PULL_REQUEST_DETAIL, *DELIVERIES)
     expected = []
@@ -208,12 +224,15 @@ def test_pull_request_state_follows_event_time_not_arrival(warehouse, run_throug
     assert list(Path(warehouse.checkpoint_location(lifecycles.PULL_REQUEST_STATE.name)).rglob("*.changelog"))
 
 
-def test_a_fork_matches_its_star_whichever_arrives_first(warehouse, feed):
+def test_a_fork_matches_its_star_whichever_arrives_first(warehouse, feed, run_through):
     edges = [{"actor_id": 8, "repo_id": 8, "event_id": 900 + n, "created_at": at(n)} for n in (4, 5, 29, 30)]
     stars, forks = [*EVENTS[:120], edges[1] | {"action": "started"}], edges + EVENTS[120:]
-    for part in (slice(60), slice(60, None)):
-        streams = feed(WATCH_DETAIL, stars[part]), feed(FORK_DETAIL, forks[part])
-        lifecycles.stream_star_then_fork(warehouse, *streams).awaitTermination()
+    fork_deliveries = iter([forks[:60], forks[60:], []])
+
+    def job(target, watches):
+        return lifecycles.stream_star_then_fork(target, watches, feed(FORK_DETAIL, next(fork_deliveries)))
+
+    run_through(job, WATCH_DETAIL, stars[:60], stars[60:])
 
     def pair(event):
         return event["actor_id"], event["repo_id"]
