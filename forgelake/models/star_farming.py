@@ -1,21 +1,26 @@
 """Groups of accounts that star the same repositories at the same time."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import has_action, is_star, known, row_count
-from forgelake.functions.times import DAY, shift, truncate
+from forgelake.functions.times import DAY, seconds_between, shift, truncate
 from forgelake.operators.graph import BipartiteGraph
 from forgelake.operators.skew import HotKeys, lookup_join
 from forgelake.sources.scratch import Scratch, materialize
 
-LABEL_STEPS = 3
+LABEL_STEPS = 5
 
-# Chance rarely lines up this many accounts on this many repositories, least of all with most of their stars.
-FARM_ACCOUNTS = 3
-FARM_REPOS = 3
+# A surge is at least this many stars in a window, and at least this multiple of the repository's usual number.
+SURGE_STARS = 5
+SURGE_FACTOR = 5
+
+# Chance rarely lines up this many accounts on this many repositories each, least of all with most of their stars.
+FARM_SHAPES = [(3, 3), (10, 2)]
 FARM_SHARE = 0.5
 
 
@@ -23,8 +28,9 @@ def star_rings(facts: DataFrame, watches: DataFrame, window: timedelta = DAY) ->
     """One row per account that stars in lockstep with others, with the evidence against its group.
 
     A *burst* is a repository and a time window with stars from several accounts. Accounts are clustered by
-    the bursts they join, without ever being compared in pairs. A group's *targets* are the repositories that
-    at least half of it starred within one window, and its members are the accounts that hit two or more.
+    the bursts they join, without ever being compared in pairs. A repository is a group's *target* if, within one
+    window, at least half of the group starred it or the group caused a surge on it. The group's members are the
+    accounts that hit two or more targets.
 
     ``lockstep_share`` is the part of the account's stars that went to the targets, and ``target_star_share``
     the part of the targets' stars that came from the group, which is how far it distorts their ranking.
@@ -32,8 +38,7 @@ def star_rings(facts: DataFrame, watches: DataFrame, window: timedelta = DAY) ->
     """
     with Scratch(facts.sparkSession) as scratch:
         stars = materialize(_first_stars(facts, watches))
-        audiences = stars.groupBy("repo_id").agg(row_count("audience"))
-        links = scratch.table(_burst_links(stars, audiences, window))
+        links = scratch.table(_burst_links(stars, window))
         with BipartiteGraph(links.select("actor_id", "burst", "weight"), "actor_id", "burst") as graph:
             clusters = graph.propagate_labels("burst", LABEL_STEPS)
         clustered = scratch.table(lookup_join(links, clusters, ["actor_id"]))
@@ -53,11 +58,8 @@ def star_rings(facts: DataFrame, watches: DataFrame, window: timedelta = DAY) ->
     )
     evidence = groups.where(F.col("group_size") > 1).join(targets, "label")
     lockstep_share = F.col("lockstep_star_count") / F.col("star_count")
-    is_farm = (
-        (F.col("group_size") >= FARM_ACCOUNTS)
-        & (F.col("lockstep_star_count") >= FARM_REPOS)
-        & (F.greatest(lockstep_share, "target_star_share") >= FARM_SHARE)
-    )
+    shapes = [(F.col("group_size") >= size) & (F.col("lockstep_star_count") >= repos) for size, repos in FARM_SHAPES]
+    is_farm = reduce(or_, shapes) & (F.greatest(lockstep_share, "target_star_share") >= FARM_SHARE)
     return (
         HotKeys.find(hits, ["label"])
         .join(members, evidence)
@@ -78,7 +80,7 @@ def _first_stars(facts: DataFrame, watches: DataFrame) -> DataFrame:
     return stars.where(known(*pair)).groupBy(pair).agg(F.min("created_at").alias("starred_at"))
 
 
-def _burst_links(stars: DataFrame, audiences: DataFrame, window: timedelta) -> DataFrame:
+def _burst_links(stars: DataFrame, window: timedelta) -> DataFrame:
     """Link accounts to bursts. Windows overlap by half, so that no boundary can hide a short burst.
 
     A burst weighs the share of its repository's stars that it holds, so the everyday traffic of a popular
@@ -86,12 +88,19 @@ def _burst_links(stars: DataFrame, audiences: DataFrame, window: timedelta) -> D
     """
     staggered = shift(truncate(shift("starred_at", -window / 2), window), window / 2)
     windowed = stars.withColumn("window_start", F.explode(F.array(truncate("starred_at", window), staggered)))
+    history = stars.agg(seconds_between(F.min("starred_at"), F.max("starred_at"))).first()[0] or 0
+    accounts, audience = F.col("accounts"), F.col("audience")
+    measures = {
+        "burst": F.xxhash64("repo_id", "window_start"),
+        "weight": accounts / audience,
+        "usual": (audience - accounts) / max(history / window.total_seconds() - 1, 1),
+    }
     bursts = (
         windowed.groupBy("repo_id", "window_start")
         .agg(row_count("accounts"))
-        .where(F.col("accounts") > 1)
-        .join(audiences, "repo_id")
-        .withColumns({"burst": F.xxhash64("repo_id", "window_start"), "weight": F.col("accounts") / F.col("audience")})
+        .where(accounts > 1)
+        .join(stars.groupBy("repo_id").agg(row_count("audience")), "repo_id")
+        .withColumns(measures)
     )
     return lookup_join(windowed, bursts, ["repo_id", "window_start"]).drop("window_start", "accounts")
 
@@ -99,9 +108,11 @@ def _burst_links(stars: DataFrame, audiences: DataFrame, window: timedelta) -> D
 def _lockstep_stars(clustered: DataFrame, clusters: DataFrame, scratch: Scratch) -> DataFrame:
     """The stars on their cluster's targets, of the accounts that have at least two such stars."""
     sizes = clusters.groupBy("label").agg(row_count("cluster_size"))
-    turnouts = clustered.groupBy("label", "burst").agg(row_count("turnout")).where(F.col("turnout") > 1)
-    is_majority = 2 * F.col("turnout") >= F.col("cluster_size")
-    targets = HotKeys.find(clustered, ["label"]).join(turnouts, sizes).where(is_majority)
+    turnout = F.col("turnout")
+    turnouts = clustered.groupBy("label", "burst", "usual").agg(row_count("turnout")).where(turnout > 1)
+    is_majority = 2 * turnout >= F.col("cluster_size")
+    is_surge = (turnout >= SURGE_STARS) & (turnout >= SURGE_FACTOR * F.col("usual"))
+    targets = HotKeys.find(clustered, ["label"]).join(turnouts, sizes).where(is_majority | is_surge)
     hits = lookup_join(clustered, targets, ["label", "burst"], "left_semi")
     hits = scratch.table(hits.select("label", "actor_id", "repo_id", "audience", "starred_at").distinct())
     regulars = hits.groupBy("actor_id").count().where(F.col("count") > 1)

@@ -74,7 +74,7 @@ def replayable_types(types: Iterable[str] | None = None) -> list[str]:
 def raw_replay(raw: DataFrame, types: Iterable[str] | None = None, limit: int | None = None) -> DataFrame:
     """The raw events of some types; with a ``limit``, only the oldest across all of those types.
 
-    The oldest are chosen on ids and times alone, so that no JSON passes through the task that picks them.
+    The oldest are chosen on ids and times alone, and their last time lets the scan skip all later JSON.
     """
     if limit is not None and limit < 0:
         raise ValueError("the limit must not be negative")
@@ -82,7 +82,8 @@ def raw_replay(raw: DataFrame, types: Iterable[str] | None = None, limit: int |
     if limit is None:
         return chosen
     oldest = chosen.select("created_at", "id").orderBy("created_at", "id").limit(limit)
-    return chosen.join(oldest.select("id"), "id", "left_semi")
+    last_time = oldest.agg(F.max("created_at")).scalar()
+    return chosen.where(F.col("created_at") <= last_time).join(oldest.select("id"), "id", "left_semi")
 
 
 def extract_details(raw: DataFrame, event_type: str, parsed_at: datetime | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from forgelake.jobs.backfill import backfill
 from forgelake.operators import details, languages, quality, sketches
 from forgelake.operators.merge import stack
 from forgelake.plans.defaults import LOAD_TIME
+from forgelake.sources.scratch import materialize
 from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.working_copy import WorkingCopy
 
@@ -47,12 +48,13 @@ def backfill_oldest_events(
     backfill(warehouse, types, limit)
 
     event = ["event_id", "type"]
-    taken = details.raw_replay(warehouse.read(schemas.EVENT_RAW), types, limit).withColumnRenamed("id", "event_id")
+    oldest = details.raw_replay(warehouse.read(schemas.EVENT_RAW), types, limit)
+    taken = materialize(oldest.select(F.col("id").alias("event_id"), "type", "created_at"))
     refused = warehouse.read(schemas.REFUSED_EVENTS).select(*event, "reason")
     earlier = stack(
         snapshot.read(spec).select("event_id", F.lit(event_type).alias("type"), "parsed_at")
         for event_type, spec in tables.items()
-    )
+    ).join(taken, event, "left_semi")
     outcome = F.when(F.isnotnull("reason"), "refused").when(F.isnotnull("parsed_at"), "updated").otherwise("inserted")
     judged = taken.join(refused, event, "left").join(earlier, event, "left")
     return judged.select(*event, "created_at", outcome.alias("outcome"))

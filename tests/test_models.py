@@ -99,15 +99,16 @@ def test_someone_who_knows_nearly_everything_gets_all_that_is_left(spark):
     assert result == [(1, 99), *((2, repo) for repo in range(10))]
 
 
+def star(actor, repo, time):
+    return {"actor_id": actor, "repo_id": repo, "type": WATCH, "action": "started", "created_at": time}
+
+
 def test_planted_star_farms_are_found_among_real_stars(spark, folder):
     dice = random.Random(1)
     snapshot = Snapshot(spark, folder)
     real = snapshot.read(EVENT_FACT)
     repos = [repo for (repo,) in rows(real.select("repo_id").dropna().distinct())]
 
-    def star(actor, repo, time):
-        return {"actor_id": actor, "repo_id": repo, "type": WATCH, "action": "started", "created_at": time}
-
     # Two made-up farms, one of them at work around midnight. Members skip a target and star others as cover.
     farms = {range(-40, -10): 23, range(-8, 0): 57}
     planted = []
@@ -122,6 +123,17 @@ def test_planted_star_farms_are_found_among_real_stars(spark, folder):
     assert rows(found.where("is_farm"), "group_id", "actor_id") == expected
 
 
+def test_a_farm_is_found_although_no_target_is_starred_by_half_of_it(spark, folder):
+    dice = random.Random(2)
+    snapshot = Snapshot(spark, folder)
+    # A made-up farm in which each of 60 accounts stars only 4 of 15 targets.
+    members, targets = range(-60, 0), range(-15, 0)
+    planted = [star(actor, repo, at(dice.random(), days=430)) for actor in members for repo in dice.sample(targets, 4)]
+    events = snapshot.read(EVENT_FACT).unionByName(facts(spark, planted))
+    found = star_farming.star_rings(events, snapshot.read(WATCH_DETAIL))
+    assert rows(found.where("is_farm"), "actor_id") == [(actor,) for actor in members]
+
+
 def test_models_answer_even_without_anything_to_learn_from(spark):
     opened = table(spark, PULL_REQUEST_DETAIL, [{"pull_request_id": 1, "action": "opened"}])
     assert rows(merge_prediction.predict_merges(opened, at(0))) == [(1, None, 0.5)]

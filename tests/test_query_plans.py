@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.times import DAY
 from forgelake.jobs.views import publish_views
-from forgelake.operators import dashboard, decode, details, quality, volume
+from forgelake.operators import dashboard, decode, details, merge, quality, volume
+from forgelake.operators.periods import on_days
 from forgelake.schemas import EVENT_FACT, EVENT_RAW, PULL_REQUEST
 from tests.samples import at, facts
 
@@ -58,6 +59,13 @@ def test_a_view_without_a_fixed_time_reads_the_clock_at_every_query(spark, wareh
         assert asked_at <= start + DAY <= datetime.now(UTC)
 
 
+def test_filters_on_days_and_id_ranges_reach_the_scan(stored, plan_of):
+    chosen = stored(EVENT_FACT).where(on_days([19723], EVENT_FACT.partition) & merge.within("id", [(1, 5), (90, 99)]))
+    plan = plan_of(chosen)
+    assert re.search(r"PartitionFilters: .*19723", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,90\)", plan)
+
+
 def test_null_rates_take_one_scan(stored, plan_of):
     assert operators(plan_of(quality.event_field_null_rate(stored(EVENT_FACT))), "Scan") == 1
 

@@ -110,8 +110,8 @@ def test_a_rebuild_replaces_all_rows_but_no_other_files(spark, warehouse, stored
 
 
 def test_an_append_does_not_publish_what_a_killed_append_left(spark, stored):
-    day = "event_date=2024-01-01"
-    shutil.copytree(Path(stored.path, day), Path(stored.path, "_temporary/0/task_202401010000_0001_m_000000", day))
+    finished_task = Path(stored.path, "_temporary/0/task_202401010000_0001_m_000000/event_date=2024-01-01")
+    watches(spark, (5, 0, "e")).write.parquet(str(finished_task))
     stored.append(watches(spark, (5, 0, "e")))
     assert [event_id for event_id, _, _ in content(stored)] == [1, 2, 3, 4, 5]
 
