@@ -1,6 +1,7 @@
 """The plans against their DuckDB statements, on a realistic snapshot and on an awkward one."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -34,9 +35,21 @@ def database(folder):
     return snapshot_database(folder)
 
 
+@pytest.fixture(scope="module")
+def finished(request, spark, folder):
+    """The futures of the plans that were selected for testing. They run side by side, as tiny jobs mostly wait."""
+    selected = {test.callspec.params["name"] for test in request.session.items if "finished" in test.fixturenames}
+
+    def run(name):
+        return PLANS[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", PLANS)
-def test_a_plan_returns_the_rows_of_its_statement(spark, folder, database, name):
-    result = PLANS[name](spark, folder).toArrow()
+def test_a_plan_returns_the_rows_of_its_statement(finished, database, name):
+    result = finished[name].result()
     assert result.num_rows
     assert_same_rows(result, database, STATEMENTS[name])
 
