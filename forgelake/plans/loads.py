@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.jobs.bootstrap import build_from_landing
-from forgelake.jobs.ingest import ingest, ingest_tolerantly
+from forgelake.jobs.ingest import LoadReport, ingest, ingest_tolerantly
 from forgelake.operators import dashboard, decode, details, load_log
 from forgelake.operators.manifest import Hour, HourSelection
 from forgelake.schemas import DETAIL_TABLES, EVENT_FACT, EVENT_RAW, INGEST_LOG
@@ -49,7 +49,8 @@ def retry_failed_hours(snapshot: Snapshot, landing: Landing, clock: datetime | N
 
 def reload_hours(snapshot: Snapshot, landing: Landing, hours: Sequence[Hour]) -> DataFrame:
     """Load hours whatever the log says, to restore purged JSON or read republished files; return the outcomes."""
-    report = ingest(WorkingCopy(snapshot, LOAD_TABLES), landing, HourSelection(hours), force=True)
+    warehouse = WorkingCopy(snapshot, LOAD_TABLES)
+    report = ingest(warehouse, landing, HourSelection(hours), force=True) if hours else LoadReport([])
     return _outcomes(report.to_frame(snapshot.spark))
 
 
