@@ -1,5 +1,7 @@
 """DataFrame helpers that the text operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute ``struct`` once per row, and add its fields as columns."""
     name = unused_name(rows)
     return unpack(rows.withColumn(name, struct), name)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, with the value computed once however often the body or its lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
