@@ -7,7 +7,10 @@ import numpy as np
 
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 0.003
+# The weight decay in examples, so that it steadies a small sample and fades with a large one.
+_PRIOR_STRENGTH = 0.5
+# Keeps features that hardly vary from being blown up into noise.
+_LEAST_SCALE = 0.1
 # How slowly Adam's running means of the gradient and of its square forget.
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.999
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
@@ -16,7 +19,7 @@ _CALIBRATION_SHARE = 0.2
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, a layer of rectified units and one output, whose logit is divided by ``temperature``."""
+    """Standardised inputs, a layer of tanh units and one output, whose logit is divided by ``temperature``."""
 
     centre: np.ndarray
     scale: np.ndarray
@@ -39,7 +42,7 @@ class Network:
         observed = features[taught] if len(taught) else np.zeros((1, width))
         network = cls(
             centre=observed.mean(axis=0),
-            scale=observed.std(axis=0) + 1e-3,
+            scale=observed.std(axis=0) + _LEAST_SCALE,
             hidden_weights=random.normal(0, width**-0.5, (width, units)),
             hidden_bias=np.zeros(units),
             output_weights=np.zeros(units),
@@ -55,21 +58,22 @@ class Network:
 
     def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inputs = (features - self.centre) / self.scale
-        hidden = np.maximum(inputs @ self.hidden_weights + self.hidden_bias, 0)
+        hidden = np.tanh(inputs @ self.hidden_weights + self.hidden_bias)
         return inputs, hidden, hidden @ self.output_weights + self.output_bias
 
     def _train(self, features: np.ndarray, targets: np.ndarray, batches: np.ndarray) -> None:
         """Minimise the log loss with Adam, at a learning rate that falls to zero."""
         parameters = self.hidden_weights, self.hidden_bias, self.output_weights, self.output_bias
         moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
+        decay = _PRIOR_STRENGTH / len(targets)
         for step, rows in enumerate(batches, start=1):
             inputs, hidden, logits = self._forward(features[rows])
             error = (_sigmoid(logits) - targets[rows]) / len(rows)
-            hidden_error = np.outer(error, self.output_weights) * (hidden > 0)
+            hidden_error = np.outer(error, self.output_weights) * (1 - hidden**2)
             gradients = (
-                inputs.T @ hidden_error + _WEIGHT_DECAY * self.hidden_weights,
+                inputs.T @ hidden_error + decay * self.hidden_weights,
                 hidden_error.sum(axis=0),
-                hidden.T @ error + _WEIGHT_DECAY * self.output_weights,
+                hidden.T @ error + decay * self.output_weights,
                 error.sum(),
             )
             unbiased = np.sqrt(1 - _SQUARE_MOMENTUM**step) / (1 - _MOMENTUM**step)
