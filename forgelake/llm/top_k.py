@@ -83,7 +83,7 @@ class BlockMaxIndex:
     def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best matches. Blocks are scored by falling bound, in waves of growing size."""
         bounds = self._maxima @ np.maximum(np.concatenate([query, -query]), 0)
-        waiting = np.argsort(-bounds)
+        waiting = np.argsort(-bounds, kind="stable")
         ids, scores = np.empty(0, np.int64), np.empty(0, query.dtype)
         wave = 1
         while len(waiting):
