@@ -52,7 +52,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = {
     "number": r"^[0-9]+$",
     "letters of one case": r"^(?:[A-Z]?[a-z_/+-]+|[A-Z_/+-]+)$",
-    "identifier or path": r"^(?:[A-Z]?[a-z]{2,}+|[0-9]++(?![A-Za-z])|[_/+-])++$",
+    "identifier or path": r"^(?:[A-Z]?[a-z]{2,}+|As|At|By|Id|In|Is|Of|On|To|[0-9]++(?![A-Za-z])|[_/+-])++$",
     "UUID": r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     "integrity hash": r"^sha(?:256|384|512)-",
     "placeholder": r"(?i:example|placeholder|changeme)",
