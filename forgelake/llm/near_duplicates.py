@@ -4,9 +4,11 @@ Documents that agree in a band share a *bucket*. Pairs are never listed. Instead
 *tiles* of bounded size, in each of which a union-find forest verifies only what is not connected yet:
 
 1. Documents with equal sets are linked to the first of them, which stands for all.
-2. Every document joins a tile of the smallest id it shares a bucket with. That connects most groups, of any size.
+2. Every document meets its *home*: of those it shares a bucket with, the one whose buckets are fullest. That is the
+   centre of its group, so this connects most groups, over however many tiles they are spread.
 3. Where a bucket still holds several components, they meet in further tiles. A crowded bucket, such as one around a
    common passage, is first replaced by finer buckets under a prefix filter, which loses no link.
+4. The trees of all tiles are merged by distributed connected components.
 """
 
 from dataclasses import dataclass
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from forgelake.llm.arrays import from_lists, rows_to_lists, to_lists
-from forgelake.llm.frames import broadcast_if_small, unused_name, with_fields
+from forgelake.llm.frames import broadcast_if_small, with_fields
 from forgelake.llm.superminhash import band_keys, shingle_sets, signatures
 from forgelake.llm.tasks import map_texts
 from forgelake.llm.union_find import unite_similar
@@ -63,7 +65,8 @@ class NearDuplicates:
         with Scratch(documents.sparkSession) as scratch:
             sketches = scratch.table(self._sketch(texts))
             linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-            firsts = scratch.table(_smallest_ids(linkable, _FINGERPRINT, "first"))
+            spans = linkable.groupBy(_FINGERPRINT).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            firsts = scratch.table(spans.where(F.col("first") < F.col("last")).drop("last"))
             twinned = linkable.join(broadcast_if_small(firsts), _FINGERPRINT, "left")
             is_copy = F.col("doc_id") != F.coalesce("first", "doc_id")
             links = twinned.where(is_copy).select("doc_id", "first")
@@ -78,10 +81,10 @@ class NearDuplicates:
         verdicts = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.every("kept").alias("kept"))
         affected = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
         untouched = documents.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
-        repeated = documents.join(broadcast_if_small(affected.where("kept").select("doc_id")), "doc_id", "left_semi")
-        row = unused_name(documents)
-        once = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias(row)).select(f"{row}.*")
-        return untouched.unionByName(once).to(documents.schema)
+        repeated_ids = broadcast_if_small(affected.where("kept").select("doc_id"))
+        repeated = documents.select("doc_id", F.struct("*").alias("row")).join(repeated_ids, "doc_id", "left_semi")
+        once = repeated.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*")
+        return once.unionByName(untouched)
 
     def _sketch(self, texts: DataFrame) -> DataFrame:
         def sketch(batch: pa.Array) -> pa.Array:
@@ -105,14 +108,19 @@ class NearDuplicates:
         """Pairs of ids that connect all similar documents among those that share a bucket."""
         weight = (F.col("n_shingles") + _BASE_WEIGHT).alias("weight")
         placed = sketches.select("doc_id", weight, F.explode("buckets").alias("bucket"))
-        leaders = scratch.table(_smallest_ids(placed, ["bucket"], "leader"))
-        members = scratch.table(placed.join(broadcast_if_small(leaders), "bucket"))
-        homes = members.groupBy("doc_id").agg(F.min("leader").alias("home"), F.max("weight").alias("weight"))
+        sizes = scratch.table(placed.groupBy("bucket").count().where(F.col("count") > 1))
+        centrality = F.sum("count").over(Window.partitionBy("doc_id"))
+        members = scratch.table(placed.join(broadcast_if_small(sizes), "bucket").withColumn("centrality", centrality))
+        leaders = scratch.table(members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("leader")))
+        led = members.join(broadcast_if_small(leaders), "bucket").groupBy("doc_id")
+        homes = led.agg(F.max("leader")["doc_id"].alias("home"), F.max("weight").alias("weight"))
         blocks = self._blocks(homes, scratch)
         sets = scratch.table(self._sets(texts.join(broadcast_if_small(blocks.select("doc_id")), "doc_id", "left_semi")))
 
-        seats = blocks.select(F.col("block").alias("tile"), F.explode(F.array("doc_id", "home")).alias("doc_id"))
-        components = connected_components(self._verify(seats.distinct().withColumn("component", F.col("doc_id")), sets))
+        with_home = F.explode(F.array("doc_id", "home")).alias("doc_id")
+        seats = blocks.select(F.col("block").alias("tile"), "home", with_home).distinct()
+        seats = seats.withColumns({"component": F.col("doc_id"), "leads": F.col("doc_id") == F.col("home")})
+        components = scratch.table(self._verify(seats, sets))
         standing = scratch.table(_with_component(blocks.select("doc_id", "weight", "block"), components))
         unsettled = _unsettled(members.select("bucket", "doc_id").join(standing, "doc_id"), scratch)
 
@@ -147,7 +155,7 @@ class NearDuplicates:
         present = members.groupBy("bucket", F.col("block").alias("other")).agg(_sole("component").alias("sole"))
         meeting = members.join(scratch.table(present), "bucket").where(~F.col("component").eqNullSafe(F.col("sole")))
         tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-        return meeting.select(tile.alias("tile"), "doc_id", "component").distinct()
+        return meeting.select(tile.alias("tile"), "doc_id", "component").distinct().withColumn("leads", F.lit(False))
 
     def _prefix_buckets(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Buckets named after shingles, in one of which any two similar documents of different components meet.
@@ -169,22 +177,17 @@ class NearDuplicates:
         return prefixes.select("bucket", "doc_id")
 
     def _verify(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
-        """Pairs of components that turn out to be linked within a ``tile``."""
+        """The components that a ``tile`` joins, as ``node``, with their new root. One that ``leads`` stays a root."""
 
         def unite(tile: pa.Table) -> pa.Table:
-            unions = unite_similar(tile["component"].to_numpy(), *from_lists(tile["shingles"]), self.min_percent)
-            return pa.table(list(np.array(list(unions), np.int64).reshape(-1, 2).T), ["node", "component"])
+            tile = tile.sort_by([("leads", "descending")])
+            joined = unite_similar(tile["component"].to_numpy(), *from_lists(tile["shingles"]), self.min_percent)
+            return pa.table(list(joined), ["node", "component"])
 
-        tiles = seats.join(sets, "doc_id").select("tile", "component", "shingles").groupBy("tile")
+        tiles = seats.join(sets, "doc_id").select("tile", "leads", "component", "shingles").groupBy("tile")
         return tiles.applyInArrow(unite, "node long, component long")
 
 
-def _smallest_ids(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-    """The smallest ``doc_id`` of every key that has more than one."""
-    spans = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.max("doc_id").alias("largest"))
-    return spans.where(F.col(name) < F.col("largest")).drop("largest")
-
-
 def _sole(column: str) -> Column:
     """The value that all rows of a group have, or null if they differ."""
     return F.when(F.min(column) == F.max(column), F.min(column))

@@ -1,8 +1,7 @@
 """Joining similar sets within one task."""
 
-from collections.abc import Iterator
-
 import numpy as np
+import pyarrow as pa
 
 from forgelake.llm.arrays import offsets_of, ranges
 
@@ -21,22 +20,22 @@ class UnionFind:
         self._parents[members] = roots
         return roots
 
-    def unite(self, members: np.ndarray) -> np.ndarray:
-        """Join the trees of the members. Returns their former roots, of which the first is the new root."""
-        roots = np.unique(self.find(members))
-        self._parents[roots] = roots[0]
-        return roots
+    def unite(self, members: np.ndarray) -> None:
+        roots = self.find(members)
+        self._parents[roots] = roots.min()
 
 
 def unite_similar(
     labels: np.ndarray, elements: np.ndarray, offsets: np.ndarray, min_percent: int
-) -> Iterator[tuple[int, int]]:
-    """Pairs of labels, one per union, that connect all sets whose Jaccard similarity is ``min_percent`` or more.
+) -> tuple[pa.Array, pa.Array]:
+    """Connect all sets whose Jaccard similarity is ``min_percent`` or more. Returns the joined labels and their roots.
 
-    Sets with one label start out connected. Connected sets are never compared, so a group of copies costs one
-    comparison per member. Nor are sets compared that share too few elements with all others taken together.
+    The root of a group is the label that appears first. Sets with one label start out connected. Connected sets
+    are never compared, so a group of copies costs one comparison per member. Nor are sets compared that share too
+    few elements with all others taken together.
     """
-    names, members = np.unique(labels, return_inverse=True)
+    encoded = pa.array(labels).dictionary_encode()
+    names, members = encoded.dictionary, encoded.indices.to_numpy()
     _, codes, holders = np.unique(elements, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(holders[codes] > 1)
     codes, sizes, starts = codes[shared], np.diff(offsets), np.searchsorted(shared, offsets)
@@ -51,7 +50,7 @@ def unite_similar(
         roots = forest.find(members[waiting])
         row, others, waiting = waiting[0], waiting[roots != roots[0]], waiting[1:]
         if not len(others):
-            return
+            break
         others = others[suffices(np.minimum(shared_sizes[row], shared_sizes[others]), row, others)]
         if len(others):
             own = codes[starts[row] : starts[row + 1]]
@@ -59,5 +58,7 @@ def unite_similar(
             hits = in_row[codes[ranges(starts[others], shared_sizes[others])]]
             in_row[own] = 0
             similar = others[suffices(np.add.reduceat(hits, offsets_of(shared_sizes[others])[:-1]), row, others)]
-            root, *joined = names[forest.unite(members[np.append(similar, row)])].tolist()
-            yield from ((name, root) for name in joined)
+            forest.unite(members[np.append(similar, row)])
+    roots = forest.find(np.arange(len(names)))
+    joined = np.flatnonzero(roots != np.arange(len(names)))
+    return names.take(joined), names.take(roots[joined])
