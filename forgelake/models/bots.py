@@ -14,7 +14,6 @@ from forgelake.operators.periods import before, since
 from forgelake.schemas import DETAIL_TABLES
 
 MIN_EVENTS = 5
-MIN_TRAINING_EVENTS = 3
 
 
 def _behaviour(events: DataFrame, bots: DataFrame, min_events: int) -> DataFrame:
@@ -50,10 +49,14 @@ def _features() -> dict[str, Column]:
     }
 
 
-def detect_bots(facts: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from behaviour before ``cutoff``, and score every account that was active enough from then on."""
+def detect_bots(facts: DataFrame, cutoff: datetime, min_training_events: int = 3) -> DataFrame:
+    """Learn from behaviour before ``cutoff``, and score every account with ``MIN_EVENTS`` from then on.
+
+    The classifier is fitted to the accounts with at least ``min_training_events`` earlier events, since the shares
+    and rhythm of one or two events are mostly chance. With 1, it learns from every account.
+    """
     bots = declared_bots(facts)
-    earlier = _behaviour(before(facts, instant(cutoff)), bots, MIN_TRAINING_EVENTS)
+    earlier = _behaviour(before(facts, instant(cutoff)), bots, min_training_events)
     later = _behaviour(since(facts, instant(cutoff)), bots, MIN_EVENTS)
     scored = with_probability(later, "bot_probability", earlier, "declared_bot", _features())
     return scored.select("actor_id", "event_count", "declared_bot", "bot_probability")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from forgelake.functions.events import has_type, row_count
 from forgelake.functions.times import HOUR, WEEK, hour_of_day, instant, seconds_between, shift, utc_day, utc_hour
-from forgelake.operators.periods import before, since
+from forgelake.operators.periods import before
 from forgelake.schemas import DETAIL_TABLES
 from forgelake.sources.literals import literal_table
-from forgelake.sources.scratch import materialize
+from forgelake.sources.scratch import Scratch, materialize
 
 TYPES = list(DETAIL_TABLES)
 DAILY_HARMONICS = 2
@@ -21,36 +21,32 @@ DAILY_HARMONICS = 2
 HALF_LIFE = timedelta(weeks=4)
 """An hour of this age has half the say of the latest one."""
 
-MEMORY = 8 * HALF_LIFE
-"""Older hours would have next to no say, so their partitions are not read."""
-
-MAX_GROWTH = 2
-"""A trend fitted to a short history can run away, so no forecast exceeds this multiple of the busiest hour."""
+TREND_REACH = timedelta(days=3)
+"""The trend is damped: however far ahead, it adds up to no more than it would in this time."""
 
 OUTLIER_FACTOR = 1.5
 """An hour this far off the usual for its time of day, beyond what chance explains, is an outage or a burst."""
 
 
 def forecast_hourly_events(facts: DataFrame, cutoff: datetime, hours: int = 72) -> DataFrame:
-    """Forecast each main event type for ``hours`` hours from ``cutoff``, using earlier events only.
+    """Forecast each main event type for ``hours`` hours from ``cutoff``, from all earlier events.
 
     The model is a Poisson regression with a level per type, and a daily cycle, weekend effect and trend that
     all types share. For comparison, each row also has the ``actual_count`` so far, and as ``naive_count``
     that of the same hour a week earlier.
     """
-    events = before(since(facts, instant(cutoff - MEMORY)), instant(cutoff + HOUR * hours))
-    events = events.where(F.col("type").isin(TYPES))
+    events = before(facts, instant(cutoff + HOUR * hours)).where(F.col("type").isin(TYPES))
     per_type = [F.count_if(has_type(event_type)).alias(event_type) for event_type in TYPES]
     hourly = materialize(events.groupBy(utc_hour().alias("event_hour")).agg(row_count("total"), *per_type))
 
     slots = [(event_type, cutoff + HOUR * step) for event_type in TYPES for step in range(hours)]
     horizon = literal_table(facts.sparkSession, slots, "type string, event_hour timestamp")
-    history = _by_type(_ordinary_hours(hourly.where(F.col("event_hour") < instant(cutoff))), "label")
+    history = _by_type(_with_credence(hourly.where(F.col("event_hour") < instant(cutoff))), "label", "credence")
 
     slot = ["type", "event_hour"]
     week_before = _by_type(hourly, "naive_count").withColumn("event_hour", shift("event_hour", WEEK))
     return (
-        _extrapolate(history, horizon, cutoff)
+        _extrapolate(history, horizon)
         .join(_by_type(hourly, "actual_count"), slot, "left")
         .join(week_before, slot, "left")
         .select(*slot, "actual_count", "naive_count", "forecast_count")
@@ -58,35 +54,35 @@ def forecast_hourly_events(facts: DataFrame, cutoff: datetime, hours: int = 72)
     )
 
 
-def _extrapolate(history: DataFrame, horizon: DataFrame, cutoff: datetime) -> DataFrame:
-    peak = history.agg(F.max("label")).first()[0]
-    if not peak:
+def _extrapolate(history: DataFrame, horizon: DataFrame) -> DataFrame:
+    latest = history.agg(F.unix_seconds(F.max("event_hour"))).first()[0]
+    if latest is None:
         return horizon.withColumn("forecast_count", F.lit(0.0))
-    age = seconds_between("event_hour", instant(cutoff)) / HALF_LIFE.total_seconds()
-    features = _features(age)
-    examples = materialize(history.withColumns({"features": features, "weight": F.pow(F.lit(0.5), age)}))
-    model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3, tol=1e-4).fit(examples)
-    predicted = model.transform(horizon.withColumn("features", features))
-    return predicted.withColumn("forecast_count", F.least("prediction", F.lit(float(MAX_GROWTH * peak))))
+    age = seconds_between("event_hour", F.timestamp_seconds(F.lit(latest))) / HALF_LIFE.total_seconds()
+    features, weight = _features(age), F.col("credence") * F.pow(F.lit(0.5), age)
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3, tol=1e-4)
+    with Scratch(history.sparkSession) as scratch:
+        model = regression.fit(scratch.table(history.withColumns({"features": features, "weight": weight})))
+    return model.transform(horizon.withColumn("features", features)).withColumnRenamed("prediction", "forecast_count")
 
 
-def _by_type(hourly: DataFrame, count_name: str) -> DataFrame:
-    return hourly.unpivot("event_hour", TYPES, "type", count_name)
+def _by_type(hourly: DataFrame, count_name: str, *kept: str) -> DataFrame:
+    return hourly.unpivot(["event_hour", *kept], TYPES, "type", count_name)
 
 
-def _ordinary_hours(hourly: DataFrame) -> DataFrame:
-    """Leave out outages and bursts, judged against the same time of day in the surrounding two weeks."""
+def _with_credence(hourly: DataFrame) -> DataFrame:
+    """Weigh outages and bursts down, judged against the same time of day in the surrounding two weeks."""
     nearby = Window.partitionBy(hour_of_day("event_hour")).orderBy("event_hour").rowsBetween(-7, 7)
     total, usual = F.col("total"), F.col("usual")
     chance = 2 * F.sqrt(usual)
-    return hourly.withColumn("usual", F.percentile(total, 0.5).over(nearby)).where(
-        total.between(usual / OUTLIER_FACTOR - chance, usual * OUTLIER_FACTOR + chance)
-    )
+    excess = F.greatest(usual / OUTLIER_FACTOR - total, total - usual * OUTLIER_FACTOR, chance) / chance
+    return hourly.withColumn("usual", F.percentile(total, 0.5).over(nearby)).withColumn("credence", excess**-4)
 
 
 def _features(age: Column) -> Column:
     angle = hour_of_day("event_hour") * (2 * math.pi / 24)
     cycle = [wave(angle * k) for k in range(1, DAILY_HARMONICS + 1) for wave in (F.sin, F.cos)]
     is_weekend = F.weekday(utc_day("event_hour")) >= 5
-    values = [*map(has_type, TYPES[1:]), *cycle, is_weekend, age]
+    reach = F.when(age < 0, TREND_REACH / HALF_LIFE).otherwise(1.0)
+    values = [*map(has_type, TYPES[1:]), *cycle, is_weekend, reach * F.tanh(age / reach)]
     return array_to_vector(F.array(*(value.cast("double") for value in values)))

@@ -2,23 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import earliest, known
 from forgelake.functions.times import instant
 from forgelake.operators.issues import with_label_names
-from forgelake.sources.scratch import materialize
+from forgelake.operators.skew import lookup_join
+from forgelake.sources.scratch import Scratch, materialize
 
 KINDS = ["bug", "enhancement", "question", "documentation"]
 
-VOCABULARY_SIZE = 1 << 18
-"""The model knows at most this many words, so its size does not grow with the number of issues."""
-
-MIN_TITLES_PER_WORD = 2
-
 # Chinese is written without spaces, so each of its characters counts as a word.
 _WORD = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 
@@ -42,22 +36,30 @@ def _first_reports(issues: DataFrame) -> DataFrame:
 
 
 def classify_titles(issues: DataFrame, cutoff: datetime) -> DataFrame:
-    """Train naive Bayes on the labelled issues before ``cutoff``, and predict the kind of all later ones."""
-    reports = materialize(_first_reports(issues))
+    """Train naive Bayes on the labelled issues before ``cutoff``, and predict the kind of all later ones.
+
+    The model is a table with the counts of every word, however rare, so no vocabulary has to fit in memory.
+    A title without a known word gets the most frequent kind.
+    """
     is_new = F.col("created_at") >= instant(cutoff)
-    examples = reports.where(~is_new & known("labelled_kind"))
-    frequencies = examples.groupBy("labelled_kind").count().orderBy(F.desc("count"), "labelled_kind")
-    kinds = [row.labelled_kind for row in frequencies.take(len(KINDS))] or KINDS[:1]
-
-    # Without anything to learn from, the answer is the most frequent kind.
-    predicted = reports.where(is_new).withColumn("prediction", F.lit(0))
-    if len(kinds) > 1:
-        words = CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_TITLES_PER_WORD
-        ).fit(examples)
-        if words.vocabulary:
-            label = F.array_position(F.lit(kinds), F.col("labelled_kind")) - 1
-            model = NaiveBayes().fit(words.transform(examples).withColumn("label", label))
-            predicted = model.transform(words.transform(reports.where(is_new)))
-    kind = F.get(F.lit(kinds), F.col("prediction").cast("int"))
-    return predicted.select("issue_id", "labelled_kind", kind.alias("predicted_kind"))
+    per_kind = [F.count_if(F.col("labelled_kind") == kind).alias(kind) for kind in KINDS]
+    word = F.explode("words").alias("word")
+    with Scratch(issues.sparkSession) as scratch:
+        reports = scratch.table(_first_reports(issues))
+        examples = reports.where(~is_new & known("labelled_kind"))
+        titles = examples.agg(*per_kind).first()
+        counts = scratch.table(examples.select("labelled_kind", word).groupBy("word").agg(*per_kind))
+        smoothed_totals = counts.agg(*(F.sum(F.col(kind) + 1).alias(kind) for kind in KINDS)).first()
+
+        likelihoods = (F.sum(_log((F.col(kind) + 1) / smoothed_totals[kind])).alias(kind) for kind in KINDS)
+        known_words = lookup_join(reports.where(is_new).select("issue_id", word), counts, ["word"])
+        judged = reports.where(is_new).join(known_words.groupBy("issue_id").agg(*likelihoods), "issue_id", "left")
+        kinds = sorted(kind for kind in KINDS if titles[kind]) or KINDS[:1]
+        scores = F.array(*(_log(F.lit(titles[kind] + 1)) + F.zeroifnull(kind) for kind in kinds))
+        best = F.element_at(F.lit(kinds), F.array_position(scores, F.array_max(scores)).cast("int"))
+        return materialize(judged.select("issue_id", "labelled_kind", best.alias("predicted_kind")))
+
+
+def _log(value: Column) -> Column:
+    """The logarithm in whole millionths, so that sums do not depend on their order and equal titles agree."""
+    return F.floor(F.log(value) * 1e6)

@@ -16,8 +16,8 @@ from forgelake.sources.scratch import Scratch, materialize
 
 LABEL_STEPS = 7
 
-MIN_AUDIENCE = 5
-"""Smaller repositories can be recommended, but say too little about taste to shape the communities."""
+TELLING_AUDIENCE = 5
+"""A smaller repository says less about taste, so it decides a developer's community only where little else does."""
 
 PHANTOM_MEMBERS = 3
 """Added to every community's size, so that the habits of a very small one are not taken at face value."""
@@ -67,9 +67,9 @@ def _on_general_list(rows: DataFrame) -> DataFrame:
 
 def _communities(links: DataFrame) -> DataFrame:
     """Each developer's community ``label``. Repeated activity in a niche repository says the most."""
-    weight = F.sqrt(F.col("weight") / F.col("audience")).alias("weight")
-    telling = links.where(F.col("audience") >= MIN_AUDIENCE).select("actor_id", "repo_id", weight)
-    with BipartiteGraph(telling, "actor_id", "repo_id") as graph:
+    shrinkage = F.least(F.col("audience") / TELLING_AUDIENCE, F.lit(1.0)) ** 6
+    weight = (shrinkage * F.sqrt(F.col("weight") / F.col("audience"))).alias("weight")
+    with BipartiteGraph(links.select("actor_id", "repo_id", weight), "actor_id", "repo_id") as graph:
         return graph.propagate_labels("repo_id", LABEL_STEPS)
 
 

@@ -1,5 +1,6 @@
 """The models on held-out data, and on inputs with little or nothing to learn from."""
 
+import json
 import random
 from collections import Counter, defaultdict
 from itertools import islice
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from forgelake.models import bots, forecast, issue_kinds, merge_prediction, recommendations, segments, star_farming
 from forgelake.plans import predictions
-from forgelake.plans.defaults import FORECAST_START, TRAINING_CUTOFF
+from forgelake.plans.defaults import FORECAST_START, LAST_WEEK_START, TRAINING_CUTOFF
 from forgelake.schemas import EVENT_FACT, ISSUES_DETAIL, PULL_REQUEST_DETAIL, PUSH, WATCH, WATCH_DETAIL
 from forgelake.sources.snapshot import Snapshot
+from tests.comparison import snapshot_database
 from tests.samples import at, facts, rows, table
 
 
@@ -21,14 +23,24 @@ def folder(data_dir):
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def ask(folder):
+    """Answers from the input tables, so that no model is scored against labels that it made itself."""
+    database = snapshot_database(folder)
+    return lambda statement: database.sql(statement).fetchall()
+
+
 def area_under_curve(labelled_scores) -> float:
     positives = np.array([score for label, score in labelled_scores if label])[:, None]
     negatives = np.array([score for label, score in labelled_scores if label is False])
     return np.mean((positives > negatives) + 0.5 * (positives == negatives))
 
 
-def test_merge_predictions_rank_well_and_know_nothing_of_the_outcome(spark, folder):
+def test_merge_predictions_rank_well_and_know_nothing_of_the_outcome(spark, folder, ask):
     predicted = rows(predictions.predict_pull_request_merge(spark, folder))
+    outcome = "first(merged ORDER BY created_at, event_id) FILTER (action = 'closed')"
+    outcomes = ask(f"SELECT pull_request_id, {outcome} FROM pull_request_detail GROUP BY ALL")
+    assert {row[:2] for row in predicted} <= set(outcomes)
     assert area_under_curve([row[1:] for row in predicted]) >= 0.75
 
     events = Snapshot(spark, folder).read(PULL_REQUEST_DETAIL)
@@ -37,13 +49,23 @@ def test_merge_predictions_rank_well_and_know_nothing_of_the_outcome(spark, fold
     assert [row[2] for row in unaware] == pytest.approx([row[2] for row in predicted], abs=1e-6)
 
 
-def test_bots_are_recognised_by_their_behaviour(spark, folder):
-    scored = rows(predictions.detect_bot_accounts(spark, folder), "declared_bot", "bot_probability")
-    assert area_under_curve(scored) >= 0.85
+def test_bots_are_recognised_by_their_behaviour_and_not_by_login_or_id(spark, folder, ask):
+    declared = {actor for (actor,) in ask("SELECT actor_id FROM event_fact WHERE ends_with(actor_login, '[bot]')")}
+    scored = rows(predictions.detect_bot_accounts(spark, folder), "actor_id", "declared_bot", "bot_probability")
+    assert all(is_bot == (actor in declared) for actor, is_bot, _ in scored)
+    assert area_under_curve([row[1:] for row in scored]) >= 0.85
 
+    disguise = {name: F.expr(f"-7 * {name}") for name in ("id", "actor_id", "repo_id", "org_id")}
+    disguise["actor_login"] = F.expr("if(endswith(actor_login, '[bot]'), '[bot]', 'robot')")
+    disguised = bots.detect_bots(Snapshot(spark, folder).read(EVENT_FACT).withColumns(disguise), LAST_WEEK_START)
+    assert [row[3] for row in rows(disguised)][::-1] == pytest.approx([row[2] for row in scored], abs=1e-6)
 
-def test_the_forecast_beats_last_week_without_seeing_the_future(spark, folder):
+
+def test_the_forecast_beats_last_week_without_seeing_the_future(spark, folder, ask):
     predicted = rows(predictions.forecast_hourly_events(spark, folder))
+    counts = Counter(ask("SELECT type, floor(epoch(created_at) / 3600) FROM event_fact"))
+    for event_type, hour, *returned, _ in predicted:
+        assert returned == [counts[event_type, hour.timestamp() / 3600 - back] for back in (0, 168)]
     actual, naive, forecasts = np.array([row[2:] for row in predicted]).T
     assert len(predicted) == 360 and forecasts.min() >= 0
     assert abs(forecasts - actual).sum() < 0.8 * abs(naive - actual).sum()
@@ -62,8 +84,41 @@ def test_segments_are_tight_and_developers_lie_nearest_their_own(spark, folder):
     assert ((shares - means[assigned]) ** 2).sum() <= 0.4 * ((shares - shares.mean(axis=0)) ** 2).sum()
 
 
-def test_titles_tell_the_kind_far_better_than_the_majority_does(spark, folder):
-    labelled = rows(predictions.classify_issue_titles(spark, folder).dropna(), "labelled_kind", "predicted_kind")
+def test_a_history_of_any_age_shapes_the_forecast(spark):
+    events = facts(spark, [{"type": PUSH, "created_at": at(hour)} for hour in range(24 * 7) for _ in range(5)])
+    forecasts = forecast.forecast_hourly_events(events, at(weeks=41)).where(F.col("type") == PUSH)
+    assert [count for (count,) in rows(forecasts, "forecast_count")] == pytest.approx([5] * 72, rel=0.1)
+
+
+def test_a_word_seen_in_one_title_decides_a_prediction(spark):
+    taught = [("crash", "bug"), ("crash", "bug"), ("why how", "question")]
+    issues = [{"issue_title": title, "labels": json.dumps([{"name": kind}])} for title, kind in taught]
+    issues += [{"issue_title": title, "created_at": at(1)} for title in ("How and why?", "unheard of")]
+    numbered = table(spark, ISSUES_DETAIL, [issue | {"issue_id": n} for n, issue in enumerate(issues)])
+    assert rows(issue_kinds.classify_titles(numbered, at(1))) == [(3, None, "question"), (4, None, "bug")]
+
+
+def test_a_repository_of_two_developers_passes_on_their_taste(spark):
+    links = [(1, 1), (2, 1), (2, 2), *((actor, 3 + actor % 4) for actor in range(10, 30))]
+    events = facts(spark, [{"actor_id": actor, "repo_id": repo} for actor, repo in links])
+    assert rows(recommendations.recommend_repos(events, size=1).where("actor_id = 1"), "repo_id") == [(2,)]
+
+
+def kind_named_by(labels):
+    listed = json.loads(labels) if labels and labels.startswith("[") else []
+    kinds = {str(label.get("name")).lower() for label in listed if isinstance(label, dict)} & set(issue_kinds.KINDS)
+    return kinds.pop() if len(kinds) == 1 else None
+
+
+def test_titles_tell_the_kind_far_better_than_the_majority_does(spark, folder, ask):
+    latest_first = "SELECT issue_id, issue_title, labels FROM issues_detail ORDER BY created_at DESC, event_id DESC"
+    first_reports = {issue: report for issue, *report in ask(latest_first)}
+    labelled, by_title = [], {}
+    for issue, kind, predicted in rows(predictions.classify_issue_titles(spark, folder)):
+        title, labels = first_reports[issue]
+        assert kind == kind_named_by(labels) and by_title.setdefault(title, predicted) == predicted
+        if kind:
+            labelled.append((kind, predicted))
     majority = max(Counter(kind for kind, _ in labelled).values())
     assert sum(kind == predicted for kind, predicted in labelled) >= majority + 0.25 * len(labelled)
 
