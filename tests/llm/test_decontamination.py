@@ -47,7 +47,8 @@ def test_exactly_the_occurrences_within_the_budget_are_found(error_percent):
         for _ in range(dice.randint(0, len(item) // 3)):
             place = dice.randrange(len(edited))
             edited[place : place + dice.randint(0, 1)] = dice.choices("abcde", k=dice.randint(0, 1))
-        texts.append(dice.choices("abcde", k=dice.randint(0, 15)) + edited + dice.choices("abcde", k=dice.randint(0, 9)))
+        before, after = (dice.choices("abcde", k=dice.randint(0, most)) for most in (15, 9))
+        texts.append(before + edited + after)
 
     index = PieceIndex(pa.table({"item_id": range(25), "text": [*map(" ".join, items)]}), error_percent, min_words=5)
     for text, matches in zip(texts, index.search(pa.array(map(" ".join, texts))).to_pylist(), strict=True):

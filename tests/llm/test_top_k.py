@@ -17,8 +17,8 @@ from tests.samples import column, rows
 
 def searched(spark, vectors, asked, **options):
     sides = (vectors, "vec_id"), (asked, "query_id")
-    frames = (with_clashing_columns(literal_table(spark, side, f"{key} long, weights array<long>")) for side, key in sides)
-    return rows(top_k_search(*frames, **options))
+    frames = (literal_table(spark, side, f"{key} long, weights array<long>") for side, key in sides)
+    return rows(top_k_search(*map(with_clashing_columns, frames), **options))
 
 
 def brute_force(vectors, asked, k):

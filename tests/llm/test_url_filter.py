@@ -77,7 +77,8 @@ def test_standing_is_the_personalised_pagerank_in_both_directions(spark, as_if_h
 
     found = np.zeros((size, 2))
     link_table = literal_table(spark, links, "source int, target int")
-    seed_table = literal_table(spark, zip(range(size), *seeds.T, strict=True), "host int, trust double, distrust double")
+    seed_rows = zip(range(size), *seeds.T, strict=True)
+    seed_table = literal_table(spark, seed_rows, "host int, trust double, distrust double")
     for host, *scores in rows(propagate_standing(link_table, seed_table, iterations=steps)):
         found[host] = scores
     assert found[:, 0] == pytest.approx(pagerank(links, seeds[:, 0]), abs=1e-10)

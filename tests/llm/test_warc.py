@@ -62,7 +62,8 @@ def test_records_of_any_content_survive_a_round_trip(spark, tmp_path):
 
 def test_damaged_stretches_are_reported_and_reading_resumes(spark, tmp_path):
     too_long, too_short = ((record("wrong", b"x" * size)[0], b"abcde") for size in (900, 2))
-    parts = [record("a", b"1"), too_long, record("b", b"2"), too_short, ("WARC/1.0\r\nNo: length", b""), record("c", b"")]
+    unmeasured = "WARC/1.0\r\nNo: length", b""
+    parts = [record("a", b"1"), too_long, record("b", b"2"), too_short, unmeasured, record("c", b"")]
     (tmp_path / "damaged.warc").write_bytes(b"junk\r\n\r\n" + serialised(*parts))
     (tmp_path / "empty.warc").touch()
     found = warc.read_records(spark, str(tmp_path)).select(warc.field("warc-record-id"), "error")
