@@ -1,201 +1,192 @@
 """Repositories that share an audience.
 
-Pairing all repositories of every account is quadratic in the busiest accounts. Both searches here keep those
-accounts out of the pairing and count them afterwards, so their results are still exact.
+Pairing all repositories of every account is quadratic in the busiest accounts. Both searches here use prefix
+filtering instead (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007): two sets that need k members in
+common must share one even without the k - 1 busiest of either. Those make no pairs, and are only looked up for the
+pairs that could still qualify, so the results are exact.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import has_action, row_count
 from forgelake.operators.developers import activity_links, human_links
-from forgelake.operators.skew import HotKeys, lookup_join, top_per_group
-from forgelake.session import fixed_partitions
+from forgelake.operators.skew import HotKeys, lookup_join, tiled_join, top_per_group
+from forgelake.operators.timeline import Timeline
 from forgelake.sources.scratch import Scratch, materialize
 
-TILE_SIZE = 256
-"""About how many partners one row meets in one join group. Larger groups are cut into tiles."""
-
 MIN_SHARED_STARGAZERS = 2
-SIGNATURE_BITS = 63
+
+_PAIR = ["repo_id", "audience", "other_repo_id", "other_audience"]
 
 
-def co_starred_repos(watches: DataFrame, size: int = 10, prolific_above: int = TILE_SIZE) -> DataFrame:
+def co_starred_repos(watches: DataFrame, size: int = 10, prolific_above: int = 256) -> DataFrame:
     """For every repository, the ``size`` others that share the most stargazers with it, at least two.
 
-    The busiest accounts with more than ``prolific_above`` stars produce no pairs. Each is one bit of a
-    repository's ``signature``, and their part of an overlap is the number of bits that two signatures share.
+    Only accounts with at most ``prolific_above`` stars pair their repositories, so a star makes a bounded number
+    of pairs. The prolific stargazers of a repository, however many, are its ``signature``. Their part of the search
+    runs once per distinct signature. The setting moves work between the two parts and never changes the result.
     """
-    stars = _memberships(activity_links(watches.where(has_action("started"))), MIN_SHARED_STARGAZERS)
-    busiest = stars.where(F.col("reach") > prolific_above).select("actor_id", "reach").distinct()
-    prolific = [row.actor_id for row in busiest.orderBy(F.desc("reach"), "actor_id").take(SIGNATURE_BITS)]
     best_first = [F.desc("shared_count"), "other_repo_id"]
-
-    if prolific:
-        is_prolific = F.col("actor_id").isin(prolific)
-        signatures = materialize(
-            stars.where(is_prolific)
-            .withColumn("bit", F.array_position(F.lit(prolific), F.col("actor_id")).cast("int") - 1)
-            .groupBy("repo_id", "audience")
-            .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("signature"))
-        )
-        ordinary = lookup_join(stars.where(~is_prolific), signatures.drop("audience"), ["repo_id"], "left")
-        # A pair that is found both ways has its full count from the ordinary stargazers' side.
-        pairs = (
-            top_per_group(_pairs_by_stargazer(ordinary.fillna(0, "signature")), ["repo_id"], best_first, size)
-            .unionByName(_pairs_by_signature(signatures, size), allowMissingColumns=True)
-            .groupBy("repo_id", "audience", "other_repo_id", "other_audience")
-            .agg(F.max("shared_count").alias("shared_count"))
-        )
-    else:
-        pairs = _pairs_by_stargazer(stars.withColumn("signature", F.lit(0)))
-
-    return top_per_group(pairs, ["repo_id"], best_first, size).select(
-        "repo_id", "position", "other_repo_id", "shared_count", _jaccard(F.col("shared_count")).alias("overlap")
-    )
+    is_prolific = F.col("reach") > prolific_above
+    with Scratch(watches.sparkSession) as scratch:
+        stars = _memberships(activity_links(watches.where(has_action("started"))), MIN_SHARED_STARGAZERS, scratch)
+        pairs = _pairs_by_stargazer(stars.where(~is_prolific))
+        if stars.where(is_prolific).isEmpty():
+            pairs = _both_ways(pairs)
+        else:
+            repos, members = _signatures(stars.where(is_prolific), scratch)
+            completed = _both_ways(_add_prolific(scratch.table(pairs), repos, members, scratch))
+            leading = scratch.table(top_per_group(completed, ["repo_id"], best_first, size))
+            # A pair that is found both ways has its full count from the ordinary stargazers' side.
+            pairs = (
+                leading.drop("position")
+                .unionByName(_pairs_by_signature(repos, members, leading, size, scratch))
+                .groupBy(_PAIR)
+                .agg(F.max("shared_count").alias("shared_count"))
+            )
+        best = top_per_group(pairs, ["repo_id"], best_first, size)
+        overlap = _jaccard(F.col("shared_count")).alias("overlap")
+        return materialize(best.select("repo_id", "position", "other_repo_id", "shared_count", overlap))
 
 
 def _pairs_by_stargazer(stars: DataFrame) -> DataFrame:
-    """Both directions of each pair with an ordinary stargazer in common, with its whole ``shared_count``."""
-    common_bits = F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature")))
-    forward = F.struct("repo_id", "audience", "other_repo_id", "other_audience")
-    backward = F.struct(
-        F.col("other_repo_id").alias("repo_id"),
-        F.col("other_audience").alias("audience"),
-        F.col("repo_id").alias("other_repo_id"),
-        F.col("audience").alias("other_audience"),
-    )
-    return (
-        _co_occurrences(stars)
-        .groupBy("repo_id", "audience", "other_repo_id", "other_audience")
-        .agg((F.count("*") + F.max(common_bits)).alias("shared_count"))
-        .where(F.col("shared_count") >= MIN_SHARED_STARGAZERS)
-        .select(F.inline(F.array(forward, backward)), "shared_count")
-    )
-
-
-def _pairs_by_signature(repos: DataFrame, size: int) -> DataFrame:
-    """Each repository's best partners by prolific stargazers alone.
-
-    Repositories with one signature are interchangeable here, so the search runs once per signature, and only
-    the smallest ids of each can be picked. Two signatures that share two bits still share one after each has
-    lost its lowest, so the busiest account of a signature is never joined on.
+    """Each pair with one of these stargazers in common, the smaller id first, and their ``shared_count``."""
+    stars = stars.where(F.col("reach") > 1).drop("reach")
+    matches = stars.join(_as_other(stars), "actor_id").where(F.col("repo_id") < F.col("other_repo_id"))
+    return matches.groupBy(_PAIR).agg(row_count("shared_count"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    directions = F.stack(F.lit(2), *_PAIR, *_PAIR[2:], *_PAIR[:2]).alias(*_PAIR)
+    return pairs.where(F.col("shared_count") >= MIN_SHARED_STARGAZERS).select(directions, "shared_count")
+
+
+def _signatures(stars: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each repository's ``signature``, a 96-bit hash of its ``width`` accounts, and the members of each signature."""
+    signature = F.bit_xor(F.xxhash64("actor_id")).cast("decimal(19)") * (1 << 32) + F.bit_xor(F.hash("actor_id"))
+    repos = scratch.table(stars.groupBy("repo_id", "audience").agg(signature.alias("signature"), row_count("width")))
+    examples = repos.groupBy("signature", "width").agg(F.min("repo_id").alias("repo_id"))
+    members = lookup_join(stars, examples, ["repo_id"]).select("signature", "width", "actor_id", "reach")
+    return repos, _with_places(scratch.table(members), "signature", scratch)
+
+
+def _add_prolific(pairs: DataFrame, repos: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the shared prolific stargazers to each pair's count. They are counted once per pair of signatures."""
+    signed = repos.select("repo_id", F.struct("width", "signature").alias("signed"))
+    pairs = pairs.join(signed, "repo_id", "left").join(_as_other(signed), "other_repo_id", "left")
+    both = F.isnotnull("signed") & F.isnotnull("other_signed")
+    narrow, wide = (F.when(both, pick("signed", "other_signed")) for pick in (F.least, F.greatest))
+    sides = {"signature": narrow["signature"], "other_signature": wide["signature"]}
+    pairs = scratch.table(pairs.withColumns(sides | {"unchecked": narrow["width"]}).drop("signed", "other_signed"))
+    meeting = pairs.select(*sides, "unchecked").dropna().distinct().withColumn("counted", F.lit(0))
+    common = _count_shared(meeting, members, "signature", scratch).select(*sides, "shared")
+    total = F.col("shared_count") + F.zeroifnull("shared")
+    return lookup_join(pairs, common, list(sides), "left").select(*_PAIR, total.alias("shared_count"))
+
+
+def _pairs_by_signature(
+    repos: DataFrame, members: DataFrame, leading: DataFrame, size: int, scratch: Scratch
+) -> DataFrame:
+    """The partners that could displace a repository's ``leading`` ones by prolific stargazers alone.
+
+    Repositories with one signature are interchangeable here, so only the smallest ids of each can be picked. A
+    partner needs at least the count in the last leading position, and the signature's full width if enough
+    repositories have the same one.
     """
-    repos = repos.where(F.bit_count("signature") >= MIN_SHARED_STARGAZERS)
-    contenders = top_per_group(repos, ["signature"], ["repo_id"], size + 1).drop("position")
-
-    def by_bit(rows: DataFrame) -> DataFrame:
-        bits = F.expr(f"filter(sequence(1, {SIGNATURE_BITS - 1}), i -> getbit(signature & (signature - 1), i) = 1)")
-        return rows.withColumn("bit", F.explode(bits))
-
-    signatures = repos.select("signature").distinct()
-    matches = (
-        _tiled_join(by_bit(signatures), by_bit(contenders), "bit", F.lit(fixed_partitions(repos.sparkSession)))
-        .withColumn("common", F.col("signature").bitwiseAND(F.col("other_signature")))
-        .withColumn("shared_count", F.bit_count("common").cast("bigint"))
-        # A pair meets once per bit; only the meeting at the highest one is kept.
-        .where((F.expr("shiftright(common, bit)") == 1) & (F.col("shared_count") >= MIN_SHARED_STARGAZERS))
+    last = leading.where(F.col("position") == size).select("repo_id", "shared_count")
+    to_displace = F.min(F.coalesce("shared_count", F.lit(MIN_SHARED_STARGAZERS)))
+    needed = F.greatest(to_displace, F.when(F.count("*") > size, F.max("width"))).alias("needed")
+    needs = repos.join(last, "repo_id", "left").groupBy("signature").agg(needed)
+    prefixes = scratch.table(lookup_join(members, needs, ["signature"]).where(F.col("place") >= F.col("needed")))
+    candidates = (
+        tiled_join(prefixes, _as_other(members), ["actor_id"])
+        .where(F.col("other_width") >= F.col("needed"))
+        .groupBy("signature", "other_signature", (F.col("needed") - 1).alias("unchecked"))
+        .agg(row_count("counted"), (F.min("other_place") - 1).alias("other_unchecked"))
+        .where(F.col("counted") + F.col("other_unchecked") > F.col("unchecked"))
     )
-    best = top_per_group(matches, ["signature"], [F.desc("shared_count"), "other_repo_id"], size + 1)
-    best = best.select("signature", "other_repo_id", "other_audience", "shared_count")
-    return lookup_join(repos, best, ["signature"]).where(F.col("repo_id") != F.col("other_repo_id"))
+    matches = _count_shared(candidates, members, "signature", scratch).where(F.col("shared") > F.col("unchecked"))
+    contenders = _as_other(top_per_group(repos, ["signature"], ["repo_id"], size + 1))
+    partners = lookup_join(scratch.table(matches), contenders, ["other_signature"])
+    best = top_per_group(partners, ["signature"], [F.desc("shared"), "other_repo_id"], size + 1)
+    pairs = lookup_join(repos, best, ["signature"]).where(F.col("repo_id") != F.col("other_repo_id"))
+    return pairs.select(*_PAIR, F.col("shared").alias("shared_count"))
 
 
 def similar_repos(facts: DataFrame, threshold: float = 0.3, min_audience: int = 5) -> DataFrame:
     """All pairs of repositories whose human audiences have a Jaccard ``similarity`` of at least ``threshold``.
 
-    This is prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). A pair that
-    needs k developers in common must share one even without the k - 1 busiest of each side, so those are
-    held back, and are only looked up for the pairs that could still qualify.
+    The smaller of two audiences must share a greater part of its developers, so it holds more of them back.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     above, below = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
     audience, other_audience = F.col("audience"), F.col("other_audience")
-
-    def suffices(shared: Column, first: Column = audience, second: Column = other_audience) -> Column:
-        return shared * below >= (first + second - shared) * above
-
-    members = _memberships(human_links(facts, facts), min_audience)
-    popular = HotKeys.find(members, ["repo_id"])
-
-    # Developers of equal reach form one tier, and n links allow fewer than sqrt(2n) different reaches.
-    busiest = F.sum("developers").over(Window.partitionBy("repo_id").orderBy(F.desc("reach")))
-    is_held = ~suffices(F.col("busiest"), audience, F.greatest("busiest", F.lit(min_audience)))
-    cutoffs = (
-        members.groupBy("repo_id", "audience", "reach")
-        .agg(row_count("developers"))
-        .withColumn("busiest", busiest)
-        .groupBy("repo_id")
-        .agg(
-            F.max(F.when(~is_held, F.col("reach"))).alias("cutoff"),
-            F.max(F.when(is_held, F.col("busiest")).otherwise(0)).alias("held"),
+    held = F.floor((2 * above * audience - 1) / (above + below))
+    other_held = F.floor((above * other_audience - 1) / below)
+
+    def suffices(shared: Column) -> Column:
+        return shared * below >= (audience + other_audience - shared) * above
+
+    with Scratch(facts.sparkSession) as scratch:
+        members = _with_places(_memberships(human_links(facts, facts), min_audience, scratch), "repo_id", scratch)
+        smaller = members.where((F.col("place") > held) & (F.col("reach") > 1))
+        larger = _as_other(members).where(F.col("other_place") > other_held)
+        # Shared developers that are not counted come after the last counted one, and one side holds all of them back.
+        uncounted = F.least("unchecked", "other_unchecked", F.greatest(held, other_held))
+        candidates = (
+            tiled_join(smaller, larger, ["actor_id"])
+            .where(F.array(audience, "repo_id") < F.array(other_audience, "other_repo_id"))
+            .where(suffices(audience))
+            .groupBy(_PAIR)
+            .agg(
+                row_count("counted"),
+                (F.min("place") - 1).alias("unchecked"),
+                (F.min("other_place") - 1).alias("other_unchecked"),
+            )
+            .where(suffices(F.col("counted") + uncounted))
         )
-    )
-    members = materialize(popular.join(members, cutoffs))
-
-    # Up to the lower of a pair's cutoffs, all shared developers get counted. Any others are among those
-    # that the side with this cutoff held back.
-    first_is_lower = F.col("cutoff") <= F.col("other_cutoff")
-    pair = ["repo_id", "other_repo_id"]
-    candidates = materialize(
-        _co_occurrences(members.where(F.col("reach") <= F.col("cutoff")))
-        .where(suffices(F.least(audience, other_audience)))
-        .groupBy(
-            *pair,
-            "audience",
-            "other_audience",
-            first_is_lower.alias("first_is_lower"),
-            F.when(first_is_lower, F.col("held")).otherwise(F.col("other_held")).alias("unchecked"),
-        )
-        .agg(row_count("counted"))
-        .where(suffices(F.col("counted") + F.col("unchecked")))
-    )
-    sides = F.when(F.col("first_is_lower"), F.array(*pair)).otherwise(F.reverse(F.array(*pair)))
-    probes = candidates.select(sides[0].alias("repo_id"), sides[1].alias("partner_id"))
-    held = members.where(F.col("reach") > F.col("cutoff")).select("repo_id", "actor_id")
-    partners = members.select(F.col("repo_id").alias("partner_id"), "actor_id")
-    found = (
-        popular.join(held, probes)
-        .join(partners, ["partner_id", "actor_id"], "left_semi")
-        .groupBy(F.least(*probes.columns).alias("repo_id"), F.greatest(*probes.columns).alias("other_repo_id"))
-        .agg(row_count("found"))
-    )
-    shared = F.col("counted") + F.zeroifnull("found")
-    similar = candidates.join(found, pair, "left").where(suffices(shared))
-    return similar.select(*pair, _jaccard(shared).alias("similarity"))
+        similar = _count_shared(candidates, members, "repo_id", scratch).where(suffices(F.col("shared")))
+        ids = ["repo_id", "other_repo_id"]
+        in_order = F.least(*ids).alias(ids[0]), F.greatest(*ids).alias(ids[1])
+        return materialize(similar.select(*in_order, _jaccard(F.col("shared")).alias("similarity")))
 
 
 def _jaccard(shared: Column) -> Column:
     return shared / (F.col("audience") + F.col("other_audience") - shared)
 
 
-def _memberships(links: DataFrame, min_audience: int) -> DataFrame:
+def _memberships(links: DataFrame, min_audience: int, scratch: Scratch) -> DataFrame:
     """The links of repositories with a large enough ``audience``, and each account's ``reach`` among those."""
-    with Scratch(links.sparkSession) as scratch:
-        links = scratch.table(links.select("repo_id", "actor_id"))
-        audiences = links.groupBy("repo_id").agg(row_count("audience")).where(F.col("audience") >= min_audience)
-        eligible = lookup_join(links, audiences, ["repo_id"])
-        reaches = eligible.groupBy("actor_id").agg(row_count("reach"))
-        return materialize(HotKeys.find(links, ["actor_id"]).join(eligible, reaches))
-
-
-def _co_occurrences(members: DataFrame) -> DataFrame:
-    """One row per account and two of its repositories in ``members``, the smaller id first."""
-    members = members.where(F.col("reach") > 1)
-    matches = _tiled_join(members, members, "actor_id", F.ceil(F.col("reach") / TILE_SIZE))
-    return matches.where(F.col("repo_id") < F.col("other_repo_id"))
-
-
-def _tiled_join(left: DataFrame, right: DataFrame, key: str, tiles: Column) -> DataFrame:
-    """An equi-join in which each key's work is cut into ``tiles``. Right columns get the prefix ``other_``."""
-    left = left.withColumn("tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    right = right.select(
-        key,
-        F.explode(F.sequence(F.lit(0), tiles.cast("bigint") - 1)).alias("tile"),
-        *(F.col(column).alias(f"other_{column}") for column in right.columns if column != key),
+    links = scratch.table(links.select("repo_id", "actor_id"))
+    audiences = links.groupBy("repo_id").agg(row_count("audience")).where(F.col("audience") >= min_audience)
+    eligible = lookup_join(links, audiences, ["repo_id"])
+    reaches = eligible.groupBy("actor_id").agg(row_count("reach"))
+    return scratch.table(HotKeys.find(links, ["actor_id"]).join(eligible, reaches))
+
+
+def _with_places(members: DataFrame, owner: str, scratch: Scratch) -> DataFrame:
+    """Number the accounts of each ``owner`` by their ``place`` from 1, the busiest first. No two accounts tie."""
+    in_order = Timeline.of(members.withColumn("descending", -F.col("reach")), [owner], ["descending", "actor_id"])
+    return scratch.table(in_order.with_running_total("place", F.lit(1)).rows.drop("descending"))
+
+
+def _count_shared(pairs: DataFrame, members: DataFrame, owner: str, scratch: Scratch) -> DataFrame:
+    """Add ``shared``: the accounts ``counted`` so far, plus those of the first side's ``unchecked`` first places."""
+    pairs, sides = scratch.table(pairs), [owner, f"other_{owner}"]
+    unfinished = pairs.where(F.col("unchecked") > 0).select(*sides, "unchecked")
+    found = (
+        tiled_join(unfinished, members.select(owner, "actor_id", "place"), [owner])
+        .where(F.col("place") <= F.col("unchecked"))
+        .join(_as_other(members), [sides[1], "actor_id"], "left_semi")
+        .groupBy(sides)
+        .agg(row_count("found"))
     )
-    # A fixed number of partitions, because adaptive execution would size them by the join's small input.
-    return left.repartition(fixed_partitions(left.sparkSession), key, "tile").join(right, [key, "tile"])
+    return pairs.join(found, sides, "left").withColumn("shared", F.col("counted") + F.zeroifnull("found"))
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(column if column == "actor_id" else f"other_{column}" for column in rows.columns))

@@ -1,5 +1,6 @@
 """Joins and rankings that stay balanced when one repository or bot holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.session import fixed_partitions
+from forgelake.sources.literals import literal_table
 
 SALT = "_salt"
 
@@ -16,6 +18,8 @@ MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 """Any key beyond this many of the most frequent holds less than a thousandth of the rows."""
 
+PAIRS_PER_TILE = 100_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -47,8 +51,10 @@ class HotKeys:
         return [*self.columns, SALT] if self.hashes else list(self.columns)
 
     def matches(self) -> Column:
-        """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        """Whether a row has one of the hot keys. As text, the list reaches the JVM in one call, not one per key."""
+        if not self.hashes:
+            return F.lit(False)
+        return F.expr(f"xxhash64(`{'`, `'.join(self.columns)}`) IN ({', '.join(f'{key}L' for key in self.hashes)})")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal a hot key's rows out to lanes by their content, so that a retried task deals them alike."""
@@ -74,6 +80,38 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return HotKeys.find(rows, on).join(rows, lookup, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may have many rows on either side or both. Both sides are counted right away.
+
+    The pairs of a heavy key are cut into a grid of about one tile per partition at most, shaped so that the fewest
+    rows are copied. The grids only decide where pairs are made.
+    """
+    spark, key = left.sparkSession, F.xxhash64(*on).alias("_key")
+    lanes = fixed_partitions(spark)
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    is_left = F.col("is_left")
+    sizes = sides.groupBy("_key").agg(F.count_if(is_left).alias("lefts"), F.count_if(~is_left).alias("rights"))
+    pairs = F.col("lefts").cast("double") * F.col("rights")
+    grids = []
+    for hashed, lefts, rights in sizes.where(pairs > PAIRS_PER_TILE).orderBy(pairs.desc()).take(MAX_HOT_KEYS):
+        tiles = min(math.ceil(lefts * rights / PAIRS_PER_TILE), lanes)
+        down = min(math.ceil(math.sqrt(tiles * lefts / rights)), tiles)
+        grids.append((hashed, down, math.ceil(tiles / down)))
+    if not grids:
+        return left.join(right, list(on))
+    grids = F.broadcast(literal_table(spark, grids, "_key long, _down int, _across int"))
+
+    def dealt(rows: DataFrame, split: str, copied: str) -> DataFrame:
+        one = F.pmod(F.hash(*rows.columns), F.coalesce(split, F.lit(1)))
+        each = F.explode(F.sequence(F.lit(0), F.coalesce(copied, F.lit(1)) - 1))
+        placed = rows.select("*", key).join(grids, "_key", "left").withColumns({split: one, copied: each}).drop("_key")
+        # A fixed number of partitions, because adaptive execution would size them by the join's small input.
+        return placed.repartition(lanes, *on, "_down", "_across")
+
+    tiled = dealt(left, "_down", "_across").join(dealt(right, "_across", "_down"), [*on, "_down", "_across"])
+    return tiled.drop("_down", "_across")
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
     """The first ``size`` rows of each group, with their ``position`` from 1.
 

@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from forgelake.operators import network, similarity
+from forgelake.operators import network, similarity, skew
 from forgelake.schemas import FORK, FORK_DETAIL, ISSUES, PULL_REQUEST, PUSH, WATCH, WATCH_DETAIL
 from tests.samples import at, facts, rows, table
 
@@ -103,8 +103,7 @@ def test_lineage_resolves_deep_chains_and_gives_up_on_cycles(spark):
 
 
 @pytest.mark.parametrize("prolific_above", [1000, 12, 1])
-def test_co_starring_is_exact_however_many_accounts_count_as_prolific(spark, monkeypatch, prolific_above):
-    monkeypatch.setattr(similarity, "TILE_SIZE", 5)
+def test_co_starring_is_exact_however_many_accounts_count_as_prolific(spark, prolific_above):
     events = made_up_events(5, 900, 95, 80) + [{"actor_id": a, "repo_id": r} for a in (200, 201) for r in range(60, 99)]
     stars = [event | {"action": "started"} for event in events] + [{"actor_id": 1, "repo_id": 98, "action": "stopped"}]
     audiences = audiences_of(links_of(events))
@@ -121,8 +120,7 @@ def test_co_starring_is_exact_however_many_accounts_count_as_prolific(spark, mon
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
-def test_similar_repositories_are_exactly_those_above_the_threshold(spark, monkeypatch, threshold):
-    monkeypatch.setattr(similarity, "TILE_SIZE", 5)
+def test_similar_repositories_are_exactly_those_above_the_threshold(spark, threshold):
     events = made_up_events(6, 900, 30, 80)
     audiences = audiences_of(links_of(events, lambda event: event["actor_id"] != BOT))
     eligible = sorted(repo for repo in audiences if len(audiences[repo]) >= 5)
@@ -140,3 +138,33 @@ def test_accounts_that_star_everything_cause_no_quadratic_work(spark):
     stars = spark.range(3 * repos).selectExpr("id div 3 as repo_id", "id % 3 as actor_id", "'started' as action")
     result = similarity.co_starred_repos(stars)
     assert rows(result.selectExpr("count(*)", "min(shared_count)", "max(other_repo_id)")) == [(10 * repos, 3, 10)]
+
+
+@pytest.fixture
+def pairs_made(monkeypatch):
+    """The sizes of the joins in which rows can meet many partners."""
+    sizes = []
+
+    def counted(*arguments):
+        joined = skew.tiled_join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(similarity, "tiled_join", counted)
+    return sizes
+
+
+@pytest.mark.parametrize("accounts", [64, 200])
+def test_any_number_of_accounts_may_star_everything(spark, pairs_made, accounts):
+    repos = 2000
+    everything = spark.range(accounts * repos).selectExpr(f"id % {repos} as repo_id", f"id div {repos} as actor_id")
+    in_twos = spark.range(repos).selectExpr("id", "1000 + id div 2")
+    result = similarity.co_starred_repos(everything.union(in_twos).selectExpr("*", "'started' as action"))
+    assert rows(result.groupBy("shared_count").count()) == [(accounts, 9 * repos), (accounts + 1, repos)]
+    assert sum(pairs_made) < 3 * accounts
+
+
+def test_a_few_developers_who_are_everywhere_make_no_candidates(spark, pairs_made):
+    columns = "id div 10 as repo_id", "if(id % 10 < 4, id % 10, id + 10) as actor_id", "'dev' as actor_login"
+    assert similarity.similar_repos(spark.range(40_000).selectExpr(*columns)).isEmpty()
+    assert pairs_made == [0, 0]
