@@ -12,17 +12,20 @@ from forgelake.jobs import evolve, summaries, views
 from forgelake.jobs.backfill import backfill
 from forgelake.jobs.bootstrap import build_from_landing
 from forgelake.jobs.ingest import ingest, ingest_tolerantly
+from forgelake.jobs.repair import repair_facts
 from forgelake.jobs.reports import REPORTS, run_report
 from forgelake.operators.manifest import HourSelection, hour_manifest
 from forgelake.operators.quality import constraint_violations
-from forgelake.schemas import CORE_TABLES, DETAIL_TABLES, INGEST_LOG
+from forgelake.schemas import ARCHIVE_LINES, CORE_TABLES, DETAIL_TABLES, INGEST_LOG, LIVE_EVENTS
 from forgelake.session import build_session
 from forgelake.sources import files
 from forgelake.sources.landing import Landing
 from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.warehouse import Warehouse
 from forgelake.streaming.catalog import STREAMS, follow_warehouse
+from forgelake.streaming.live_feed import stream_served_events
 from forgelake.streaming.loading import stream_ingest
+from forgelake.streaming.runner import table_stream
 
 SHOWN_ROWS = 200
 
@@ -80,6 +83,11 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     _present(backfill(warehouse, options.types, options.limit, options.from_hour))
 
 
+def _repair(warehouse: Warehouse, options: Namespace) -> None:
+    """Restore lost facts and missing values from the raw JSON."""
+    _present(repair_facts(warehouse, options.from_hour).groupBy("outcome").count())
+
+
 def _evolve(warehouse: Warehouse, options: Namespace) -> None:
     """Add the derived columns to the fact table, or fill in its missing languages."""
     {"columns": evolve.enrich_facts, "languages": evolve.fill_languages}[options.what](warehouse)
@@ -105,9 +113,14 @@ def _check(warehouse: Warehouse, _options: Namespace) -> int:
     return 1 if broken else 0
 
 
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish the tables and views for later sessions."""
+    views.publish_views(warehouse, options.as_of, options.database)
+
+
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Run a SQL statement over the tables and views."""
-    views.publish_views(warehouse, options.as_of)
+    views.attach_views(warehouse, options.as_of)
     _present(warehouse.spark.sql(options.statement), options.output)
 
 
@@ -127,6 +140,13 @@ def _follow(warehouse: Warehouse, options: Namespace) -> None:
     follow_warehouse(warehouse, options.name, options.every).awaitTermination()
 
 
+def _serve(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge polled live events and archive lines into one serving table."""
+    polls = table_stream(warehouse.spark, options.polls, LIVE_EVENTS)
+    lines = table_stream(warehouse.spark, options.lines, ARCHIVE_LINES)
+    stream_served_events(warehouse, polls, lines, options.every).awaitTermination()
+
+
 def _present(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -162,22 +182,27 @@ def _parser() -> ArgumentParser:
     replay = command(_backfill)
     replay.add_argument("--types", nargs="+", choices=DETAIL_TABLES, help="default: all five")
     replay.add_argument("--limit", type=int, metavar="N", help="only the N oldest events")
-    replay.add_argument("--from-hour", type=parse_hour, metavar="HOUR", help="skip earlier archive hours")
+    for subparser in (replay, command(_repair)):
+        subparser.add_argument("--from-hour", type=parse_hour, metavar="HOUR", help="skip earlier archive hours")
 
     command(_evolve).add_argument("what", choices=["columns", "languages"])
     command(_summarise).add_argument("--tables", nargs="+", choices=summaries.SUMMARIES, default=summaries.SUMMARIES)
     command(_refresh).add_argument("--from-hour", type=parse_hour, required=True, metavar="HOUR")
     command(_check)
 
-    sql, report = command(_sql), command(_report)
+    publish, sql, report = command(_publish), command(_sql), command(_report)
+    publish.add_argument("--database", help="also store the views in this database of the catalog")
     sql.add_argument("statement")
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
-    for subparser in (sql, report):
+    for subparser in (publish, sql, report):
         subparser.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="default: now")
+    for subparser in (sql, report):
         subparser.add_argument("--output", metavar="FOLDER", help="write Parquet to this new folder, print nothing")
 
-    follow = command(_follow)
+    follow, serve = command(_follow), command(_serve)
+    serve.add_argument("polls", help="the folder in which Parquet files of polled events appear")
+    serve.add_argument("lines", help="the folder in which Parquet files of archive lines appear")
     follow.add_argument("name", choices=STREAMS)
-    for subparser in (watch, follow):
+    for subparser in (watch, follow, serve):
         subparser.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"; default: once')
     return parser

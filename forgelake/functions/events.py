@@ -1,9 +1,11 @@
 """The vocabulary that reports share: stars, bots, and the first and latest value in event order."""
 
-from pyspark.sql import Column
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.schemas import PULL_REQUEST, PUSH, WATCH
+from forgelake.schemas import PULL_REQUEST, PUSH, TYPE_KEY, WATCH
 
 BOT_SUFFIX = "[bot]"
 
@@ -16,6 +18,19 @@ def has_type(event_type: str) -> Column:
     return F.col("type") == event_type
 
 
+def type_key(event_type: Column) -> Column:
+    """A folder name for any type. Its hash keeps apart null, the empty type, and types that differ only in case."""
+    letters = F.substring(F.regexp_replace(event_type, "[^A-Za-z]", ""), 1, 40)
+    return F.concat(F.coalesce(letters, F.lit("")), F.lit("_"), F.hex(F.xxhash64(event_type)))
+
+
+def of_types(events: DataFrame, types: Collection[str]) -> DataFrame:
+    """The events of these types. In a table that is split by type, the files of the others are not opened."""
+    if TYPE_KEY in events.columns:
+        events = events.where(F.col(TYPE_KEY).isin([type_key(F.lit(event_type)) for event_type in types]))
+    return events.where(F.col("type").isin(*types))
+
+
 def is_star() -> Column:
     """Whether a fact is a star: the site reports stars as watch events with the action ``started``."""
     return has_type(WATCH) & has_action("started")

@@ -15,6 +15,15 @@ from forgelake.session import configure
 # The JSON values that stand for "nothing here", as Spark prints them.
 _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+# The parser refuses numbers of over 1,000 digits and keys of over 50,000 characters. The groups of this pattern
+# hold what is kept instead: the quotes of a huge key, any other string, and the start of a huge run of digits.
+_STRING_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_OVERSIZED = rf"""("){_STRING_CHARACTER}{{10000,}}+(")(?=\s*+:)|("(?:[^"\\]++|\\.)*+"?)|(\d{{300}})\d++"""
+
+# Numbers that a variant may print differently, and characters that it sorts before U+E000 to U+FFFF.
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
+_ASTRAL = r"[\x{10000}-\x{10FFFF}]"
+
 
 @dataclass(frozen=True, eq=False)
 class JsonValue:
@@ -49,6 +58,10 @@ class JsonValue:
     def is_object(self) -> Column:
         return self.cast("struct<>").isNotNull()
 
+    def is_double(self) -> Column:
+        """Whether the value is a number with an exponent, or with too many digits to be held exactly."""
+        return self._stored_as() == "DOUBLE"
+
     def is_empty(self) -> Column:
         """Whether the value is absent, null, false, zero, or a text, list or object without content."""
         return F.coalesce(self.to_json().isin(*_EMPTY_VALUES), F.lit(True))
@@ -94,6 +107,26 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def parse_leniently(text: Column) -> Column:
+    """The variant of a JSON text, or null. Keys and numbers that are too long for the parser are shortened."""
+    return F.coalesce(F.try_parse_json(text), F.try_parse_json(F.regexp_replace(text, _OVERSIZED, "$1$2$3$4")))
+
+
+def faithful_json(document: Column, path: str, printed: Column) -> Column:
+    """The value at ``path`` of a valid JSON text as compact JSON, with numbers as written and keys by code point.
+
+    Usually that is what its variant has ``printed``. Otherwise the text is parsed again with U+FFFF as a marker:
+    numbers become marked strings, and characters beyond U+FFFF get the marker in front, which sorts them last.
+    """
+    plain = F.replace(F.replace(document, F.lit("\\\\"), F.lit(r"\u005c")), F.lit(r"\""), F.lit(r"\u0022"))
+    marked = F.regexp_replace(plain, r"\uffff|\\u[fF]{4}", "$0 ")
+    marked = F.regexp_replace(marked, rf"{_ASTRAL}|\\u[dD][89abAB]", "\uffff$0")
+    marked = F.regexp_replace(marked, r"""\G((?:"[^"]*+"|[^"\d-]++)*+)([\d.eE+-]++)""", '$1"\uffff#$2"')
+    reprinted = JsonValue(parse_leniently(marked))[path].to_json()
+    restored = F.regexp_replace(reprinted, r'"\uffff#([^"]++)"|(\uffff) |\uffff', "$1$2")
+    return F.when(printed.rlike(_ASTRAL) | document.rlike(_FRAGILE_NUMBER), restored).otherwise(printed)
+
+
 def with_json(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonValue]:
     """Parse a text column once per row. Text that is not exactly one JSON value reads as absent.
 
@@ -106,7 +139,7 @@ def with_json(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonValue]:
     sealed = F.concat(F.lit("["), text_column, F.lit(","), seal, F.lit("]"))
     name = f"_{text_column}_json"
     document = F.col(name)
-    parsed = with_column_once(rows, name, F.try_parse_json(sealed))
+    parsed = with_column_once(rows, name, parse_leniently(sealed))
     checked = parsed.withColumn(name, F.when(JsonValue(document)[1].text() == seal, document))
     return checked, JsonValue(document)[0]
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.events import of_types
 from forgelake.functions.times import instant, now_or
 from forgelake.operators import details, merge
 from forgelake.operators.periods import days_of, on_days, since
@@ -19,7 +20,10 @@ from forgelake.sources.warehouse import Warehouse
 DAYS_PER_WAVE = 180
 """Archive days that are replayed and stored together. It bounds the scratch space in use and the work a crash loses."""
 
-UPSERTED, REFUSED = "upserted", "refused"
+INSERTED, UPDATED, REFUSED = OUTCOMES = "inserted", "updated", "refused"
+
+Tally = Counter[tuple[str, datetime, str]]
+"""Numbers of replayed events by type, archive hour and outcome."""
 
 
 def backfill(
@@ -30,67 +34,87 @@ def backfill(
     clock: datetime | None = None,
     days_per_wave: int = DAYS_PER_WAVE,
 ) -> DataFrame:
-    """Replay the raw events of some types, all five by default, and report what happened to each type.
+    """Run ``replay_stored``, and report what happened to each type and how many rows its table has now."""
+    types = details.replayable_types(types)
+    totals = Counter()
+    tally = replay_stored(warehouse, types, limit, from_hour, clock, days_per_wave)
+    for (event_type, _, outcome), count in tally.items():
+        totals[event_type, outcome] += count
+
+    def summarise(event_type: str) -> tuple[str, int, int, int, int]:
+        inserted, updated, refused = (totals[event_type, outcome] for outcome in OUTCOMES)
+        return event_type, inserted + updated, inserted, refused, warehouse.read(DETAIL_TABLES[event_type]).count()
+
+    schema = "type string, upserted bigint, inserted bigint, refused bigint, stored_count bigint"
+    return literal_table(warehouse.spark, run_concurrently(warehouse.spark, summarise, types), schema)
+
+
+def replay_stored(
+    warehouse: Warehouse,
+    types: Iterable[str] | None = None,
+    limit: int | None = None,
+    from_hour: datetime | None = None,
+    clock: datetime | None = None,
+    days_per_wave: int = DAYS_PER_WAVE,
+) -> Tally:
+    """Replay the raw events of some types, all five by default, without opening the files of other types.
 
     ``limit`` keeps only the oldest events across those types, to try out a change. ``from_hour`` leaves out
     earlier archive hours, so that a scheduled run need not read all history.
     """
-    spark = warehouse.spark
     types = details.replayable_types(types)
     raw = warehouse.read(EVENT_RAW)
     if from_hour:
         raw = since(raw, instant(from_hour), BY_ARCHIVE_DATE)
-
-    def size(event_type: str) -> int:
-        table = warehouse.table(DETAIL_TABLES[event_type])
-        table.recover()
-        return table.read().count()
-
-    before = run_concurrently(spark, size, types)
     chosen, now = details.raw_replay(raw, types, limit), now_or(clock)
-    counts = Counter()
-    if limit is None:
-        for days in in_waves(sorted(days_of(raw, BY_ARCHIVE_DATE)), days_per_wave):
-            counts += replay(warehouse, chosen.where(on_days(days, BY_ARCHIVE_DATE)), types, now)
-    else:
-        with Scratch(spark) as scratch:
-            counts += replay(warehouse, scratch.table(chosen), types, now)
-    after = run_concurrently(spark, size, types)
-    report = [
-        (event_type, counts[event_type, UPSERTED], new - old, counts[event_type, REFUSED], new)
-        for event_type, old, new in zip(types, before, after, strict=True)
-    ]
-    schema = "type string, upserted bigint, inserted bigint, refused bigint, stored_count bigint"
-    return literal_table(spark, report, schema)
+    if limit is not None:
+        with Scratch(warehouse.spark) as scratch:
+            return replay(warehouse, scratch.table(chosen), types, now)
+    tally = Counter()
+    for days in in_waves(sorted(days_of(chosen, BY_ARCHIVE_DATE)), days_per_wave):
+        tally += replay(warehouse, chosen.where(on_days(days, BY_ARCHIVE_DATE)), types, now)
+    return tally
 
 
-def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime) -> Counter[tuple[str, str]]:
-    """Upsert the given raw events into their detail tables, and count them by type and outcome.
+def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime) -> Tally:
+    """Upsert the given raw events into their detail tables.
 
     An event without a fact, or with a value that cannot be stored, goes to the table of refused events
     instead, and leaves that table once a later replay accepts it.
     """
     spark = warehouse.spark
-    raw = raw.where(F.col("type").isin(types))
+    raw = of_types(raw, types)
+    ranges = merge.id_ranges(raw)
     accepted = F.isnull("refusal")
+
+    def stored_ids(event_type: str) -> DataFrame:
+        table = warehouse.table(DETAIL_TABLES[event_type])
+        table.recover()
+        nearby = table.read().where(merge.within("event_id", ranges))
+        return nearby.select("event_id", F.lit(event_type).alias("type"), F.lit(True).alias("is_stored"))
+
     with Scratch(spark) as scratch:
-        facts = warehouse.read(EVENT_FACT).where(merge.within("id", merge.id_ranges(raw)))
+        facts = warehouse.read(EVENT_FACT).where(merge.within("id", ranges))
         orphans = merge.absent_from(facts, raw.select("id"), "id")
         orphans = scratch.table(orphans.select(F.col("id").alias("event_id"), F.lit(True).alias("is_orphan")))
 
         def extract(event_type: str) -> DataFrame:
-            rows = details.extract_details(raw, event_type, now).join(orphans, "event_id", "left")
+            rows = details.extract_details(raw, event_type, now, keep=["type", "archive_hour"])
             refusal = F.when(F.col("is_orphan"), details.MISSING_FACT).otherwise(F.col("refusal"))
-            return scratch.table(rows.withColumns({"refusal": refusal, "type": F.lit(event_type)}))
+            return scratch.table(rows.join(orphans, "event_id", "left").withColumn("refusal", refusal))
 
         extracted = dict(zip(types, run_concurrently(spark, extract, types), strict=True))
-        verdicts = merge.stack(extracted.values()).select("event_id", "type", "created_at", "refusal")
+        described = ["event_id", "type", "archive_hour", "created_at", "refusal"]
+        verdicts = merge.stack(rows.select(described) for rows in extracted.values())
+        compared = verdicts.join(merge.stack(map(stored_ids, types)).hint("merge"), ["event_id", "type"], "left")
+        outcome = F.when(~accepted, REFUSED).when(F.col("is_stored"), UPDATED).otherwise(INSERTED).alias("outcome")
+        counts = compared.groupBy("type", "archive_hour", outcome).count().toArrow().to_pylist()
+
         refused = verdicts.where(~accepted).withColumns({"reason": F.col("refusal"), "refused_at": instant(now)})
         changes = [(DETAIL_TABLES[event_type], rows.where(accepted), None) for event_type, rows in extracted.items()]
         changes.append((REFUSED_EVENTS, refused, verdicts.where(accepted)))
         run_concurrently(spark, lambda change: warehouse.table(change[0]).upsert(*change[1:]), changes)
-        counts = verdicts.groupBy("type", F.when(accepted, UPSERTED).otherwise(REFUSED)).count().collect()
-    return Counter({(event_type, outcome): count for event_type, outcome, count in counts})
+    return Counter({(row["type"], row["archive_hour"], row["outcome"]): row["count"] for row in counts})
 
 
 def unaccounted_events(warehouse: Warehouse) -> DataFrame:

@@ -12,11 +12,12 @@ from forgelake.functions.hour_names import hour_label
 from forgelake.functions.times import as_utc, now_or
 from forgelake.operators import decode, load_log, merge
 from forgelake.operators.manifest import HourSelection, hour_manifest
-from forgelake.schemas import EVENT_FACT, EVENT_RAW, INGEST_LOG, REJECTED_LINES, TableSpec
-from forgelake.session import in_waves, run_concurrently
+from forgelake.schemas import EVENT_FACT, EVENT_RAW, INGEST_LOG, REJECTED_LINES
+from forgelake.session import in_waves
 from forgelake.sources.landing import LINE_POSITION, Landing
 from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import Scratch
+from forgelake.sources.table import StoredTable
 from forgelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -79,13 +80,13 @@ def ingest(
     for wave in in_waves(pending, hours_per_wave):
         hours = literal_table(warehouse.spark, wave, "archive_hour timestamp, archive_url string")
         running = load_log.started(hours, now_or(clock))
-        log.upsert(running)
+        _record(log, running)
         try:
             report = _load_hours(warehouse, landing, [hour for hour, _ in wave], running, clock)
         except Exception as error:
-            log.upsert(load_log.aborted(running, f"the load was aborted: {error!r}", now_or(clock)))
+            _record(log, load_log.aborted(running, f"the load was aborted: {error!r}", now_or(clock)))
             raise
-        log.upsert(report.to_frame(warehouse.spark))
+        _record(log, report.to_frame(warehouse.spark))
         attempts += report.attempts
         for attempt in report.failed:
             logger.warning("hour %s failed: %s", hour_label(attempt.archive_hour), attempt.error_message)
@@ -134,17 +135,29 @@ def store_events(warehouse: Warehouse, events: DataFrame, scratch: Scratch, now:
 
     Each table is checked on its own, which is how a rerun repairs a load that stopped between the two writes.
     """
+    raw, facts = warehouse.table(EVENT_RAW), warehouse.table(EVENT_FACT)
+    facts.recover()
     maybe_stored = merge.within("id", merge.id_ranges(events))
-
-    def missing_from(spec: TableSpec) -> DataFrame:
-        stored = warehouse.read(spec).where(maybe_stored)
-        return merge.insert_new(stored, events, "id", LINE_POSITION, scratch.table)
-
-    warehouse.table(EVENT_FACT).recover()
-    new_raw, new_facts = run_concurrently(warehouse.spark, missing_from, [EVENT_RAW, EVENT_FACT])
-    warehouse.table(EVENT_RAW).append(decode.raw_events(new_raw, now))
-    warehouse.table(EVENT_FACT).append(decode.event_facts(new_facts))
-    return load_log.insert_counts(new_facts, new_raw)
+    targets = {load_log.NEW_RAW: raw.read().where(maybe_stored), load_log.NEW_FACT: facts.read().where(maybe_stored)}
+    marked = merge.mark_new(events, targets, "id", LINE_POSITION, scratch.table)
+    raw.append(decode.raw_events(marked.where(load_log.NEW_RAW), now))
+    facts.append(decode.event_facts(marked.where(load_log.NEW_FACT)))
+    return load_log.insert_counts(marked)
+
+
+def _record(log: StoredTable, attempts: DataFrame) -> None:
+    """Replace the log rows of the attempted hours. The log is one small partition, so nothing has to be looked up."""
+    log.overwrite(merge.upsert(log.read(), attempts, INGEST_LOG.key))
+
+
+def _verdicts(decoded: DataFrame) -> list[tuple[datetime, int, str | None]]:
+    """Hour, event count and error per hour with lines. Only hours with an invalid line are searched for the first."""
+    tallies = _per_hour(load_log.line_tallies(decoded))
+    verdicts = {row["archive_hour"]: (row["line_count"] - row["blank_count"], None) for row in tallies}
+    if spoiled := [row["archive_hour"] for row in tallies if row["rejected_count"]]:
+        searched = _per_hour(load_log.hour_verdicts(decoded.where(F.col("archive_hour").isin(spoiled))))
+        verdicts |= {row["archive_hour"]: (row["event_count"], row["error_message"]) for row in searched}
+    return [(hour, *verdict) for hour, verdict in verdicts.items()]
 
 
 def _load_hours(

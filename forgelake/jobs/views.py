@@ -1,71 +1,102 @@
-"""Publish the tables and the metric and quality views to SQL users."""
+"""Publish the tables and the metric and quality views to SQL users.
 
-from collections.abc import Mapping
+A warehouse's views list its files at every query. So they show each finished write, whichever process made it, and
+nobody has to refresh them.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forgelake import schemas
-from forgelake.operators import dashboard, quality
-from forgelake.schemas import CORE_TABLES, DETAIL_TABLES, TableSpec
+from forgelake.functions.times import as_utc, utc_day
+from forgelake.jobs.view_statements import view_statements
+from forgelake.operators.merge import conform
+from forgelake.schemas import CORE_TABLES, TableSpec
 from forgelake.session import run_concurrently
 from forgelake.sources.literals import literal_table
-from forgelake.sources.snapshot import TableSource
-
-
-def define_views(tables: Mapping[TableSpec, DataFrame], as_of: datetime | None = None) -> dict[str, DataFrame]:
-    facts, log, raw = tables[schemas.EVENT_FACT], tables[schemas.INGEST_LOG], tables[schemas.EVENT_RAW]
-    details = {spec: tables[spec] for spec in DETAIL_TABLES.values()}
-    pushes, watches, forks, issues, pull_requests = details.values()
-    return {
-        "v_today_actor_repo_summary": dashboard.today_actor_repo_summary(facts, as_of),
-        "v_today_event_summary": dashboard.today_event_summary(facts, as_of),
-        "v_top_active_repos_24h": dashboard.top_active_repos(facts, as_of),
-        "v_top_active_developers_24h": dashboard.top_active_developers(facts, as_of),
-        "v_top_starred_repos_24h": dashboard.top_starred_repos(facts, as_of),
-        "v_latest_events": dashboard.latest_events(facts),
-        "v_event_type_distribution_24h": dashboard.event_type_distribution(facts, as_of),
-        "v_event_hourly_trend_24h": dashboard.event_hourly_trend(facts, as_of),
-        "v_push_active_repos_24h": dashboard.push_active_repos(pushes, as_of),
-        "v_starred_repos_detail_24h": dashboard.starred_repos_detail(watches, as_of),
-        "v_forked_repos_24h": dashboard.forked_repos(forks, as_of),
-        "v_issue_active_repos_24h": dashboard.issue_active_repos(issues, as_of),
-        "v_pull_request_active_repos_24h": dashboard.pull_request_active_repos(pull_requests, as_of),
-        "v_event_detail_parse_coverage": quality.event_detail_parse_coverage(raw, details),
-        "v_ingest_hourly_status": quality.ingest_hourly_status(log),
-        "v_failed_ingest_hours": quality.failed_ingest_hours(log),
-        "v_event_hourly_quality": quality.event_hourly_quality(facts),
-        "v_event_field_null_rate": quality.event_field_null_rate(facts),
-    }
-
-
-def publish_views(source: TableSource, as_of: datetime | None = None, shared: bool = False) -> list[str]:
+from forgelake.sources.snapshot import Snapshot
+from forgelake.sources.table import StoredTable
+from forgelake.sources.warehouse import Warehouse
+
+PUBLICATION = TableSpec("view_publication", "as_of timestamp", key=("as_of",))
+"""One row, once the views have been published: the time that they are fixed at, or null if they follow the clock."""
+
+
+def publish_views(warehouse: Warehouse, as_of: datetime | None = None, database: str | None = None) -> list[str]:
     """Make the eight tables and all views queryable by name, replacing earlier ones; return the views' names.
 
-    Without an ``as_of``, the views follow the clock. They belong to this session, unless they are ``shared``:
-    then the application's other sessions, such as a dashboard's connections, find them in ``global_temp``.
+    The warehouse records the publication, so every later session has the views from ``open_warehouse``. With a
+    ``database``, they are also stored there in the session's catalog, for all clients of the same metastore.
     """
-    tables = {spec: source.read(spec) for spec in CORE_TABLES}
-    views = define_views(tables, as_of)
-    for name, rows in ({spec.name: rows for spec, rows in tables.items()} | views).items():
-        rows.createOrReplaceTempView(name)
-        if shared:
-            rows.createOrReplaceGlobalTempView(name)
-    return list(views)
+    spark = warehouse.spark
+    names = attach_views(warehouse, as_of)
+    warehouse.table(PUBLICATION).rebuild(literal_table(spark, [(as_of and as_utc(as_of),)], PUBLICATION.schema))
+    if database:
+        # A stored view finds its tables in the database that was current when it was made.
+        session = spark.newSession()
+        session.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
+        session.catalog.setCurrentDatabase(database)
+        _create(session, "VIEW", _table_statements(warehouse) | view_statements(as_of))
+    return names
 
 
-def refresh_views(spark: SparkSession) -> None:
-    """Let the views that this session published see the files that were written since."""
-    for spec in CORE_TABLES:
-        spark.catalog.refreshTable(spec.name)
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse at ``root``. If its views have been published, the session can now query them."""
+    warehouse = Warehouse(spark, root)
+    for publication in warehouse.read(PUBLICATION).toArrow().to_pylist():
+        attach_views(warehouse, publication["as_of"])
+    return warehouse
+
+
+def attach_views(source: Warehouse | Snapshot, as_of: datetime | None = None) -> list[str]:
+    """Give only the source's own session the tables and views, and return the views' names."""
+    if isinstance(source, Warehouse):
+        _create(source.spark, "TEMPORARY VIEW", _table_statements(source))
+    else:
+        for spec in CORE_TABLES:
+            day = {spec.partition.column: utc_day(spec.partition.source)} if spec.partition else {}
+            conform(source.read(spec), spec).withColumns(day).createOrReplaceTempView(spec.name)
+    statements = view_statements(as_of)
+    _create(source.spark, "TEMPORARY VIEW", statements)
+    return list(statements)
 
 
 def probe_views(spark: SparkSession, names: list[str]) -> DataFrame:
     """Query each view by its name, and report the size of its answer."""
+    return _ask(spark, names, lambda view: (view.count(), len(view.columns)), "row_count bigint, column_count int")
+
+
+def view_figures(spark: SparkSession, names: list[str]) -> DataFrame:
+    """What each view shows right now: its rows, the sum of all its counts, and its newest time of an event or hour."""
+
+    def figures(view: DataFrame) -> tuple:
+        counts = [F.zeroifnull(F.sum(column)) for column in view.columns if column.endswith("_count")]
+        stamps = view.drop("started_at", "finished_at").dtypes
+        times = F.array(*(F.max(column) for column, kind in stamps if kind == "timestamp")).cast("array<timestamp>")
+        (row,) = view.agg(F.count("*"), sum(counts, F.lit(0)), F.array_max(times)).toArrow().to_pylist()
+        return tuple(row.values())
+
+    return _ask(spark, names, figures, "row_count bigint, count_total bigint, newest_at timestamp")
+
+
+def _ask(spark: SparkSession, names: list[str], question: Callable[[DataFrame], tuple], schema: str) -> DataFrame:
+    answers = run_concurrently(spark, lambda name: (name, *question(spark.table(name))), names)
+    return literal_table(spark, answers, f"view_name string, {schema}")
+
+
+def _table_statements(warehouse: Warehouse) -> dict[str, str]:
+    def statement(table: StoredTable) -> str:
+        table.create()
+        spec = table.spec
+        filled = {column: f"coalesce({column}, {value!r}) AS {column}" for column, value in spec.defaults.items()}
+        columns = [*spec.columns, *([spec.partition.column] if spec.partition else [])]
+        return f"SELECT {', '.join(filled.get(column, column) for column in columns)} FROM {table.relation()}"
+
+    return {spec.name: statement(warehouse.table(spec)) for spec in CORE_TABLES}
 
-    def probe(name: str) -> tuple[str, int, int]:
-        answer = spark.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": name})
-        return name, answer.count(), len(answer.columns)
 
-    sizes = run_concurrently(spark, probe, names)
-    return literal_table(spark, sizes, "view_name string, row_count bigint, column_count int")
+def _create(spark: SparkSession, kind: str, statements: dict[str, str]) -> None:
+    for name, statement in statements.items():
+        spark.sql(f"CREATE OR REPLACE {kind} {name} AS {statement}")

@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.json_values import JsonValue, with_column_once, with_json, without_nul
+from forgelake.functions.json_values import JsonValue, parse_leniently, with_column_once, with_json, without_nul
 from forgelake.functions.times import instant, parse_instant
 from forgelake.schemas import EVENT_FACT, EVENT_RAW
 
 BLANK = "blank"
 
 CHECKS = {
-    "json": "the line is not exactly one JSON object",
+    "json": "the line is not exactly one JSON object, or is nested 1,000 levels deep",
     "id": "id is not a 64-bit integer",
     "created_at": "created_at is not an ISO-8601 date and time",
     "shape": "actor, repo, org, payload, member or repository is neither an object nor empty",
@@ -78,15 +78,23 @@ def _picked(path: str) -> Column:
 
 
 def _integer(event: JsonValue, path: str) -> Column:
-    """A 64-bit integer written as a whole number or as a string of digits; otherwise null."""
+    """A 64-bit integer written as a string of digits or as a number with a whole value, such as 1.0 or 1e3.
+
+    A number with an exponent is parsed as a double, so it counts only in the range where doubles are exact.
+    """
     text = _picked(path)
-    is_negative_number = text.startswith("-") & event[path].strict_text().isNull()
-    return F.when(text.rlike(r"^\d+\z") | is_negative_number, text.try_cast("bigint"))
+    number = text.try_cast("double")
+    whole = F.when((number % 1 == 0) & (F.abs(number) < 2**53), number.try_cast("bigint"))
+    return (
+        F.when(text.isNull() | text.rlike(r"^\d+\z"), text.try_cast("bigint"))
+        .when(event[path].is_double(), whole)
+        .when(text.rlike(r"^-\d+\z") & event[path].strict_text().isNull(), text.try_cast("bigint"))
+    )
 
 
 def _error(event: JsonValue) -> Column:
     # Removing a NUL escape from outside any string could turn a broken line into JSON.
-    was_json = F.try_parse_json("line").isNotNull() & F.col("line").rlike(r"\}\s*\z")
+    was_json = parse_leniently(F.col("line")).isNotNull() & F.col("line").rlike(r"\}\s*\z")
     mended = (F.col("raw_event") != F.col("line")) & ~was_json
     error = (
         F.when(is_blank(), BLANK)

@@ -1,13 +1,13 @@
 """From stored raw JSON to the typed rows of the five detail tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.events import has_type
-from forgelake.functions.json_values import JsonValue, with_json
+from forgelake.functions.events import of_types
+from forgelake.functions.json_values import JsonValue, faithful_json, with_json
 from forgelake.functions.times import instant, parse_instant
 from forgelake.operators.merge import stack
 from forgelake.schemas import DETAIL_TABLES, FORK, ISSUES, PULL_REQUEST, PUSH, WATCH
@@ -78,7 +78,7 @@ def raw_replay(raw: DataFrame, types: Iterable[str] | None = None, limit: int |
     """
     if limit is not None and limit < 0:
         raise ValueError("the limit must not be negative")
-    chosen = raw.where(F.col("type").isin(replayable_types(types)))
+    chosen = of_types(raw, replayable_types(types))
     if limit is None:
         return chosen
     oldest = chosen.select("created_at", "id").orderBy("created_at", "id").limit(limit)
@@ -86,14 +86,16 @@ def raw_replay(raw: DataFrame, types: Iterable[str] | None = None, limit: int |
     return chosen.where(F.col("created_at") <= last_time).join(oldest.select("id"), "id", "left_semi")
 
 
-def extract_details(raw: DataFrame, event_type: str, parsed_at: datetime | None = None) -> DataFrame:
+def extract_details(
+    raw: DataFrame, event_type: str, parsed_at: datetime | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The raw events of one type as rows of its detail table. This works on batches and streams alike.
 
     Unlike a load, a replay is lenient: a wrongly shaped value gives null. The extra column ``refusal`` is
-    null, or says why the row must not be stored.
+    null, or says why the row must not be stored. The raw columns in ``keep`` follow it.
     """
     spec = DETAIL_TABLES[event_type]
-    parsed, event = with_json(raw.where(has_type(event_type)), "raw_event")
+    parsed, event = with_json(of_types(raw, [event_type]), "raw_event")
     paths = _COMMON_PATHS | {column: f"payload.{path}" for column, path in _PAYLOAD_PATHS[event_type].items()}
     picked = event.pick({path: spec.schema[column].dataType.simpleString() for column, path in paths.items()})
     columns = {
@@ -105,7 +107,7 @@ def extract_details(raw: DataFrame, event_type: str, parsed_at: datetime | None
         **(_DERIVED[event_type](event["payload"]) if event_type in _DERIVED else {}),
     }
     wanted = [columns[name].alias(name) for name in [*spec.columns, "refusal"]]
-    return parsed.withColumn("picked", picked).select(wanted)
+    return parsed.withColumn("picked", picked).select(*wanted, *keep)
 
 
 def usable_details(raw: DataFrame, event_type: str, parsed_at: datetime | None = None) -> DataFrame:
@@ -138,7 +140,8 @@ def _pushed_commits(payload: JsonValue) -> dict[str, Column]:
 
 def _issue_labels(payload: JsonValue) -> dict[str, Column]:
     labels = payload["issue.labels"]
-    return {"labels": F.when(labels.is_empty(), "[]").otherwise(labels.to_json())}
+    printed = faithful_json(F.col("raw_event"), "payload.issue.labels", labels.to_json())
+    return {"labels": F.when(labels.is_empty(), "[]").otherwise(printed)}
 
 
 def _merge_status(payload: JsonValue) -> dict[str, Column]:

@@ -13,6 +13,7 @@ from forgelake.schemas import INGEST_LOG
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
 COUNTERS = ["event_count", "inserted_count", "raw_inserted_count"]
+NEW_FACT, NEW_RAW = "is_new_fact", "is_new_raw"
 
 
 def started(manifest: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -78,15 +79,10 @@ def hour_verdicts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def insert_counts(new_facts: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Per hour that adds anything: the facts and the raw rows that it adds."""
-    facts = new_facts.select("archive_hour", F.lit(True).alias("is_fact"))
-    raw = new_raw.select("archive_hour", F.lit(False).alias("is_fact"))
-    return (
-        facts.unionByName(raw)
-        .groupBy("archive_hour")
-        .agg(F.count_if("is_fact").alias("inserted_count"), F.count_if(~F.col("is_fact")).alias("raw_inserted_count"))
-    )
+def insert_counts(events: DataFrame) -> DataFrame:
+    """Per hour: the facts and the raw rows that it adds, from events with the flags ``NEW_FACT`` and ``NEW_RAW``."""
+    counts = F.count_if(NEW_FACT).alias("inserted_count"), F.count_if(NEW_RAW).alias("raw_inserted_count")
+    return events.groupBy("archive_hour").agg(*counts)
 
 
 def rejected_lines(decoded: DataFrame, now: datetime | None = None) -> DataFrame:

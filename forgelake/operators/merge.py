@@ -1,7 +1,9 @@
 """What a primary key would do in a database: insert if absent, upsert, and conform rows to a schema."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +48,18 @@ def id_ranges(events: DataFrame, id_column: str = "id") -> list[IdRange]:
 
 
 def within(column: str, ranges: Iterable[IdRange]) -> Column:
-    """A filter that keeps at least the given ranges, in a form that Parquet statistics can answer."""
+    """A filter that keeps at least the given ranges, in a form that Parquet statistics can answer.
+
+    It stays short by bridging the narrowest gaps between many ranges, so the widest gaps are always skipped.
+    """
     ranges = list(ranges)
-    if len(ranges) > MAX_PUSHED_RANGES:
-        ranges = [(min(low for low, _ in ranges), max(high for _, high in ranges))]
-    return reduce(or_, (F.col(column).between(low, high) for low, high in ranges), F.lit(False))
+    if not ranges:
+        return F.lit(False)
+    lows, highs = map(sorted, zip(*ranges, strict=True))
+    gaps = [(high, low) for high, low in zip(highs, lows[1:], strict=False) if low > high + 1]
+    widest = nlargest(MAX_PUSHED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = [lows[0], *chain.from_iterable(sorted(widest)), highs[-1]]
+    return reduce(or_, (F.col(column).between(low, high) for low, high in zip(bounds[::2], bounds[1::2], strict=True)))
 
 
 def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -61,24 +70,41 @@ def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return rows.join(stored.select(key).hint("merge"), key, "left_anti")
 
 
-def insert_new(
-    existing: DataFrame,
+def mark_new(
     incoming: DataFrame,
+    targets: Mapping[str, DataFrame],
     key: str,
     arrival: Sequence[str],
     store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """The incoming rows that an insert would add: the first by ``arrival`` of each key that is not stored.
+    """Add a flag per named target table: whether a row is the first by ``arrival`` of a key that the table lacks.
 
-    The ``arrival`` columns must identify a row. Only they and the key are shuffled, with copies of a key
-    combined on the map side. The rows to leave out are stored, so the result stays the same after it has
-    been appended to ``existing``; where they are few, the wide rows are filtered without any shuffle.
+    The ``arrival`` columns must identify a row. Only they and the key are shuffled, once for all targets, with
+    copies of a key combined on the map side. The keys that are repeated or present are stored, so the flags stay
+    the same after the rows have been appended; where such keys are few, the wide rows are not shuffled at all.
     """
-    arrival = list(arrival)
-    firsts = incoming.groupBy(key).agg(F.min(F.struct(*arrival)).alias("first"))
-    winners = absent_from(existing, firsts, key).select("first.*")
-    redundant = store(incoming.select(arrival).join(winners, arrival, "left_anti"))
-    return incoming.join(redundant, arrival, "left_anti").select(incoming.columns)
+    position = F.struct(*arrival)
+    sightings = [rows.select(key, F.lit(True).alias(name)) for name, rows in targets.items()]
+    contested = store(
+        stack([incoming.select(key, position.alias("_first")), *sightings])
+        .groupBy(key)
+        .agg(F.count("*").alias("_copies"), *(F.min(column).alias(column) for column in ("_first", *targets)))
+        .where(F.isnotnull("_first") & (F.col("_copies") > 1))
+    )
+    is_first = F.isnull("_first") | (F.col("_first") == position)
+    flags = ((is_first & F.isnull(name)).alias(name) for name in targets)
+    return incoming.join(contested, key, "left").select(*incoming.columns, *flags)
+
+
+def insert_new(
+    existing: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    arrival: Sequence[str],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """The incoming rows that an insert would add: the first by ``arrival`` of each key that is not stored."""
+    return mark_new(incoming, {"_is_new": existing}, key, arrival, store).where("_is_new").drop("_is_new")
 
 
 def match_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -3,8 +3,11 @@
 The dashboard's periods have no upper bound: an event stamped slightly after ``as_of`` still counts.
 """
 
+import time
+from bisect import bisect_left
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 from forgelake.functions.times import DASHBOARD_ZONE, DAY, HOUR, day_start, instant, shift, utc_day
 from forgelake.schemas import BY_EVENT_DATE, DayPartition
 
+_STEPS_BACK = (0, 1, 4, 32, 1024, 32_768)
+
 
 def since(rows: DataFrame, start: Column, partition: DayPartition = BY_EVENT_DATE) -> DataFrame:
     """The rows at or after ``start``. Spark cannot derive the partition filter from the time filter."""
@@ -38,16 +43,23 @@ def today(rows: DataFrame, as_of: datetime | None, zone: str = DASHBOARD_ZONE) -
 def newest_days(rows: DataFrame, enough_rows: int, partition: DayPartition = BY_EVENT_DATE) -> DataFrame:
     """A partitioned table cut down to the fewest last days that have ``enough_rows``; any other as it is.
 
-    Counting rows per day reads no column, and the join then prunes the other days while the query runs.
+    The search walks back from today in growing steps, and then halves the last step. Each probe runs right away,
+    reads only the days since its own, and stops as soon as it has enough rows.
     """
-    day = partition.column
-    if day not in rows.columns:
+    if partition.column not in rows.columns:
         return rows
-    candidates = rows.groupBy(day).count().orderBy(F.desc(day)).limit(enough_rows)
-    newest_first = candidates.agg(F.sort_array(F.collect_list(F.struct(day, "count")), asc=False).alias("days"))
-    in_later_days = F.expr("reduce(slice(days.count, 1, place), 0L, (total, rows) -> total + rows)")
-    days = newest_first.select("days", F.posexplode(f"days.{day}").alias("place", day))
-    return rows.join(F.broadcast(days.where(in_later_days < enough_rows)), day, "left_semi")
+    today_number = int(time.time() // DAY.total_seconds())
+
+    def last(days: int) -> DataFrame:
+        return rows.where(F.unix_date(partition.column) > today_number - days)
+
+    def suffice(days: int) -> bool:
+        return len(last(days).select().take(enough_rows)) == enough_rows
+
+    for too_few, days in pairwise(_STEPS_BACK):
+        if suffice(days):
+            return last(bisect_left(range(days), True, lo=too_few + 1, key=suffice))
+    return rows
 
 
 def over_days(key: str, first: int = Window.unboundedPreceding, last: int = 0) -> WindowSpec:

@@ -26,8 +26,9 @@ def _ever_merged() -> Column:
 
 
 def current_state(events: DataFrame) -> DataFrame:
-    """One row per pull request, from its newest event by event time. Works on batches and streams alike."""
-    newest = F.struct("repo_id", "pull_request_state", F.col("action").alias("last_action"))
+    """One row per pull request, from its newest event by event time."""
+    last = [F.col(column).alias(f"last_{column}") for column in ("action", "event_id")]
+    newest = F.struct("repo_id", "pull_request_state", *last)
     return (
         events.where(known("pull_request_id"))
         .groupBy("pull_request_id")
@@ -42,6 +43,18 @@ def current_state(events: DataFrame) -> DataFrame:
     )
 
 
+def combine_states(states: DataFrame) -> DataFrame:
+    """The ``current_state`` of all events, from the states of separate parts of them."""
+    newest = F.struct("updated_at", "last_event_id", "repo_id", "pull_request_state", "last_action")
+    combined = states.groupBy("pull_request_id").agg(
+        F.max(newest).alias("newest"),
+        F.min("opened_at").alias("opened_at"),
+        F.bool_or("ever_merged").alias("ever_merged"),
+        F.sum("event_count").alias("event_count"),
+    )
+    return combined.select("*", "newest.*").drop("newest")
+
+
 def merge_efficiency(events: DataFrame) -> DataFrame:
     """Per repository: the share of decided pull requests that were merged, and how long merging took."""
     wait = seconds_between(_opened_at(), F.min("merged_at"))

@@ -12,6 +12,10 @@ from forgelake.operators.load_log import COUNTERS, FAILED
 from forgelake.operators.merge import conform, stack
 from forgelake.schemas import DETAIL_TABLES, EVENT_FACT, INGEST_LOG, TableSpec
 
+DESCRIPTIVE_COLUMNS = (
+    "actor_id actor_login repo_id repo_name org_id org_login action commit_id member_id language".split()
+)
+
 
 def ingest_hourly_status(log: DataFrame) -> DataFrame:
     """The latest attempt at every archive hour, newest first. A running attempt has no duration."""
@@ -53,11 +57,10 @@ def _null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def event_field_null_rate(facts: DataFrame) -> DataFrame:
     """How often each descriptive fact column is null, to four decimal places with halves going up."""
-    optional = [column for column in EVENT_FACT.columns if column not in ("id", "type", "created_at")]
     # Whole-number arithmetic, because a floating-point quotient can land just below an exact half.
     basis_points = F.expr("(null_count * 20000 + total_count) div (2 * greatest(total_count, 1))")
     return (
-        _null_counts(facts, optional)
+        _null_counts(facts, DESCRIPTIVE_COLUMNS)
         .select("field_name", "null_count", "total_count", (basis_points / 10000).alias("null_rate"))
         .orderBy(F.desc("null_rate"), "field_name")
     )

@@ -101,4 +101,4 @@ def filtered_event_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_sql_views(spark: SparkSession, folder: str, as_of: datetime = DASHBOARD_TIME) -> DataFrame:
     """Publish the tables and the 18 views to SQL, and report the size of each view's answer."""
-    return views.probe_views(spark, views.publish_views(Snapshot(spark, folder), as_of))
+    return views.probe_views(spark, views.attach_views(Snapshot(spark, folder), as_of))

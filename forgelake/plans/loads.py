@@ -6,11 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.jobs import views
+from forgelake.jobs.backfill import replay_stored
 from forgelake.jobs.bootstrap import build_from_landing
 from forgelake.jobs.ingest import LoadReport, ingest, ingest_tolerantly
 from forgelake.operators import dashboard, decode, details, load_log
 from forgelake.operators.manifest import Hour, HourSelection
-from forgelake.schemas import DETAIL_TABLES, EVENT_FACT, EVENT_RAW, INGEST_LOG
+from forgelake.operators.merge import stack
+from forgelake.schemas import CORE_TABLES, DETAIL_TABLES, EVENT_FACT, EVENT_RAW, INGEST_LOG
 from forgelake.sources.landing import Landing
 from forgelake.sources.scratch import materialize
 from forgelake.sources.snapshot import Snapshot
@@ -66,6 +69,20 @@ def load_and_rank(snapshot: Snapshot, landing: Landing, as_of: datetime | None =
     return dashboard.top_active_repos(warehouse.read(EVENT_FACT), as_of)
 
 
+def serve_views(
+    snapshot: Snapshot, landing: Landing, start: Hour, end: Hour, as_of: datetime | None = None
+) -> DataFrame:
+    """Publish the views once, and report what they show then, after a load, and after a replay in a new session."""
+    spark, warehouse = snapshot.spark, WorkingCopy(snapshot, CORE_TABLES, in_place=())
+    names = views.publish_views(warehouse, as_of)
+    stages = {"published": views.view_figures(spark, names)}
+    ingest(warehouse, landing, HourSelection(start=start, end=end))
+    stages["loaded"] = views.view_figures(spark, names)
+    replay_stored(warehouse)
+    stages["replayed"] = views.view_figures(views.open_warehouse(spark.newSession(), warehouse.root).spark, names)
+    return stack(figures.select(F.lit(stage).alias("stage"), "*") for stage, figures in stages.items())
+
+
 def build_details(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Build a warehouse from nothing, and list the events of its five detail tables."""
     build_from_landing(warehouse, landing)

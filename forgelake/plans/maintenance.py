@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from forgelake import schemas
 from forgelake.jobs import evolve, summaries
-from forgelake.jobs.backfill import backfill
+from forgelake.jobs.backfill import OUTCOMES, backfill, replay_stored
+from forgelake.jobs.repair import repair_facts
 from forgelake.operators import details, languages, quality, sketches
 from forgelake.operators.merge import stack
 from forgelake.plans.defaults import LOAD_TIME
+from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import materialize
 from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.working_copy import WorkingCopy
@@ -102,6 +104,29 @@ def backfill_pull_request_details(
     return _backfilled_table(Snapshot(spark, folder), schemas.PULL_REQUEST, location, clock)
 
 
+def split_raw_by_type(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    types: tuple[str, ...] = (schemas.PUSH, schemas.PULL_REQUEST),
+) -> DataFrame:
+    """Store the raw JSON with a folder per type, replay some types from there, and account for each type and hour."""
+    replayed = [schemas.DETAIL_TABLES[event_type] for event_type in details.replayable_types(types)]
+    warehouse = WorkingCopy(Snapshot(spark, folder), [*_EVENT_TABLES, *replayed], location, [schemas.EVENT_FACT])
+    tally = [(*key, count) for key, count in replay_stored(warehouse, types).items()]
+    outcomes = literal_table(spark, tally, "type string, archive_hour timestamp, outcome string, events bigint")
+    stored = warehouse.read(schemas.EVENT_RAW).select("type", "archive_hour", F.length("raw_event").alias("length"))
+    outcome, events = F.col("outcome"), F.col("events")
+    per_outcome = (F.sum(F.when(outcome == name, events).otherwise(0)).alias(name) for name in OUTCOMES)
+    groups = stack([stored, outcomes]).groupBy("type", "archive_hour")
+    return groups.agg(F.count("length").alias("raw_count"), F.sum("length").alias("json_length"), *per_outcome)
+
+
+def repair_facts_from_raw(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Restore lost facts and missing values from the raw JSON, and return each raw row's outcome and fact."""
+    return repair_facts(WorkingCopy(Snapshot(spark, folder), _EVENT_TABLES, location, [schemas.EVENT_RAW]))
+
+
 def backfill_fact_language(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Fill in the fact table's missing languages, and say where each value came from."""
     snapshot = Snapshot(spark, folder)

@@ -108,9 +108,8 @@ def log_load_finished(spark: SparkSession, folder: str, clock: datetime = LOAD_T
     verdicts = materialize(load_log.hour_verdicts(decoded))
     healthy = F.broadcast(verdicts.where(F.isnull("error_message")))
     events = decoded.where(decode.is_valid()).join(healthy, "archive_hour", "left_semi")
-    added = load_log.insert_counts(
-        _missing_from(snapshot, schemas.EVENT_FACT, events), _missing_from(snapshot, schemas.EVENT_RAW, events)
-    )
+    targets = {load_log.NEW_RAW: snapshot.read(schemas.EVENT_RAW), load_log.NEW_FACT: snapshot.read(schemas.EVENT_FACT)}
+    added = load_log.insert_counts(merge.mark_new(events, targets, "id", LINE_POSITION))
     cut_off = pending.where("not is_complete").select("archive_hour", F.lit("cut off").alias("error_message"))
     outcomes = merge.stack([verdicts.join(added, "archive_hour", "left"), cut_off])
     addressed = pending.withColumn("archive_url", F.concat_ws("/", F.lit(ARCHIVE_ADDRESS), "file_name"))
@@ -156,8 +155,12 @@ def upsert_details(spark: SparkSession, folder: str, clock: datetime = LOAD_TIME
     snapshot = Snapshot(spark, folder)
     fact_ids = snapshot.read(schemas.EVENT_FACT).select(F.col("id").alias("event_id"))
 
-    def merged(event_type: str, spec: schemas.TableSpec) -> DataFrame:
-        accepted = _extracted(snapshot, event_type, clock).join(fact_ids, "event_id", "left_semi")
-        return merge.upsert(snapshot.read(spec), accepted, spec.key).select(F.lit(spec.name).alias("table_name"), "*")
+    def named(spec: schemas.TableSpec, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(spec.name).alias("table_name"), "*")
 
-    return merge.stack(merged(event_type, spec) for event_type, spec in schemas.DETAIL_TABLES.items())
+    tables = schemas.DETAIL_TABLES.items()
+    stored = merge.stack(named(spec, snapshot.read(spec)) for _, spec in tables)
+    extracted = merge.stack(named(spec, _extracted(snapshot, event_type, clock)) for event_type, spec in tables)
+    # Ids are unique, so this is a semi join; written as one, Spark would repeat it for each of the five tables.
+    accepted = materialize(extracted.join(fact_ids.hint("merge"), "event_id").select(extracted.columns))
+    return merge.upsert(stored, accepted, ["table_name", "event_id"])

@@ -21,6 +21,22 @@ class DayPartition(NamedTuple):
     source: str
 
 
+class RangePartition(NamedTuple):
+    """A storage column that numbers the ranges of ``width`` consecutive ids in ``source``.
+
+    The numbers start again after ``folders`` ranges, so scattered ids cannot make countless partitions.
+    """
+
+    column: str
+    source: str
+    width: int
+    folders: int
+
+
+TYPE_KEY = "type_key"
+"""The storage column that stands for the event type in a table that is split by type."""
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
     """A table's columns, key and layout on storage."""
@@ -28,9 +44,9 @@ class TableSpec:
     name: str
     ddl: str
     key: tuple[str, ...]
-    partition: DayPartition | None = None
-    sort_by: tuple[str, ...] = ()
-    """Order of the rows within a file, which decides what Parquet statistics can skip; the key if empty."""
+    partition: DayPartition | RangePartition | None = None
+    split_by_type: bool = False
+    """Whether each partition has a folder per event type, so that a type can be read without opening the others."""
     defaults: dict[str, object] = field(default_factory=dict)
     """Values for columns that were added after the table already had rows."""
 
@@ -65,7 +81,7 @@ EVENT_RAW = TableSpec(
        raw_event string not null, ingested_at timestamp not null""",
     key=("id",),
     partition=BY_ARCHIVE_DATE,
-    sort_by=("type", "id"),
+    split_by_type=True,
 )
 
 EVENT_FACT = TableSpec(
@@ -133,6 +149,14 @@ REFUSED_EVENTS = TableSpec(
     partition=BY_EVENT_DATE,
 )
 
+# What a poller of the site's live feed received, one row per delivery. No load reads it.
+LIVE_EVENTS = TableSpec(
+    "live_events",
+    """id bigint not null, type string, action string, actor_id bigint, actor_login string, repo_id bigint,
+       repo_name string, created_at timestamp not null, polled_at timestamp not null""",
+    key=("id", "polled_at"),
+)
+
 # A landing folder in table form, as a snapshot keeps it: the listing, and the text of the files.
 ARCHIVE_FILES = TableSpec(
     "archive_files",

@@ -44,7 +44,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def fixed_partitions(spark: SparkSession) -> int:

@@ -111,7 +111,7 @@ class Landing:
         if not hour_files:
             return {}
         try:
-            self._text(hour_files).count()
+            self._text(hour_files).select().write.format("noop").mode("append").save()
             return {}
         except Py4JJavaError as error:
             culprit, reason = _read_failure(error, hour_files)

@@ -1,33 +1,30 @@
-"""One warehouse table: a partitioned Parquet folder. It expects one writer at a time.
+"""One warehouse table: a partitioned Parquet folder that any tool can read. It expects one writer at a time.
 
-Rows are only ever appended, or exchanged by Spark's dynamic partition overwrite once their replacement has
-been written. The table's folder itself is never cleared.
+Rows are only ever appended, or exchanged partition by partition through Spark's writer once their replacement has
+been staged. The table's folder itself is never cleared.
 """
 
+from collections.abc import Sequence
 from secrets import randbits
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
+from forgelake.functions.events import type_key
 from forgelake.functions.times import utc_day
 from forgelake.operators import merge
-from forgelake.operators.periods import days_of, on_days
-from forgelake.schemas import DayPartition, TableSpec
+from forgelake.schemas import TYPE_KEY, DayPartition, RangePartition, TableSpec
+from forgelake.session import run_concurrently
 from forgelake.sources import files
 from forgelake.sources.literals import literal_table
-from forgelake.sources.scratch import Scratch
 
-# Spark replaces only the partitions that a write has rows for. A day that only loses rows therefore gets
-# them back once more with this flag set, and readers skip them.
-RETIRED = "retired"
-
-# A table that is not partitioned by day has all its rows in one partition with a nominal date.
+# A table without a partition of its own has all its rows in one with a nominal date.
 _UNDATED = DayPartition("undated", "")
 _NOMINAL_DAY = "1970-01-01"
 
-_READY, _PUBLISHED = "_READY", "_PUBLISHED"
+_READY, _PUBLISHED, _VACATED = "_READY", "_PUBLISHED", "_VACATED"
 
 
 class StoredTable:
@@ -38,19 +35,29 @@ class StoredTable:
         self._staging = files.child(root, "_staging", spec.name)
         self._key = list(spec.key)
         self._partition = spec.partition or _UNDATED
+        self._by_range = isinstance(spec.partition, RangePartition)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The declared columns, then the day partition if there is one. A table that was never written is empty."""
-        return self._live_rows().drop(_UNDATED.column)
+        """The declared columns, then those of the partitions. A table that was never written is empty."""
+        return self._stored_rows().drop(_UNDATED.column)
+
+    def relation(self) -> str:
+        """The table as SQL names it after ``FROM``. Every query then lists its files anew."""
+        return "parquet.`{}`".format(self.path.replace("`", "``"))
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the key of one of ``rows``, which must also have the column of the partition."""
+        candidates, _ = self._inspect(self._with_partition(rows))
+        matching = merge.match_keys(self._stored_rows().where(candidates), rows, self._key, "left_semi")
+        return matching.select(self.spec.columns)
 
     def create(self) -> None:
-        """Create the table if it is absent, as one file that has the declared schema and no rows."""
-        if not self.exists():
-            folder = files.child(self.path, f"{self._partition.column}={_NOMINAL_DAY}")
-            literal_table(self.spark, [], self.spec.schema).write.mode("append").parquet(folder)
+        """Give a table that has no partition yet one file with the declared schema and no rows."""
+        if not any("=" in folder.rpartition("/")[2] for folder in files.subfolders(self.spark, self.path)):
+            self._write_empty("0" if self._by_range else _NOMINAL_DAY, "append")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new and distinct."""
@@ -59,50 +66,47 @@ class StoredTable:
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not stored yet. Rows that share a key are refused as a whole."""
         self.recover()
-        candidates, days = self._inspect(self._storable(rows))
-        if days:
-            self.append(merge.match_keys(rows, self._live_rows().where(candidates), self._key, "left_anti"))
+        candidates, touched = self._inspect(self._storable(rows))
+        if touched:
+            self.append(merge.match_keys(rows, self._stored_rows().where(candidates), self._key, "left_anti"))
         else:
             self.create()
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Replace or add ``rows`` by key, rewriting only the days that change.
+        """Replace or add ``rows`` by key, rewriting only the partitions that change.
 
         After a crash and the next ``recover``, either all of the change is stored or none of it.
-        ``remove`` names further rows to take out, by their key and the column that decides their day.
+        ``remove`` names further rows to take out, by their key and the column that decides their partition.
         Both inputs are read more than once, so they should be cheap or already stored.
         """
         self.recover()
         incoming = self._storable(rows)
-        candidates, days = self._inspect(incoming)
-        stored = remaining = self._live_rows()
+        candidates, touched = self._inspect(incoming)
+        stored = remaining = self._stored_rows()
         keys = incoming.select(self._key)
         removing = remove is not None and self.exists()
         if removing:
-            candidates |= self._inspect(self._with_day(remove))[0]
+            candidates |= self._inspect(self._with_partition(remove))[0]
             keys = keys.unionByName(remove.select(self._key))
             remaining = merge.match_keys(stored, remove, self._key, "left_anti")
-        elsewhere = stored.where(candidates & ~on_days(days, self._partition))
+        elsewhere = stored.where(candidates & ~self._place().isin(touched))
         leaving = merge.match_keys(elsewhere, keys, self._key, "left_semi")
-        vacated = days_of(leaving, self._partition) if self._rows_can_move() or removing else []
-        if days or vacated:
-            merged = merge.upsert(remaining.where(on_days(days + vacated, self._partition)), incoming, self._key)
-            self._replace_safely(merge.stack([merged, _retired(leaving)]) if vacated else merged)
+        vacated = self._places_of(leaving) if self._rows_can_move() or removing else []
+        if touched or vacated:
+            merged = merge.upsert(remaining.where(self._place().isin(touched + vacated)), incoming, self._key)
+            self._replace_safely(merged, vacated)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` touch. They may derive from this table."""
         self._replace_safely(self._storable(rows))
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Replace the whole content of a table that is derived from others, so that a rerun repairs a crash."""
+        """Replace the whole content of a table that is derived from others."""
         self.recover()
-        if not self.exists():
+        if self.exists():
+            self._replace_safely(self._storable(rows), self._places_of(self._stored_rows()))
+        else:
             self.append(rows)
-            return
-        with Scratch(self.spark) as scratch:
-            incoming = scratch.table(self._storable(rows))
-            stale = self._live_rows().where(~on_days(days_of(incoming, self._partition), self._partition))
-            self._exchange_partitions(merge.stack([incoming, _retired(stale)]))
 
     def recover(self) -> None:
         """Finish a replacement that an earlier run had fully staged when it died."""
@@ -110,61 +114,85 @@ class StoredTable:
             if files.exists(self.spark, files.child(staged, _READY)):
                 self._publish(staged)
 
-    def _replace_safely(self, rows: DataFrame) -> None:
-        """Stage ``rows`` before publishing them, since Spark drops a partition just before it moves the new one in."""
+    def _replace_safely(self, rows: DataFrame, vacated: Sequence[str] = ()) -> None:
+        """Stage ``rows`` before publishing them, since Spark drops a partition just before it moves the new one in.
+
+        The ``vacated`` partitions are replaced even if no row is left in them, so the staged change lists them.
+        """
+        if self.spec.split_by_type:
+            raise ValueError(f"{self.spec.name} is split by type and can only be appended to")
         staged = files.child(self._staging, uuid4().hex)
         rows.write.parquet(staged)
         file_system, location = files.locate(self.spark, staged)
+        for place in vacated:
+            file_system.mkdirs(location.suffix(f"/{_VACATED}/{place}"))
         file_system.createNewFile(location.suffix(f"/{_READY}"))
         self._publish(staged, rows.schema)
         file_system.delete(location, True)
 
     def _publish(self, staged: str, schema: StructType | None = None) -> None:
         """Without a ``schema`` the files' own applies: the run that staged them may have known more columns."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        self._exchange_partitions(reader.parquet(staged))
+        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(staged)
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        if listed := files.subfolders(self.spark, files.child(staged, _VACATED)):
+            emptied = {folder.rpartition("/")[2] for folder in listed}.difference(self._places_of(rows))
+            run_concurrently(self.spark, lambda place: self._write_empty(place, "overwrite"), emptied)
         file_system, location = files.locate(self.spark, staged)
         if not file_system.rename(location.suffix(f"/{_READY}"), location.suffix(f"/{_PUBLISHED}")):
             raise OSError(f"could not mark {staged} as published")
 
-    def _exchange_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+    def _write_empty(self, place: str, mode: str) -> None:
+        below = [f"{TYPE_KEY}=none"] if self.spec.split_by_type else []
+        folder = files.child(self.path, f"{self._partition.column}={place}", *below)
+        literal_table(self.spark, [], self.spec.schema).write.mode(mode).parquet(folder)
+
+    def _place(self) -> Column:
+        """A row's partition, as its folder spells it."""
+        return F.col(self._partition.column).cast("string")
+
+    def _places_of(self, rows: DataFrame) -> list[str]:
+        return [place for (place,) in rows.select(self._partition.column).distinct().select(self._place()).collect()]
 
     def _rows_can_move(self) -> bool:
-        """Unless the key decides the day, a stored row with the same key may lie in any day."""
+        """Unless the key decides the partition, a stored row with the same key may lie in any."""
         return self.spec.partition is not None and self.spec.partition.source not in self._key
 
-    def _inspect(self, rows: DataFrame) -> tuple[Column, list[int]]:
-        """Refuse repeated keys. Return a filter for the stored rows that can share a key, and the rows' days."""
-        day = F.max(F.unix_date(self._partition.column)).alias("stored_day")
-        ids = self._key[0]
+    def _inspect(self, rows: DataFrame) -> tuple[Column, list[str]]:
+        """Refuse repeated keys. Return a filter for the stored rows that can share a key, and the rows' partitions."""
+        partition, ids = self._partition.column, self._key[0]
         bounds = [F.min(ids).alias("low"), F.max(ids).alias("high")] if self._rows_can_move() else []
-        per_key = rows.groupBy(self._key).agg(F.count("*").alias("copies"), day)
-        per_day = per_key.groupBy("stored_day").agg(F.max("copies").alias("copies"), *bounds).collect()
-        if any(row.copies > 1 for row in per_day):
+        per_key = rows.groupBy(self._key).agg(F.count("*").alias("copies"), F.max(partition).alias(partition))
+        per_partition = per_key.groupBy(partition).agg(F.max("copies").alias("copies"), *bounds)
+        summary = per_partition.withColumn(partition, self._place()).collect()
+        if any(row.copies > 1 for row in summary):
             raise ValueError(f"rows for {self.spec.name} repeat a value of its key {self.spec.key}")
-        days = [row.stored_day for row in per_day]
+        places = [row[partition] for row in summary]
         if bounds:
-            return merge.within(ids, [(row.low, row.high) for row in per_day]), days
-        return on_days(days, self._partition), days
-
-    def _live_rows(self) -> DataFrame:
-        if self.exists():
-            stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+            return merge.within(ids, [(row.low, row.high) for row in summary]), places
+        return self._place().isin(places), places
+
+    def _stored_rows(self) -> DataFrame:
+        schema = StructType(list(self.spec.schema))
+        schema.add(self._partition.column, LongType() if self._by_range else DateType())
+        if self.spec.split_by_type:
+            schema.add(TYPE_KEY, StringType())
+        if not self.exists():
+            return literal_table(self.spark, [], schema)
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        return stored.fillna(self.spec.defaults) if self.spec.defaults else stored
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        partition = self._partition
+        if partition is _UNDATED:
+            value = F.lit(_NOMINAL_DAY).cast("date")
+        elif self._by_range:
+            value = F.pmod(F.floor(F.col(partition.source) / partition.width), F.lit(partition.folders))
+        elif self.spec.schema[partition.source].dataType == DateType():
+            value = F.col(partition.source)
         else:
-            stored = literal_table(self.spark, [], self._stored_schema())
-        live = stored.where(F.col(RETIRED).isNull()).drop(RETIRED)
-        return live.fillna(self.spec.defaults) if self.spec.defaults else live
-
-    def _stored_schema(self) -> StructType:
-        return StructType(list(self.spec.schema)).add(RETIRED, BooleanType()).add(self._partition.column, DateType())
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        column, source = self._partition
-        if self._partition is _UNDATED:
-            return rows.withColumn(column, F.lit(_NOMINAL_DAY).cast("date"))
-        is_date = self.spec.schema[source].dataType == DateType()
-        return rows.withColumn(column, F.col(source) if is_date else utc_day(source))
+            value = utc_day(partition.source)
+        placed = rows.withColumn(partition.column, value)
+        return placed.withColumn(TYPE_KEY, type_key(F.col("type"))) if self.spec.split_by_type else placed
 
     def _storable(self, rows: DataFrame) -> DataFrame:
         """The rows as they are stored. A null in a required column fails the write."""
@@ -172,16 +200,12 @@ class StoredTable:
             column: F.coalesce(column, F.raise_error(f"{self.spec.name}.{column} must not be null"))
             for column in self.spec.required
         }
-        return self._with_day(merge.conform(rows, self.spec).withColumns(guards))
+        return self._with_partition(merge.conform(rows, self.spec).withColumns(guards))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing merges small days into few files and splits a huge day over many tasks."""
-        day = self._partition.column
-        balanced = rows.hint("rebalance") if self._partition is _UNDATED else rows.hint("rebalance", day)
-        writer = balanced.sortWithinPartitions(day, *(self.spec.sort_by or self._key)).write.partitionBy(day)
+        """Rebalancing merges small partitions into few files and splits a huge one over many tasks."""
+        folders = [self._partition.column, TYPE_KEY] if self.spec.split_by_type else [self._partition.column]
+        balanced = rows.hint("rebalance") if self._partition is _UNDATED else rows.hint("rebalance", *folders)
+        writer = balanced.sortWithinPartitions(*folders, *self._key).write.partitionBy(folders)
         # Under the default attempt id, a commit would also publish the task output that a killed run left.
         return writer.option("mapreduce.job.application.attempt.id", randbits(30))
-
-
-def _retired(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(RETIRED, F.lit(True))

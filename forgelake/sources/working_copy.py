@@ -10,20 +10,24 @@ from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.table import StoredTable
 from forgelake.sources.warehouse import Warehouse
 
-_APPEND_ONLY = (EVENT_RAW, EVENT_FACT)
-
 
 class WorkingCopy(Warehouse):
     """Some of a snapshot's ``tables``, to run jobs on without touching it. Others start out empty.
 
-    The raw and fact tables are huge and loads only add to them, so they are not copied: the snapshot's rows
-    are read in place, together with those appended here. Without a ``location``, scratch space is used.
+    The raw and fact tables are huge and loads only add to them, so by default they are not copied: the snapshot's
+    rows are read ``in_place``, together with those appended here. Without a ``location``, scratch space is used.
     """
 
-    def __init__(self, snapshot: Snapshot, tables: Collection[TableSpec] = (), location: str | None = None):
+    def __init__(
+        self,
+        snapshot: Snapshot,
+        tables: Collection[TableSpec] = (),
+        location: str | None = None,
+        in_place: Collection[TableSpec] = (EVENT_RAW, EVENT_FACT),
+    ):
         super().__init__(snapshot.spark, location or Scratch(snapshot.spark).path("warehouse"))
-        self._inherited = {spec: snapshot.read(spec) for spec in tables if spec in _APPEND_ONLY}
-        self.set_up(snapshot, [spec for spec in tables if spec not in _APPEND_ONLY])
+        self._inherited = {spec: snapshot.read(spec) for spec in tables if spec in in_place}
+        self.set_up(snapshot, [spec for spec in tables if spec not in in_place])
 
     def table(self, spec: TableSpec) -> StoredTable:
         if spec in self._inherited:
@@ -40,8 +44,14 @@ class _ContinuedTable(StoredTable):
         super().__init__(inherited.sparkSession, root, spec)
         self._inherited = inherited
 
-    def _live_rows(self) -> DataFrame:
-        return self._with_day(self._inherited).unionByName(super()._live_rows())
+    def relation(self) -> str:
+        """The inherited rows are a temporary view, so only this session can read the relation."""
+        inherited, name = self._with_partition(self._inherited), f"inherited_{self.spec.name}"
+        inherited.createOrReplaceTempView(name)
+        return f"(TABLE {name} UNION ALL SELECT {', '.join(inherited.columns)} FROM {super().relation()})"
+
+    def _stored_rows(self) -> DataFrame:
+        return self._with_partition(self._inherited).unionByName(super()._stored_rows())
 
     def _refuse_rewrite(self, *_: DataFrame | None, **__: DataFrame | None) -> None:
         raise ValueError(f"{self.spec.name} is shared with a snapshot and can only be appended to")

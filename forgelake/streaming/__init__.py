@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Events can arrive days late and must still count, so no job has a watermark. What a job has to remember is
-kept in day-partitioned tables or in RocksDB, never on the heap. Every sink gives the same result when a batch
+kept in partitioned tables, never in a state store. Every sink gives the same result when a batch
 is replayed, so a job can be stopped at any moment and resumed from its checkpoint.
 
 Each job takes ``every``, a trigger interval such as ``"1 minute"``. Without one it works off what has

@@ -31,8 +31,9 @@ STAR_RANKING = TableSpec(
 )
 _HOURLY_STARS = TableSpec(
     "live_hourly_stars",
-    "star_hour timestamp not null, repo_id bigint not null, star_count bigint, latest_star_at timestamp",
-    key=("star_hour", "repo_id"),
+    """star_hour timestamp not null, repo_id bigint not null, batch_id bigint not null, star_count bigint,
+       latest_star_at timestamp""",
+    key=("star_hour", "repo_id", "batch_id"),
     partition=DayPartition("star_date", "star_hour"),
 )
 
@@ -55,17 +56,21 @@ def stream_star_ranking(
 ) -> StreamingQuery:
     """Maintain, for every whole hour, the leaderboard of the stars in the 24 hours before it.
 
-    The state is one count per repository and hour rather than 24 overlapping ones. Only the windows that
-    hold a changed hour are summed and ranked again.
+    Each batch appends its counts per repository and hour to a table, under its own id, so a replay adds nothing.
+    That table is the only state. Only the windows that hold a changed hour are summed and ranked again.
     """
 
     def windows_over(hours: DataFrame) -> DataFrame:
         return hours.withColumn("window_end", F.explode(hours_from(shift("star_hour", HOUR), WINDOW_HOURS)))
 
-    def update(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        changed = scratch.table(batch)
+    def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        changed = scratch.table(
+            batch.groupBy(utc_hour().alias("star_hour"), "repo_id")
+            .agg(row_count("star_count"), F.max("created_at").alias("latest_star_at"))
+            .withColumn("batch_id", F.lit(batch_id))
+        )
         hourly = warehouse.table(_HOURLY_STARS)
-        hourly.upsert(changed)
+        hourly.insert_missing(changed)
 
         hours = changed.select("star_hour").distinct()
         reach = hours_from(shift("star_hour", HOUR, 1 - WINDOW_HOURS), 2 * WINDOW_HOURS - 1)
@@ -81,9 +86,5 @@ def stream_star_ranking(
         best_first = [F.desc("star_count"), F.desc("latest_star_at"), "repo_id"]
         warehouse.table(STAR_RANKING).upsert(scratch.table(top_per_group(counts, ["window_end"], best_first, size)))
 
-    hourly_counts = (
-        watches.where(has_action("started") & known("repo_id"))
-        .groupBy(utc_hour().alias("star_hour"), "repo_id")
-        .agg(row_count("star_count"), F.max("created_at").alias("latest_star_at"))
-    )
-    return for_each_batch(hourly_counts, update, warehouse, STAR_RANKING.name, every)
+    stars = watches.where(has_action("started") & known("repo_id")).select("repo_id", "created_at")
+    return for_each_batch(stars, update, warehouse, STAR_RANKING.name, every)

@@ -8,9 +8,9 @@ from forgelake.functions.events import has_action, known
 from forgelake.functions.times import DAY, shift, truncate
 from forgelake.operators.merge import stack
 from forgelake.operators.periods import in_periods_of
-from forgelake.operators.pull_requests import current_state
-from forgelake.operators.skew import lookup_join
-from forgelake.schemas import BY_EVENT_DATE, DayPartition, TableSpec
+from forgelake.operators.pull_requests import combine_states, current_state
+from forgelake.operators.skew import tiled_join
+from forgelake.schemas import BY_EVENT_DATE, DayPartition, RangePartition, TableSpec
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.warehouse import Warehouse
 from forgelake.streaming.runner import for_each_batch
@@ -18,10 +18,13 @@ from forgelake.streaming.runner import for_each_batch
 PULL_REQUEST_STATE = TableSpec(
     "live_pull_request_state",
     """pull_request_id bigint not null, repo_id bigint, pull_request_state string, last_action string,
-       updated_at timestamp not null, opened_at timestamp, ever_merged boolean not null, event_count bigint""",
+       updated_at timestamp not null, opened_at timestamp, ever_merged boolean not null, event_count bigint,
+       last_event_id bigint, batch_id bigint""",
     key=("pull_request_id",),
-    partition=DayPartition("update_date", "updated_at"),
+    partition=RangePartition("id_range", "pull_request_id", width=1 << 21, folders=2048),
 )
+"""``batch_id`` is the last batch that changed the row. Ids rise with time, so most changes fall into few ranges."""
+
 STAR_THEN_FORK = TableSpec(
     "live_star_then_fork",
     """star_event_id bigint not null, fork_event_id bigint not null, actor_id bigint, repo_id bigint,
@@ -40,18 +43,26 @@ _PAIR = ["actor_id", "repo_id"]
 
 
 def stream_pull_request_state(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Maintain one row per pull request, upserting only those that a batch changed."""
+    """Maintain one row per pull request. The table is the only state: each batch is merged into its rows."""
 
-    def update(changed: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        warehouse.table(PULL_REQUEST_STATE).upsert(scratch.table(changed))
+    def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        table = warehouse.table(PULL_REQUEST_STATE)
+        table.recover()
+        arrived = scratch.table(current_state(batch))
+        stored = table.lookup(arrived)
+        # A row that bears this batch's id has counted its events already, in a run that died before the commit.
+        uncounted = arrived.join(stored.where(F.col("batch_id") == batch_id), "pull_request_id", "left_anti")
+        table.upsert(scratch.table(combine_states(stack([stored, uncounted])).withColumn("batch_id", F.lit(batch_id))))
 
-    return for_each_batch(current_state(events), update, warehouse, PULL_REQUEST_STATE.name, every)
+    needed = ["pull_request_id", "event_id", "created_at", "repo_id", "action", "pull_request_state", "merged"]
+    return for_each_batch(events.select(needed), update, warehouse, PULL_REQUEST_STATE.name, every)
 
 
 def stars_then_forks(stars: DataFrame, forks: DataFrame) -> DataFrame:
     """Each star with each fork of the same repository by the same developer at most a day later.
 
     The day is part of the join key, so a fork is compared with the stars of two days instead of all history.
+    A pair with many stars, many forks or both is spread over tasks.
     """
     day = truncate("created_at", DAY)
     starred = stars.select(
@@ -64,7 +75,7 @@ def stars_then_forks(stars: DataFrame, forks: DataFrame) -> DataFrame:
         F.col("created_at").alias("forked_at"),
     )
     in_time = F.col("forked_at").between(F.col("starred_at"), shift("starred_at", DAY))
-    return lookup_join(starred, forked, [*_PAIR, "day"]).where(in_time).select(STAR_THEN_FORK.columns)
+    return tiled_join(starred, forked, [*_PAIR, "day"]).where(in_time).select(STAR_THEN_FORK.columns)
 
 
 def stream_star_then_fork(

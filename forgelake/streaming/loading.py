@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from forgelake.functions.events import of_types
 from forgelake.functions.times import instant, now_or
 from forgelake.jobs.backfill import replay
 from forgelake.jobs.ingest import ingest
@@ -50,5 +51,5 @@ def stream_details(
     def upsert(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         replay(warehouse, scratch.table(batch), list(DETAIL_TABLES), now_or(clock))
 
-    replayable = raw.where(raw["type"].isin(*DETAIL_TABLES)).select("id", "type", "created_at", "raw_event")
+    replayable = of_types(raw, DETAIL_TABLES).drop("ingested_at")
     return for_each_batch(replayable, upsert, warehouse, "details", every)

@@ -14,13 +14,6 @@ from forgelake.sources.warehouse import Warehouse
 BYTES_PER_BATCH = 256 << 30
 """A backlog is worked off in batches of this size, so that a restart repeats a bounded amount of work."""
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def table_stream(
     spark: SparkSession, folder: str, spec: TableSpec, bytes_per_batch: int = BYTES_PER_BATCH
@@ -39,7 +32,7 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start the job ``name``, or resume it from its checkpoint in the warehouse.
 
-    ``apply`` gets each batch's new or changed rows, its id, and scratch space that ends with the batch.
+    ``apply`` gets each batch's rows, its id, and scratch space that ends with the batch.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -47,24 +40,22 @@ def for_each_batch(
             apply(batch, batch_id, scratch)
 
     writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
+        rows.writeStream.foreachBatch(apply_batch)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .option("checkpointLocation", warehouse.checkpoint_location(name))
     )
-    with _state_defaults(rows.sparkSession):
+    with _sized_shuffles(rows.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings that it has not chosen itself; a query copies them when it starts."""
-    defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: fixed_partitions(spark)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+def _sized_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Lend the session a number of shuffle partitions if it has not chosen one; a query copies it when it starts."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(spark))
     try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        spark.conf.unset(SHUFFLE_PARTITIONS)

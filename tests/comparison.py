@@ -15,7 +15,7 @@ def snapshot_database(folder: str | Path):
     """A DuckDB connection in which every table of a snapshot is a view."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for spec in (*schemas.CORE_TABLES, schemas.ARCHIVE_FILES, schemas.ARCHIVE_LINES):
+    for spec in (*schemas.CORE_TABLES, schemas.ARCHIVE_FILES, schemas.ARCHIVE_LINES, schemas.LIVE_EVENTS):
         path = Path(folder) / f"{spec.name}.parquet"
         pattern = path / "*.parquet" if path.is_dir() else path
         database.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM read_parquet('{pattern}')")

@@ -58,11 +58,16 @@ class OddSnapshot:
         for spec in schemas.DETAIL_TABLES.values():
             tables[spec] = [self.row(spec, event_id=n) for n in self.event_ids(200)]
         for spec, records in tables.items():
-            self.dice.shuffle(records)
-            content = pa.Table.from_pylist(records, to_arrow_schema(spec.schema.toNullable()))
-            pq.write_table(content, folder / f"{spec.name}.parquet")
+            self.store(folder, spec, records)
+        polls = [self.row(schemas.LIVE_EVENTS, id=self.pick(range(750, 950))) for _ in range(300)]
+        self.store(folder, schemas.LIVE_EVENTS, [*{(poll["id"], poll["polled_at"]): poll for poll in polls}.values()])
         return str(folder)
 
+    def store(self, folder: Path, spec: schemas.TableSpec, records: list[dict]) -> None:
+        self.dice.shuffle(records)
+        content = pa.Table.from_pylist(records, to_arrow_schema(spec.schema.toNullable()))
+        pq.write_table(content, folder / f"{spec.name}.parquet")
+
     def event_ids(self, count: int) -> list[int]:
         return self.dice.sample([*range(-5, 800), 2**63 - 1], count)
 

@@ -1,6 +1,5 @@
-"""The edges of the dashboard's periods, rankings and quality figures, and their publication to SQL."""
+"""The edges of the dashboard's periods, rankings and quality figures."""
 
-from forgelake.jobs import views
 from forgelake.operators import dashboard, quality
 from forgelake.schemas import EVENT_FACT, PULL_REQUEST_DETAIL, WATCH, WATCH_DETAIL
 from tests.samples import at, facts, rows, table
@@ -65,16 +64,3 @@ def test_each_kind_of_violation_is_counted(spark):
         ("watch_detail", "missing_fact", 2),
         ("watch_detail", "null_required", 1),
     ]
-
-
-def test_views_see_new_rows_after_a_refresh(spark, warehouse):
-    warehouse.set_up()
-    views.publish_views(warehouse, at(days=9))
-    names = views.publish_views(warehouse, at(1), shared=True)
-    warehouse.table(EVENT_FACT).append(at_times(spark, at(0)))
-    views.refresh_views(spark)
-    sizes = dict(rows(views.probe_views(spark, names), "view_name", "row_count"))
-    assert len(sizes) == 18
-    assert (sizes["v_top_active_repos_24h"], sizes["v_forked_repos_24h"]) == (1, 0)
-    assert sizes["v_event_field_null_rate"] == 10
-    assert spark.newSession().sql("SELECT * FROM global_temp.v_top_active_repos_24h").count() == 1

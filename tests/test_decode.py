@@ -17,6 +17,7 @@ def decoded(spark, lines):
 
 
 GOOD = line(1)
+ACTOR_N = line(1, actor={"id": "N"})
 
 VERDICTS = {
     None: [
@@ -81,6 +82,26 @@ def test_a_line_gets_the_first_check_that_it_fails(spark, verdict):
     assert dict(rows(decoded(spark, lines), "line", "error")) == dict.fromkeys(lines, verdict)
 
 
+def test_an_id_may_be_any_number_with_a_whole_value(spark):
+    expected = {"1.0": 1, "1e3": 1000, "-2.50E1": -25, "9223372036854775807.0": 2**63 - 1}
+    expected |= dict.fromkeys(["1e-1", '"1.0"', '"1e3"', "1e19", "1e999", "1.0000000000000000001"])
+    as_event, as_actor = ([text.replace('"N"', number) for number in expected] for text in (line("N"), ACTOR_N))
+    assert column(decoded(spark, as_event), "id", by="n") == list(expected.values())
+    assert column(decoded(spark, as_actor), "actor_id", by="n") == list(expected.values())
+    assert set(rows(decoded(spark, as_event[4:] + as_actor[4:]), "error")) == {("id",), ("entity_id",)}
+
+
+def test_huge_numbers_and_keys_in_unused_fields_do_not_spoil_a_line(spark):
+    digits, key = "7" * 1100, '"' + "k" * 60_000 + '"'
+    start = line(1, actor={"login": digits})[:-1]
+    valid = [f'{start},"x":{digits}}}', f'{start},"x":[-0.{digits}e5]}}', f'{start},{key} :{key},"y":"\\u0000"}}']
+    broken = [f'{start},"x":0{digits}}}', f"{start},{key[:-1]}\\x\":1}}", f'{start},"x":{digits}']
+    result = decoded(spark, valid + broken)
+    assert column(result, "error", by="n") == [None] * 3 + ["json"] * 3
+    assert column(result, "actor_login", by="n")[:3] == [digits] * 3
+    assert column(result, "raw_event", by="n")[0] == valid[0]
+
+
 def test_invalid_lines_have_no_event(spark):
     assert set(rows(decoded(spark, VERDICTS["entity_id"]), "id", "type", "created_at")) == {(None, None, None)}
 

@@ -38,6 +38,20 @@ def test_labels_are_kept_whole_as_compact_sorted_json(spark):
     assert column(issues, "labels", by="event_id") == expected
 
 
+def test_labels_keep_their_numbers_as_written_and_sort_keys_by_code_point(spark):
+    huge = "123456789012345678901234567890123456789012"
+    expected = {
+        f"[{huge}, 1e999, 1.0, -0, 2.50E-3]": f"[{huge},1e999,1.0,-0,2.50E-3]",
+        '{"😀": true, "～": null}': '{"～":null,"😀":true}',
+        r'{"\ud83d\ude00": "\uffff#1", "\uFFFF": 7, "a": "1.0"}': '{"a":"1.0","\uffff":7,"😀":"\uffff#1"}',
+        r'["\\", 1.50, "\" 2.0 \\ud83d"]': r'["\\",1.50,"\" 2.0 \\ud83d"]',
+        "0.0": "[]",
+    }
+    texts = [line(1, ISSUES, payload={"issue": {"labels": "L"}}).replace('"L"', labels) for labels in expected]
+    stored = table(spark, EVENT_RAW, [{"type": ISSUES, "raw_event": text} for text in texts])
+    assert column(details.extract_details(stored, ISSUES), "labels", by="event_id") == list(expected.values())
+
+
 def test_a_pull_request_takes_its_own_number_and_merge_status(spark):
     merged = {"number": 2, "merged": True, "merged_at": "2024-01-01T09:00:00+08:00", "requested_reviewers": [1, None]}
     variants = [merged, {"merged_at": "", "requested_reviewers": "x"}, {"merged_at": "yesterday"}, {"merged_at": 5}, 7]

@@ -118,6 +118,15 @@ def test_a_load_that_ends_between_its_two_writes_is_completed_by_the_next(
     assert ids(warehouse, EVENT_RAW) == ids(warehouse, EVENT_FACT) == [1, 2]
 
 
+def test_a_load_of_one_hour_takes_few_jobs(spark, warehouse, landing):
+    for hour in (0, 1):
+        landing.put(f"2024-01-01-{hour}", [line(hour)])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"load of hour {hour}")
+        ingest(warehouse, landing, hours(hour, hour))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("load of hour 1")) <= 30
+
+
 def test_an_empty_landing_folder_fails_the_default_hour(warehouse, landing):
     (attempt,) = ingest(warehouse, landing, clock=at(5, minutes=1)).failed
     assert attempt.archive_hour == at(4)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from forgelake.jobs import evolve, summaries
+from forgelake.jobs import evolve, repair, summaries
 from forgelake.jobs.backfill import backfill, unaccounted_events
 from forgelake.schemas import (
     EVENT_FACT,
@@ -79,6 +79,28 @@ def test_a_backfill_in_waves_adds_up(spark, warehouse):
     assert rows(backfill(warehouse, [WATCH], days_per_wave=1)) == [(WATCH, 2, 2, 1, 2)]
 
 
+def test_a_repair_adds_and_fills_but_never_changes_a_value_or_loses_an_added_column(spark, warehouse):
+    # The JSON of events 4 and 5 is made up to be unusable.
+    texts = [line(1), line(2), line(3), "{cut", line(99)]
+    warehouse.table(EVENT_RAW).append(table(spark, EVENT_RAW, [{"raw_event": text} for text in texts]))
+    whole = {"actor_id": 1, "actor_login": "", "repo_id": 1, "repo_name": "kept/x", "type": PUSH}
+    warehouse.table(EVENT_FACT).append(facts(spark, [whole, {"actor_login": ""}, {"id": 4}, whole | {"id": 6}]))
+    evolve.enrich_facts(warehouse)
+
+    assert rows(repair.repair_facts(warehouse), "id", "outcome", "actor_login", "repo_name") == [
+        (1, "unchanged", "", "kept/x"),
+        (2, "filled", "", "org7/repo7"),
+        (3, "inserted", "dev10", "org7/repo7"),
+        (4, "refused", None, None),
+        (5, "refused", None, None),
+    ]
+    assert column(warehouse.read(evolve.EXTENDED_FACT), "repo_owner", by="id") == ["kept", None, None, None, "kept"]
+    repaired = rows(warehouse.read(evolve.EXTENDED_FACT))
+    assert set(rows(repair.repair_facts(warehouse), "outcome")) == {("unchanged",), ("refused",)}
+    assert rows(warehouse.read(evolve.EXTENDED_FACT)) == repaired
+    assert rows(warehouse.read(repair.UNUSABLE_RAW), "id", "reason") == [(4, "json"), (5, "other_id")]
+
+
 def test_a_refresh_recomputes_the_whole_local_day_of_a_late_event_and_no_other(spark, warehouse):
     def store(first_id, *hours):
         records = [{"id": n, "repo_id": 1, "created_at": at(hour)} for n, hour in enumerate(hours, first_id)]

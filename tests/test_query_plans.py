@@ -2,16 +2,20 @@
 
 import re
 from datetime import UTC, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import DAY
+from forgelake.jobs.backfill import backfill
 from forgelake.jobs.views import publish_views
 from forgelake.operators import dashboard, decode, details, merge, quality, volume
 from forgelake.operators.periods import on_days
-from forgelake.schemas import EVENT_FACT, EVENT_RAW, PULL_REQUEST
-from tests.samples import at, facts
+from forgelake.plans import steps
+from forgelake.schemas import EVENT_FACT, EVENT_RAW, PULL_REQUEST, WATCH
+from tests.samples import at, column, facts, rows, table
 
 
 @pytest.fixture
@@ -29,6 +33,16 @@ def stored(warehouse):
     return warehouse.read
 
 
+def first_id(path):
+    return pq.ParquetFile(path).read()["id"][0].as_py()
+
+
+def spoil(paths):
+    """Overwrite files with made-up junk, so that opening one fails."""
+    for path in paths:
+        path.write_bytes(b"no longer a Parquet file")
+
+
 def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
@@ -42,11 +56,34 @@ def test_a_leaderboard_reads_few_days_and_columns_and_never_sorts_everything(sto
     assert operators(plan, "TakeOrderedAndProject") == 1 and operators(plan, "Sort") == 0
 
 
-def test_the_feed_reads_columns_only_from_the_last_days(spark, warehouse, plan_of):
-    warehouse.table(EVENT_FACT).append(facts(spark, [{"created_at": at(days=day)} for day in (0, 1, 1, 5)]))
-    feed = dashboard.latest_events(warehouse.read(EVENT_FACT), 2)
-    assert re.search(r"PartitionFilters: .*dynamicpruning", plan_of(feed))
-    assert [event.id for event in feed.collect()] == [4, 3]
+def test_the_feed_opens_only_the_last_days(spark, warehouse):
+    events = [{"created_at": at(days=day)} for day in (0, *[4] * 200, 5)]
+    warehouse.table(EVENT_FACT).create()
+    warehouse.table(EVENT_FACT).append(facts(spark, events))
+    publish_views(warehouse, at(days=5))
+    spoil(Path(warehouse.root).glob("event_fact/event_date=2024-01-01/*.parquet"))
+    assert [event.id for event in dashboard.latest_events(warehouse.read(EVENT_FACT), 2).collect()] == [202, 201]
+    assert [event.id for event in spark.table("v_latest_events").collect()] == list(range(202, 2, -1))
+
+
+def test_a_replay_of_one_type_opens_no_file_of_another(spark, warehouse, plan_of):
+    types = [WATCH, PULL_REQUEST, "watchevent", f"{WATCH} ", "", None, "a/b=" + "x" * 300]
+    warehouse.table(EVENT_RAW).append(table(spark, EVENT_RAW, [{"type": event_type} for event_type in types]))
+    warehouse.table(EVENT_FACT).append(facts(spark, [{}]))
+    assert column(warehouse.read(EVENT_RAW), "type", by="id") == types
+    assert re.search(r"PartitionFilters: .*type_key", plan_of(details.raw_replay(warehouse.read(EVENT_RAW), [WATCH])))
+
+    others = [path for path in Path(warehouse.root).glob("event_raw/*/*/*.parquet") if first_id(path) != 1]
+    assert len(others) == len(types) - 1
+    spoil(others)
+    assert rows(backfill(warehouse, [WATCH])) == [(WATCH, 1, 1, 0, 1)]
+
+
+def test_a_dry_run_of_the_upsert_scans_the_facts_once(spark, data_dir, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(steps, "materialize", lambda frame: plans.append(plan_of(frame)) or frame.limit(0))
+    result = steps.upsert_details(spark, str(data_dir / "sf0.001"))
+    assert "".join([*plans, plan_of(result)]).count("event_fact.parquet") == 1
 
 
 def test_a_view_without_a_fixed_time_reads_the_clock_at_every_query(spark, warehouse, plan_of):

@@ -61,6 +61,7 @@ def test_an_upsert_replaces_whole_rows_and_leaves_other_days_alone(spark, stored
 def test_a_row_that_moves_to_another_day_leaves_no_copy_even_in_a_day_it_empties(spark, stored):
     stored.upsert(watches(spark, (3, 5, "moved"), (1, 5, "moved")))
     assert content(stored) == [(1, 5, "moved"), (2, 0, "b"), (3, 5, "moved"), (4, 2, "d")]
+    assert rows(spark.read.parquet(stored.path), "event_id") == [(1,), (2,), (3,), (4,)]
     stored.upsert(watches(spark, (3, 1, "back")), remove=watches(spark, (4, 2, None), (9, 2, None)))
     assert content(stored) == [(1, 5, "moved"), (2, 0, "b"), (3, 1, "back")]
 
@@ -90,6 +91,20 @@ def test_a_crash_while_days_are_swapped_loses_nothing(spark, stored, monkeypatch
     assert content(stored) == [(1, 0, "new"), (2, 0, "newer"), (3, 1, "c"), (4, 2, "d")]
 
 
+def test_recovery_also_empties_the_day_that_a_row_left(spark, stored, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "_write_empty", lambda *_: 1 / 0)
+        stored.upsert(watches(spark, (3, 5, "moved")))
+    stored.recover()
+    assert content(stored) == [(1, 0, "a"), (2, 0, "b"), (3, 5, "moved"), (4, 2, "d")]
+
+
+def test_many_id_ranges_still_skip_the_gap_to_one_very_old_event(spark):
+    ranges = [(7, 7), *((9000 + 10 * day, 9005 + 10 * day) for day in range(40)), (9001, 9002)]
+    kept = {event_id for (event_id,) in rows(spark.range(10_000).where(merge.within("id", ranges)))}
+    assert {event_id for low, high in ranges for event_id in range(low, high + 1)} <= kept <= {7, *range(9000, 9396)}
+
+
 def test_recovery_keeps_columns_that_the_recovering_job_does_not_know(spark, warehouse, stored, monkeypatch):
     wider = warehouse.table(replace(WATCH_DETAIL, ddl=f"{WATCH_DETAIL.ddl}, note string"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -143,7 +158,8 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert set(shared.iterdir()) == before
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)

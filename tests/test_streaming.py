@@ -1,12 +1,13 @@
 """Every stream must end with the batch result, whatever the order of arrival and wherever it is stopped."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from forgelake.functions.times import DAY, HOUR
 from forgelake.jobs.ingest import ingest
@@ -18,6 +19,7 @@ from forgelake.schemas import (
     EVENT_RAW,
     FORK_DETAIL,
     INGEST_LOG,
+    LIVE_EVENTS,
     PULL_REQUEST_DETAIL,
     PUSH,
     REFUSED_EVENTS,
@@ -27,9 +29,11 @@ from forgelake.schemas import (
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.table import StoredTable
 from forgelake.sources.warehouse import Warehouse
-from forgelake.streaming import boards, lifecycles, loading, runner, sessions, totals
+from forgelake.streaming import boards, lifecycles, live_feed, loading, runner, sessions, totals
 from tests.samples import at, facts, line, rows, table
 
+BOOKKEEPING = ("batch_id", "last_event_id", "delivered_at", "line_no")
+
 
 class ScratchThatFailsLast(Scratch):
     """Fails a batch after all of its writes, so that Spark has to replay it."""
@@ -68,7 +72,7 @@ def run_through(warehouse, feed, monkeypatch):
 
 
 def stored(warehouse, spec):
-    return rows(warehouse.read(spec), *(name for name in spec.columns if name != "batch_id"))
+    return rows(warehouse.read(spec), *(name for name in spec.columns if name not in BOOKKEEPING))
 
 
 def made_up_events(count=240):
@@ -172,6 +176,7 @@ def test_a_late_star_changes_all_24_of_its_windows(warehouse, run_through):
         best = sorted(scores, reverse=True)[:2]
         expected += [(end, position, -repo, count, last) for position, (count, last, repo) in enumerate(best, 1)]
     assert stored(warehouse, boards.STAR_RANKING) == expected
+    assert not list(Path(warehouse.root).glob("_checkpoints/*/state"))
 
 
 def test_sessions_equal_those_of_the_sorted_history(warehouse, run_through):
@@ -221,7 +226,48 @@ def test_pull_request_state_follows_event_time_not_arrival(warehouse, run_throug
         newest = last["repo_id"], None, last["action"], last["created_at"]
         expected.append((key, *newest, opened_at, merged, len(events)))
     assert stored(warehouse, lifecycles.PULL_REQUEST_STATE) == expected
-    assert list(Path(warehouse.checkpoint_location(lifecycles.PULL_REQUEST_STATE.name)).rglob("*.changelog"))
+    assert not list(Path(warehouse.root).glob("_checkpoints/*/state"))
+
+
+def test_a_small_batch_rewrites_only_the_id_range_of_its_pull_requests(warehouse, feed):
+    spec = lifecycles.PULL_REQUEST_STATE
+    old_and_new = [{"pull_request_id": n * spec.partition.width, "created_at": at(days=n)} for n in range(4)]
+    listings = []
+    for events in (old_and_new, [old_and_new[3] | {"created_at": at(days=9)}]):
+        lifecycles.stream_pull_request_state(warehouse, feed(PULL_REQUEST_DETAIL, events)).awaitTermination()
+        listings.append(set(Path(warehouse.table(spec).path).rglob("*.parquet")))
+    assert {path.parent.name for path in listings[0] ^ listings[1]} == {"id_range=3"}
+    assert rows(warehouse.read(spec), "event_count") == [(1,), (1,), (1,), (2,)]
+
+
+def test_a_live_event_is_served_at_once_and_replaced_by_its_first_archive_copy(spark, warehouse, feed, run_through):
+    def poll(event_id, hour, login):
+        return {"id": event_id, "polled_at": at(hour), "actor_login": login, "created_at": at(days=3)}
+
+    def job(target, polls):
+        return live_feed.stream_served_events(target, polls, feed(ARCHIVE_LINES, next(line_deliveries, [])))
+
+    def served():
+        return rows(warehouse.read(live_feed.SERVED_EVENTS), "id", "source", "actor_login", "first_polled_at")
+
+    texts = {"2024-01-01-10.json.gz": [line(2), line(4)], "2024-01-01-9.json.gz": ["{", line(2, actor=None)]}
+    texts["notes.txt"] = [line(3)]
+    landed = [[{"file_name": name, "line_no": n, "line": text} for n, text in enumerate(texts[name])] for name in texts]
+    line_deliveries = iter([[], landed[0], landed[1] + landed[2]])
+    warehouse.table(EVENT_FACT).append(facts(spark, [{"actor_login": "fact"}]))
+
+    job(warehouse, feed(LIVE_EVENTS, [poll(n, 5, "polled") for n in (1, 2, 3)])).awaitTermination()
+    assert served() == [(1, "stored", "fact", at(5)), (2, "live", "polled", at(5)), (3, "live", "polled", at(5))]
+    run_through(job, LIVE_EVENTS, [poll(3, 6, "later")], [poll(2, 4, "earlier"), poll(3, 4, None)])
+    assert served()[1:] == [(2, "archive", None, at(4)), (3, "live", None, at(4)), (4, "archive", "dev10", None)]
+
+
+@pytest.mark.parametrize(("stars", "forks"), [(1, 400), (400, 1), (30, 30)])
+def test_the_matches_of_one_busy_pair_are_spread_over_tasks(spark, as_if_huge, stars, forks):
+    starred, forked = (table(spark, WATCH_DETAIL, [{"actor_id": 1, "repo_id": 1}] * count) for count in (stars, forks))
+    matches = lifecycles.stars_then_forks(starred, forked).withColumn("task", F.spark_partition_id())
+    per_task = Counter(task for *_, task in set(rows(matches)))
+    assert per_task.total() == stars * forks and max(per_task.values()) <= stars * forks / 2
 
 
 def test_a_fork_matches_its_star_whichever_arrives_first(warehouse, feed, run_through):
