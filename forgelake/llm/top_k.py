@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forgelake.llm.arrays import from_lists
 from forgelake.llm.tasks import ship_package
 from forgelake.operators.skew import top_per_group
+from forgelake.session import fixed_partitions
 from forgelake.sources.scratch import materialize
 
 
@@ -35,8 +36,8 @@ def top_k_search(
     """Each query's ``k`` best matches as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``vectors`` has a ``vec_id`` and ``queries`` a ``query_id``; both have integer ``weights``, such as those of
-    ``quantize``. Both are dealt into parts of about ``tile_rows`` rows, and a task searches one part of the
-    vectors for one part of the queries, so neither side has to fit in memory.
+    ``quantize``. Both are dealt into parts of up to about ``tile_rows`` rows, and a task searches one part of the
+    vectors for one part of the queries, so neither side has to fit in memory. There is a tile for every partition.
 
     A query never matches a vector with its own id, and ties go to the smaller ``vec_id``. Rows with a null id,
     null weights or a null weight take no part. A shorter or empty vector is read as ending in zeros. Repeated
@@ -51,6 +52,7 @@ def top_k_search(
     vectors = materialize(_usable(vectors, "vec_id").withColumn("stretch", stretch))
     queries = materialize(_usable(queries, "query_id").distinct().withColumn("variant", F.xxhash64("weights")))
     shards, batches = (max(1, math.ceil(side.count() / tile_rows)) for side in (vectors, queries))
+    shards = max(shards, math.ceil(fixed_partitions(vectors.sparkSession) / batches))
 
     def each_of(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
