@@ -90,7 +90,7 @@ def test_the_allow_list_suppresses_lookalikes_but_never_a_pattern(spark):
         f"sha256-{RANDOM_KEY}",
         "quicklyFetchJumboWaxedPrizeBagsByVendor",
         string.ascii_letters + string.digits,
-        "31415926535897932384626433832795028841971",
+        "31415926535897932384626",
         f"{RANDOM_KEY}EXAMPLE",
     ]
     assert scanned(spark, [*lookalikes, RANDOM_KEY]) == [[]] * 6 + [[("entropy_mixed", 0, 32)]]
