@@ -19,9 +19,12 @@ def has_type(event_type: str) -> Column:
 
 
 def type_key(event_type: Column) -> Column:
-    """A folder name for any type. Its hash keeps apart null, the empty type, and types that differ only in case."""
-    letters = F.substring(F.regexp_replace(event_type, "[^A-Za-z]", ""), 1, 40)
-    return F.concat(F.coalesce(letters, F.lit("")), F.lit("_"), F.hex(F.xxhash64(event_type)))
+    """A folder name for any type. Its hash keeps apart null, the empty type, and types that differ only in case.
+
+    It uses no regular expression, because Spark cannot safely fold one into a constant from several threads.
+    """
+    readable = F.replace(F.substring(F.url_encode(event_type), 1, 40), F.lit("%"))
+    return F.concat(F.coalesce(readable, F.lit("")), F.lit("_"), F.hex(F.xxhash64(event_type)))
 
 
 def of_types(events: DataFrame, types: Collection[str]) -> DataFrame:

@@ -78,15 +78,16 @@ def ingest(
     pending = sorted((as_utc(row["archive_hour"]), row["archive_url"]) for row in _per_hour(manifest))
     attempts = []
     for wave in in_waves(pending, hours_per_wave):
-        hours = literal_table(warehouse.spark, wave, "archive_hour timestamp, archive_url string")
-        running = load_log.started(hours, now_or(clock))
-        _record(log, running)
+        hours = [hour for hour, _ in wave]
+        addressed = literal_table(warehouse.spark, wave, "archive_hour timestamp, archive_url string")
+        running = load_log.started(addressed, now_or(clock))
+        _record(log, hours, running)
         try:
-            report = _load_hours(warehouse, landing, [hour for hour, _ in wave], running, clock)
+            report = _load_hours(warehouse, landing, hours, running, clock)
         except Exception as error:
-            _record(log, load_log.aborted(running, f"the load was aborted: {error!r}", now_or(clock)))
+            _record(log, hours, load_log.aborted(running, f"the load was aborted: {error!r}", now_or(clock)))
             raise
-        _record(log, report.to_frame(warehouse.spark))
+        _record(log, hours, report.to_frame(warehouse.spark))
         attempts += report.attempts
         for attempt in report.failed:
             logger.warning("hour %s failed: %s", hour_label(attempt.archive_hour), attempt.error_message)
@@ -145,9 +146,10 @@ def store_events(warehouse: Warehouse, events: DataFrame, scratch: Scratch, now:
     return load_log.insert_counts(marked)
 
 
-def _record(log: StoredTable, attempts: DataFrame) -> None:
+def _record(log: StoredTable, hours: list[datetime], attempts: DataFrame) -> None:
     """Replace the log rows of the attempted hours. The log is one small partition, so nothing has to be looked up."""
-    log.overwrite(merge.upsert(log.read(), attempts, INGEST_LOG.key))
+    others = log.read().where(~F.unix_seconds("archive_hour").isin([int(hour.timestamp()) for hour in hours]))
+    log.overwrite(others.unionByName(attempts).coalesce(1))
 
 
 def _verdicts(decoded: DataFrame) -> list[tuple[datetime, int, str | None]]:

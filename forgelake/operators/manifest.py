@@ -64,6 +64,7 @@ def hour_manifest(
         .select(seconds.alias("second"))
         .select(F.timestamp_seconds("second").alias("archive_hour"))
         .unionByName(retried)
+        .coalesce(1)
         .distinct()
     )
     return selected.join(log.select("archive_hour", "status"), "archive_hour", "left").select(

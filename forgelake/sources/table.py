@@ -205,7 +205,7 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing merges small partitions into few files and splits a huge one over many tasks."""
         folders = [self._partition.column, TYPE_KEY] if self.spec.split_by_type else [self._partition.column]
-        balanced = rows.hint("rebalance") if self._partition is _UNDATED else rows.hint("rebalance", *folders)
+        balanced = rows if self._partition is _UNDATED else rows.hint("rebalance", *folders)
         writer = balanced.sortWithinPartitions(*folders, *self._key).write.partitionBy(folders)
         # Under the default attempt id, a commit would also publish the task output that a killed run left.
         return writer.option("mapreduce.job.application.attempt.id", randbits(30))
