@@ -49,7 +49,7 @@ class SuffixAutomaton:
         edges = self._build(self._columns[reference].tolist())
         self._states = len(edges)
         triples = [(state, *edge) for state, leaving in enumerate(edges) for edge in leaving.items()]
-        self._edges = np.array(triples, np.int32).T
+        self._edges = np.array(triples, np.int32).reshape(-1, 3).T
 
     @staticmethod
     def _build(reference: list[int]) -> list[dict[int, int]]:

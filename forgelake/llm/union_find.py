@@ -45,7 +45,7 @@ def unite_similar(
         return 100 * common >= min_percent * (sizes[row] + sizes[others] - common)
 
     forest, in_row = UnionFind(len(names)), np.zeros(len(holders), np.int32)
-    waiting = np.flatnonzero(100 * shared_sizes >= min_percent * sizes)
+    waiting = np.flatnonzero((100 * shared_sizes >= min_percent * sizes) & (sizes > 0))
     while len(waiting) > 1:
         roots = forest.find(members[waiting])
         row, others, waiting = waiting[0], waiting[roots != roots[0]], waiting[1:]

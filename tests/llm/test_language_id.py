@@ -33,7 +33,7 @@ def phrases_by_search(text: bytes, reference: bytes) -> int:
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(
-    st.lists(st.integers(1, 3), min_size=1, max_size=60).map(bytes),
+    st.lists(st.integers(1, 3), max_size=60).map(bytes),
     st.lists(st.lists(st.integers(1, 4), max_size=40).map(bytes), min_size=1, max_size=4),
 )
 def test_the_automaton_finds_the_longest_matches(reference, texts):

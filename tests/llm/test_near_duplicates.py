@@ -15,6 +15,7 @@ from forgelake.llm import frames, queries
 from forgelake.llm.arrays import GOLDEN_GAMMA, mix, offsets_of
 from forgelake.llm.near_duplicates import NearDuplicates
 from forgelake.llm.superminhash import FRACTION_BITS, NO_BID, band_keys, shingle_sets, signatures
+from forgelake.llm.union_find import unite_similar
 from tests.llm.samples import documents, prose, words
 from tests.samples import rows
 
@@ -90,6 +91,13 @@ def test_pairs_at_the_threshold_share_a_band(common):
     assert (keys[::2] == keys[1::2]).any(axis=1).all()
 
 
+def test_a_tile_joins_chains_under_their_first_label_but_no_empty_sets():
+    sets = [range(1, 10), range(9), range(2, 11), range(5, 14), [], []]
+    elements = np.array([element for each in sets for element in each])
+    joined, roots = unite_similar(np.array([9, 1, 2, 3, 4, 5]), elements, offsets_of([*map(len, sets)]), 80)
+    assert (joined.to_pylist(), roots.to_pylist()) == ([1, 2], [9, 9])
+
+
 def test_the_query_finds_the_groups_of_a_full_comparison(spark, corpus, database):
     records = database.sql("SELECT doc_id, text FROM documents").fetchall()
     assert Counter(rows(queries.near_duplicate_groups(spark, corpus))) == brute_force(records, 2)
