@@ -38,7 +38,8 @@ def publish_views(warehouse: Warehouse, as_of: datetime | None = None, database:
         session = spark.newSession()
         session.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
         session.catalog.setCurrentDatabase(database)
-        _create(session, "VIEW", _table_statements(warehouse) | view_statements(as_of))
+        _create(session, "VIEW", _table_statements(warehouse))
+        _create(session, "VIEW", view_statements(as_of))
     return names
 
 
@@ -98,5 +99,5 @@ def _table_statements(warehouse: Warehouse) -> dict[str, str]:
 
 
 def _create(spark: SparkSession, kind: str, statements: dict[str, str]) -> None:
-    for name, statement in statements.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {name} AS {statement}")
+    commands = [f"CREATE OR REPLACE {kind} {name} AS {statement}" for name, statement in statements.items()]
+    run_concurrently(spark, spark.sql, commands)
