@@ -33,6 +33,9 @@ _FINGERPRINT = ["set_high", "set_low"]
 # A document weighs its shingles plus this, which bounds the number of documents in a tile as well.
 _BASE_WEIGHT = 500
 
+# The documents of a block are numbered in lanes of this many, so that one long names any subset of a lane.
+_LANE_SIZE = 64
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -127,7 +130,8 @@ class NearDuplicates:
         is_crowded = F.col("outsiders") > self.crowd
         if not unsettled.where(is_crowded).isEmpty():
             crowded = standing.join(unsettled.where(is_crowded), "doc_id", "left_semi")
-            finer = self._prefix_buckets(crowded.join(sets, "doc_id"), scratch).join(standing, "doc_id")
+            prefixes = self._prefix_buckets(crowded.join(sets, "doc_id"), scratch)
+            finer = scratch.table(prefixes.join(standing, "doc_id"))
             unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(finer, scratch))
         if unsettled.isEmpty():
             return components
@@ -149,13 +153,15 @@ class NearDuplicates:
         """
         side = F.xxhash64("majority", F.col("component") == F.col("majority"))
         home = F.max(F.struct("size", side.alias("side")))["side"]
-        homes = unsettled.groupBy("doc_id").agg(home.alias("home"), F.max("weight").alias("weight"))
-        blocks = self._blocks(homes, scratch).select("doc_id", "block")
-        members = unsettled.select("bucket", "doc_id", "component").join(blocks, "doc_id")
-        present = members.groupBy("bucket", F.col("block").alias("other")).agg(_sole("component").alias("sole"))
-        meeting = members.join(scratch.table(present), "bucket").where(~F.col("component").eqNullSafe(F.col("sole")))
+        homes = unsettled.groupBy("doc_id", "component").agg(home.alias("home"), F.max("weight").alias("weight"))
+        number = F.row_number().over(Window.partitionBy("block").orderBy("component", "doc_id")) - 1
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % _LANE_SIZE)
+        numbered = self._blocks(homes, scratch).withColumns({"lane": F.floor(number / _LANE_SIZE), "bit": bit})
+        numbered = scratch.table(numbered.select("doc_id", "component", "block", "lane", "bit"))
+        visits = _visits(unsettled.select("bucket", "doc_id").join(numbered, "doc_id"), scratch)
+        seats = numbered.join(visits, ["block", "lane"]).where(F.col("visitors").bitwiseAND(F.col("bit")) != 0)
         tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-        return meeting.select(tile.alias("tile"), "doc_id", "component").distinct().withColumn("leads", F.lit(False))
+        return seats.select(tile.alias("tile"), "doc_id", "component", F.lit(False).alias("leads"))
 
     def _prefix_buckets(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Buckets named after shingles, in one of which any two similar documents of different components meet.
@@ -210,4 +216,19 @@ def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
         F.max(F.struct("share", "component"))["component"].alias("majority"),
         (F.every(F.isnotnull("block")) & F.isnotnull(_sole("block"))).alias("have_met"),
     )
-    return members.join(scratch.table(buckets.where((F.col("outsiders") > 0) & ~F.col("have_met"))), "bucket")
+    open_buckets = scratch.table(buckets.where((F.col("outsiders") > 0) & ~F.col("have_met")))
+    return scratch.table(members.join(open_buckets, "bucket"))
+
+
+def _visits(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``block``, ``lane`` and ``other`` block: the bits of the ``visitors`` that share a bucket with it.
+
+    Lanes are paired with blocks, not documents, and the many buckets that two blocks share fold into one mask.
+    A lane does not visit a block for a bucket in which both hold one and the same component only.
+    """
+    parties = members.groupBy("bucket", "block", "lane")
+    parties = scratch.table(parties.agg(F.bit_or("bit").alias("party"), _sole("component").alias("sole")))
+    host = F.when(F.every(F.isnotnull("sole")), _sole("sole"))
+    hosts = parties.groupBy("bucket", F.col("block").alias("other")).agg(host.alias("host"))
+    meetings = parties.join(hosts, "bucket").where(F.coalesce(F.col("sole") != F.col("host"), F.lit(True)))
+    return meetings.groupBy("block", "lane", "other").agg(F.bit_or("party").alias("visitors"))

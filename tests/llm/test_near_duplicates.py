@@ -16,6 +16,7 @@ from forgelake.llm.arrays import GOLDEN_GAMMA, mix, offsets_of
 from forgelake.llm.near_duplicates import NearDuplicates
 from forgelake.llm.superminhash import FRACTION_BITS, NO_BID, band_keys, shingle_sets, signatures
 from forgelake.llm.union_find import unite_similar
+from forgelake.sources.scratch import Scratch
 from tests.llm.samples import documents, prose, words
 from tests.samples import rows
 
@@ -136,6 +137,23 @@ def test_work_around_a_common_passage_and_a_large_group_stays_linear(spark, monk
     assert sum(seats) < 3 * len(texts) and max(seats) < 200
 
 
+def test_all_components_of_a_bucket_share_a_tile_and_none_is_seated_twice(spark):
+    dice = random.Random(3)
+    component = {doc_id: 0 if doc_id < 300 else doc_id for doc_id in range(500)}
+    buckets = [dice.sample(range(500), size) for size in (2, 3, 10, 60, 200, 500)]
+    members = [
+        (bucket, doc_id, component[doc_id], 1, len(ids), 0) for bucket, ids in enumerate(buckets) for doc_id in ids
+    ]
+    schema = "bucket long, doc_id long, component long, weight long, size long, majority long"
+    with Scratch(spark) as scratch:
+        meetings = NearDuplicates(block_weight=150)._meetings(spark.createDataFrame(members, schema), scratch)
+        seats = rows(meetings, "doc_id", "tile")
+    tiles = {doc_id: {tile for seated, tile in seats if seated == doc_id} for doc_id in component}
+    assert len(seats) == len(set(seats))
+    assert all(tiles[one] & tiles[other] for one in component for other in range(300, 500))
+    assert {len(tiles[doc_id]) for doc_id in range(300)} == {2}
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     dice = random.Random(3)
     text, other = prose(dice, 200), prose(dice, 200)
