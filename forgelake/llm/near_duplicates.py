@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -168,19 +169,32 @@ class NearDuplicates:
 
         The rarest shingle that two sets share is followed, in each, by all the others they share. So a document
         need not enter the bucket of a shingle that too few follow (Xiao et al., "Efficient Similarity Joins for
-        Near Duplicate Detection", 2008). Common passages come last, and make no buckets.
+        Near Duplicate Detection", 2008). Common passages come last, and make no buckets. Shingles are counted
+        over all documents, and each count is sent once to a block, however many of its documents hold the shingle.
         """
-        held = sets.withColumns({"size": F.size("shingles").cast("long"), "variant": F.xxhash64("shingles")})
-        held = held.select("doc_id", "variant", "size", "component", F.explode("shingles").alias("bucket"))
-        usage = held.groupBy("bucket").agg(
-            F.count("*").alias("holders"), F.min("size").alias("smallest"), _sole("component").alias("sole")
+
+        def choose(block: pa.Table, usage: pa.Table) -> pa.Table:
+            usage = usage.sort_by([("holders", "descending"), ("bucket", "ascending")])
+            shingles, offsets = from_lists(block["shingles"])
+            sizes = np.diff(offsets).astype(np.int64)
+            ranks = pc.index_in(pa.array(shingles), usage["bucket"].combine_chunks()).fill_null(-1).to_numpy()
+            owners, ranks = np.repeat(np.arange(len(sizes)), sizes)[ranks >= 0], ranks[ranks >= 0]
+            ranks = ranks[np.lexsort((ranks, owners))]
+            overlap = np.arange(len(owners)) - np.searchsorted(owners, owners) + 1
+            union = sizes[owners] + np.maximum(usage["smallest"].to_numpy()[ranks], overlap) - overlap
+            in_prefix = 100 * overlap >= self.min_percent * union
+            chosen = [usage["bucket"].take(ranks[in_prefix]), block["doc_id"].take(owners[in_prefix])]
+            return pa.table(chosen, ["bucket", "doc_id"])
+
+        sets = sets.select("block", "doc_id", "component", "shingles").repartition("block")
+        held = sets.withColumn("size", F.size("shingles")).withColumn("bucket", F.explode("shingles"))
+        counts = F.count("*").alias("holders"), F.min("size").alias("smallest"), _sole("component").alias("sole")
+        stocks = scratch.table(held.groupBy("block", "bucket").agg(*counts))
+        usage = stocks.groupBy("bucket").agg(
+            F.sum("holders").alias("holders"), F.min("smallest").alias("smallest"), _sole("sole").alias("sole")
         )
-        shared = held.join(scratch.table(usage.where(F.isnull("sole"))), "bucket")
-        following = F.dense_rank().over(Window.partitionBy("doc_id", "variant").orderBy(F.desc("holders"), "bucket"))
-        overlap = F.col("overlap")
-        union = F.col("size") + F.greatest("smallest", overlap) - overlap
-        prefixes = shared.withColumn("overlap", following.cast("long")).where(100 * overlap >= self.min_percent * union)
-        return prefixes.select("bucket", "doc_id")
+        shared = stocks.select("block", "bucket").join(scratch.table(usage.where(F.isnull("sole"))), "bucket")
+        return sets.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(choose, "bucket long, doc_id long")
 
     def _verify(self, seats: DataFrame, sets: DataFrame) -> DataFrame:
         """The components that a ``tile`` joins, as ``node``, with their new root. One that ``leads`` stays a root."""
@@ -195,8 +209,8 @@ class NearDuplicates:
 
 
 def _sole(column: str) -> Column:
-    """The value that all rows of a group have, or null if they differ."""
-    return F.when(F.min(column) == F.max(column), F.min(column))
+    """The value that all rows of a group have, or null if they differ or one has none."""
+    return F.when(F.every(F.isnotnull(column)) & (F.min(column) == F.max(column)), F.min(column))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -214,7 +228,7 @@ def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
         F.sum("share").alias("size"),
         (F.sum("share") - F.max("share")).alias("outsiders"),
         F.max(F.struct("share", "component"))["component"].alias("majority"),
-        (F.every(F.isnotnull("block")) & F.isnotnull(_sole("block"))).alias("have_met"),
+        F.isnotnull(_sole("block")).alias("have_met"),
     )
     open_buckets = scratch.table(buckets.where((F.col("outsiders") > 0) & ~F.col("have_met")))
     return scratch.table(members.join(open_buckets, "bucket"))
@@ -228,7 +242,6 @@ def _visits(members: DataFrame, scratch: Scratch) -> DataFrame:
     """
     parties = members.groupBy("bucket", "block", "lane")
     parties = scratch.table(parties.agg(F.bit_or("bit").alias("party"), _sole("component").alias("sole")))
-    host = F.when(F.every(F.isnotnull("sole")), _sole("sole"))
-    hosts = parties.groupBy("bucket", F.col("block").alias("other")).agg(host.alias("host"))
+    hosts = parties.groupBy("bucket", F.col("block").alias("other")).agg(_sole("sole").alias("host"))
     meetings = parties.join(hosts, "bucket").where(F.coalesce(F.col("sole") != F.col("host"), F.lit(True)))
     return meetings.groupBy("block", "lane", "other").agg(F.bit_or("party").alias("visitors"))

@@ -154,6 +154,15 @@ def test_all_components_of_a_bucket_share_a_tile_and_none_is_seated_twice(spark)
     assert {len(tiles[doc_id]) for doc_id in range(300)} == {2}
 
 
+def test_only_the_rarest_shared_shingles_make_buckets_and_a_block_may_share_none(spark):
+    sets = [(1, 1, 1, [*range(8), 20, 21]), (2, 2, 2, [*range(8), 20, 21]), (2, 3, 3, [*range(8), 30, 31, 32])]
+    schema = "block long, doc_id long, component long, shingles array<long>"
+    sets = spark.createDataFrame([*sets, (3, 4, 4, [40])], schema)
+    with Scratch(spark) as scratch:
+        chosen = rows(NearDuplicates()._prefix_buckets(sets, scratch), "bucket", "doc_id")
+    assert sorted(chosen) == [(20, 1), (20, 2), (21, 1), (21, 2)]
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     dice = random.Random(3)
     text, other = prose(dice, 200), prose(dice, 200)
