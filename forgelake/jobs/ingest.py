@@ -171,7 +171,7 @@ def _load_hours(
     intact, unreadable = landing.verify(hour_files)
     with Scratch(spark) as scratch:
         decoded = _decode(landing.lines(intact), scratch)
-        verdicts = [tuple(row.values()) for row in _per_hour(load_log.hour_verdicts(decoded))]
+        verdicts = _verdicts(decoded)
         verdicts += [(hour, 0, reason) for hour, reason in (missing | unreadable).items()]
         failed = [hour for hour, _, error in verdicts if error]
         events = decoded.where(decode.is_valid() & ~F.col("archive_hour").isin(failed))
