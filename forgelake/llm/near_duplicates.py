@@ -4,8 +4,8 @@ Documents that agree in a band share a *bucket*. Pairs are never listed. Instead
 *tiles* of bounded size, in each of which a union-find forest verifies only what is not connected yet:
 
 1. Documents with equal sets are linked to the first of them, which stands for all.
-2. Every document meets its *home*: of those it shares a bucket with, the one whose buckets are fullest. That is the
-   centre of its group, so this connects most groups, over however many tiles they are spread.
+2. Every document meets its *home*: of those in its fullest bucket, the one whose buckets are fullest overall. That is
+   the centre of its group, so this connects most groups, over however many tiles they are spread.
 3. Where a bucket still holds several components, they meet in further tiles. A crowded bucket, such as one around a
    common passage, is first replaced by finer buckets under a prefix filter, which loses no link.
 4. The trees of all tiles are merged by distributed connected components.
@@ -115,10 +115,7 @@ class NearDuplicates:
         sizes = scratch.table(placed.groupBy("bucket").count().where(F.col("count") > 1))
         centrality = F.sum("count").over(Window.partitionBy("doc_id"))
         members = scratch.table(placed.join(broadcast_if_small(sizes), "bucket").withColumn("centrality", centrality))
-        leaders = scratch.table(members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("leader")))
-        led = members.join(broadcast_if_small(leaders), "bucket").groupBy("doc_id")
-        homes = led.agg(F.max("leader")["doc_id"].alias("home"), F.max("weight").alias("weight"))
-        blocks = self._blocks(homes, scratch)
+        blocks = self._blocks(_homes(members, scratch), scratch)
         sets = scratch.table(self._sets(texts.join(broadcast_if_small(blocks.select("doc_id")), "doc_id", "left_semi")))
 
         with_home = F.explode(F.array("doc_id", "home")).alias("doc_id")
@@ -218,6 +215,15 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _homes(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per document, its ``weight`` and ``home``. One bucket is looked up, however many the document is in."""
+    leader = F.max(F.struct("centrality", "doc_id"))["doc_id"]
+    leaders = scratch.table(members.groupBy("bucket").agg(leader.alias("home")))
+    fullest = F.max(F.struct("count", "bucket"))["bucket"]
+    documents = members.groupBy("doc_id").agg(fullest.alias("bucket"), F.max("weight").alias("weight"))
+    return documents.join(broadcast_if_small(leaders), "bucket").drop("bucket")
+
+
 def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets that span several components and several blocks.
 

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from forgelake.llm import frames, queries
 from forgelake.llm.arrays import GOLDEN_GAMMA, mix, offsets_of
-from forgelake.llm.near_duplicates import NearDuplicates
+from forgelake.llm.near_duplicates import NearDuplicates, _homes
 from forgelake.llm.superminhash import FRACTION_BITS, NO_BID, band_keys, shingle_sets, signatures
 from forgelake.llm.union_find import unite_similar
 from forgelake.sources.scratch import Scratch
@@ -137,6 +137,17 @@ def test_work_around_a_common_passage_and_a_large_group_stays_linear(spark, monk
     assert sum(seats) < 3 * len(texts) and max(seats) < 200
 
 
+def test_a_home_is_the_most_central_member_of_the_fullest_bucket(spark):
+    buckets, centrality = [[1, 2, 3], [4, 5], [2, 4], [6, 7]], {1: 3, 2: 5, 3: 3, 4: 4, 5: 2, 6: 2, 7: 2}
+    members = [
+        (bucket, doc_id, 1, len(ids), centrality[doc_id]) for bucket, ids in enumerate(buckets) for doc_id in ids
+    ]
+    schema = "bucket long, doc_id long, weight long, count long, centrality long"
+    with Scratch(spark) as scratch:
+        homes = rows(_homes(spark.createDataFrame(members, schema), scratch), "doc_id", "home")
+    assert homes == [(1, 2), (2, 2), (3, 2), (4, 2), (5, 4), (6, 7), (7, 7)]
+
+
 def test_all_components_of_a_bucket_share_a_tile_and_none_is_seated_twice(spark):
     dice = random.Random(3)
     component = {doc_id: 0 if doc_id < 300 else doc_id for doc_id in range(500)}
