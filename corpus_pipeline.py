@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop the documents that hold an item of the ``benchmark`` table, or a passage of one. Null and empty texts stay."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -3,11 +3,14 @@
 An item that may differ by k words is split into k + 1 pieces, so any occurrence holds at least one piece
 unchanged. Only the surroundings of such exact hits are verified, with the bit-parallel edit distance of Myers,
 "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999). No occurrence within the budget is missed.
+
+A part of an item leaks it too. So all overlapping passages of a fixed number of words are indexed as well, and a
+verbatim one counts however much of its item is missing.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,7 @@ def find_contamination(
     min_words: int = 5,
     chars_per_pass: int = 32_000_000,
     column: str = "matches",
+    passage_words: int = 13,
 ) -> DataFrame:
     """Add a ``column`` that lists the benchmark ``items`` (``item_id``, ``text``) found in each document's ``text``.
 
@@ -43,6 +47,9 @@ def find_contamination(
     have to be replaced, inserted or deleted. Its closest occurrence, the earliest on a tie, is listed with that
     ``distance`` and its ``start`` and ``end`` in code points.
 
+    Failing that, an item is found where ``passage_words`` or more of its words stand in a row unchanged. The closest
+    such quote is listed; its ``distance`` is that to the whole item, so it counts the words that the quote lacks.
+
     The items are indexed and broadcast, and the documents are not shuffled. A benchmark with more than
     ``chars_per_pass`` characters is split, and takes one pass over the documents per part.
 
@@ -50,14 +57,14 @@ def find_contamination(
     and are not looked for. Repeated items count once, and an item's id may be null. Every document row is judged
     on its own and stays; without items its list is empty.
     """
-    if not 0 <= error_percent < 100 or min_words < 1:
-        raise ValueError("error_percent must be from 0 to 99, and min_words positive")
+    if not 0 <= error_percent < 100 or min_words < 1 or passage_words < 1:
+        raise ValueError("error_percent must be from 0 to 99, and min_words and passage_words positive")
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.isnotnull("text")).distinct()
     passes = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / chars_per_pass))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     searched, state = documents.withColumn(column, F.array().cast(MATCHES)), IterationState()
     for number in range(passes):
-        index = PieceIndex(items.where(part == number).toArrow(), error_percent, min_words)
+        index = PieceIndex(items.where(part == number).toArrow(), error_percent, min_words, passage_words)
         searched = state.save(searched) if number else searched
         searched = searched.withColumn(column, F.sort_array(F.concat(column, _search(documents.sparkSession, index))))
     return searched
@@ -70,9 +77,9 @@ def decontaminate(documents: DataFrame, items: DataFrame, **options: int) -> Dat
 
 
 class PieceIndex:
-    """The words of some benchmark items, and their pieces sorted by hash."""
+    """The words of some benchmark items, and their pieces and passages sorted by hash."""
 
-    def __init__(self, items: pa.Table, error_percent: int, min_words: int):
+    def __init__(self, items: pa.Table, error_percent: int, min_words: int, passage_words: int = 13):
         texts = items["text"].combine_chunks()
         parts = [split_words(texts[rows], verbatim=False) for rows in slices(texts)]
         self._ids = items["item_id"].to_pylist()
@@ -91,22 +98,49 @@ class PieceIndex:
             longer = lengths > known
             keys[longer] = extend_hashes(keys[longer], self._words[firsts[longer] + known])
         order = np.argsort(keys)
-        self._keys, self._owners, self._starts = keys[order], owners[order], starts[order]
-        self._sieve = np.zeros(1 << min(_SIEVE_BITS, len(keys).bit_length() + 6), bool)
-        self._sieve[self._sieve_slots(keys)] = True
+        self._pieces, self._owners, self._starts = _SortedKeys(keys[order]), owners[order], starts[order]
+
+        self._passage_words = passage_words
+        self._passages, self._passage_owners = self._index_passages(min_words)
 
     def search(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, verbatim=False)
         found = [{} for _ in range(len(texts))]
-        for row, item, first, last in self._windows(words):
+        self._verify(words, self._windows(words), self._budgets, found)
+        partial = [(row, item, *span) for row, item, *span in self._quotes(words) if item not in found[row]]
+        self._verify(words, partial, self._sizes - self._passage_words, found)
+        return pa.array([list(matches.values()) for matches in found], _ARROW_MATCHES)
+
+    def _index_passages(self, min_words: int) -> tuple["_SortedKeys", np.ndarray]:
+        """The hashes of each item's distinct passages, and their items."""
+        counts = np.where(self._sizes >= max(min_words, self._passage_words), self._sizes - self._passage_words + 1, 0)
+        keys = _gram_hashes(self._words, self._passage_words)[ranges(self._offsets[:-1], counts)]
+        order = np.argsort(keys, kind="stable")
+        keys, owners = keys[order], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
+        is_new = np.ones(len(keys), bool)
+        is_new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+        return _SortedKeys(keys[is_new]), owners[is_new]
+
+    def _verify(self, words: Words, windows: Iterable[Sequence[int]], budgets: np.ndarray, found: list[dict]) -> None:
+        """Note in ``found``, per text and item, the closest occurrence in the windows that is within its budget."""
+        for row, item, first, last in windows:
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
             window = words.hashes[first:last].tolist()
             distance, end = closest_end(pattern, window)
-            if distance <= self._budgets[item] and (item not in found[row] or distance < found[row][item][1]):
+            if distance <= budgets[item] and (item not in found[row] or distance < found[row][item][1]):
                 _, length = closest_end(pattern[::-1], window[:end][::-1])
                 span = int(words.starts[first + end - length]), int(words.ends[first + end - 1])
                 found[row][item] = (self._ids[item], distance, *span)
-        return pa.array([list(matches.values()) for matches in found], _ARROW_MATCHES)
+
+    def _quotes(self, words: Words) -> list[list[int]]:
+        """Text, item and word range of every chain of an item's passages that start one word after another."""
+        positions, passages = self._passages.find(_gram_hashes(words.hashes, self._passage_words))
+        rows, items = np.searchsorted(words.offsets, positions, side="right") - 1, self._passage_owners[passages]
+        hits = np.column_stack([rows, items, positions])[np.lexsort((positions, items, rows))]
+        hits = hits[hits[:, 2] + self._passage_words <= words.offsets[hits[:, 0] + 1]]
+        is_edge = np.ones(len(hits) + 1, bool)
+        is_edge[1:-1] = (np.diff(hits, axis=0) != (0, 0, 1)).any(axis=1)
+        return np.column_stack([hits[is_edge[:-1]], hits[is_edge[1:], 2] + self._passage_words]).tolist()
 
     def _windows(self, words: Words) -> Iterator[list[int]]:
         """Text, item and word range wherever an occurrence could lie. Overlapping ranges are merged."""
@@ -132,13 +166,27 @@ class PieceIndex:
         grams = hashes
         for length in range(1, max(self._key_lengths, default=0) + 1):
             if length in self._key_lengths:
-                likely = np.flatnonzero(self._sieve[self._sieve_slots(grams)])
-                low, high = (np.searchsorted(self._keys, grams[likely], side=side) for side in ("left", "right"))
-                positions.append(np.repeat(likely, high - low))
-                pieces.append(ranges(low, high - low))
+                places, numbers = self._pieces.find(grams)
+                positions.append(places)
+                pieces.append(numbers)
             grams = extend_hashes(grams[:-1], hashes[length:])
         return np.concatenate(positions), np.concatenate(pieces)
 
+
+class _SortedKeys:
+    """Sorted hashes, behind a sieve that spares most absent ones the binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = keys
+        self._sieve = np.zeros(1 << min(_SIEVE_BITS, len(keys).bit_length() + 6), bool)
+        self._sieve[self._sieve_slots(keys)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every pair of a hash and an equal key, the position of the one and of the other."""
+        likely = np.flatnonzero(self._sieve[self._sieve_slots(hashes)])
+        low, high = (np.searchsorted(self._keys, hashes[likely], side=side) for side in ("left", "right"))
+        return np.repeat(likely, high - low), ranges(low, high - low)
+
     def _sieve_slots(self, keys: np.ndarray) -> np.ndarray:
         return keys.view(np.int64) & (len(self._sieve) - 1)
 
@@ -170,6 +218,14 @@ def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best, best_end
 
 
+def _gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every ``length`` consecutive words."""
+    grams = hashes
+    for known in range(1, length):
+        grams = extend_hashes(grams[:-1], hashes[known:])
+    return grams
+
+
 def _search(spark: SparkSession, index: PieceIndex) -> Column:
     shared = spark.sparkContext.broadcast(index)
     return map_texts(spark, lambda texts: shared.value.search(texts), MATCHES)

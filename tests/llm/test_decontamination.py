@@ -2,6 +2,7 @@
 
 import json
 import random
+from difflib import SequenceMatcher
 
 import pyarrow as pa
 import pytest
@@ -38,7 +39,7 @@ def test_bit_vectors_give_the_least_edit_distance(pattern, text):
 
 
 @pytest.mark.parametrize("error_percent", [0, 20, 45])
-def test_exactly_the_occurrences_within_the_budget_are_found(error_percent):
+def test_exactly_the_occurrences_within_the_budget_and_the_long_passages_are_found(error_percent):
     dice = random.Random(error_percent)
     items = [dice.choices("abcd", k=dice.randint(3, 30)) for _ in range(25)]
     texts = []
@@ -54,12 +55,28 @@ def test_exactly_the_occurrences_within_the_budget_are_found(error_percent):
     for text, matches in zip(texts, index.search(pa.array(map(" ".join, texts))).to_pylist(), strict=True):
         closest = {key: min(distances_by_end(item, text)) for key, item in enumerate(items) if len(item) >= 5}
         expected = {key: least for key, least in closest.items() if 100 * least <= error_percent * len(items[key])}
+        for key, item in enumerate(items):
+            if (shared := SequenceMatcher(None, item, text, autojunk=False).find_longest_match().size) >= 13:
+                expected.setdefault(key, len(item) - shared)
         assert {match["item_id"]: match["distance"] for match in matches} == expected
         for match in matches:
             span = " ".join(text)[match["start"] : match["end"]].split()
             assert distances_by_end(items[match["item_id"]], span)[-1] == match["distance"]
 
 
+def test_any_thirteen_words_in_a_row_count_for_each_item_that_has_them():
+    item = prose(random.Random(2), 60).split()
+    items = pa.table({"item_id": [1, 2], "text": [" ".join(item), " ".join(item[20:])]})
+    index = PieceIndex(items, error_percent=20, min_words=5)
+    quotes = [" ".join(item[start : start + 13]) for start in range(48)]
+    found = index.search(pa.array(f"so: {quote.upper()}, no" for quote in quotes)).to_pylist()
+    for start, (quote, matches) in enumerate(zip(quotes, found, strict=True)):
+        expected = [(1, 47, 4, 4 + len(quote)), (2, 27, 4, 4 + len(quote))]
+        assert [tuple(match.values()) for match in matches] == expected[: 1 + (start >= 20)]
+    too_short = [" ".join(item[start : start + 12]) for start in range(0, 60, 12)]
+    assert index.search(pa.array(too_short)).to_pylist() == [[]] * 5
+
+
 def test_the_query_finds_every_quoted_item_and_few_others(spark, corpus, database):
     quoted = "SELECT doc_id, item_id FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)"
     expected = set(database.sql(quoted).fetchall())
