@@ -22,6 +22,7 @@ PATTERNS = {
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
+MIXED_LETTERS = string.ascii_letters + "+/"
 RANDOM_KEY = "q7Zp2LxV9sKd4TmB8wRy1NcF6hJg3EuA"
 
 
@@ -84,6 +85,15 @@ def test_incremental_counts_give_the_entropy_of_the_best_window(spark):
     assert column(entropies, "bits", by="doc_id") == pytest.approx([highest_entropy(run, 8) for run in runs], abs=1e-9)
 
 
+@pytest.mark.parametrize("letters", ["abcdef", "ABCDEF", string.ascii_lowercase, string.ascii_uppercase, MIXED_LETTERS])
+def test_nearly_all_random_keys_of_each_alphabet_are_found_without_a_pattern(spark, letters):
+    dice, lengths, count = random.Random(3), (24, 32, 40), 300
+    # The keys are made up for the test.
+    keys = ["".join(dice.choices(letters + string.digits, k=length)) for length in lengths for _ in range(count)]
+    found = Counter(len(key) for key, spans in zip(keys, scanned(spark, keys, patterns=()), strict=True) if spans)
+    assert min(found[length] for length in lengths) >= 0.93 * count
+
+
 def test_the_allow_list_suppresses_lookalikes_but_never_a_pattern(spark):
     lookalikes = [
         "7c9e6679-7425-40de-b44b-e07fc1f90a83",
