@@ -6,7 +6,10 @@ interval, of which the earliest member stays.
 
 A repeated run that is long enough is exactly covered by its *tight* runs: the shortest long-enough ones that start
 or end at each of its lines. So only their intervals are needed, the suffixes are sorted just as deep as the longest
-of them, and merging the later copies gives the maximal runs. Only built-in functions are used.
+of them, and merging the later copies gives the maximal runs.
+
+A line too short to be such a run may repeat by chance, unless many documents hold it. Then it is boilerplate, and its
+later copies go as well. Only built-in functions are used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,9 +25,13 @@ _LINE_CONTENT = ["hash", "checksum", "chars"]
 _LAST_ID = (1 << 63) - 1
 
 
-def remove_repeated_lines(documents: DataFrame, min_chars: int = 32, column: str = "removed_runs") -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, min_chars: int = 32, column: str = "removed_runs", min_documents: int = 20
+) -> DataFrame:
     """Delete from each ``text`` every run of lines that occurred before and has at least ``min_chars`` characters.
 
+    A shorter line that occurred before goes too, if it is not blank and at least ``min_documents`` documents hold it.
+
     Lines end at line feeds, count with one, and are compared exactly. "Before" means in a document with a smaller
     ``doc_id``, or starting further up in the same one, so the first occurrence of every line stays. ``column`` lists
     the deleted maximal runs by their ``start`` line from 0 and their ``length``.
@@ -33,13 +40,15 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 32, column: str
     texts with one id are ordered by their hashes, and identical rows are one document and get the same result.
     An empty table stays empty.
     """
-    if min_chars < 1:
-        raise ValueError("min_chars must be positive")
+    if min_chars < 1 or min_documents < 1:
+        raise ValueError("min_chars and min_documents must be positive")
     with Scratch(documents.sparkSession) as scratch:
-        suffixes = scratch.table(_suffixes(_repeated_lines(documents, scratch), min_chars))
+        suffixes = scratch.table(_suffixes(_repeated_lines(documents, min_chars, scratch), min_chars))
+        boilerplate = _later_boilerplate(suffixes.where(F.col("is_short")), min_documents, scratch)
         depth = suffixes.agg(F.max(F.array_size("ahead"))).first()[0] or 0
-        suffixes = sort_suffixes(suffixes, _SEQUENCE, "line", depth, scratch)
-        deleted = _later_copies(suffixes, scratch).groupBy(_DOCUMENT).agg(F.collect_set("line").alias("lines"))
+        suffixes = sort_suffixes(suffixes.drop("is_short"), _SEQUENCE, "line", depth, scratch)
+        copies = _later_copies(suffixes, scratch).unionByName(boilerplate)
+        deleted = copies.groupBy(_DOCUMENT).agg(F.collect_set("line").alias("lines"))
         deleted = materialize(deleted.withColumn("lines", F.sort_array("lines")))
 
     work = unused_name(documents)
@@ -51,10 +60,10 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 32, column: str
     return documents.join(deleted, same_document, "left").withColumns({"text": text, column: runs}).drop(work)
 
 
-def deduplicate_lines(documents: DataFrame, min_chars: int = 32) -> DataFrame:
+def deduplicate_lines(documents: DataFrame, min_chars: int = 32, min_documents: int = 20) -> DataFrame:
     """The documents after ``remove_repeated_lines``, except those of which it leaves nothing but white space."""
     runs = unused_name(documents)
-    shortened = remove_repeated_lines(documents, min_chars, runs)
+    shortened = remove_repeated_lines(documents, min_chars, runs, min_documents)
     return shortened.where((F.size(runs) == 0) | F.col("text").rlike(r"\S")).drop(runs)
 
 
@@ -62,8 +71,12 @@ def _document_key() -> dict[str, Column]:
     return {"document": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), "version": F.xxhash64("text")}
 
 
-def _repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
-    """The place, ``chars`` and id, as ``rank``, of each line that is not unique. No text is shuffled."""
+def _repeated_lines(documents: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
+    """The place, ``chars`` and id, as ``rank``, of each line that is not unique. No text is shuffled.
+
+    A line ``is_short`` if it is not blank, but too short to be a run by itself.
+    """
+    chars = F.length("content") + 1
     texts = documents.select(*(key.alias(name) for name, key in _document_key().items()), "text")
     lines = scratch.table(
         texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "content")).select(
@@ -71,7 +84,8 @@ def _repeated_lines(documents: DataFrame, scratch: Scratch) -> DataFrame:
             "line",
             F.xxhash64("content").alias("hash"),
             F.hash("content").alias("checksum"),
-            (F.length("content") + 1).alias("chars"),
+            chars.alias("chars"),
+            ((chars < min_chars) & F.col("content").rlike(r"(?U)\S")).alias("is_short"),
         )
     )
     repeated = lines.groupBy(_LINE_CONTENT).count().where(F.col("count") > 1).drop("count")
@@ -96,10 +110,19 @@ def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
         .withColumn("end", F.sum("chars").over(sequence.orderBy("line")))
         .withColumn("start", F.col("end") - F.col("chars"))
         .withColumns({"shortest": F.when(is_long_enough, shortest), "ahead": F.when(is_long_enough, ahead)})
-        .select(*_SEQUENCE, "line", "rank", "shortest", "ahead")
+        .select(*_SEQUENCE, "line", "rank", "is_short", "shortest", "ahead")
     )
 
 
+def _later_boilerplate(lines: DataFrame, min_documents: int, scratch: Scratch) -> DataFrame:
+    """The place of every copy but the first of each line that at least ``min_documents`` documents hold."""
+    place = F.struct(*_DOCUMENT, "line")
+    holders = lines.groupBy("rank", *_DOCUMENT).agg(F.min("line").alias("line"))
+    counted = holders.groupBy("rank").agg(F.min(place).alias("first"), F.count("*").alias("holders"))
+    originals = scratch.table(counted.where(F.col("holders") >= min_documents).drop("holders"))
+    return lines.join(broadcast_if_small(originals), "rank").where(place != F.col("first")).select(*_DOCUMENT, "line")
+
+
 def _later_copies(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """The place of every line of a tight run whose interval has an earlier member."""
     suffixes = suffixes.where(F.isnotnull("ahead"))

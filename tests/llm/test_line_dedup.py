@@ -1,7 +1,7 @@
 """The suffix array against sorting, and deleted runs against a comparison of all runs. The texts are made up."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
@@ -18,13 +18,16 @@ from tests.samples import rows
 LONG_LINE = "A line that is long enough to count by itself."
 
 
-def brute_force(records, min_chars):
-    """Per id, the remaining text and the deleted runs: from every line, the longest run that occurred before."""
+def brute_force(records, min_chars, min_documents=20):
+    """Per id, the remaining text and the deleted runs: boilerplate, and from every line the longest earlier run."""
+    holders = Counter(line for _, text in records for line in set(text.split("\n")))
     earlier, result = defaultdict(list), {}
     for key, text in sorted(records):
         lines, deleted = text.split("\n"), set()
         for start, line in enumerate(lines):
             rest = lines[start:]
+            if earlier[line] and line.strip() and holders[line] >= min_documents:
+                deleted.add(start)
             for other in earlier[line]:
                 common = next(n for n in range(len(rest), 0, -1) if rest[:n] == other[:n])
                 if sum(len(shared) + 1 for shared in rest[:common]) >= min_chars:
@@ -61,14 +64,24 @@ def test_the_query_deletes_what_a_full_comparison_deletes(spark, corpus, databas
     assert not runs_python(result)
 
 
-@pytest.mark.parametrize("min_chars", [1, 14])
-def test_runs_of_short_and_long_lines_are_maximal(spark, as_if_huge, monkeypatch, min_chars):
+# No line is in 100 documents, so in those cases the runs alone decide.
+@pytest.mark.parametrize(("min_chars", "min_documents"), [(1, 100), (14, 100), (14, 20)])
+def test_runs_of_short_and_long_lines_are_maximal(spark, as_if_huge, monkeypatch, min_chars, min_documents):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
     dice = random.Random(min_chars)
     lines = ["", "a", "a", "a", "bé", "bé", "a\r", "seven..", "a line of its own"]
     records = [(key, "\n".join(dice.choices([*lines, f"only {key}"], k=dice.randint(1, 25)))) for key in range(-5, 70)]
-    result = remove_repeated_lines(documents(spark, records[::-1]), min_chars).toArrow().to_pylist()
-    assert {row["doc_id"]: (row["text"], row["removed_runs"]) for row in result} == brute_force(records, min_chars)
+    result = remove_repeated_lines(documents(spark, records[::-1]), min_chars, min_documents=min_documents)
+    found = {row["doc_id"]: (row["text"], row["removed_runs"]) for row in result.toArrow().to_pylist()}
+    assert found == brute_force(records, min_chars, min_documents)
+
+
+def test_a_lone_short_line_goes_once_twenty_documents_hold_it(spark):
+    footed = [(key, f"top {key}\n \nend {key}\nAll rights reserved.") for key in range(20)]
+    rarer = [(key, f"Yes.\nonly {key}\nYes.") for key in [*range(20, 39), 38]]
+    shortened = [(key, text.removesuffix("\nAll rights reserved.")) for key, text in footed[1:]]
+    remaining = deduplicate_lines(documents(spark, rarer + footed[::-1]))
+    assert rows(remaining) == rows(documents(spark, [footed[0], *shortened, *rarer]))
 
 
 def test_odd_rows_have_defined_results(spark):
