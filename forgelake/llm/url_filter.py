@@ -2,7 +2,12 @@
 
 Trust flows along links from the hosts that the rules allow (Gyöngyi et al., "Combating Web Spam with TrustRank",
 2004). Distrust flows against links from the hosts that they block (Krishnan and Raj, "Web Spam Detection with
-Anti-Trust Rank", 2006). Only built-in functions are used.
+Anti-Trust Rank", 2006).
+
+Both are split among a host's neighbours, so each member of a large link farm gets next to no distrust from its hub.
+The same steps therefore also carry two scores that the receiver averages instead: a host's *exposure*, how far its
+links lead to blocked hosts, and its *endorsement*, how far the links to it come from allowed ones. Only built-in
+functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +36,9 @@ def filter_urls(
     ``distrust``. A rule fits its host and all subdomains where the path starts with its own. The longest rule
     wins, and of equally long ones a blocking one. A page that no rule fits is blocked if its host's distrust
     exceeds its trust by ``threshold``. A host is seeded with the shares of its pages that rules allow and block,
-    so that scores do not shrink as the crawl grows: a wholly blocked host brings in a distrust of 1.
+    so that scores do not shrink as the crawl grows: a wholly blocked host brings in a distrust of 1. The page is
+    also blocked if its host's exposure exceeds both its endorsement and its trust by ``threshold``. A host that links
+    only to a wholly blocked one has an exposure of ``damping``, however many others do the same.
 
     A url that is null or lacks ``://`` has an empty host and path, and is allowed. Null or empty html has no
     links, and html of any length is read whole. Repeated pages and null ids are judged like any other row. A rule
@@ -52,11 +59,12 @@ def filter_urls(
             for verdict, score in ((ALLOW, "trust"), (BLOCK, "distrust"))
         ]
         seeds = hot_hosts.join(places, host_rules).groupBy("host").agg(*shares)
-        links = _hyperlinks(located.where(named)).unionByName(_domain_links(hosts))
-        standing = propagate_standing(links, seeds, damping, iterations)
+        links = _hyperlinks(located.where(named))
+        standing = propagate_standing(links, seeds, damping, iterations, implied=_domain_links(hosts))
         known = materialize(standing.join(hosts, "host", "left_semi").join(host_rules, "host", "full"))
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
-    by_standing = F.when(distrust - trust > threshold, BLOCK).otherwise(ALLOW)
+    net_exposure = F.zeroifnull("exposure") - F.greatest("endorsement", trust)
+    by_standing = F.when(F.greatest(distrust - trust, net_exposure) > threshold, BLOCK).otherwise(ALLOW)
     return hot_hosts.join(places, known, "left").select(
         "page_id",
         "host",
@@ -68,18 +76,29 @@ def filter_urls(
     )
 
 
-def propagate_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+def propagate_standing(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20, implied: DataFrame | None = None
+) -> DataFrame:
     """Spread the ``trust`` and ``distrust`` of each seed ``host`` over ``links`` from ``source`` to ``target``.
 
     Both are personalised PageRanks, computed in the same steps. Repeated links count once. A host with no link
     to pass a score on keeps it, so the totals stay those of the seeds. Hosts that nothing reaches have no row.
+
+    A host's ``exposure`` is ``damping`` times the mean, over the hosts that it links to, of their exposure or their
+    seeded distrust, whichever is larger. Its ``endorsement`` is the same for trust, over the hosts that link to it.
+    ``implied`` links, which no page holds, carry only trust and distrust.
     """
     spark = links.sparkSession
     node, part = ["trusting", "host"], damping * F.col("score") / F.col("ways")
+    part_of_mean = damping * F.greatest("mean", "seed") / F.col("senders")
+    links = links.select("source", "target", F.lit(True).alias("real"))
+    if implied is not None:
+        links = links.unionByName(implied.select("source", "target", F.lit(False).alias("real")))
     with Scratch(spark) as scratch:
         both = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust").alias("trusting", "score")
-        scores = start = scratch.table(seeds.select("host", both).where(F.col("score") > 0))
-        restart = start.withColumn("score", (1 - damping) * F.col("score"))
+        start = scratch.table(seeds.select("host", both).where(F.col("score") > 0))
+        scores = start.withColumns({"mean": F.lit(0.0), "seed": F.col("score")})
+        restart = scores.withColumn("score", (1 - damping) * F.col("score"))
         moves = scratch.table(_moves(links, start.select(node), scratch))
         hubs = HotKeys.find(moves, node)
         # The links are partitioned and sorted once, so that a step shuffles only scores and combined messages.
@@ -88,13 +107,16 @@ def propagate_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85
         try:
             for step in range(1, iterations + 1):
                 senders = moves.join(hubs.replicate(scores), hubs.join_columns)
-                passed = senders.select("trusting", F.col("receiver").alias("host"), part.alias("score"))
-                scores = passed.unionByName(restart).groupBy(node).agg(F.sum("score").alias("score"))
+                parts = part.alias("score"), part_of_mean.alias("mean"), F.lit(0.0).alias("seed")
+                passed = senders.select("trusting", F.col("receiver").alias("host"), *parts)
+                sums = (F.sum(name).alias(name) for name in ("score", "mean", "seed"))
+                scores = passed.unionByName(restart).groupBy(node).agg(*sums)
                 if step % STEPS_BETWEEN_SAVES == 0:
                     scores = scratch.table(scores)
             totals = [
-                F.round(F.sum(F.when(side, F.col("score")).otherwise(0.0)), 12).alias(name)
-                for side, name in ((F.col("trusting"), "trust"), (~F.col("trusting"), "distrust"))
+                F.round(F.sum(F.when(side, F.zeroifnull(value)).otherwise(0.0)), 12).alias(name)
+                for value, names in (("score", ("trust", "distrust")), ("mean", ("endorsement", "exposure")))
+                for side, name in zip((F.col("trusting"), ~F.col("trusting")), names, strict=True)
             ]
             return materialize(scores.groupBy("host").agg(*totals))
         finally:
@@ -102,15 +124,24 @@ def propagate_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85
 
 
 def _moves(links: DataFrame, seeded: DataFrame, scratch: Scratch) -> DataFrame:
-    """Where each ``host`` passes trust or distrust: to each ``receiver`` one of ``ways`` equal parts."""
+    """Where each ``host`` passes trust or distrust: to each ``receiver`` one of ``ways`` equal parts.
+
+    Over a ``real`` link, the host is one of the receiver's so many ``senders``; otherwise that number is null.
+    """
     node = seeded.columns
     directions = F.stack(F.lit(2), F.lit(True), "source", "target", F.lit(False), "target", "source")
-    distinct = links.select("source", "target").where(F.col("source") != F.col("target")).distinct()
-    steps = scratch.table(distinct.select(directions.alias(*node, "receiver")))
-    degrees = scratch.table(steps.groupBy(node).agg(F.count("*").alias("ways")))
+    between_hosts = links.where(F.col("source") != F.col("target"))
+    distinct = between_hosts.groupBy("source", "target").agg(F.bool_or("real").alias("real"))
+    steps = scratch.table(distinct.select(directions.alias(*node, "receiver"), "real"))
+    degrees = scratch.table(steps.groupBy(node).agg(F.count("*").alias("ways"), F.count_if("real").alias("senders")))
     reached = seeded.unionByName(degrees.select((~F.col("trusting")).alias("trusting"), "host")).distinct()
     dead_ends = reached.join(degrees, node, "left_anti").withColumns({"receiver": F.col("host"), "ways": F.lit(1)})
-    return lookup_join(steps, degrees, node).unionByName(dead_ends)
+    # A host receives one score over the links along which it passes on the other.
+    receivers = degrees.select((~F.col("trusting")).alias("trusting"), F.col("host").alias("receiver"), "senders")
+    outgoing = scratch.table(lookup_join(steps, degrees.drop("senders"), node))
+    moves = lookup_join(outgoing, receivers, ["trusting", "receiver"])
+    moves = moves.withColumn("senders", F.when(F.col("real"), F.col("senders"))).drop("real")
+    return moves.unionByName(dead_ends, allowMissingColumns=True)
 
 
 def _hyperlinks(pages: DataFrame) -> DataFrame:

@@ -59,6 +59,24 @@ def test_linking_to_a_blocked_host_blocks_unless_trusted_hosts_link_back(spark):
     assert rows(verdicts, "page_id", "verdict") == [(1, BLOCK), (2, ALLOW), (3, BLOCK), (4, ALLOW), (5, ALLOW)]
 
 
+def test_a_link_farm_of_any_size_is_blocked_but_not_its_bystanders(spark):
+    def linking(*hosts):
+        return "".join(f'<a href="//{host}/">' for host in hosts)
+
+    farms = {f"www.hub{size}.test": [f"www.farm{size}-{n}.test" for n in range(size)] for size in (4, 300)}
+    blocked = {host: linking(hub) for hub, hosts in farms.items() for host in hosts}
+    blocked |= {"www.hub4.test": "", "www.hub300.test": linking(*farms["www.hub300.test"])}
+    allowed = {
+        "good.test": linking("critic.test", *(f"friend{n}.test" for n in range(300))),
+        "critic.test": linking("www.hub300.test"),
+        "directory.test": linking("www.hub300.test", *(f"entry{n}.test" for n in range(20))),
+        "neighbour.hub300.test": "",
+    }
+    pages = [(n, f"http://{host}/", html) for n, (host, html) in enumerate((blocked | allowed).items())]
+    verdicts = judged(spark, pages, [("good.test", "/", ALLOW), *((hub, "/", BLOCK) for hub in farms)])
+    assert dict(rows(verdicts, "host", "verdict")) == dict.fromkeys(blocked, BLOCK) | dict.fromkeys(allowed, ALLOW)
+
+
 def test_standing_is_the_personalised_pagerank_in_both_directions(spark, as_if_huge):
     dice, size, steps = random.Random(1), 30, 6
     links = [(int(25 * dice.random() ** 2), dice.randrange(25)) for _ in range(45)]
@@ -75,7 +93,16 @@ def test_standing_is_the_personalised_pagerank_in_both_directions(spark, as_if_h
             scores = 0.15 * start + 0.85 * scores @ (moves / moves.sum(axis=1, keepdims=True))
         return scores
 
-    found = np.zeros((size, 2))
+    def averaged(edges, start):
+        senders = np.zeros((size, size))
+        for source, target in edges:
+            senders[source, target] = source != target
+        means = np.zeros(size)
+        for _ in range(steps):
+            means = 0.85 * np.maximum(means, start) @ (senders / np.maximum(senders.sum(axis=0), 1))
+        return means
+
+    found = np.zeros((size, 4))
     link_table = literal_table(spark, links, "source int, target int")
     seed_rows = zip(range(size), *seeds.T, strict=True)
     seed_table = literal_table(spark, seed_rows, "host int, trust double, distrust double")
@@ -83,6 +110,8 @@ def test_standing_is_the_personalised_pagerank_in_both_directions(spark, as_if_h
         found[host] = scores
     assert found[:, 0] == pytest.approx(pagerank(links, seeds[:, 0]), abs=1e-10)
     assert found[:, 1] == pytest.approx(pagerank([link[::-1] for link in links], seeds[:, 1]), abs=1e-10)
+    assert found[:, 2] == pytest.approx(averaged(links, seeds[:, 0]), abs=1e-10)
+    assert found[:, 3] == pytest.approx(averaged([link[::-1] for link in links], seeds[:, 1]), abs=1e-10)
 
 
 def test_no_pages_give_no_rows_and_no_rules_block_nothing(spark):
