@@ -47,7 +47,17 @@ def cut_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(values)])
 
 
-def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def joined_bytes(strings: pa.Array) -> np.ndarray:
+    """The bytes of strings without nulls, one after another, without copying them."""
+    if not len(strings):
+        return np.empty(0, np.uint8)
+    wide = strings.cast(pa.large_binary())
+    _, offsets, content = wide.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[wide.offset, wide.offset + len(wide)]]
+    return np.frombuffer(content or b"", np.uint8)[first:last]
+
+
+def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.sources import files
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
+RANKS_NAME = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 1
 
 
@@ -15,6 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(str(folder), f"{name}.parquet"))
 
 
-def default_tokenizer_file() -> str:
-    """The byte-level vocabulary in the local folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME).resolve().as_uri()
+def default_tokenizer_file(name: str = TOKENIZER_NAME) -> str:
+    """A vocabulary file in the local folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).resolve().as_uri()

@@ -1,5 +1,6 @@
 """DataFrame helpers that the text operators share."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -38,3 +39,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, with the value computed once however often the body or its lambdas use it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant(values: list, data_type: str) -> Column:
+    """A long list as one literal. As text it reaches the JVM in one call, and is parsed once while planning."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

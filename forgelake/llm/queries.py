@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.llm import packing
-from forgelake.llm.corpus import END_OF_DOCUMENT, default_tokenizer_file, read_table
+from forgelake.llm.byte_pairs import BytePairCodec
+from forgelake.llm.corpus import END_OF_DOCUMENT, RANKS_NAME, default_tokenizer_file, read_table
 from forgelake.llm.decontamination import find_contamination
+from forgelake.llm.filter_audit import audit_filters
+from forgelake.llm.importance import ImportanceModel
 from forgelake.llm.language_id import LanguageModel
 from forgelake.llm.line_dedup import remove_repeated_lines
 from forgelake.llm.near_duplicates import NearDuplicates
 from forgelake.llm.quality import QualityModel
 from forgelake.llm.secret_scan import PATTERNS, scan_secrets
+from forgelake.llm.text_filters import TextFilters
 from forgelake.llm.top_k import quantize, top_k_search
 from forgelake.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, filter_urls
 from forgelake.sources.literals import literal_table
@@ -25,11 +29,15 @@ URL_RULES = (
     ("net", "/fr/", BLOCK),
 )
 
+FILTER_LETTERS = {"A": "too_short", "B": "repetitive", "C": "shouting", "D": "has_symbol", "E": "is_copy"}
+
 # DuckDB statements that state the same results, or the part of them that SQL can, in a second way.
 _SQL = Path(__file__).with_name("sql")
 NEAREST_VECTORS_SQL = (_SQL / "nearest_vectors.sql").read_text()
 URL_RULINGS_SQL = (_SQL / "url_rulings.sql").read_text()
 SECRET_COUNTS_SQL = (_SQL / "secret_counts.sql").read_text()
+FILTER_INTERACTIONS_SQL = (_SQL / "filter_interactions.sql").read_text()
+IMPORTANCE_SAMPLE_SQL = (_SQL / "importance_sample.sql").read_text()
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,5 +118,32 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def byte_pair_digests(spark: SparkSession, sf_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Each document's number of byte-pair tokens, with digests of their ids and of the bytes that these decode to."""
+    codec = BytePairCodec.load(spark, ranks_file or default_tokenizer_file(RANKS_NAME))
+    return codec.round_trip(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, what each of five text filters removes in each of their 120 orders, and which labels that costs."""
+    documents = read_table(spark, sf_dir, "documents").withColumn("part", F.coalesce("source", F.lit("")))
+    marks = F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(*marks)
+    judged = TextFilters().judge(documents, keep=["part"]).join(labels, "doc_id", "left")
+    return audit_filters(judged, FILTER_LETTERS, "part", losses={"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and its rank if it is among the quarter that is drawn."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = ImportanceModel.fit(documents, read_table(spark, sf_dir, "benchmark"))
+    return model.draw(documents, percent=25, min_words=20, seed=7)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.llm.samples import corpus_database
+from tests.llm.samples import corpus_database, write_odd_corpus
 
 
 @pytest.fixture(scope="session")
@@ -11,3 +11,13 @@ def corpus(data_dir) -> str:
 @pytest.fixture(scope="session")
 def database(corpus):
     return corpus_database(corpus)
+
+
+@pytest.fixture(scope="session")
+def odd_corpus(tmp_path_factory) -> str:
+    return write_odd_corpus(tmp_path_factory.mktemp("corpus"))
+
+
+@pytest.fixture(params=["corpus", "odd_corpus"])
+def any_corpus(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +35,26 @@ def prose(dice: random.Random, count: int, **options: str) -> str:
 def corpus_database(folder: str):
     """A DuckDB connection in which the corpus tables are views."""
     database = duckdb.connect()
-    for name in ("documents", "embeddings", "pages", "benchmark", "labels"):
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{Path(folder, name)}.parquet')")
+    for path in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return database
 
 
+def write_odd_corpus(folder: Path) -> str:
+    """Documents, labels and benchmark items with nulls in every column that may have them, and many copies."""
+    dice = random.Random(1)
+    texts = [None, "", " \n", "ÉCOLE İx $5\u00a0😀 " * 9, "A B " * 150, *(prose(dice, 12 * n) for n in range(25))]
+    ids = list(range(-9, 70))
+    tables = {
+        "documents": {"doc_id": ids, "text": dice.choices(texts, k=79), "source": dice.choices([None, "", "web"], k=79)},
+        "labels": {"doc_id": ids[::2], **{name: dice.choices([0, 1, None], k=40) for name in ("quality", "toxic")}},
+        "benchmark": {"item_id": [None, 1, 1, 2], "text": [texts[8], texts[9], texts[9], None]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "Arrow"))
