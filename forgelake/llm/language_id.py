@@ -7,12 +7,15 @@ language with the fewest bits wins.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
-from typing import Self
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,35 +24,45 @@ from forgelake.llm.frames import with_fields
 from forgelake.llm.tasks import map_texts
 from forgelake.llm.words import Kind, code_points, kind_table, lower_case_table
 from forgelake.sources.literals import literal_table
+from forgelake.sources.scratch import Scratch
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
-STRETCH = 256
-"""Texts are parsed in stretches of this many symbols, side by side. A phrase ends with its stretch."""
+STRETCH, RUN_UP = 512, 64
+"""Stretches of symbols are parsed side by side, each after a run-up over the symbols before it. Neither size changes
+a result: a stretch whose run-up does not reach the state in which the one before it ends is parsed again."""
 
-# Padding, the gap between words, a to z, and then all other letters folded onto the remaining symbols.
-_PADDING, _GAP, _FIRST_LETTER, _FIRST_FOLDED, _SYMBOLS = 0, 1, 2, 28, 128
+# No phrase goes on with, or past, the first symbol. It ends every text, and stands for letters that were not learned.
+_STOP, _GAP = 0, 1
+_BETWEEN_PHRASES = 0
 _LETTER = r"\p{L}"
 _OVERSAMPLING = 2
-_SLICE_BYTES = 4 << 20
+
+# One sampled text in this many stays out of the reference, to show how unseen text of the language parses.
+_PROBE_EVERY = 5
+
+# An unlearned language is only assumed if it saves the bits of this many phrases, which a few odd words do not.
+_DOUBT_PHRASES = 6
 
 
 class SuffixAutomaton:
-    """The smallest automaton that can follow exactly the substrings of a reference (Blumer et al., 1985)."""
-
-    def __init__(self, reference: np.ndarray):
-        self.bits_per_phrase = math.log2(len(reference) + _SYMBOLS)
-        alphabet = np.unique(reference)
-        # Column 0 stands for padding, and column 1 for all symbols that the reference lacks.
-        self._columns = np.ones(_SYMBOLS, np.int32)
-        self._columns[_PADDING] = 0
-        self._columns[alphabet] = np.arange(2, len(alphabet) + 2)
-        self._width = len(alphabet) + 2
-        edges = self._build(self._columns[reference].tolist())
-        self._states = len(edges)
-        triples = [(state, *edge) for state, leaving in enumerate(edges) for edge in leaving.items()]
-        self._edges = np.array(triples, np.int32).reshape(-1, 3).T
+    """The smallest automaton that can follow exactly the substrings of a reference (Blumer et al., 1985).
+
+    Its rows of edges are slid over each other until they interlock (Tarjan and Yao, "Storing a Sparse Table", 1979),
+    so its size does not grow with the alphabet. A state is the offset of its row, and a slot is labelled with the
+    symbol that leads to it.
+    """
+
+    def __init__(self, reference: np.ndarray, alphabet_size: int):
+        self.bits_per_phrase = math.log2(len(reference) + alphabet_size)
+        from_root, *rows = self._build(reference.tolist())
+        states = np.array([_BETWEEN_PHRASES, *self._interlock(rows)], np.int32)
+        edges = [(source, *edge) for source, leaving in enumerate(rows, start=1) for edge in leaving.items()]
+        sources, symbols, targets = np.array(edges, np.int32).reshape(-1, 3).T
+        self._labels, self._targets = np.full((2, states[-1] + alphabet_size), -1, np.int32)
+        self._labels[states[sources] + symbols] = symbols
+        self._targets[states[sources] + symbols] = states[targets]
+        self._fresh = states[[from_root.get(symbol, 0) for symbol in range(alphabet_size)]]
 
     @staticmethod
     def _build(reference: list[int]) -> list[dict[int, int]]:
@@ -77,123 +90,194 @@ class SuffixAutomaton:
                     state = links[state]
         return edges
 
-    def count_phrases(self, stretches: np.ndarray) -> np.ndarray:
-        """The number of longest matches in each column of symbols. An unknown symbol is a phrase of its own."""
-        table, first_inner = self._parse_table(), self._width**2
-        states = np.full(stretches.shape[1], first_inner, np.int32)
-        phrases = np.zeros(len(states), np.int32)
-        for symbols in stretches:
-            states = table.take(states + self._columns.take(symbols))
-            phrases += states < first_inner
-        return phrases
-
-    def _parse_table(self) -> np.ndarray:
-        """The next state by state and column, with states given as the offsets of their rows.
-
-        Where the automaton has no edge, a new phrase starts with that symbol. The first rows stand for these
-        starts, one per column, so that a state's offset shows whether a phrase has just begun.
-        """
-        width = self._width
-        fresh = np.arange(width, dtype=np.int32) * width
-        fresh[0] = width * width
-        table = np.tile(fresh, (width + self._states, 1))
-        sources, columns, targets = self._edges
-        inner = sources > 0
-        table[width + sources[inner], columns[inner]] = (width + targets[inner]) * width
-        table[columns[~inner]] = table[width + targets[~inner]]
-        return table.ravel()
+    @staticmethod
+    def _interlock(rows: list[dict[int, int]]) -> list[int]:
+        """Rising offsets at which no two rows need the same slot. ``taken`` has a bit per slot from the offset on."""
+        offsets, offset, taken = [], _BETWEEN_PHRASES, 0
+        for leaving in rows:
+            needed = sum(1 << symbol for symbol in leaving)
+            offset, taken = offset + 1, taken >> 1
+            while taken & needed:
+                offset, taken = offset + 1, taken >> 1
+            taken |= needed
+            offsets.append(offset)
+        return offsets
+
+    def phrase_starts(self, stretches: np.ndarray) -> np.ndarray:
+        """Whether a longest match starts at each symbol of ``to_stretches``. An unknown one is a phrase of its own."""
+        starts, count = np.empty(stretches.shape, bool), stretches.shape[1]
+        entered = states = np.full(count, _BETWEEN_PHRASES, np.int32)
+        for row, symbols in enumerate(stretches):
+            entered = states if row == RUN_UP else entered
+            slots = states + symbols
+            np.not_equal(self._labels.take(slots), symbols, out=starts[row])
+            states = np.where(starts[row], self._fresh.take(symbols), self._targets.take(slots))
+        for number in np.flatnonzero(entered[1:] != states[:-1]) + 1:
+            while number < count and entered[number] != states[number - 1]:
+                entered[number] = states[number - 1]
+                starts[RUN_UP:, number], states[number] = self._parse(stretches[RUN_UP:, number], int(entered[number]))
+                number += 1
+        return starts[RUN_UP:].T.ravel()
+
+    def _parse(self, symbols: np.ndarray, state: int) -> tuple[list[bool], int]:
+        labels, targets, fresh, starts = self._labels.data, self._targets.data, self._fresh.data, []
+        for symbol in symbols.tolist():
+            starts.append(labels[state + symbol] != symbol)
+            state = fresh[symbol] if starts[-1] else targets[state + symbol]
+        return starts, state
+
+    def bits(self, stretches: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The cost of each text, without the stop that ends it."""
+        phrases = np.diff(np.flatnonzero(self.phrase_starts(stretches)).searchsorted(offsets)) - 1
+        return phrases * self.bits_per_phrase
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """One suffix automaton per language."""
+class Alphabet:
+    """The lower-case ``letters`` that were learned, as sorted code points. Each is a symbol, after the stop and the gap."""
 
-    automata: dict[str, SuffixAutomaton]
+    letters: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_rows: int = 320, excerpt_chars: int = 320) -> Self:
-        """Learn from the ``text`` and ``lang`` of a bounded sample.
+    def of(cls, texts: Sequence[str]) -> Self:
+        points = np.array([ord(character) for character in set().union(*texts)], np.uint32)
+        return cls(np.unique(lower_case_table()[points[kind_table()[points] >= Kind.MARK]]))
+
+    def __len__(self) -> int:
+        return _GAP + 1 + len(self.letters)
+
+    def __reduce__(self) -> tuple:
+        return Alphabet, (self.letters,)
+
+    def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts as caseless letters with single gaps between words, their offsets, and which have a letter."""
+        points, offsets = code_points(texts)
+        symbols = self._symbols[points]
+        symbols[offsets[1:] - 1] = _STOP
+        wanted = symbols != _GAP
+        wanted[1:] |= symbols[:-1] != _GAP
+        has_letter = np.maximum.reduceat(kind_table()[points], offsets[:-1]) >= Kind.LETTER
+        return symbols[wanted], offsets_of(np.add.reduceat(wanted, offsets[:-1], dtype=np.int32)), has_letter
+
+    @cached_property
+    def _symbols(self) -> np.ndarray:
+        numbers = np.full(len(kind_table()), _STOP, np.min_scalar_type(-len(self)))
+        numbers[self.letters] = np.arange(_GAP + 1, len(self))
+        return np.where(kind_table() >= Kind.MARK, numbers[lower_case_table()], _GAP)
+
+
+class Language(NamedTuple):
+    """Text that costs more than ``foreign_rate`` bits per symbol is more likely in some other language."""
+
+    automaton: SuffixAutomaton
+    foreign_rate: float
+
+    @classmethod
+    def learn(cls, texts: Sequence[str], alphabet: Alphabet) -> Self:
+        """The rate lies halfway between that of the language's unseen texts and that of its letters in random order."""
+        probes = texts[_PROBE_EVERY - 1 :: _PROBE_EVERY]
+        reference = np.maximum(alphabet.spell(pa.array([text for text in texts if text not in probes]))[0], _GAP)
+        automaton = SuffixAutomaton(reference, len(alphabet))
+
+        def usual_rate(symbols: np.ndarray, offsets: np.ndarray) -> float:
+            return np.median(automaton.bits(to_stretches(symbols), offsets) / np.maximum(np.diff(offsets) - 1, 1))
 
-        A language's reference is made of up to ``sample_rows`` distinct texts, each with an excerpt of up to
-        ``excerpt_chars`` characters. Hashes of the texts choose both, so the order of the rows does not matter.
-        Rows with a null language, or with a text that is null or has no letter, teach nothing.
+        shuffled = np.append(np.random.default_rng(0).permutation(reference), _STOP)
+        chance = usual_rate(shuffled, offsets_of([len(shuffled)]))
+        own = usual_rate(*alphabet.spell(pa.array(probes))[:2]) if probes else automaton.bits_per_phrase
+        return cls(automaton, max(own, (own + chance) / 2))
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """One suffix automaton per language, over the letters of all."""
+
+    alphabet: Alphabet
+    languages: dict[str, Language]
+
+    @classmethod
+    def fit(
+        cls, labelled: DataFrame, sample_rows: int = 320, sample_chars: int = 160_000, max_languages: int = 500
+    ) -> Self:
+        """Learn from the whole ``text`` and the ``lang`` of a bounded sample of rows.
+
+        A language's sample is up to ``sample_rows`` distinct texts that have ``sample_chars`` characters together; if
+        none is that short, it is its shortest text. Hashes of the texts choose them, so the order of the rows does not
+        matter. Rows with a null language, or with a text that is null or has no letter, teach nothing. Every task
+        holds about 3 MB per language, so more than ``max_languages`` are refused rather than left out.
         """
-        labelled = labelled.select("text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-        draw = F.xxhash64("text")
-        sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"more than {MAX_LANGUAGES} different languages")
-        sizes = literal_table(labelled.sparkSession, sizes, "lang string, texts long")
-        start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
-        sample = (
-            labelled.join(F.broadcast(sizes), "lang")
-            .where(F.pmod(draw, "texts") < _OVERSAMPLING * sample_rows)
-            .select("lang", F.struct(draw, F.substring("text", start, excerpt_chars).alias("excerpt")).alias("drawn"))
-            .groupBy("lang")
-            .agg(F.slice(F.sort_array(F.collect_set("drawn")), 1, sample_rows)["excerpt"])
-        )
-        return cls({lang: SuffixAutomaton(to_symbols(pa.array(texts))[0]) for lang, texts in sorted(sample.collect())})
+        labelled = labelled.select("lang", F.xxhash64("text").alias("draw"), F.length("text").alias("chars"), "text")
+        with Scratch(labelled.sparkSession) as scratch:
+            teaching = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+            chosen = _sample(scratch.table(teaching.drop("text").distinct()), sample_rows, sample_chars, max_languages)
+        wanted = F.broadcast(literal_table(labelled.sparkSession, chosen, "lang string, draw long"))
+        samples = defaultdict(list)
+        for row in sorted(labelled.join(wanted, ["lang", "draw"], "left_semi").distinct().collect()):
+            samples[row.lang].append(row.text)
+        return cls.of_samples(samples)
+
+    @classmethod
+    def of_samples(cls, samples: Mapping[str, Sequence[str]]) -> Self:
+        """Learn from distinct texts by language."""
+        alphabet = Alphabet.of([text for texts in samples.values() for text in texts])
+        return cls(alphabet, {lang: Language.learn(samples[lang], alphabet) for lang in sorted(samples)})
 
     def identify(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and a ``score`` from 0 to 1, both from the whole ``text`` and nothing else.
+        """Add ``lang_pred`` and a ``score`` from 0 to 1, both from the whole ``text``, however long, and nothing else.
 
-        The score is the winner's posterior probability against the other languages and against random letters,
-        so it is low for very short texts and for scripts that were not learned. A tie goes to the language that
-        sorts first. A text that is null or has no letter gets ``und`` and 0, and so does every text if no
-        language was learned. Every row is judged on its own, so repeated rows and empty tables stay as they are.
+        The score is the winner's posterior probability against the other languages and against one that was not
+        learned, so it is low for very short texts and for foreign ones. A tie goes to the language that sorts
+        first. A text that is null or has no letter gets ``und`` and 0, and so does every text if no language was
+        learned. Every row is judged on its own, so repeated rows and empty tables stay as they are.
         """
         return with_fields(documents, self._verdict(documents.sparkSession))
 
     def keep_identified(self, documents: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The documents, unchanged, that score above ``min_score``. Without languages, those that have a letter."""
-        if not self.automata:
+        if not self.languages:
             return documents.where(F.col("text").rlike(_LETTER))
         return documents.where(self._verdict(documents.sparkSession)["score"] > min_score)
 
-    def _verdict(self, spark: SparkSession) -> Column:
-        model = spark.sparkContext.broadcast(self)
-        return map_texts(spark, lambda texts: model.value._judge(texts), "lang_pred string, score double", _SLICE_BYTES)
-
-    def _judge(self, texts: pa.Array) -> pa.Array:
-        names = np.array([*self.automata, UNDETERMINED])
+    def judge(self, texts: pa.Array) -> pa.Array:
+        """The ``lang_pred`` and ``score`` of texts without nulls."""
+        names = np.array([*self.languages, UNDETERMINED])
         winners, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        if self.automata:
-            symbols, offsets, has_letter = to_symbols(texts)
-            stretches, firsts = to_stretches(symbols, offsets)
-            bits = [
-                np.add.reduceat(automaton.count_phrases(stretches), firsts) * automaton.bits_per_phrase
-                for automaton in self.automata.values()
-            ]
-            as_random_letters = np.diff(offsets) * math.log2(_SYMBOLS)
-            evidence = np.logaddexp2.reduce(-np.array([*bits, as_random_letters]), axis=0)
-            winners = np.where(has_letter, np.argmin(bits, axis=0), -1)
-            scores = np.where(has_letter, np.exp2(-np.min(bits, axis=0) - evidence), 0.0)
+        if self.languages:
+            symbols, offsets, has_letter = self.alphabet.spell(texts)
+            stretches = to_stretches(symbols)
+            automata, foreign_rates = zip(*self.languages.values(), strict=True)
+            bits = np.array([automaton.bits(stretches, offsets) for automaton in automata])
+            best = bits.argmin(axis=0)
+            doubts = _DOUBT_PHRASES * np.array([automaton.bits_per_phrase for automaton in automata])
+            as_foreign = np.take(foreign_rates, best) * (np.diff(offsets) - 1) + doubts[best]
+            evidence = np.logaddexp2.reduce(bits.min(axis=0) - np.array([*bits, as_foreign]), axis=0)
+            winners, scores = np.where(has_letter, best, -1), np.where(has_letter, np.exp2(-evidence), 0.0)
         return pa.StructArray.from_arrays([names[winners], scores], ["lang_pred", "score"])
 
-
-def to_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as caseless letters with single gaps between words, their offsets, and which have a letter."""
-    points, offsets = code_points(texts)
-    symbols = _symbol_table()[points]
-    wanted = symbols != _GAP
-    wanted[1:] |= symbols[:-1] != _GAP
-    sizes = [np.count_nonzero(part) for part in np.split(wanted, offsets[1:-1])]
-    has_letter = np.maximum.reduceat(kind_table()[points], offsets[:-1]) >= Kind.LETTER
-    return symbols[wanted], offsets_of(sizes), has_letter
-
-
-def to_stretches(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with one padded stretch per column, and the first column of each text."""
-    firsts = offsets_of(np.diff(offsets) // STRETCH + 1)
-    padded = np.full(firsts[-1] * STRETCH, _PADDING, np.uint8)
-    for start, text in zip(firsts[:-1] * STRETCH, np.split(symbols, offsets[1:-1]), strict=True):
-        padded[start : start + len(text)] = text
-    return np.ascontiguousarray(padded.reshape(-1, STRETCH).T), firsts[:-1]
-
-
-@cache
-def _symbol_table() -> np.ndarray:
-    lower = lower_case_table()
-    folded = _FIRST_FOLDED + lower % (_SYMBOLS - _FIRST_FOLDED)
-    letters = np.where(lower <= ord("z"), lower - ord("a") + _FIRST_LETTER, folded)
-    return np.where(kind_table() >= Kind.MARK, letters, _GAP).astype(np.uint8)
+    def _verdict(self, spark: SparkSession) -> Column:
+        model = spark.sparkContext.broadcast(self)
+        return map_texts(spark, lambda texts: model.value.judge(texts), "lang_pred string, score double")
+
+
+def to_stretches(symbols: np.ndarray) -> np.ndarray:
+    """A matrix with one stretch per column, below its run-up."""
+    padded = np.pad(symbols, (RUN_UP, STRETCH - len(symbols) % STRETCH), constant_values=_STOP)
+    return np.ascontiguousarray(sliding_window_view(padded, RUN_UP + STRETCH)[::STRETCH].T)
+
+
+def _sample(texts: DataFrame, sample_rows: int, sample_chars: int, max_languages: int) -> list[tuple[str, int]]:
+    """The ``lang`` and ``draw`` of the texts to learn from. Those that would take much of the room come last."""
+    fits = F.col("chars") <= sample_chars
+    summary = F.count_if(fits).alias("fitting"), F.min(F.struct("chars", "draw"))["draw"].alias("shortest")
+    languages = texts.groupBy("lang").agg(*summary).take(max_languages + 1)
+    if len(languages) > max_languages:
+        raise ValueError(f"more than {max_languages} different languages")
+    sizes = literal_table(texts.sparkSession, languages, "lang string, fitting long, shortest long")
+    is_drawn = F.pmod("draw", F.greatest("fitting", F.lit(1))) < _OVERSAMPLING * sample_rows
+    drawn = texts.join(F.broadcast(sizes), "lang").where(fits & is_drawn).collect()
+    chosen, used = defaultdict(list), defaultdict(int)
+    for text in sorted(drawn, key=lambda text: (max(text.chars, sample_chars // 64), text.draw)):
+        if len(chosen[text.lang]) < sample_rows and used[text.lang] + text.chars <= sample_chars:
+            chosen[text.lang].append(text.draw)
+            used[text.lang] += text.chars
+    return [(language.lang, draw) for language in languages for draw in chosen[language.lang] or [language.shortest]]

@@ -1,15 +1,19 @@
 """Cross-parsing against substring search, and predictions on held-out documents. The small languages are made up."""
 
+import math
 import random
+import re
 import zlib
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forgelake.llm import queries
-from forgelake.llm.arrays import offsets_of
-from forgelake.llm.language_id import STRETCH, LanguageModel, SuffixAutomaton, to_stretches
+from forgelake.llm import language_id, queries
+from forgelake.llm.corpus import read_table
+from forgelake.llm.language_id import LanguageModel, SuffixAutomaton, to_stretches
 from forgelake.sources.literals import literal_table
 from tests.llm.samples import documents, prose
 from tests.samples import rows
@@ -25,22 +29,63 @@ def phrases_by_search(text: bytes, reference: bytes) -> int:
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % STRETCH and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in reference:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(
-    st.lists(st.integers(1, 3), max_size=60).map(bytes),
-    st.lists(st.lists(st.integers(1, 4), max_size=40).map(bytes), min_size=1, max_size=4),
-)
-def test_the_automaton_finds_the_longest_matches(reference, texts):
-    texts = [*texts, reference * 20]
-    stretches, firsts = to_stretches(np.frombuffer(b"".join(texts), np.uint8), offsets_of([*map(len, texts)]))
-    counts = SuffixAutomaton(np.frombuffer(reference, np.uint8)).count_phrases(stretches)
-    assert np.add.reduceat(counts, firsts).tolist() == [phrases_by_search(text, reference) for text in texts]
+@given(st.lists(st.integers(1, 3), max_size=60).map(bytes), st.lists(st.integers(0, 4), max_size=150).map(bytes))
+def test_the_automaton_finds_the_longest_matches_across_stretches(reference, text):
+    text += reference * 5
+    automaton = SuffixAutomaton(np.frombuffer(reference, np.uint8), alphabet_size=5)
+    with patch.multiple(language_id, STRETCH=7, RUN_UP=2):
+        starts = automaton.phrase_starts(to_stretches(np.frombuffer(text, np.uint8)))
+    assert starts[: len(text)].sum() == phrases_by_search(text, reference)
+
+
+def test_the_language_with_the_fewest_bits_by_substring_search_wins(database):
+    def spelled(text):
+        return re.sub(r"[\W\d_]+", " ", text.lower())
+
+    records = database.sql("SELECT text, lang FROM documents WHERE n_chars < 2000 ORDER BY doc_id").fetchall()
+    texts = {lang: " ".join(text for text, own in records[:100] if own == lang) for _, lang in records}
+    references = {lang: spelled(texts[lang]) + " " for lang in sorted(texts)}
+    model = LanguageModel.of_samples({lang: [text] for lang, text in texts.items()})
+    unseen = [text[: 5 + number] for number, (text, _) in enumerate(records[100:300]) if spelled(text[:5]).strip()]
+    for text, verdict in zip(unseen, model.judge(pa.array(unseen)).to_pylist(), strict=True):
+        bits = {
+            lang: phrases_by_search(spelled(text), reference) * math.log2(len(reference) + len(model.alphabet))
+            for lang, reference in references.items()
+        }
+        assert verdict["lang_pred"] == min(bits, key=bits.get)
+
+
+def test_thousands_of_letters_stay_apart():
+    dice = random.Random(1)
+    alphabets = {name: [chr(0x4E00 + start + n) for n in range(3000)] for name, start in (("east", 0), ("west", 3000))}
+    words = {name: ["".join(dice.choices(letters, k=3)) for _ in range(2000)] for name, letters in alphabets.items()}
+    model = LanguageModel.of_samples({name: ["".join(own)] for name, own in words.items()})
+    verdicts = model.judge(pa.array(["".join(dice.choices(own, k=9)) for own in words.values()])).to_pylist()
+    assert [verdict["lang_pred"] for verdict in verdicts] == ["east", "west"] and len(model.alphabet) > 5000
+
+
+def test_an_unlearned_language_in_a_learned_script_is_dropped_and_unseen_documents_stay(spark, corpus):
+    finnish = "Aamulla satoi lunta, joten lapset hiihtivät kouluun metsän halki ja söivät eväänsä järven rannalla."
+    everything = read_table(spark, corpus, "documents")
+    model = LanguageModel.fit(everything.where("doc_id % 2 = 0"))
+    assert model.judge(pa.array([finnish])).to_pylist()[0]["score"] < 0.01
+    unseen = everything.where("doc_id % 2 = 1 and n_chars > 50")
+    assert model.keep_identified(unseen).count() == unseen.count()
+
+
+def test_a_sample_has_whole_texts_within_its_bounds_or_else_the_shortest(spark, monkeypatch):
+    monkeypatch.setattr(LanguageModel, "of_samples", dict)
+    records = [(f"text number {n}", "short") for n in range(100, 400)] + [("x" * n, "long") for n in (900, 800)]
+    for bounds, size in [({"sample_rows": 9, "sample_chars": 700}, 9), ({"sample_chars": 100}, 6)]:
+        samples = LanguageModel.fit(labelled(spark, records), **bounds)
+        assert samples["long"] == ["x" * 800] and len(set(samples["short"]) & dict(records).keys()) == size
 
 
 def test_held_out_documents_get_their_language(spark, corpus, database):
@@ -55,7 +100,7 @@ def test_whole_texts_decide_and_odd_ones_have_defined_results(spark):
     dice = random.Random(1)
     examples = [(prose(dice, 40, syllables=parts), lang) for lang, parts in SYLLABLES.items() for _ in range(20)]
     model = LanguageModel.fit(labelled(spark, [*examples, *examples[:1] * 900, (None, "a"), ("12", "b"), ("ka", None)]))
-    assert list(model.automata) == list(SYLLABLES)
+    assert list(model.languages) == list(SYLLABLES)
 
     hill, lake, river = (prose(dice, 30, syllables=parts) for parts in SYLLABLES.values())
     texts = [None, "", "12 ?! \u0301", hill.upper(), river.upper(), f"{hill} " * 500 + f"{lake} " * 2500, "你好世界" * 9]
