@@ -1,5 +1,8 @@
 """Ragged NumPy arrays, held as flat values with offsets, and 64-bit hashing of them."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -41,6 +44,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return indexes
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive ranges of items whose sizes add up to ``limit`` plus at most one more item."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
+    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(sizes)]))
+
+
 def cut_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``values`` between consecutive offsets as binary strings, without copying them."""
     byte_offsets = pa.py_buffer(offsets.astype(np.int64) * values.itemsize)

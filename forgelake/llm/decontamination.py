@@ -6,6 +6,9 @@ unchanged. Only the surroundings of such exact hits are verified, with the bit-p
 
 A part of an item leaks it too. So all overlapping passages of a fixed number of words are indexed as well, and a
 verbatim one counts however much of its item is missing.
+
+Words that many items share, such as a common prompt, are a *template*. They say nothing about any one item, so a
+passage that is mostly template does not count, and pieces are cut from an item's own words where it has enough.
 """
 
 import math
@@ -17,29 +20,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.llm.arrays import extend_hashes, offsets_of, ranges
+from forgelake.llm.arrays import GOLDEN_GAMMA, extend_hashes, mix, offsets_of, portions, ranges
 from forgelake.llm.frames import unused_name
 from forgelake.llm.tasks import map_texts, slices
 from forgelake.llm.words import Words, split_words
-from forgelake.sources.scratch import IterationState
+from forgelake.sources.scratch import IterationState, materialize
 
-MATCHES = "array<struct<item_id: long, distance: int, start: int, end: int>>"
+MATCHES = "array<struct<item_id: long, distance: int, start: int, end: int, rule: string>>"
+WITHIN_BUDGET, PASSAGE = "budget", "passage"
 
-_ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), **dict.fromkeys(["distance", "start", "end"], pa.int32())}))
+_ARROW_MATCHES = pa.list_(
+    pa.struct({"item_id": pa.int64(), **dict.fromkeys(["distance", "start", "end"], pa.int32()), "rule": pa.string()})
+)
 
 # A piece is looked up by at most this many of its words. That can only add hits, which are verified anyway.
 _KEY_WORDS = 8
 _SIEVE_BITS = 24
 
+# Templates are found as shared runs of this many words. Shorter pieces than these would be hit by chance too often.
+_TEMPLATE_WORDS = 5
+_MIN_OWN_PIECE_WORDS = 3
+
+# Hits, and then the words around them, are expanded this many at a time, which bounds a task's memory.
+_PORTION = 1 << 18
+
 
 def find_contamination(
     documents: DataFrame,
     items: DataFrame,
     error_percent: int = 20,
-    min_words: int = 5,
+    min_words: int = 1,
     chars_per_pass: int = 32_000_000,
     column: str = "matches",
     passage_words: int = 13,
+    template_items: int = 20,
 ) -> DataFrame:
     """Add a ``column`` that lists the benchmark ``items`` (``item_id``, ``text``) found in each document's ``text``.
 
@@ -49,13 +63,15 @@ def find_contamination(
 
     Failing that, an item is found where ``passage_words`` or more of its words stand in a row unchanged. The closest
     such quote is listed; its ``distance`` is that to the whole item, so it counts the words that the quote lacks.
+    Most words of such a passage must lie outside any template that ``template_items`` different items share. A
+    match's ``rule`` says which of the two found it: ``budget`` or ``passage``.
 
     The items are indexed and broadcast, and the documents are not shuffled. A benchmark with more than
     ``chars_per_pass`` characters is split, and takes one pass over the documents per part.
 
-    Null and empty texts match nothing. Items that are null or have fewer than ``min_words`` words are no evidence
-    and are not looked for. Repeated items count once, and an item's id may be null. Every document row is judged
-    on its own and stays; without items its list is empty.
+    Null and empty texts match nothing. A short item has no budget and must occur exactly; those with fewer than
+    ``min_words`` words, by default only the wordless ones, are not looked for. Repeated items count once, and an
+    item's id may be null. Every document row is judged whole and on its own, and stays; without items its list is empty.
     """
     if not 0 <= error_percent < 100 or min_words < 1 or passage_words < 1:
         raise ValueError("error_percent must be from 0 to 99, and min_words and passage_words positive")
@@ -64,7 +80,8 @@ def find_contamination(
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     searched, state = documents.withColumn(column, F.array().cast(MATCHES)), IterationState()
     for number in range(passes):
-        index = PieceIndex(items.where(part == number).toArrow(), error_percent, min_words, passage_words)
+        indexed = items.where(part == number).toArrow()
+        index = PieceIndex(indexed, error_percent, min_words, passage_words, template_items)
         searched = state.save(searched) if number else searched
         searched = searched.withColumn(column, F.sort_array(F.concat(column, _search(documents.sparkSession, index))))
     return searched
@@ -76,10 +93,32 @@ def decontaminate(documents: DataFrame, items: DataFrame, **options: int) -> Dat
     return find_contamination(documents, items, column=matches, **options).where(F.size(matches) == 0).drop(matches)
 
 
+def drop_remnants(
+    documents: DataFrame, originals: DataFrame, items: DataFrame, min_chars: int = 16, **options: int
+) -> DataFrame:
+    """The documents, unchanged, but for those that keep a part of a match which their earlier text had.
+
+    Deleting lines can cut a quote down to less than would count by itself. So the ``originals`` are searched, and a
+    document goes if it still holds a line of a match under its ``doc_id``, of at least ``min_chars`` characters.
+    Rows with a null id or text, or without an original, stay.
+    """
+
+    def lines_of(match: Column) -> Column:
+        return F.split(F.substring("text", match["start"] + 1, match["end"] - match["start"]), "\n")
+
+    searched, quoted = find_contamination(originals.select("doc_id", "text"), items, **options), unused_name(documents)
+    lines = F.filter(F.flatten(F.transform("matches", lines_of)), lambda line: F.length(line) >= min_chars)
+    quotes = searched.where(F.size("matches") > 0).select(F.struct("doc_id", lines.alias("lines")).alias(quoted))
+    remains = F.exists(F.col(quoted)["lines"], lambda line: F.contains("text", line))
+    return documents.join(materialize(quotes), (F.col("doc_id") == F.col(quoted)["doc_id"]) & remains, "left_anti")
+
+
 class PieceIndex:
     """The words of some benchmark items, and their pieces and passages sorted by hash."""
 
-    def __init__(self, items: pa.Table, error_percent: int, min_words: int, passage_words: int = 13):
+    def __init__(
+        self, items: pa.Table, error_percent: int, min_words: int = 1, passage_words: int = 13, template_items: int = 20
+    ):
         texts = items["text"].combine_chunks()
         parts = [split_words(texts[rows], verbatim=False) for rows in slices(texts)]
         self._ids = items["item_id"].to_pylist()
@@ -87,10 +126,51 @@ class PieceIndex:
         self._sizes = np.concatenate([np.diff(part.offsets) for part in parts])
         self._offsets = offsets_of(self._sizes)
         self._budgets = self._sizes * error_percent // 100
+        self._vocabularies = np.unique(_word_of(np.repeat(np.arange(len(self._ids)), self._sizes), self._words))
+        is_own = ~self._template_words(template_items)
+        self._pieces, self._owners, self._starts = self._index_pieces(min_words, is_own)
+        self._passage_words = passage_words
+        self._passages, self._passage_owners = self._index_passages(min_words, is_own)
 
+    def search(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts, verbatim=False)
+        found = [{} for _ in range(len(texts))]
+        self._verify(words, self._windows(words), self._budgets, WITHIN_BUDGET, found)
+        partial = [(row, item, *span) for row, item, *span in self._quotes(words) if item not in found[row]]
+        self._verify(words, partial, self._sizes - self._passage_words, PASSAGE, found)
+        return pa.array([list(matches.values()) for matches in found], _ARROW_MATCHES)
+
+    def _runs(self, length: int, min_words: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash, first word and item of every run of ``length`` words in an item of ``min_words``."""
+        counts = np.where(self._sizes >= max(min_words, length), self._sizes - length + 1, 0)
+        firsts = ranges(self._offsets[:-1], counts)
+        return _gram_hashes(self._words, length)[firsts], firsts, np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+
+    def _template_words(self, template_items: int) -> np.ndarray:
+        """Whether each word lies in a run that so many items hold. Items with the same words count as one."""
+        keys, firsts, owners = self._runs(_TEMPLATE_WORDS)
+        contents = np.zeros(len(self._ids), np.uint64)
+        np.add.at(contents, owners, mix(keys))
+        _, once = np.unique(extend_hashes(keys, contents[owners]), return_index=True)
+        distinct, holders = np.unique(keys[once], return_counts=True)
+        shared = firsts[np.isin(keys, distinct[holders >= template_items])]
+        is_template = np.zeros(len(self._words), bool)
+        is_template[shared[:, None] + np.arange(_TEMPLATE_WORDS)] = True
+        return is_template
+
+    def _index_pieces(self, min_words: int, is_own: np.ndarray) -> tuple["_SortedKeys", np.ndarray, np.ndarray]:
+        """The hashes of the pieces, their items, and their starts there. Pieces need only be disjoint, not adjacent."""
         counts = np.where(self._sizes >= min_words, self._budgets + 1, 0)
+        skipped, spans = np.zeros_like(self._sizes), self._sizes.copy()
+        for item in np.flatnonzero(np.diff(offsets_of(~is_own)[self._offsets])):
+            own = is_own[self._offsets[item] : self._offsets[item + 1]]
+            breaks = np.concatenate([[-1], np.flatnonzero(~own), [len(own)]])
+            longest = np.diff(breaks).argmax()
+            if (span := breaks[longest + 1] - breaks[longest] - 1) >= _MIN_OWN_PIECE_WORDS * counts[item]:
+                skipped[item], spans[item] = breaks[longest] + 1, span
+
         owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
-        starts, ends = ((numbers + step) * self._sizes[owners] // counts[owners] for step in (0, 1))
+        starts, ends = (skipped[owners] + (numbers + step) * spans[owners] // counts[owners] for step in (0, 1))
         lengths, firsts = np.minimum(ends - starts, _KEY_WORDS), self._offsets[owners] + starts
         self._key_lengths = set(lengths.tolist())
         keys = self._words[firsts]
@@ -98,44 +178,39 @@ class PieceIndex:
             longer = lengths > known
             keys[longer] = extend_hashes(keys[longer], self._words[firsts[longer] + known])
         order = np.argsort(keys)
-        self._pieces, self._owners, self._starts = _SortedKeys(keys[order]), owners[order], starts[order]
-
-        self._passage_words = passage_words
-        self._passages, self._passage_owners = self._index_passages(min_words)
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts, verbatim=False)
-        found = [{} for _ in range(len(texts))]
-        self._verify(words, self._windows(words), self._budgets, found)
-        partial = [(row, item, *span) for row, item, *span in self._quotes(words) if item not in found[row]]
-        self._verify(words, partial, self._sizes - self._passage_words, found)
-        return pa.array([list(matches.values()) for matches in found], _ARROW_MATCHES)
-
-    def _index_passages(self, min_words: int) -> tuple["_SortedKeys", np.ndarray]:
-        """The hashes of each item's distinct passages, and their items."""
-        counts = np.where(self._sizes >= max(min_words, self._passage_words), self._sizes - self._passage_words + 1, 0)
-        keys = _gram_hashes(self._words, self._passage_words)[ranges(self._offsets[:-1], counts)]
-        order = np.argsort(keys, kind="stable")
-        keys, owners = keys[order], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
+        return _SortedKeys(keys[order]), owners[order], starts[order]
+
+    def _index_passages(self, min_words: int, is_own: np.ndarray) -> tuple["_SortedKeys", np.ndarray]:
+        """The hashes of each item's distinct passages that are mostly its own words, and their items."""
+        keys, firsts, owners = self._runs(self._passage_words, min_words)
+        own_before = offsets_of(is_own)
+        telling = 2 * (own_before[firsts + self._passage_words] - own_before[firsts]) > self._passage_words
+        order = np.flatnonzero(telling)[np.argsort(keys[telling], kind="stable")]
+        keys, owners = keys[order], owners[order]
         is_new = np.ones(len(keys), bool)
         is_new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
         return _SortedKeys(keys[is_new]), owners[is_new]
 
-    def _verify(self, words: Words, windows: Iterable[Sequence[int]], budgets: np.ndarray, found: list[dict]) -> None:
+    def _verify(
+        self, words: Words, windows: Iterable[Sequence[int]], budgets: np.ndarray, rule: str, found: list[dict]
+    ) -> None:
         """Note in ``found``, per text and item, the closest occurrence in the windows that is within its budget."""
         for row, item, first, last in windows:
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
             window = words.hashes[first:last].tolist()
             distance, end = closest_end(pattern, window)
-            if distance <= budgets[item] and (item not in found[row] or distance < found[row][item][1]):
+            if distance > budgets[item]:
+                continue
+            stop, rival = int(words.ends[first + end - 1]), found[row].get(item)
+            if rival is None or (distance, stop) < (rival[1], rival[3]):
                 _, length = closest_end(pattern[::-1], window[:end][::-1])
-                span = int(words.starts[first + end - length]), int(words.ends[first + end - 1])
-                found[row][item] = (self._ids[item], distance, *span)
+                found[row][item] = (self._ids[item], distance, int(words.starts[first + end - length]), stop, rule)
 
     def _quotes(self, words: Words) -> list[list[int]]:
         """Text, item and word range of every chain of an item's passages that start one word after another."""
-        positions, passages = self._passages.find(_gram_hashes(words.hashes, self._passage_words))
-        rows, items = np.searchsorted(words.offsets, positions, side="right") - 1, self._passage_owners[passages]
+        places, lows, counts = self._passages.find(_gram_hashes(words.hashes, self._passage_words))
+        positions, items = np.repeat(places, counts), self._passage_owners[ranges(lows, counts)]
+        rows = np.searchsorted(words.offsets, positions, side="right") - 1
         hits = np.column_stack([rows, items, positions])[np.lexsort((positions, items, rows))]
         hits = hits[hits[:, 2] + self._passage_words <= words.offsets[hits[:, 0] + 1]]
         is_edge = np.ones(len(hits) + 1, bool)
@@ -144,33 +219,37 @@ class PieceIndex:
 
     def _windows(self, words: Words) -> Iterator[list[int]]:
         """Text, item and word range wherever an occurrence could lie. Overlapping ranges are merged."""
-        positions, pieces = self._hits(words.hashes)
-        rows, items = np.searchsorted(words.offsets, positions, side="right") - 1, self._owners[pieces]
-        aligned = positions - self._starts[pieces]
-        firsts = np.maximum(aligned - self._budgets[items], words.offsets[rows])
-        lasts = np.minimum(aligned + self._sizes[items] + self._budgets[items], words.offsets[rows + 1])
-        current = None
-        for window in np.column_stack([rows, items, firsts, lasts])[np.lexsort((aligned, items, rows))].tolist():
-            if current and window[:2] == current[:2] and window[2] <= current[3]:
-                current[3] = window[3]
-                continue
-            if current:
-                yield current
-            current = window
-        if current:
-            yield current
-
-    def _hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The word positions at which pieces occur, and those pieces."""
-        positions, pieces = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        grams = hashes
+        for positions, pieces in self._hits(words.hashes):
+            rows, items = np.searchsorted(words.offsets, positions, side="right") - 1, self._owners[pieces]
+            aligned = positions - self._starts[pieces]
+            firsts = np.maximum(aligned - self._budgets[items], words.offsets[rows])
+            lasts = np.minimum(aligned + self._sizes[items] + self._budgets[items], words.offsets[rows + 1])
+            hits = np.column_stack([rows, items, firsts, lasts])[np.lexsort((aligned, items, rows))]
+            is_edge = np.ones(len(hits) + 1, bool)
+            is_edge[1:-1] = np.diff(hits[:, :2], axis=0).any(axis=1) | (hits[1:, 2] > hits[:-1, 3])
+            windows = np.column_stack([hits[is_edge[:-1], :3], hits[is_edge[1:], 3]])
+            for portion in portions(windows[:, 3] - windows[:, 2], _PORTION):
+                yield from self._with_enough_words(windows[portion], words).tolist()
+
+    def _with_enough_words(self, windows: np.ndarray, words: Words) -> np.ndarray:
+        """An occurrence has all but the budget of its item's words, in whatever order. Most chance hits end here."""
+        _, items, firsts, lasts = windows.T
+        keys = _word_of(np.repeat(items, lasts - firsts), words.hashes[ranges(firsts, lasts - firsts)])
+        belongs = self._vocabularies.take(self._vocabularies.searchsorted(keys), mode="clip") == keys
+        shared = np.diff(offsets_of(belongs)[offsets_of(lasts - firsts)])
+        return windows[shared >= self._sizes[items] - self._budgets[items]]
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The word positions at which pieces occur, and those pieces, in portions."""
+        found, grams = [np.empty((3, 0), np.int64)], hashes
         for length in range(1, max(self._key_lengths, default=0) + 1):
             if length in self._key_lengths:
-                places, numbers = self._pieces.find(grams)
-                positions.append(places)
-                pieces.append(numbers)
+                found.append(np.array(self._pieces.find(grams)))
             grams = extend_hashes(grams[:-1], hashes[length:])
-        return np.concatenate(positions), np.concatenate(pieces)
+        found = np.hstack(found)
+        places, lows, counts = found[:, found[0].argsort()]
+        for portion in portions(counts, _PORTION):
+            yield np.repeat(places[portion], counts[portion]), ranges(lows[portion], counts[portion])
 
 
 class _SortedKeys:
@@ -181,11 +260,11 @@ class _SortedKeys:
         self._sieve = np.zeros(1 << min(_SIEVE_BITS, len(keys).bit_length() + 6), bool)
         self._sieve[self._sieve_slots(keys)] = True
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every pair of a hash and an equal key, the position of the one and of the other."""
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions of the hashes that may be present, and for each its first equal key and how many there are."""
         likely = np.flatnonzero(self._sieve[self._sieve_slots(hashes)])
         low, high = (np.searchsorted(self._keys, hashes[likely], side=side) for side in ("left", "right"))
-        return np.repeat(likely, high - low), ranges(low, high - low)
+        return likely, low, high - low
 
     def _sieve_slots(self, keys: np.ndarray) -> np.ndarray:
         return keys.view(np.int64) & (len(self._sieve) - 1)
@@ -218,6 +297,10 @@ def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best, best_end
 
 
+def _word_of(items: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return hashes + items.astype(np.uint64) * GOLDEN_GAMMA
+
+
 def _gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of every ``length`` consecutive words."""
     grams = hashes

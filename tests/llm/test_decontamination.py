@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -9,8 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forgelake.llm import queries
-from forgelake.llm.decontamination import PieceIndex, closest_end, decontaminate, find_contamination
+from forgelake.llm import decontamination, queries
+from forgelake.llm.decontamination import PieceIndex, closest_end, decontaminate, drop_remnants, find_contamination
 from forgelake.sources.literals import literal_table
 from tests.llm.samples import documents, prose, with_clashing_columns
 from tests.samples import rows
@@ -39,7 +40,8 @@ def test_bit_vectors_give_the_least_edit_distance(pattern, text):
 
 
 @pytest.mark.parametrize("error_percent", [0, 20, 45])
-def test_exactly_the_occurrences_within_the_budget_and_the_long_passages_are_found(error_percent):
+def test_exactly_the_occurrences_within_the_budget_and_the_long_passages_are_found(error_percent, monkeypatch):
+    monkeypatch.setattr(decontamination, "_PORTION", 500)
     dice = random.Random(error_percent)
     items = [dice.choices("abcd", k=dice.randint(3, 30)) for _ in range(25)]
     texts = []
@@ -71,33 +73,63 @@ def test_any_thirteen_words_in_a_row_count_for_each_item_that_has_them():
     quotes = [" ".join(item[start : start + 13]) for start in range(48)]
     found = index.search(pa.array(f"so: {quote.upper()}, no" for quote in quotes)).to_pylist()
     for start, (quote, matches) in enumerate(zip(quotes, found, strict=True)):
-        expected = [(1, 47, 4, 4 + len(quote)), (2, 27, 4, 4 + len(quote))]
+        expected = [(1, 47, 4, 4 + len(quote), "passage"), (2, 27, 4, 4 + len(quote), "passage")]
         assert [tuple(match.values()) for match in matches] == expected[: 1 + (start >= 20)]
     too_short = [" ".join(item[start : start + 12]) for start in range(0, 60, 12)]
     assert index.search(pa.array(too_short)).to_pylist() == [[]] * 5
 
 
-def test_the_query_finds_every_quoted_item_and_few_others(spark, corpus, database):
-    quoted = "SELECT doc_id, item_id FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)"
-    expected = set(database.sql(quoted).fetchall())
+@pytest.mark.parametrize("own_words", [10, 40])
+def test_a_prompt_that_thousands_of_items_share_is_no_evidence_and_costs_no_verification(own_words, monkeypatch):
+    dice, verified = random.Random(own_words), []
+    prompt = prose(dice, 16)
+    items = [f"{prompt} {prose(dice, own_words)}" for _ in range(4000)]
+    index = PieceIndex(pa.table({"item_id": range(4000), "text": items}), error_percent=20)
+    monkeypatch.setattr(decontamination, "closest_end", lambda *both: verified.append(both) or closest_end(*both))
+    assert index.search(pa.array([f"{prose(dice, 100)} {prompt} {prose(dice, 100)}"])).to_pylist() == [[]]
+    assert not verified
+
+    for key in range(20):
+        words = items[key].split()
+        for place in dice.sample(range(len(words) - own_words * (1 + key % 2), len(words)), len(words) // 5):
+            words[place] = "changed"
+        (matches,) = index.search(pa.array([" ".join(words)])).to_pylist()
+        assert [(match["item_id"], match["rule"]) for match in matches] == [(key, "budget")]
+
+
+def test_the_query_finds_what_a_comparison_with_every_item_finds(spark, corpus, database):
+    def as_words(table):
+        return {key: re.findall(r"[^\W_]+", text.lower()) for key, text in database.sql(table).fetchall()}
+
+    def runs(words, length):
+        return {tuple(words[start : start + length]): start for start in range(len(words) - length + 1)}
+
+    items, expected = as_words("SELECT item_id, text FROM benchmark"), set()
+    fours = {item_id: runs(item, 4) for item_id, item in items.items()}
+    for doc_id, text in as_words("SELECT doc_id, text FROM documents").items():
+        own_fours = runs(text, 4)
+        # With a fifth of a long item's words changed, four of them still stand in a row.
+        for item_id in (key for key in items if not own_fours.keys().isdisjoint(fours[key])):
+            item = items[item_id]
+            if runs(item, 13).keys() & runs(text, 13) or min(distances_by_end(item, text)) <= len(item) // 5:
+                expected.add((doc_id, item_id))
     result = rows(queries.benchmark_contamination(spark, corpus), "doc_id", "matches")
-    found = {(doc_id, match["item_id"]): match["distance"] for doc_id, text in result for match in json.loads(text)}
-    assert expected and all(found[pair] == 0 for pair in expected)
-    assert len(found) <= 1.2 * len(expected) and len(result) == 1000
+    assert {(doc_id, match["item_id"]) for doc_id, text in result for match in json.loads(text)} == expected
+    assert expected and len(result) == 1000
 
 
 @pytest.mark.parametrize("chars_per_pass", [1000, 50])
 def test_odd_rows_have_defined_matches_in_any_number_of_passes(spark, chars_per_pass):
-    items = [(1, ITEM), (1, ITEM), (None, "哪一颗行星离太阳最近"), (3, None), (4, ""), (5, "of the seven")]
+    items = [(1, ITEM), (1, ITEM), (None, "哪一颗行星离太阳最近"), (3, None), (4, ""), (5, "the nine élan planets")]
     filler = prose(random.Random(1), 150_000)
     edited = "WHICH of the nine ÉLAN planets\nlies nearest to sun"
     records = [(1, None), (2, ""), (3, f"{filler} {ITEM}"), (4, f"😀 {edited}"), (5, ITEM * 2), (6, ITEM[:30])]
     frame = documents(spark, [*records, (7, ITEM[30:]), *[(None, "问:哪一颗行星离月亮最近?")] * 2])
     found = find_contamination(frame, benchmark(spark, items), chars_per_pass=chars_per_pass).collect()
     assert len(found) == 9
-    assert {row.doc_id: [*map(tuple, row.matches)] for row in found if row.matches} == {
+    assert {row.doc_id: [match[:4] for match in row.matches] for row in found if row.matches} == {
         3: [(1, 0, len(filler) + 1, len(filler) + len(ITEM))],
-        4: [(1, 2, 2, 2 + len(edited))],
+        4: [(1, 2, 2, 2 + len(edited)), (5, 0, 11, 32)],
         5: [(1, 0, 0, len(ITEM) - 1)],
         None: [(None, 2, 2, 12)],
     }
@@ -108,3 +140,10 @@ def test_clean_documents_stay_unchanged_and_empty_tables_do_no_harm(spark):
     assert rows(decontaminate(frame, benchmark(spark, [(1, ITEM)]))) == rows(frame)[1:]
     assert rows(decontaminate(frame, benchmark(spark, []))) == rows(frame)
     assert rows(decontaminate(documents(spark, []), benchmark(spark, [(1, ITEM)]))) == []
+
+
+def test_a_document_goes_if_it_keeps_a_line_of_the_quote_that_it_once_held(spark):
+    first, second = ITEM[:32], ITEM[32:]
+    originals = documents(spark, [(key, f"So: {first}\n{second} Yes.") for key in (1, 2, 3, None)] + [(4, first)])
+    shortened = documents(spark, [(1, f"So: {first}"), (2, "So: Yes."), (3, None), (4, first), (5, first), (None, first)])
+    assert rows(drop_remnants(shortened, originals, benchmark(spark, [(1, ITEM)]))) == rows(shortened)[1:]
