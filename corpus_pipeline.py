@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.llm.corpus import END_OF_DOCUMENT, default_tokenizer_file, read_table
-from forgelake.llm.decontamination import decontaminate
+from forgelake.llm.decontamination import decontaminate, drop_remnants
 from forgelake.llm.language_id import LanguageModel
 from forgelake.llm.line_dedup import deduplicate_lines
 from forgelake.llm.near_duplicates import NearDuplicates
@@ -23,28 +23,48 @@ from forgelake.sources.scratch import IterationState
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are probably in none of the languages that the ``lang`` column teaches.
 
-    Texts that are null or have no letter go. If no row teaches a language, nothing can be judged and all others stay.
+    Texts that are null or have no letter go, and so does one on which two languages tie. A text of any length is
+    judged whole, and repeated rows share their fate. If no row teaches a language, all texts with a letter stay.
     """
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that had nothing else. ``n_chars`` follows the text."""
-    return deduplicate_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Delete later copies of runs of lines, and the documents that had nothing else. Any ``n_chars`` follows the text.
+
+    The smaller id comes first, and a null id last. Null and empty texts stay as they are, texts of any length are
+    searched whole, and identical rows count as one document.
+    """
+    shortened = deduplicate_lines(docs)
+    if "n_chars" not in docs.columns:
+        return shortened
+    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of similar texts. Wordless texts and null ids stay."""
+    """Keep one row, that with the smallest id, of each group of similar texts, and one of repeated rows.
+
+    Texts of any length are compared whole. Null and wordless texts are similar to nothing, and null ids stay.
+    """
     return NearDuplicates().deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table, or a passage of one. Null and empty texts stay."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the ``benchmark`` table, a passage of one, or what is left of either.
+
+    The line deduplication may have cut a quote short, so the text that a document began with is searched as well.
+    Null and empty texts stay, texts of any length are searched whole, and repeated rows share their fate.
+    """
+    items = read_table(spark, sf_dir, "benchmark")
+    return drop_remnants(decontaminate(docs, items), read_table(spark, sf_dir, "documents"), items)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its token ``ids``. A null text is an empty one."""
+    """One row per training sequence, with its token ``ids``.
+
+    A null or empty text gives only the end id, a long one fills as many sequences as it needs, and a repeated row is
+    packed each time.
+    """
     return pack(docs, default_tokenizer_file(), END_OF_DOCUMENT)
 
 
