@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def replay_stored(
     """Replay the raw events of some types, all five by default, without opening the files of other types.
 
     ``limit`` keeps only the oldest events across those types, to try out a change. ``from_hour`` leaves out
-    earlier archive hours, so that a scheduled run need not read all history.
+    earlier archive hours. To replay just what has changed, use ``schedule.replay_due``.
     """
     types = details.replayable_types(types)
     raw = warehouse.read(EVENT_RAW)
@@ -84,18 +85,9 @@ def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime
     """
     spark = warehouse.spark
     raw = of_types(raw, types)
-    ranges = merge.id_ranges(raw)
     accepted = F.isnull("refusal")
-
-    def stored_ids(event_type: str) -> DataFrame:
-        table = warehouse.table(DETAIL_TABLES[event_type])
-        table.recover()
-        nearby = table.read().where(merge.within("event_id", ranges))
-        return nearby.select("event_id", F.lit(event_type).alias("type"), F.lit(True).alias("is_stored"))
-
     with Scratch(spark) as scratch:
-        facts = warehouse.read(EVENT_FACT).where(merge.within("id", ranges))
-        orphans = merge.absent_from(facts, raw.select("id"), "id")
+        orphans = merge.absent_from(warehouse.table(EVENT_FACT).near(merge.id_ranges(raw)), raw.select("id"), "id")
         orphans = scratch.table(orphans.select(F.col("id").alias("event_id"), F.lit(True).alias("is_orphan")))
 
         def extract(event_type: str) -> DataFrame:
@@ -106,15 +98,20 @@ def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime
         extracted = dict(zip(types, run_concurrently(spark, extract, types), strict=True))
         described = ["event_id", "type", "archive_hour", "created_at", "refusal"]
         verdicts = merge.stack(rows.select(described) for rows in extracted.values())
-        compared = verdicts.join(merge.stack(map(stored_ids, types)).hint("merge"), ["event_id", "type"], "left")
-        outcome = F.when(~accepted, REFUSED).when(F.col("is_stored"), UPDATED).otherwise(INSERTED).alias("outcome")
-        counts = compared.groupBy("type", "archive_hour", outcome).count().toArrow().to_pylist()
-
-        refused = verdicts.where(~accepted).withColumns({"reason": F.col("refusal"), "refused_at": instant(now)})
-        changes = [(DETAIL_TABLES[event_type], rows.where(accepted), None) for event_type, rows in extracted.items()]
-        changes.append((REFUSED_EVENTS, refused, verdicts.where(accepted)))
-        run_concurrently(spark, lambda change: warehouse.table(change[0]).upsert(*change[1:]), changes)
-    return Counter({(row["type"], row["archive_hour"], row["outcome"]): row["count"] for row in counts})
+
+        def store(event_type: str) -> Tally:
+            table = warehouse.table(DETAIL_TABLES[event_type])
+            counts = table.upsert(extracted[event_type].where(accepted), count_by=["archive_hour"]).items()
+            return Counter({(event_type, hour, UPDATED if replaced else INSERTED): n for (hour, replaced), n in counts})
+
+        def set_aside() -> Tally:
+            refused = verdicts.where(~accepted).withColumns({"reason": F.col("refusal"), "refused_at": instant(now)})
+            warehouse.table(REFUSED_EVENTS).upsert(refused, remove=verdicts.where(accepted))
+            counts = refused.groupBy("type", "archive_hour").count().toArrow().to_pylist()
+            return Counter({(row["type"], row["archive_hour"], REFUSED): row["count"] for row in counts})
+
+        writes = [*(partial(store, event_type) for event_type in types), set_aside]
+        return sum(run_concurrently(spark, lambda write: write(), writes), Counter())
 
 
 def unaccounted_events(warehouse: Warehouse) -> DataFrame:

@@ -44,7 +44,7 @@ def enrich_facts(warehouse: Warehouse) -> None:
     table.recover()
     if days := days_of(table.read().where(F.isnull("event_hour")), EXTENDED_FACT.partition):
         facts = table.read().where(on_days(days, EXTENDED_FACT.partition))
-        raw = warehouse.read(EVENT_RAW).where(merge.within("id", merge.id_ranges(facts)))
+        raw = warehouse.table(EVENT_RAW).near(merge.id_ranges(facts))
         table.overwrite(with_derived_columns(facts, raw))
 
 

@@ -12,12 +12,12 @@ from forgelake.functions.hour_names import hour_label
 from forgelake.functions.times import as_utc, now_or
 from forgelake.operators import decode, load_log, merge
 from forgelake.operators.manifest import HourSelection, hour_manifest
-from forgelake.schemas import EVENT_FACT, EVENT_RAW, INGEST_LOG, REJECTED_LINES
+from forgelake.operators.periods import at_times
+from forgelake.schemas import ATTEMPTED_FILES, EVENT_FACT, EVENT_RAW, INGEST_LOG, REJECTED_LINES
 from forgelake.session import in_waves
-from forgelake.sources.landing import LINE_POSITION, Landing
+from forgelake.sources.landing import LINE_POSITION, HourFile, Landing, delivered_bytes
 from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import Scratch
-from forgelake.sources.table import StoredTable
 from forgelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 HOURS_PER_WAVE = 4096
 """Hours that are loaded and logged together. It bounds the scratch space in use and the work a crash loses."""
 
+_OUTCOME_SCHEMA = """archive_hour timestamp, event_count int, error_message string, inserted_count int,
+                     raw_inserted_count int"""
 _TALLY_SCHEMA = """archive_hour timestamp, line_count bigint, blank_count bigint, rejected_count bigint,
                    inserted_count bigint, duplicate_count bigint, raw_inserted_count bigint"""
 
@@ -71,8 +73,11 @@ def ingest(
     An hour is all or nothing: if its file is missing, cut off or has an invalid line, it stores no event,
     is logged as failed and is listed in the report, while the other hours load. The first delivery of an
     event wins and stored events never change, so any load can be repeated, also after a crash.
+
+    A load opens only the stored days that can hold one of its ids. It only adds files, to the log as well, so all
+    three tables stay readable meanwhile.
     """
-    log = warehouse.table(INGEST_LOG)
+    log = warehouse.table(ATTEMPTED_FILES)
     log.recover()
     manifest = hour_manifest(log.read(), selection, landing.folder, force, clock).where("pending")
     pending = sorted((as_utc(row["archive_hour"]), row["archive_url"]) for row in _per_hour(manifest))
@@ -81,19 +86,29 @@ def ingest(
         hours = [hour for hour, _ in wave]
         addressed = literal_table(warehouse.spark, wave, "archive_hour timestamp, archive_url string")
         running = load_log.started(addressed, now_or(clock))
-        _record(log, hours, running)
+        log.append(running)
         try:
-            report = _load_hours(warehouse, landing, hours, running, clock)
+            hour_files = landing.hour_files(hours)
+            report = _load_hours(warehouse, landing, hours, hour_files, running, clock)
         except Exception as error:
-            _record(log, hours, load_log.aborted(running, f"the load was aborted: {error!r}", now_or(clock)))
+            log.append(load_log.aborted(running, f"the load was aborted: {error!r}", now_or(clock)))
             raise
-        _record(log, hours, report.to_frame(warehouse.spark))
+        identities = {file.hour: (file.size, file.landed_at) for file in hour_files}
+        closed = [(*astuple(row), *identities.get(row.archive_hour, (None, None))) for row in report.attempts]
+        log.append(literal_table(warehouse.spark, closed, ATTEMPTED_FILES.schema))
         attempts += report.attempts
         for attempt in report.failed:
             logger.warning("hour %s failed: %s", hour_label(attempt.archive_hour), attempt.error_message)
     return LoadReport(attempts)
 
 
+def hours_with_new_files(warehouse: Warehouse, landing: Landing) -> list[datetime]:
+    """The hours whose latest attempt failed or never ended, and whose file is not one that it has found faulty."""
+    unfinished = warehouse.read(ATTEMPTED_FILES).where(F.col("status") != load_log.SUCCESS)
+    tried = {as_utc(row["archive_hour"]): (row["file_size"], row["file_landed_at"]) for row in _per_hour(unfinished)}
+    return [file.hour for file in landing.hour_files(tried) if (file.size, file.landed_at) != tried[file.hour]]
+
+
 def ingest_tolerantly(
     warehouse: Warehouse,
     landing: Landing,
@@ -109,11 +124,11 @@ def ingest_tolerantly(
     spark = warehouse.spark
     tallies = []
     for wave in in_waves(landing.hour_files(hours), hours_per_wave):
-        intact, unreadable = landing.verify(wave)
-        for reason in unreadable.values():
-            logger.warning("skipped: %s", reason)
         with Scratch(spark) as scratch:
-            decoded = _decode(landing.lines(intact), scratch)
+            decoded, _, unreadable = _decode(landing, wave, scratch)
+            for reason in unreadable.values():
+                logger.warning("skipped: %s", reason)
+            intact = [file for file in wave if file.hour not in unreadable]
             warehouse.table(REJECTED_LINES).insert_missing(load_log.rejected_lines(decoded, now_or(clock)))
             added = store_events(warehouse, decoded.where(decode.is_valid()), scratch, now_or(clock))
             tally = (
@@ -137,24 +152,18 @@ def store_events(warehouse: Warehouse, events: DataFrame, scratch: Scratch, now:
     Each table is checked on its own, which is how a rerun repairs a load that stopped between the two writes.
     """
     raw, facts = warehouse.table(EVENT_RAW), warehouse.table(EVENT_FACT)
+    raw.recover()
     facts.recover()
-    maybe_stored = merge.within("id", merge.id_ranges(events))
-    targets = {load_log.NEW_RAW: raw.read().where(maybe_stored), load_log.NEW_FACT: facts.read().where(maybe_stored)}
+    ranges = merge.id_ranges(events)
+    targets = {load_log.NEW_RAW: raw.near(ranges), load_log.NEW_FACT: facts.near(ranges)}
     marked = merge.mark_new(events, targets, "id", LINE_POSITION, scratch.table)
     raw.append(decode.raw_events(marked.where(load_log.NEW_RAW), now))
     facts.append(decode.event_facts(marked.where(load_log.NEW_FACT)))
     return load_log.insert_counts(marked)
 
 
-def _record(log: StoredTable, hours: list[datetime], attempts: DataFrame) -> None:
-    """Replace the log rows of the attempted hours. The log is one small partition, so nothing has to be looked up."""
-    others = log.read().where(~F.unix_seconds("archive_hour").isin([int(hour.timestamp()) for hour in hours]))
-    log.overwrite(others.unionByName(attempts).coalesce(1))
-
-
-def _verdicts(decoded: DataFrame) -> list[tuple[datetime, int, str | None]]:
+def _verdicts(decoded: DataFrame, tallies: list[dict]) -> list[tuple[datetime, int, str | None]]:
     """Hour, event count and error per hour with lines. Only hours with an invalid line are searched for the first."""
-    tallies = _per_hour(load_log.line_tallies(decoded))
     verdicts = {row["archive_hour"]: (row["line_count"] - row["blank_count"], None) for row in tallies}
     if spoiled := [row["archive_hour"] for row in tallies if row["rejected_count"]]:
         searched = _per_hour(load_log.hour_verdicts(decoded.where(F.col("archive_hour").isin(spoiled))))
@@ -163,29 +172,40 @@ def _verdicts(decoded: DataFrame) -> list[tuple[datetime, int, str | None]]:
 
 
 def _load_hours(
-    warehouse: Warehouse, landing: Landing, hours: list[datetime], running: DataFrame, clock: datetime | None
+    warehouse: Warehouse,
+    landing: Landing,
+    hours: list[datetime],
+    hour_files: list[HourFile],
+    running: DataFrame,
+    clock: datetime | None,
 ) -> LoadReport:
     spark = warehouse.spark
-    hour_files = landing.hour_files(hours)
     missing = dict.fromkeys(set(hours) - {file.hour for file in hour_files}, "the hour file has not landed")
-    intact, unreadable = landing.verify(hour_files)
     with Scratch(spark) as scratch:
-        decoded = _decode(landing.lines(intact), scratch)
-        verdicts = _verdicts(decoded)
-        verdicts += [(hour, 0, reason) for hour, reason in (missing | unreadable).items()]
-        failed = [hour for hour, _, error in verdicts if error]
-        events = decoded.where(decode.is_valid() & ~F.col("archive_hour").isin(failed))
-        added = store_events(warehouse, events, scratch, now_or(clock))
-        outcomes = literal_table(spark, verdicts, "archive_hour timestamp, event_count int, error_message string")
-        closed = load_log.finished(running, outcomes.join(added, "archive_hour", "left"), now_or(clock))
-        attempts = [Attempt(**row) for row in _per_hour(closed)]
+        decoded, tallies, unreadable = _decode(landing, hour_files, scratch)
+        verdicts = _verdicts(decoded, tallies)
+        events = decoded.where(decode.is_valid() & ~at_times("archive_hour", [row[0] for row in verdicts if row[2]]))
+        counts = _per_hour(store_events(warehouse, events, scratch, now_or(clock)))
+    added = {row["archive_hour"]: (row["inserted_count"], row["raw_inserted_count"]) for row in counts}
+    verdicts += [(hour, 0, reason) for hour, reason in (missing | unreadable).items()]
+    outcomes = literal_table(spark, [(*row, *added.get(row[0], (0, 0))) for row in verdicts], _OUTCOME_SCHEMA)
+    attempts = [Attempt(**row) for row in _per_hour(load_log.finished(running, outcomes, now_or(clock)))]
     return LoadReport(sorted(attempts, key=lambda attempt: attempt.archive_hour))
 
 
-def _decode(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Parse the lines once, into a columnar table from which later steps read only what they need."""
-    decoded = decode.decode_lines(lines)
-    return scratch.table(decoded.withColumn("line", F.when(decode.is_invalid(), F.col("line"))))
+def _decode(
+    landing: Landing, hour_files: Sequence[HourFile], scratch: Scratch
+) -> tuple[DataFrame, list[dict], dict[datetime, str]]:
+    """Inflate and parse the files once, into a columnar table from which later steps read only what they need.
+
+    Returns the lines and the tallies of the intact files, and what is wrong with the others.
+    """
+    decoded = decode.decode_lines(landing.lines(hour_files))
+    stored = scratch.table(decoded.withColumn("line", F.when(decode.is_invalid(), F.col("line"))))
+    tallies = _per_hour(load_log.line_tallies(stored, delivered_bytes()))
+    damage = landing.damage(hour_files, {row["archive_hour"]: row["delivered_bytes"] for row in tallies})
+    intact = [row for row in tallies if row["archive_hour"] not in damage]
+    return stored.where(~at_times("archive_hour", damage)), intact, damage
 
 
 def _per_hour(summary: DataFrame) -> list[dict]:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import instant, now_or
+from forgelake.jobs.backfill import DAYS_PER_WAVE
 from forgelake.jobs.evolve import EXTENDED_FACT
 from forgelake.operators import decode, merge
-from forgelake.operators.periods import since
+from forgelake.operators.periods import days_of, on_days, since
 from forgelake.schemas import BY_ARCHIVE_DATE, EVENT_FACT, EVENT_RAW, TableSpec
-from forgelake.sources.scratch import Scratch, materialize
+from forgelake.session import in_waves
+from forgelake.sources.scratch import materialize
 from forgelake.sources.warehouse import Warehouse
 
 REFUSED, INSERTED, FILLED, UNCHANGED = "refused", "inserted", "filled", "unchanged"
@@ -24,12 +26,18 @@ UNUSABLE_RAW = TableSpec(
 )
 
 
-def repair_facts(warehouse: Warehouse, from_hour: datetime | None = None, clock: datetime | None = None) -> DataFrame:
+def repair_facts(
+    warehouse: Warehouse,
+    from_hour: datetime | None = None,
+    clock: datetime | None = None,
+    days_per_wave: int = DAYS_PER_WAVE,
+) -> DataFrame:
     """Add the facts that interrupted loads lost, and fill in nulls for which the raw JSON has a value.
 
     A stored value never changes, even if the JSON disagrees, so a second run finds nothing to do. A raw row that
     is no valid line, or whose JSON has another id, is listed in ``unusable_raw_events`` instead. Only the days
-    with a repaired fact are rewritten, and ``from_hour`` leaves out earlier archive hours.
+    with a repaired fact are rewritten, and ``from_hour`` leaves out earlier archive hours. Each wave of archive days
+    is stored before the next begins.
 
     Returns each raw row's ``id``, its ``outcome``, and the other columns of its fact as they are now stored.
     """
@@ -37,14 +45,16 @@ def repair_facts(warehouse: Warehouse, from_hour: datetime | None = None, clock:
     if from_hour:
         raw = since(raw, instant(from_hour), BY_ARCHIVE_DATE)
     facts.recover()
-    outcome = F.col("outcome")
-    with Scratch(warehouse.spark) as scratch:
-        judged = scratch.table(_repairs(raw, facts.read().where(merge.within("id", merge.id_ranges(raw)))))
+    outcome, waves = F.col("outcome"), []
+    for days in in_waves(sorted(days_of(raw, BY_ARCHIVE_DATE)), days_per_wave) or [[]]:
+        chosen = raw.where(on_days(days, BY_ARCHIVE_DATE))
+        judged = materialize(_repairs(chosen, facts.near(merge.id_ranges(chosen))))
         refused = judged.where(outcome == REFUSED).withColumn("refused_at", instant(now_or(clock)))
         warehouse.table(UNUSABLE_RAW).insert_missing(refused)
         # A null hour makes the next ``enrich_facts`` derive the added columns again, from the repaired values.
         facts.upsert(judged.where(outcome.isin(INSERTED, FILLED)).drop("event_hour"))
-        return materialize(judged.select("id", "outcome", *EVENT_FACT.columns[1:]))
+        waves.append(judged.select("id", "outcome", *EVENT_FACT.columns[1:]))
+    return merge.stack(waves)
 
 
 def _repairs(raw: DataFrame, facts: DataFrame) -> DataFrame:

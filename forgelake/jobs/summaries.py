@@ -137,8 +137,7 @@ def absorb_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     facts.recover()
     with Scratch(warehouse.spark) as scratch:
         events = scratch.table(decode.valid_events(lines).select(*LINE_POSITION, *EVENT_FACT.columns))
-        maybe_stored = facts.read().where(merge.within("id", merge.id_ranges(events)))
-        new = merge.insert_new(maybe_stored, events, "id", LINE_POSITION, scratch.table)
+        new = merge.insert_new(facts.near(merge.id_ranges(events)), events, "id", LINE_POSITION, scratch.table)
         _recompute(warehouse, HOURLY, merge.stack([_facts_around(warehouse, new, UTC_HOUR), new]))
         facts.append(new)
         added = new.groupBy(utc_hour().alias("event_hour"), "type").agg(F.count("*").alias("added_count"))

@@ -44,12 +44,13 @@ def aborted(attempts: DataFrame, reason: str, now: datetime | None = None) -> Da
     )
 
 
-def line_tallies(decoded: DataFrame) -> DataFrame:
-    """Per hour with lines: how many there are, and how many of them are blank or invalid."""
+def line_tallies(decoded: DataFrame, *more: Column) -> DataFrame:
+    """Per hour with lines: how many there are, how many of them are blank or invalid, and any further aggregates."""
     return decoded.groupBy("archive_hour").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("error") == BLANK).alias("blank_count"),
         F.count_if(is_invalid()).alias("rejected_count"),
+        *more,
     )
 
 

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from heapq import nlargest
 from itertools import chain
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,9 @@ from forgelake.sources.scratch import materialize
 
 MAX_PUSHED_RANGES = 32
 
+# A day's events span a few blocks of this many bits.
+_NEIGHBOURHOOD_BITS, _NEIGHBOURHOODS = 24, 61
+
 IdRange = tuple[int, int]
 
 
@@ -37,29 +39,37 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(columns)
 
 
+def id_neighbourhood(id_column: str) -> Column:
+    """One of a few groups, which close ids share. Grouping by it gives a stray id a range of its own, most likely."""
+    return F.pmod(F.shiftright(id_column, _NEIGHBOURHOOD_BITS), F.lit(_NEIGHBOURHOODS))
+
+
 def id_ranges(events: DataFrame, id_column: str = "id") -> list[IdRange]:
-    """Ranges that together hold every id of ``events``, one per day.
+    """Ranges that together hold every id of ``events``, a few per day.
 
     Ids rise roughly with time, so a few late events add a few narrow ranges instead of widening one range
     over all history. The ranges cover every id whether or not that order holds.
     """
-    per_day = events.groupBy(utc_day()).agg(F.min(id_column).alias("low"), F.max(id_column).alias("high"))
-    return [(day.low, day.high) for day in per_day.select("low", "high").collect()]
-
+    groups = events.groupBy(utc_day(), id_neighbourhood(id_column))
+    bounds = groups.agg(F.min(id_column).alias("low"), F.max(id_column).alias("high"))
+    return [(low, high) for low, high in bounds.select("low", "high").collect()]
 
-def within(column: str, ranges: Iterable[IdRange]) -> Column:
-    """A filter that keeps at least the given ranges, in a form that Parquet statistics can answer.
 
-    It stays short by bridging the narrowest gaps between many ranges, so the widest gaps are always skipped.
-    """
-    ranges = list(ranges)
+def bridged(ranges: Sequence[IdRange], most: int) -> list[IdRange]:
+    """At ``most`` so many disjoint ranges, in order, that cover the given ones and leave their widest gaps open."""
     if not ranges:
-        return F.lit(False)
+        return []
     lows, highs = map(sorted, zip(*ranges, strict=True))
     gaps = [(high, low) for high, low in zip(highs, lows[1:], strict=False) if low > high + 1]
-    widest = nlargest(MAX_PUSHED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    widest = nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0])
     bounds = [lows[0], *chain.from_iterable(sorted(widest)), highs[-1]]
-    return reduce(or_, (F.col(column).between(low, high) for low, high in zip(bounds[::2], bounds[1::2], strict=True)))
+    return list(zip(bounds[::2], bounds[1::2], strict=True))
+
+
+def within(column: str, ranges: Sequence[IdRange]) -> Column:
+    """A short filter that keeps at least the given ranges, in a form that Parquet statistics can answer."""
+    tests = [f"{column} >= {low}L AND {column} <= {high}L" for low, high in bridged(ranges, MAX_PUSHED_RANGES)]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def absent_from(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -6,16 +6,17 @@ The dashboard's periods have no upper bound: an event stamped slightly after ``a
 import time
 from bisect import bisect_left
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import DASHBOARD_ZONE, DAY, HOUR, day_start, instant, shift, utc_day
+from forgelake.functions.times import DASHBOARD_ZONE, DAY, HOUR, as_utc, day_start, instant, shift, utc_day
 from forgelake.schemas import BY_EVENT_DATE, DayPartition
 
 _STEPS_BACK = (0, 1, 4, 32, 1024, 32_768)
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 def since(rows: DataFrame, start: Column, partition: DayPartition = BY_EVENT_DATE) -> DataFrame:
@@ -77,6 +78,12 @@ def on_days(days: Iterable[int], partition: DayPartition) -> Column:
     return F.unix_date(partition.column).isin(*days)
 
 
+def at_times(column: str, moments: Iterable[datetime]) -> Column:
+    """Whether a time is one of many. As text, the list reaches the JVM in one call, not several per time."""
+    micros = ", ".join(f"{(as_utc(moment) - _EPOCH) // timedelta(microseconds=1)}L" for moment in moments)
+    return F.expr(f"unix_micros({column}) IN ({micros})" if micros else "false")
+
+
 def in_periods_of(
     rows: DataFrame, others: DataFrame, period: Column, partition: DayPartition, length: timedelta = HOUR
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The declared tables. Schemas are never inferred from files."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -49,6 +49,10 @@ class TableSpec:
     """Whether each partition has a folder per event type, so that a type can be read without opening the others."""
     defaults: dict[str, object] = field(default_factory=dict)
     """Values for columns that were added after the table already had rows."""
+    references: "TableSpec | None" = None
+    """The table that must have a row with the key of each row here."""
+    is_journal: bool = False
+    """Whether rows are replaced by appending newer ones, which suits a small table that is read while it changes."""
 
     @cached_property
     def schema(self) -> StructType:
@@ -73,7 +77,10 @@ INGEST_LOG = TableSpec(
        error_message string, started_at timestamp not null, finished_at timestamp""",
     key=("archive_hour",),
     defaults={"raw_inserted_count": 0},
+    is_journal=True,
 )
+ATTEMPTED_FILES = replace(INGEST_LOG, ddl=f"{INGEST_LOG.ddl}, file_size bigint, file_landed_at timestamp")
+"""The load log, with what identifies the file that a finished attempt has read."""
 
 EVENT_RAW = TableSpec(
     "event_raw",
@@ -97,7 +104,7 @@ EVENT_FACT = TableSpec(
 def _detail_table(name: str, own_columns: str) -> TableSpec:
     ddl = f"""event_id bigint not null, repo_id bigint, repo_name string, actor_id bigint, actor_login string,
               created_at timestamp not null, {own_columns}, parsed_at timestamp not null"""
-    return TableSpec(name, ddl, key=("event_id",), partition=BY_EVENT_DATE)
+    return TableSpec(name, ddl, key=("event_id",), partition=BY_EVENT_DATE, references=EVENT_FACT)
 
 
 PUSH_DETAIL = _detail_table(
@@ -133,6 +140,18 @@ DETAIL_TABLES = {
 
 CORE_TABLES = (INGEST_LOG, EVENT_RAW, EVENT_FACT, *DETAIL_TABLES.values())
 
+REPLAYED_HOURS = TableSpec(
+    "replayed_hours",
+    """archive_hour timestamp not null, raw_count bigint not null, fact_count bigint not null,
+       id_digest bigint not null, inserted bigint not null, updated bigint not null, refused bigint not null,
+       replayed_at timestamp not null""",
+    key=("archive_hour",),
+    is_journal=True,
+)
+"""Each archive hour's latest scheduled replay: its raw rows, those with a fact, and what became of them."""
+
+JOURNALS = (ATTEMPTED_FILES, REPLAYED_HOURS)
+
 # What the jobs set aside: archive lines that a tolerant load rejected, and raw events that a replay refused.
 REJECTED_LINES = TableSpec(
     "rejected_lines",

@@ -43,6 +43,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def whole_file_session(spark: SparkSession) -> SparkSession:
+    """A second session, in which each task reads exactly one file and writes its rows without splitting them."""
+    session = configure(spark.newSession())
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{name}", "1t")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 0)
+    return session
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

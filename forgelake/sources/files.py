@@ -1,12 +1,14 @@
 """Access to the file system behind a path, for the few things that DataFrame readers and writers cannot do."""
 
+import json
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for any location that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,9 +21,59 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The folders directly inside ``folder``; none if it does not exist."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly inside ``folder``, fetched in one call; none if it does not exist."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().toString() for entry in file_system.listStatus(location) if entry.isDirectory()]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    # The paths come between braces, with commas between them.
+    printed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{printed}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:])
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file, or all that a folder holds, replacing nothing. A move that was cut short can be repeated."""
+    (file_system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    if not file_system.exists(destination):
+        if not file_system.rename(origin, destination):
+            raise OSError(f"could not move {source} to {target}")
+    elif file_system.getFileStatus(origin).isDirectory():
+        for name in names(spark, source):
+            move(spark, child(source, name), child(target, name))
+
+
+def last_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    file_system, location = locate(spark, path)
+    return _bytes_from(file_system, location, max(file_system.getFileStatus(location).getLen() - count, 0))
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The object in a small file of bookkeeping; an empty one if the file does not exist."""
+    file_system, location = locate(spark, path)
+    return json.loads(_bytes_from(file_system, location, 0)) if file_system.exists(location) else {}
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(json.dumps(content, sort_keys=True).encode())
+    finally:
+        stream.close()
+
+
+def _bytes_from(file_system: JavaObject, location: JavaObject, offset: int) -> bytes:
+    stream = file_system.open(location)
+    try:
+        stream.seek(offset)
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()

@@ -1,18 +1,17 @@
 """The landing folder: one gzip file of JSON lines per UTC hour."""
 
-import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.hour_names import HOUR_FILE_SUFFIX, hour_of_file
 from forgelake.functions.times import as_utc
 from forgelake.session import run_concurrently
 from forgelake.sources import files
+from forgelake.sources.damage import read_around_damage
 from forgelake.sources.literals import literal_table
 
 LINE_POSITION = ("archive_hour", "line_order")
@@ -22,38 +21,38 @@ LINE_POSITION = ("archive_hour", "line_order")
 BYTES_PER_TASK = 1 << 20
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\][^\n]*/([\d-]+\.json\.gz)")
+_LINE_SCHEMA = "archive_hour timestamp, line_order bigint, line string"
+
+# A gzip file ends with the size of its content, in this many bytes with the lowest first.
+_SIZE_BYTES = 4
 
 
 @dataclass(frozen=True)
 class HourFile:
+    """A file that is replaced under the same name is told apart by its ``size`` and its modification time."""
+
     hour: datetime
     name: str
     size: int
+    landed_at: datetime
 
 
 def listed_hour_files(listing: DataFrame) -> list[HourFile]:
     """The hour files of a listing, oldest first. The calendar bounds their number."""
-    found = (HourFile(as_utc(row["hour"]), row["name"], row["size"]) for row in listing.toArrow().to_pylist())
+    rows = listing.where(F.isnotnull("hour")).toArrow().to_pylist()
+    found = (HourFile(as_utc(row["hour"]), row["name"], row["size"], as_utc(row["landed_at"])) for row in rows)
     return sorted(found, key=lambda file: file.hour)
 
 
-def _describe_hour_files(entries: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    described = entries.select(hour_of_file(name).alias("hour"), name.alias("name"), F.col("length").alias("size"))
-    return described.where(F.col("hour").isNotNull())
+def delivered_bytes() -> Column:
+    """Aggregate: the size of the lines that were read, for ``Landing.damage``."""
+    return F.sum("line_bytes").alias("delivered_bytes")
 
 
-def _read_failure(error: Py4JJavaError, suspects: Sequence[HourFile]) -> tuple[HourFile, str]:
-    """The hour file that a failed Spark job could not read, and why. Any other error is raised again."""
-    named = _FAILED_FILE.search(str(error))
-    culprit = next((file for file in suspects if named and file.name == named[1]), None)
-    if culprit is None:
-        raise error
-    cause = error.java_exception
-    while cause.getCause() is not None:
-        cause = cause.getCause()
-    return culprit, f"{culprit.name} cannot be read to its end: {cause.getMessage()}"
+def _describe_hour_files(entries: DataFrame) -> DataFrame:
+    name = F.col("_metadata.file_name")
+    described = entries.select(hour_of_file(name), name, "length", "modificationTime")
+    return described.toDF("hour", "name", "size", "landed_at")
 
 
 class Landing:
@@ -63,12 +62,12 @@ class Landing:
 
     def hour_files(self, hours: Collection[datetime] | None = None) -> list[HourFile]:
         """The files that have landed for ``hours``, or for any hour. A file of zero bytes has not landed."""
+        if hours is not None and not hours:
+            return []
         listing = _describe_hour_files(self.spark.read.format("binaryFile").load(self.folder))
         if hours is None:
             return listed_hour_files(listing)
         wanted = set(hours)
-        if not wanted:
-            return []
         nearby = listed_hour_files(listing.where(F.col("hour").between(min(wanted), max(wanted))))
         return [file for file in nearby if file.hour in wanted]
 
@@ -80,7 +79,10 @@ class Landing:
         return _describe_hour_files(reader.load(self.folder))
 
     def lines(self, hour_files: Sequence[HourFile]) -> DataFrame:
-        """Every line of the files, as ``archive_hour``, ``line_order`` and ``line``.
+        """Every line of the files, as ``archive_hour``, ``line_order``, ``line`` and ``line_bytes``.
+
+        A damaged file fails nothing here, and just gives the lines before the damage. So store what is made of the
+        lines, and ask for the ``damage`` before using it.
 
         Gzip cannot be split, so one task streams through each file and numbers its lines consecutively.
         A retried task reads the same files in the same order, so it gives them the same numbers.
@@ -92,42 +94,45 @@ class Landing:
         fair_share = max(total // self.spark.sparkContext.defaultParallelism, BYTES_PER_TASK)
         large = [file for file in hour_files if file.size > 2 * fair_share]
         lines = self._numbered_lines([file for file in hour_files if file not in large])
-        if not large:
-            return lines
-        tasks = sum(file.size for file in large) // fair_share
-        return lines.unionByName(self._numbered_lines(large).repartition(tasks, "line_order"))
+        if large:
+            tasks = sum(file.size for file in large) // fair_share
+            lines = lines.unionByName(self._numbered_lines(large).repartition(tasks, "line_order"))
+        return lines.withColumn("line_bytes", F.octet_length("line") + 1)
 
-    def verify(self, hour_files: Sequence[HourFile]) -> tuple[list[HourFile], dict[datetime, str]]:
-        """Split files into the intact ones, and the hours of the others with what is wrong with each.
+    def damage(self, hour_files: Sequence[HourFile], delivered: Mapping[datetime, int]) -> dict[datetime, str]:
+        """The hours whose ``lines`` were not all of their file, and why, given each hour's ``delivered_bytes``.
 
-        A read can only fail on a cut-off file or silently keep part of it, so the files are inflated once in
-        advance, at about a tenth of the cost of parsing them.
+        A file whose lines add up to the size in its gzip trailer was read to its end, and is not inflated again.
+        Only the others are, strictly: they are damaged, or else empty or made of several gzip members.
         """
-        damage = self._find_damage(hour_files)
-        return [file for file in hour_files if file.hour not in damage], damage
 
-    def _find_damage(self, hour_files: Sequence[HourFile]) -> dict[datetime, str]:
-        """A failed read names one file. The rest is tried again in halves, so that many bad files cost little."""
-        if not hour_files:
-            return {}
-        try:
-            self._text(hour_files).select().write.format("noop").mode("append").save()
-            return {}
-        except Py4JJavaError as error:
-            culprit, reason = _read_failure(error, hour_files)
-        rest = [file for file in hour_files if file != culprit]
-        first, second = run_concurrently(self.spark, self._find_damage, [rest[::2], rest[1::2]])
-        return {culprit.hour: reason} | first | second
+        def adds_up(file: HourFile) -> bool:
+            trailer = files.last_bytes(self.spark, files.child(self.folder, file.name), _SIZE_BYTES)
+            surplus = (delivered.get(file.hour, 0) - int.from_bytes(trailer, "little")) % (1 << 8 * _SIZE_BYTES)
+            # The last line is counted with a line feed, which it may lack.
+            return file.hour in delivered and surplus <= 1
+
+        def sizes_of(group: Sequence[HourFile]) -> list[tuple[str, int]]:
+            lines = self._text(group, strict=True).groupBy("_metadata.file_name")
+            return lines.agg(F.sum(F.octet_length("value") + 1)).collect()
+
+        accounted = run_concurrently(self.spark, adds_up, hour_files)
+        suspects = {f"/{file.name}": file for file, fine in zip(hour_files, accounted, strict=True) if not fine}
+        measured, failures = read_around_damage(self.spark, suspects, sizes_of)
+        sizes = dict(size for group in measured for size in group)
+        interrupted = [file for file in suspects.values() if sizes.get(file.name) != delivered.get(file.hour)]
+        reasons = dict.fromkeys(interrupted, "it changed, or the read was interrupted") | failures
+        return {file.hour: f"{file.name} cannot be read to its end: {reason}" for file, reason in reasons.items()}
 
     def _numbered_lines(self, hour_files: Sequence[HourFile]) -> DataFrame:
         if not hour_files:
-            return literal_table(self.spark, [], "archive_hour timestamp, line_order bigint, line string")
-        return self._text(hour_files).select(
+            return literal_table(self.spark, [], _LINE_SCHEMA)
+        return self._text(hour_files, strict=False).select(
             hour_of_file(F.col("_metadata.file_name")).alias("archive_hour"),
             F.monotonically_increasing_id().alias("line_order"),
             F.col("value").alias("line"),
         )
 
-    def _text(self, hour_files: Sequence[HourFile]) -> DataFrame:
-        reader = self.spark.read.options(lineSep="\n", ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    def _text(self, hour_files: Sequence[HourFile], strict: bool) -> DataFrame:
+        reader = self.spark.read.options(lineSep="\n", ignoreCorruptFiles=not strict, ignoreMissingFiles=False)
         return reader.text([files.child(self.folder, file.name) for file in hour_files])

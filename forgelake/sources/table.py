@@ -1,211 +1,325 @@
 """One warehouse table: a partitioned Parquet folder that any tool can read. It expects one writer at a time.
 
-Rows are only ever appended, or exchanged partition by partition through Spark's writer once their replacement has
-been staged. The table's folder itself is never cleared.
+A change is first staged beside the table, in the table's own layout, and checked there. The files that only add rows
+are then moved in, and a partition in which stored rows change is exchanged through Spark's writer. The next writer
+finishes a change that was fully staged, so each is stored wholly or not at all. The table's folder is never cleared.
 """
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
 from secrets import randbits
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from forgelake.functions.events import type_key
-from forgelake.functions.times import utc_day
 from forgelake.operators import merge
-from forgelake.schemas import TYPE_KEY, DayPartition, RangePartition, TableSpec
-from forgelake.session import run_concurrently
+from forgelake.operators.merge import IdRange
+from forgelake.schemas import TableSpec
+from forgelake.session import run_concurrently, whole_file_session
 from forgelake.sources import files
+from forgelake.sources.catalog import CatalogTables, file_relation
+from forgelake.sources.day_index import DayIndex
+from forgelake.sources.layout import Layout
 from forgelake.sources.literals import literal_table
 
-# A table without a partition of its own has all its rows in one with a nominal date.
-_UNDATED = DayPartition("undated", "")
-_NOMINAL_DAY = "1970-01-01"
+Extents = Mapping[str, Sequence[IdRange]]
+"""The partitions that some rows lie in. In a table with an index, each has ranges that hold the rows' ids."""
 
-_READY, _PUBLISHED, _VACATED = "_READY", "_PUBLISHED", "_VACATED"
+_DRAFT, _READY, _PUBLISHED = "_DRAFT", "_READY", "_PUBLISHED"
+
+
+class ConstraintError(ValueError):
+    """A write was refused as a whole, and changed nothing."""
 
 
 class StoredTable:
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    """The ``parent`` is the table that the spec ``references``. Every write refuses rows whose key it lacks."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, parent: "StoredTable | None" = None):
         self.spark = spark
         self.spec = spec
+        self.layout = Layout(spec)
         self.path = files.child(root, spec.name)
+        self.catalog_tables = CatalogTables(spark, files.child(root, "_catalog", f"{spec.name}.json"), spec, self.path)
+        index_file = files.child(root, "_index", f"{spec.name}.json")
+        self.index = DayIndex(spark, index_file, self.partitions) if self.layout.rows_can_move else None
+        self._parent = parent
         self._staging = files.child(root, "_staging", spec.name)
         self._key = list(spec.key)
-        self._partition = spec.partition or _UNDATED
-        self._by_range = isinstance(spec.partition, RangePartition)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The declared columns, then those of the partitions. A table that was never written is empty."""
-        return self._stored_rows().drop(_UNDATED.column)
+    def partitions(self) -> list[str]:
+        """The partitions as their folders spell them. No file is listed."""
+        return self.layout.partitions(self.spark, self.path)
 
-    def relation(self) -> str:
-        """The table as SQL names it after ``FROM``. Every query then lists its files anew."""
-        return "parquet.`{}`".format(self.path.replace("`", "``"))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The declared columns, then those of the partitions. A table that was never written is empty.
+
+        With ``partitions``, the files of all others are not even listed.
+        """
+        present = None if partitions is None else set(partitions).intersection(self.partitions())
+        return self._stored_rows(present).select(self.layout.visible_columns)
+
+    def near(self, ranges: Sequence[IdRange]) -> DataFrame:
+        """At least the rows whose id is in one of the ranges, from only those days that can hold any."""
+        return self._stored_rows(self.index.days_with(ranges)).where(merge.within(self._key[0], ranges))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the key of one of ``rows``, which must also have the column of the partition."""
-        candidates, _ = self._inspect(self._with_partition(rows))
-        matching = merge.match_keys(self._stored_rows().where(candidates), rows, self._key, "left_semi")
-        return matching.select(self.spec.columns)
+        candidates = self._candidates(self._extents(self.layout.placed(rows)))
+        return merge.match_keys(candidates, rows, self._key, "left_semi").select(self.spec.columns)
+
+    def relation(self, first_day: date | None = None) -> str:
+        """The table as SQL names it after ``FROM``. Every query lists its files anew, from about ``first_day`` on."""
+        if first_day is None:
+            return file_relation(self.path)
+        # A pattern that matches no folder is an error, so it reaches back to the newest day if need be.
+        return file_relation(self.path, self.layout.column, min(first_day.isoformat(), max(self.partitions())))
 
     def create(self) -> None:
         """Give a table that has no partition yet one file with the declared schema and no rows."""
-        if not any("=" in folder.rpartition("/")[2] for folder in files.subfolders(self.spark, self.path)):
-            self._write_empty("0" if self._by_range else _NOMINAL_DAY, "append")
+        if not self.partitions():
+            self._write_empty(self.layout.nominal_partition, "append")
+            if self.index:
+                self.index.record({self.layout.nominal_partition: []}, finished=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new and distinct."""
-        self._writer(self._storable(rows)).mode("append").parquet(self.path)
+        self.recover()
+        self._store(self._storable(rows))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not stored yet. Rows that share a key are refused as a whole."""
-        self.recover()
-        candidates, touched = self._inspect(self._storable(rows))
-        if touched:
-            self.append(merge.match_keys(rows, self._stored_rows().where(candidates), self._key, "left_anti"))
-        else:
-            self.create()
+        self._insert_missing(rows, check_parents=True)
+
+    def adopt(self, rows: DataFrame) -> None:
+        """``insert_missing`` for rows that were stored elsewhere, which are taken over even if they have no parent."""
+        self._insert_missing(rows, check_parents=False)
+
+    def upsert(self, rows: DataFrame, remove: DataFrame | None = None, count_by: Sequence[str] = ()) -> Counter[tuple]:
+        """Replace or add ``rows`` by key. After a crash and the next ``recover``, all of it is stored or none.
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Replace or add ``rows`` by key, rewriting only the partitions that change.
+        A table with an index rewrites only the days that hold one of the keys, and adds new files to the others. It
+        returns the numbers of rows by their values of ``count_by``, followed by whether they replaced one. Any other
+        table rewrites the partitions that the rows lie in, which spares it the search, and counts nothing.
 
-        After a crash and the next ``recover``, either all of the change is stored or none of it.
         ``remove`` names further rows to take out, by their key and the column that decides their partition.
         Both inputs are read more than once, so they should be cheap or already stored.
         """
         self.recover()
         incoming = self._storable(rows)
-        candidates, touched = self._inspect(incoming)
-        stored = remaining = self._stored_rows()
-        keys = incoming.select(self._key)
-        removing = remove is not None and self.exists()
-        if removing:
-            candidates |= self._inspect(self._with_partition(remove))[0]
-            keys = keys.unionByName(remove.select(self._key))
-            remaining = merge.match_keys(stored, remove, self._key, "left_anti")
-        elsewhere = stored.where(candidates & ~self._place().isin(touched))
-        leaving = merge.match_keys(elsewhere, keys, self._key, "left_semi")
-        vacated = self._places_of(leaving) if self._rows_can_move() or removing else []
-        if touched or vacated:
-            merged = merge.upsert(remaining.where(self._place().isin(touched + vacated)), incoming, self._key)
-            self._replace_safely(merged, vacated)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace each partition that ``rows`` touch. They may derive from this table."""
-        self._replace_safely(self._storable(rows))
+        arriving = self._extents(incoming, refuse_repeats=not self.index)
+        leaving = self._extents(self.layout.placed(remove)) if remove is not None and self.exists() else {}
+        if self.index:
+            remove = remove if leaving and self.index.days_with(_ranges(leaving)) else None
+            replaced, counts = self._match(rows, remove, arriving, leaving, count_by)
+        else:
+            replaced, counts = {*arriving, *leaving}.intersection(self.partitions()), Counter()
+        if arriving or replaced:
+            kept = self._stored_rows(replaced)
+            kept = kept if remove is None else merge.match_keys(kept, remove, self._key, "left_anti")
+            self._store(merge.upsert(kept, incoming, self._key), replaced, arriving, check_parents=False)
+        return counts
+
+    def overwrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+        """Replace each partition that ``rows`` touch, and empty the other ``partitions``. They may derive from it."""
+        self._store(self._storable(rows), partitions, replace_touched=True)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the whole content of a table that is derived from others."""
         self.recover()
-        if self.exists():
-            self._replace_safely(self._storable(rows), self._places_of(self._stored_rows()))
-        else:
-            self.append(rows)
+        self.overwrite(rows, self.partitions())
 
-    def recover(self) -> None:
-        """Finish a replacement that an earlier run had fully staged when it died."""
-        for staged in files.subfolders(self.spark, self._staging):
-            if files.exists(self.spark, files.child(staged, _READY)):
-                self._publish(staged)
+    def rearrange(self, rows: DataFrame, verify: Callable[[DataFrame], None]) -> None:
+        """Exchange whole folders for new files of the same ``rows``, one per folder and partition of the DataFrame.
 
-    def _replace_safely(self, rows: DataFrame, vacated: Sequence[str] = ()) -> None:
-        """Stage ``rows`` before publishing them, since Spark drops a partition just before it moves the new one in.
+        ``verify`` gets the rows of the new files while the old ones are still in place, and raises to keep those.
+        No row changes, so jobs that follow the table's changes see none.
+        """
+        with self._new_staging_folder() as staged:
+            self._writer(rows).option("maxRecordsPerFile", 0).parquet(staged)
+            written = self.layout.partitions(self.spark, staged)
+            verify(self.layout.read(self.spark, staged, rows.schema, written))
+            self._commit(staged, rows.schema, written, {}, file_by_file=True)
 
-        The ``vacated`` partitions are replaced even if no row is left in them, so the staged change lists them.
+    def recover(self) -> None:
+        """Finish a change that an earlier run had fully staged when it died, and index the days that are unknown."""
+        for name in files.names(self.spark, self._staging):
+            if files.exists(self.spark, files.child(self._staging, name, _READY)):
+                self._publish(files.child(self._staging, name))
+        if self.index and (unknown := self.index.unknown_days()):
+            found = self._extents(self._stored_rows(unknown))
+            self.index.record({day: found.get(day, []) for day in unknown}, finished=True)
+
+    def _insert_missing(self, rows: DataFrame, check_parents: bool) -> None:
+        self.recover()
+        incoming = self._storable(rows)
+        if extents := self._extents(incoming, refuse_repeats=True):
+            absent = merge.match_keys(incoming, self._candidates(extents), self._key, "left_anti")
+            self._store(absent, extents=extents, check_parents=check_parents)
+        else:
+            self.create()
+
+    def _extents(self, rows: DataFrame, refuse_repeats: bool = False) -> Extents:
+        partition, ids = self.layout.column, self._key[0]
+        if refuse_repeats:
+            rows = rows.groupBy(self._key).agg(F.count("*").alias("_copies"), F.max(partition).alias(partition))
+        groups = rows.groupBy(partition, merge.id_neighbourhood(ids)) if self.index else rows.groupBy(partition)
+        bounds = F.array(F.min(ids), F.max(ids)) if self.index else F.lit(None)
+        summary = groups.agg(bounds.alias("bounds"), F.max("_copies" if refuse_repeats else F.lit(1)).alias("copies"))
+        extents = defaultdict(list)
+        for place, bounds, copies in summary.select(self.layout.spelled(), "bounds", "copies").collect():
+            self._refuse_repeats(copies)
+            extents[place] += [tuple(bounds)] if bounds else []
+        return dict(extents)
+
+    def _candidates(self, extents: Extents) -> DataFrame:
+        """The stored rows that can share a key with rows of these extents."""
+        return self.near(_ranges(extents)) if self.index else self.read(extents)
+
+    def _match(
+        self, rows: DataFrame, remove: DataFrame | None, arriving: Extents, leaving: Extents, count_by: Sequence[str]
+    ) -> tuple[set[str], Counter[tuple]]:
+        """The days that hold a key of the change, and its counts. The same shuffle of keys checks both constraints."""
+        replaced, counts, partition = set(), Counter(), self.layout.column
+        if not arriving and remove is None:
+            return replaced, counts
+        has_parent = F.lit(self._parent is None).alias("_has_parent")
+        sightings = [
+            rows.select(*self._key, F.lit(1).alias("_copies"), has_parent, *count_by),
+            self.near(_ranges(arriving) + _ranges(leaving)).select(*self._key, partition),
+        ]
+        if remove is not None:
+            sightings.append(remove.select(*self._key, F.lit(0).alias("_copies")))
+        if self._parent:
+            sightings.append(self._parent_keys(arriving).withColumn("_has_parent", F.lit(True)))
+        seen = [F.max(column).alias(column) for column in (partition, "_has_parent", *count_by)]
+        per_key = merge.stack(sightings).groupBy(self._key).agg(F.sum("_copies").alias("_copies"), *seen)
+        kinds = per_key.where(F.isnotnull("_copies")).groupBy(self.layout.spelled(), "_has_parent", *count_by)
+        for kind in kinds.agg(F.max("_copies").alias("_most"), F.sum("_copies").alias("_rows")).toArrow().to_pylist():
+            self._refuse_repeats(kind["_most"])
+            self._refuse_orphans(kind["_rows"] > 0 and not kind["_has_parent"])
+            replaced.add(kind[partition])
+            counts[(*(kind[column] for column in count_by), kind[partition] is not None)] += kind["_rows"]
+        return replaced - {None}, +counts
+
+    def _parent_keys(self, extents: Extents) -> DataFrame:
+        return self._parent.near(_ranges(extents)).select(*self._parent.spec.key).toDF(*self._key)
+
+    def _refuse_repeats(self, copies: int) -> None:
+        if copies > 1:
+            raise ConstraintError(f"rows for {self.spec.name} repeat a value of its key {self.spec.key}")
+
+    def _refuse_orphans(self, are_present: bool) -> None:
+        if are_present:
+            raise ConstraintError(f"rows for {self.spec.name} have a key that {self._parent.spec.name} lacks")
+
+    def _store(
+        self,
+        rows: DataFrame,
+        replaced: Collection[str] = (),
+        extents: Extents | None = None,
+        *,
+        replace_touched: bool = False,
+        check_parents: bool = True,
+    ) -> None:
+        """Stage ``rows`` as the whole content of the ``replaced`` partitions, and as additions to all others.
+
+        The ``extents`` must cover the rows that are not stored yet. Without them, the staged files are surveyed.
         """
-        if self.spec.split_by_type:
-            raise ValueError(f"{self.spec.name} is split by type and can only be appended to")
+        with self._new_staging_folder() as staged:
+            self._writer(self.layout.balanced(rows)).parquet(staged)
+            written, ranges = self.layout.partitions(self.spark, staged), {}
+            replaced = {*replaced, *(written if replace_touched else ())}
+            replaced = replaced and replaced.intersection(self.partitions())
+            if self.index and (written or replaced):
+                if extents is None or (check_parents and self._parent):
+                    extents = self._survey(self.layout.read(self.spark, staged, rows.schema), check_parents)
+                ranges = self.index.widened({day: extents.get(day, []) for day in {*written, *replaced}})
+            self._commit(staged, rows.schema, replaced, ranges)
+
+    def _survey(self, staged_rows: DataFrame, check_parents: bool) -> Extents:
+        extents = self._extents(staged_rows)
+        if check_parents and self._parent:
+            orphans = merge.absent_from(self._parent_keys(extents), staged_rows.select(self._key), self._key[0])
+            self._refuse_orphans(not orphans.isEmpty())
+        return extents
+
+    @contextmanager
+    def _new_staging_folder(self) -> Iterator[str]:
+        """It goes again unless it is left with a change that is ready but not yet published."""
         staged = files.child(self._staging, uuid4().hex)
-        rows.write.parquet(staged)
-        file_system, location = files.locate(self.spark, staged)
-        for place in vacated:
-            file_system.mkdirs(location.suffix(f"/{_VACATED}/{place}"))
-        file_system.createNewFile(location.suffix(f"/{_READY}"))
-        self._publish(staged, rows.schema)
-        file_system.delete(location, True)
-
-    def _publish(self, staged: str, schema: StructType | None = None) -> None:
-        """Without a ``schema`` the files' own applies: the run that staged them may have known more columns."""
-        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(staged)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-        if listed := files.subfolders(self.spark, files.child(staged, _VACATED)):
-            emptied = {folder.rpartition("/")[2] for folder in listed}.difference(self._places_of(rows))
-            run_concurrently(self.spark, lambda place: self._write_empty(place, "overwrite"), emptied)
-        file_system, location = files.locate(self.spark, staged)
-        if not file_system.rename(location.suffix(f"/{_READY}"), location.suffix(f"/{_PUBLISHED}")):
-            raise OSError(f"could not mark {staged} as published")
+        try:
+            yield staged
+        finally:
+            file_system, location = files.locate(self.spark, staged)
+            if not file_system.exists(location.suffix(f"/{_READY}")):
+                file_system.delete(location, True)
+
+    def _commit(
+        self, staged: str, schema: StructType, replaced: Collection[str], ranges: Extents, file_by_file: bool = False
+    ) -> None:
+        """The change carries its own schema, since the run that finishes it may know fewer columns."""
+        change = {"schema": schema.jsonValue(), "replaced": [*replaced], "ranges": ranges, "file_by_file": file_by_file}
+        files.write_json(self.spark, files.child(staged, _DRAFT), change)
+        files.move(self.spark, files.child(staged, _DRAFT), files.child(staged, _READY))
+        self._publish(staged)
+
+    def _publish(self, staged: str) -> None:
+        """Every step can be repeated. Replacements stay staged, as Spark drops a partition before the new one is in."""
+        spark, change = self.spark, files.read_json(self.spark, files.child(staged, _READY))
+        written, replaced = set(self.layout.partitions(spark, staged)), set(change["replaced"])
+        files.make_folder(spark, self.path)
+        if self.index:
+            self.index.record(change["ranges"], finished=False)
+        if exchanged := written & replaced:
+            reader = whole_file_session(spark) if change["file_by_file"] else spark
+            rows = self.layout.read(reader, staged, StructType.fromJson(change["schema"]), exchanged)
+            self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        run_concurrently(spark, lambda place: self._write_empty(place, "overwrite"), replaced - written)
+        for place in written - replaced:
+            files.move(spark, self.layout.folder(staged, place), self.layout.folder(self.path, place))
+        if self.index:
+            self.catalog_tables.add_days(change["ranges"])
+            self.index.record(change["ranges"], finished=True)
+        files.move(spark, files.child(staged, _READY), files.child(staged, _PUBLISHED))
 
     def _write_empty(self, place: str, mode: str) -> None:
-        below = [f"{TYPE_KEY}=none"] if self.spec.split_by_type else []
-        folder = files.child(self.path, f"{self._partition.column}={place}", *below)
-        literal_table(self.spark, [], self.spec.schema).write.mode(mode).parquet(folder)
-
-    def _place(self) -> Column:
-        """A row's partition, as its folder spells it."""
-        return F.col(self._partition.column).cast("string")
-
-    def _places_of(self, rows: DataFrame) -> list[str]:
-        return [place for (place,) in rows.select(self._partition.column).distinct().select(self._place()).collect()]
-
-    def _rows_can_move(self) -> bool:
-        """Unless the key decides the partition, a stored row with the same key may lie in any."""
-        return self.spec.partition is not None and self.spec.partition.source not in self._key
-
-    def _inspect(self, rows: DataFrame) -> tuple[Column, list[str]]:
-        """Refuse repeated keys. Return a filter for the stored rows that can share a key, and the rows' partitions."""
-        partition, ids = self._partition.column, self._key[0]
-        bounds = [F.min(ids).alias("low"), F.max(ids).alias("high")] if self._rows_can_move() else []
-        per_key = rows.groupBy(self._key).agg(F.count("*").alias("copies"), F.max(partition).alias(partition))
-        per_partition = per_key.groupBy(partition).agg(F.max("copies").alias("copies"), *bounds)
-        summary = per_partition.withColumn(partition, self._place()).collect()
-        if any(row.copies > 1 for row in summary):
-            raise ValueError(f"rows for {self.spec.name} repeat a value of its key {self.spec.key}")
-        places = [row[partition] for row in summary]
-        if bounds:
-            return merge.within(ids, [(row.low, row.high) for row in summary]), places
-        return self._place().isin(places), places
-
-    def _stored_rows(self) -> DataFrame:
-        schema = StructType(list(self.spec.schema))
-        schema.add(self._partition.column, LongType() if self._by_range else DateType())
-        if self.spec.split_by_type:
-            schema.add(TYPE_KEY, StringType())
-        if not self.exists():
-            return literal_table(self.spark, [], schema)
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        return stored.fillna(self.spec.defaults) if self.spec.defaults else stored
+        literal_table(self.spark, [], self._file_schema()).write.mode(mode).parquet(self.layout.leaf(self.path, place))
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        partition = self._partition
-        if partition is _UNDATED:
-            value = F.lit(_NOMINAL_DAY).cast("date")
-        elif self._by_range:
-            value = F.pmod(F.floor(F.col(partition.source) / partition.width), F.lit(partition.folders))
-        elif self.spec.schema[partition.source].dataType == DateType():
-            value = F.col(partition.source)
-        else:
-            value = utc_day(partition.source)
-        placed = rows.withColumn(partition.column, value)
-        return placed.withColumn(TYPE_KEY, type_key(F.col("type"))) if self.spec.split_by_type else placed
+    def _file_schema(self) -> StructType:
+        return self.spec.schema
+
+    def _stored_rows(self, partitions: Collection[str] | None) -> DataFrame:
+        """The rows of some partitions that exist, or of all, with the columns of the layout."""
+        schema = StructType([*self._file_schema(), *self.layout.fields])
+        stored = self.layout.read(self.spark, self.path, schema, partitions if self.exists() else ())
+        return stored.fillna(self.spec.defaults) if self.spec.defaults else stored
 
     def _storable(self, rows: DataFrame) -> DataFrame:
         """The rows as they are stored. A null in a required column fails the write."""
-        guards = {
-            column: F.coalesce(column, F.raise_error(f"{self.spec.name}.{column} must not be null"))
-            for column in self.spec.required
-        }
-        return self._with_partition(merge.conform(rows, self.spec).withColumns(guards))
+
+        def guarded(column: str) -> Column:
+            return F.coalesce(column, F.raise_error(f"{self.spec.name}.{column} must not be null"))
+
+        guards = {column: guarded(column) for column in self.spec.required}
+        return self.layout.placed(merge.conform(rows, self.spec).withColumns(guards))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing merges small partitions into few files and splits a huge one over many tasks."""
-        folders = [self._partition.column, TYPE_KEY] if self.spec.split_by_type else [self._partition.column]
-        balanced = rows if self._partition is _UNDATED else rows.hint("rebalance", *folders)
-        writer = balanced.sortWithinPartitions(*folders, *self._key).write.partitionBy(folders)
-        # Under the default attempt id, a commit would also publish the task output that a killed run left.
-        return writer.option("mapreduce.job.application.attempt.id", randbits(30))
+        folders = self.layout.folder_columns
+        options = {
+            # Under the default attempt id, a commit would also publish the task output that a killed run left.
+            "mapreduce.job.application.attempt.id": randbits(30),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        }
+        return rows.sortWithinPartitions(*folders, *self._key).write.partitionBy(folders).options(**options)
+
+
+def _ranges(extents: Extents) -> list[IdRange]:
+    return [own for ranges in extents.values() for own in ranges]

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.schemas import CORE_TABLES, TableSpec
 from forgelake.session import configure, run_concurrently
 from forgelake.sources import files
+from forgelake.sources.day_index import Bookmark
+from forgelake.sources.journal import Journal
 from forgelake.sources.snapshot import TableSource
 from forgelake.sources.table import StoredTable
 
@@ -20,7 +22,8 @@ class Warehouse:
         return files.exists(self.spark, self.root)
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, self.root, spec)
+        kind = Journal if spec.is_journal else StoredTable
+        return kind(self.spark, self.root, spec, spec.references and self.table(spec.references))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -28,19 +31,32 @@ class Warehouse:
     def set_up(self, adopt: TableSource | None = None, tables: Iterable[TableSpec] = CORE_TABLES) -> None:
         """Create the tables that are absent, and take over the rows of ``adopt`` that they lack.
 
-        Stored rows never change, so this is safe to repeat, also after a run that was cut short.
+        Stored rows never change, so this is safe to repeat, also after a run that was cut short. Detail rows are
+        taken over even without their fact, which ``operators.quality.constraint_violations`` then reports.
         """
 
         def set_up_table(spec: TableSpec) -> None:
             table = self.table(spec)
             if adopt:
-                table.insert_missing(adopt.read(spec))
+                table.adopt(adopt.read(spec))
             else:
                 table.recover()
                 table.create()
 
         run_concurrently(self.spark, set_up_table, tables)
 
+    def bookmark(self, job: str, tables: Iterable[TableSpec], start_over: bool = False) -> Bookmark:
+        """What has changed in some tables since a recurring job last finished; with ``start_over``, everything."""
+        indexes = {spec: self.table(spec).index for spec in tables}
+        return Bookmark(self.spark, files.child(self.root, "_bookmarks", f"{job}.json"), indexes, start_over)
+
+    def followers(self) -> list[str]:
+        """The streams that read the raw table's files as they appear."""
+        return files.names(self.spark, files.child(self.root, "_followers"))
+
+    def add_follower(self, stream_name: str) -> None:
+        files.make_folder(self.spark, files.child(self.root, "_followers", stream_name))
+
     def checkpoint_location(self, stream_name: str) -> str:
         """A stream's progress is kept beside the tables it describes, so that they are copied together."""
         return files.child(self.root, "_checkpoints", stream_name)

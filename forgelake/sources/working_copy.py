@@ -1,10 +1,13 @@
 """A writable warehouse that starts out with a snapshot's content."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from forgelake.operators.merge import IdRange, within
 from forgelake.schemas import EVENT_FACT, EVENT_RAW, TableSpec
+from forgelake.sources.day_index import Bookmark
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.table import StoredTable
@@ -34,6 +37,11 @@ class WorkingCopy(Warehouse):
             return _ContinuedTable(self._inherited[spec], self.root, spec)
         return super().table(spec)
 
+    def bookmark(self, job: str, tables: Iterable[TableSpec], start_over: bool = False) -> Bookmark:
+        if self._inherited:
+            raise ValueError("changes cannot be followed in a working copy that reads tables in place")
+        return super().bookmark(job, tables, start_over)
+
     def appended(self, spec: TableSpec) -> DataFrame:
         """The rows of the raw or the fact table that were added here."""
         return super().table(spec).read().select(spec.columns)
@@ -44,16 +52,22 @@ class _ContinuedTable(StoredTable):
         super().__init__(inherited.sparkSession, root, spec)
         self._inherited = inherited
 
-    def relation(self) -> str:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        inherited = self.layout.placed(self._inherited)
+        chosen = inherited if partitions is None else inherited.where(self.layout.spelled().isin(*partitions))
+        return chosen.unionByName(super().read(partitions))
+
+    def near(self, ranges: Sequence[IdRange]) -> DataFrame:
+        inherited = self._inherited.where(within(self.spec.key[0], ranges))
+        return self.layout.placed(inherited).unionByName(super().near(ranges))
+
+    def relation(self, first_day: date | None = None) -> str:
         """The inherited rows are a temporary view, so only this session can read the relation."""
-        inherited, name = self._with_partition(self._inherited), f"inherited_{self.spec.name}"
+        inherited, name = self.layout.placed(self._inherited), f"inherited_{self.spec.name}"
         inherited.createOrReplaceTempView(name)
-        return f"(TABLE {name} UNION ALL SELECT {', '.join(inherited.columns)} FROM {super().relation()})"
-
-    def _stored_rows(self) -> DataFrame:
-        return self._with_partition(self._inherited).unionByName(super()._stored_rows())
+        return f"(TABLE {name} UNION ALL SELECT {', '.join(inherited.columns)} FROM {super().relation(first_day)})"
 
-    def _refuse_rewrite(self, *_: DataFrame | None, **__: DataFrame | None) -> None:
+    def _refuse_rewrite(self, *_: object, **__: object) -> None:
         raise ValueError(f"{self.spec.name} is shared with a snapshot and can only be appended to")
 
     upsert = overwrite = rebuild = _refuse_rewrite

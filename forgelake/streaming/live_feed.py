@@ -47,6 +47,7 @@ def stream_served_events(
 
     An event that the fact table has when a copy arrives is served from there. Invalid lines, and those of files
     that are no hour files, are skipped. The fact table is only read, and only within the batch's id ranges.
+    A copy that changes nothing is not written, so overlapping polls just add a file of their new events.
     """
 
     def update(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
@@ -54,7 +55,8 @@ def stream_served_events(
         served.recover()
         arrived = scratch.table(best_copies(batch))
         stored = warehouse.table(EVENT_FACT).lookup(arrived).select("id", F.lit(STORED).alias("source"), *_CONTENT)
-        served.upsert(scratch.table(best_copies(merge.stack([arrived, served.lookup(arrived), stored]))))
+        present = served.lookup(arrived)
+        served.upsert(scratch.table(best_copies(merge.stack([arrived, present, stored])).exceptAll(present)))
 
     polled_at = F.col("polled_at")
     live = polls.withColumns({"source": F.lit(LIVE), "delivered_at": polled_at, "first_polled_at": polled_at})

@@ -2,6 +2,8 @@
 
 import gzip
 import json
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -59,6 +61,21 @@ def column(frame: DataFrame, name: str, by: str) -> list:
     return frame.orderBy(by).toArrow()[name].to_pylist()
 
 
+def spoil(paths: Iterable[Path]) -> None:
+    """Overwrite files with made-up junk, so that opening one fails."""
+    for path in paths:
+        path.write_bytes(b"no longer a Parquet file")
+
+
+@contextmanager
+def files_listed(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells, after the block, how many files Spark has come across in listings within it."""
+    counter = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    counts = [counter.getCount()]
+    yield lambda: counts[1] - counts[0]
+    counts.append(counter.getCount())
+
+
 class LandingFolder(Landing):
     def __init__(self, spark: SparkSession, path: Path):
         super().__init__(spark, str(path))

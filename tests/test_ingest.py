@@ -1,6 +1,9 @@
 """Loads from real gzip files. The broken lines and cut-off files are made up for the tests."""
 
+import gzip
 import json
+import random
+from pathlib import Path
 
 import pytest
 
@@ -65,12 +68,36 @@ def test_a_bad_hour_stores_nothing_stops_no_other_and_can_be_retried(warehouse,
     assert ids(warehouse, EVENT_FACT) == ids(warehouse, EVENT_RAW) == [1, 2, 5]
 
 
-def test_every_one_of_many_damaged_files_is_found(landing):
-    damaged = {1: 1, 2: 8, 4: 20, 5: 60, 7: 9}
+def test_every_one_of_many_damaged_files_is_found_and_intact_ones_are_inflated_once(warehouse, landing, monkeypatch):
+    damaged, read, text = {1: 1, 2: 8, 4: 20, 5: 60, 7: 9}, [], landing._text
+    monkeypatch.setattr(landing, "_text", lambda chosen, strict: read.extend(chosen) or text(chosen, strict))
     for hour in range(8):
         landing.put(f"2024-01-01-{hour}", [line(hour)], cut_bytes=damaged.get(hour, 0))
-    intact, unreadable = landing.verify(landing.hour_files())
-    assert ([file.hour for file in intact], set(unreadable)) == ([at(0), at(3), at(6)], set(map(at, damaged)))
+    report = ingest(warehouse, landing, hours(0, 7))
+    assert [attempt.archive_hour for attempt in report.failed] == list(map(at, damaged))
+    assert ids(warehouse, EVENT_FACT) == [0, 3, 6]
+    assert [[file.hour for file in read].count(at(hour)) for hour in (0, 3, 6)] == [1, 1, 1]
+
+
+def test_unusual_gzip_files_load_and_subtly_damaged_ones_do_not(warehouse, landing):
+    def packed(*texts, end="\n"):
+        return gzip.compress(("\n".join(texts) + end).encode())
+
+    dice = random.Random(1)
+    long, short = packed(*(by(dice.randbytes(200).hex(), n) for n in range(100, 2100))), packed(line(9))
+    intact = [packed(line(1)) + packed(line(2)), packed(line(3), end=""), packed(line(4), "", "", end="\r\n")]
+    wrong_checksums = [content[:-8] + bytes(4) + content[-4:] for content in (long, short)]
+    damaged = [*wrong_checksums, long[: len(long) // 2], short + short[:30], bytes(50), b"\x1f"]
+    for hour, content in enumerate(intact + damaged):
+        Path(landing.folder, f"2024-01-01-{hour}.json.gz").write_bytes(content)
+    report = ingest(warehouse, landing, hours(0, 8))
+    assert outcomes(report)[3:] == [("failed", 0, 0, 0)] * 6 and ids(warehouse, EVENT_FACT) == [1, 2, 3, 4]
+
+
+def test_a_read_that_was_interrupted_fails_its_hour_although_the_file_is_intact(landing):
+    landing.put("2024-01-01-0", [line(1), line(2)])
+    assert "interrupted" in landing.damage(landing.hour_files(), {at(0): len(line(1)) + 1})[at(0)]
+    assert landing.damage(landing.hour_files(), {at(0): 2 * len(line(1)) + 2}) == {}
 
 
 @pytest.mark.parametrize("hours_per_wave", [1, 10])

@@ -16,6 +16,7 @@ from forgelake.schemas import (
     WATCH_DETAIL,
 )
 from forgelake.sources.literals import literal_table
+from forgelake.sources.warehouse import Warehouse
 from tests.samples import at, column, facts, line, rows, table
 
 
@@ -38,7 +39,7 @@ def loaded(spark, warehouse):
     warehouse.table(EVENT_RAW).append(table(spark, EVENT_RAW, events))
     warehouse.table(EVENT_FACT).append(facts(spark, [{"id": n} for n in (1, 2, 4, 5, 6)]))
     stale = [{"event_id": 1, "created_at": at(-3), "action": ""}, {"event_id": 9}]
-    warehouse.table(WATCH_DETAIL).append(table(spark, WATCH_DETAIL, stale))
+    warehouse.table(WATCH_DETAIL).adopt(table(spark, WATCH_DETAIL, stale))
     return warehouse
 
 
@@ -101,6 +102,19 @@ def test_a_repair_adds_and_fills_but_never_changes_a_value_or_loses_an_added_col
     assert rows(warehouse.read(repair.UNUSABLE_RAW), "id", "reason") == [(4, "json"), (5, "other_id")]
 
 
+def test_a_repair_in_waves_equals_one_in_a_single_go(spark, tmp_path):
+    events = [raw_event(n, WATCH, 24 * n) for n in (1, 2)]
+    results = []
+    for days_per_wave in (1, 2):
+        warehouse = Warehouse(spark, tmp_path / str(days_per_wave))
+        assert rows(repair.repair_facts(warehouse)) == []
+        warehouse.table(EVENT_RAW).append(table(spark, EVENT_RAW, events))
+        warehouse.table(EVENT_FACT).append(facts(spark, [{"id": 2}]))
+        outcomes = rows(repair.repair_facts(warehouse, days_per_wave=days_per_wave))
+        results.append((outcomes, rows(warehouse.read(EVENT_FACT))))
+    assert results[0] == results[1] and [row[1] for row in results[0][0]] == ["inserted", "filled"]
+
+
 def test_a_refresh_recomputes_the_whole_local_day_of_a_late_event_and_no_other(spark, warehouse):
     def store(first_id, *hours):
         records = [{"id": n, "repo_id": 1, "created_at": at(hour)} for n, hour in enumerate(hours, first_id)]

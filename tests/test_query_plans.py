@@ -15,7 +15,7 @@ from forgelake.operators import dashboard, decode, details, merge, quality, volu
 from forgelake.operators.periods import on_days
 from forgelake.plans import steps
 from forgelake.schemas import EVENT_FACT, EVENT_RAW, PULL_REQUEST, WATCH
-from tests.samples import at, column, facts, rows, table
+from tests.samples import at, column, facts, rows, spoil, table
 
 
 @pytest.fixture
@@ -37,12 +37,6 @@ def first_id(path):
     return pq.ParquetFile(path).read()["id"][0].as_py()
 
 
-def spoil(paths):
-    """Overwrite files with made-up junk, so that opening one fails."""
-    for path in paths:
-        path.write_bytes(b"no longer a Parquet file")
-
-
 def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 

@@ -12,7 +12,7 @@ from forgelake.schemas import CORE_TABLES, EVENT_FACT, INGEST_LOG, WATCH_DETAIL
 from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import Scratch, shared_folder
 from forgelake.sources.snapshot import Snapshot
-from forgelake.sources.table import StoredTable
+from forgelake.sources.table import ConstraintError, StoredTable
 from forgelake.sources.working_copy import WorkingCopy
 from tests.samples import at, facts, rows, table
 
@@ -31,6 +31,7 @@ def data_files(stored):
 
 @pytest.fixture
 def stored(spark, warehouse):
+    warehouse.table(EVENT_FACT).append(facts(spark, [{}] * 9))
     result = warehouse.table(WATCH_DETAIL)
     result.append(watches(spark, (1, 0, "a"), (2, 0, "b"), (3, 1, "c"), (4, 2, "d")))
     return result
@@ -58,6 +59,45 @@ def test_an_upsert_replaces_whole_rows_and_leaves_other_days_alone(spark, stored
     assert len(untouched) == 2 and untouched < data_files(stored)
 
 
+def test_new_keys_are_added_without_rewriting_a_stored_file(spark, stored):
+    before = data_files(stored)
+    assert stored.upsert(watches(spark, (5, 0, "e"), (6, 7, "f"))) == {(False,): 2}
+    assert before < data_files(stored)
+
+    of_other_days = {path for path in data_files(stored) if "2024-01-02" not in str(path)}
+    counts = stored.upsert(watches(spark, (3, 0, "x"), (7, 1, "x"), (8, 2, "y")), count_by=["action"])
+    assert counts == {("x", True): 1, ("x", False): 1, ("y", False): 1} and of_other_days < data_files(stored)
+    assert [row[:2] for row in content(stored)] == [(1, 0), (2, 0), (3, 0), (4, 2), (5, 0), (6, 7), (7, 1), (8, 2)]
+
+
+def test_every_write_refuses_a_detail_row_without_a_fact(spark, warehouse, stored):
+    before = data_files(stored)
+    for write in (stored.append, stored.insert_missing, stored.upsert, stored.overwrite, stored.rebuild):
+        with pytest.raises(ConstraintError, match="a key that event_fact lacks"):
+            write(watches(spark, (9, 3, "has a fact"), (10, 3, "has none")))
+    assert data_files(stored) == before and not list(Path(warehouse.root).glob("_staging/*/*"))
+    stored.adopt(watches(spark, (10, 3, "stored elsewhere")))
+    assert content(stored)[-1] == (10, 3, "stored elsewhere")
+
+
+def test_a_journal_shows_the_latest_row_of_a_key_and_spoils_no_earlier_reader(spark, warehouse):
+    def note(status, *hours):
+        log.append(table(spark, INGEST_LOG, [{"archive_hour": at(hour), "status": status} for hour in hours]))
+
+    log = warehouse.table(INGEST_LOG)
+    note("running", 0, 1)
+    reader = log.read()
+    note("success", 0)
+    note("failed", 1)
+    assert rows(reader, "status") == [("running",)] * 2
+    assert rows(log.read(), "archive_hour", "status") == [(at(0), "success"), (at(1), "failed")]
+    log.fold()
+    note("running", 1)
+    for current in (log.read(), spark.sql(f"SELECT * FROM {log.relation()}")):
+        assert rows(current, "archive_hour", "status") == [(at(0), "success"), (at(1), "running")]
+    assert len(data_files(log)) == 2
+
+
 def test_a_row_that_moves_to_another_day_leaves_no_copy_even_in_a_day_it_empties(spark, stored):
     stored.upsert(watches(spark, (3, 5, "moved"), (1, 5, "moved")))
     assert content(stored) == [(1, 5, "moved"), (2, 0, "b"), (3, 5, "moved"), (4, 2, "d")]
