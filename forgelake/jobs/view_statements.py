@@ -19,22 +19,27 @@ _REACH = {"event_count": _ROWS, "developer_count": _DEVELOPERS, "repo_count": _R
 _ACTIONS = {f"{action}_count": f"count_if(action = '{action}')" for action in ("opened", "closed")}
 
 
-def view_statements(as_of: datetime | None = None) -> dict[str, str]:
-    """The statement of each view by its name. Without an ``as_of``, periods follow the clock."""
+def view_statements(as_of: datetime | None = None, recent: str = "", feed_is_recent: bool = False) -> dict[str, str]:
+    """The statement of each view by its name. Without an ``as_of``, periods follow the clock.
+
+    Views of today or the last 24 hours read the tables under the prefix ``recent``, where older days may be left out.
+    So does the feed, if those days are known to fill it.
+    """
     now = f"timestamp '{as_utc(as_of).isoformat()}'" if as_of else "current_timestamp()"
     local_midnight = _start_of(DAY, f"from_utc_timestamp({now}, '{DASHBOARD_ZONE}')")
     today = _since(f"to_utc_timestamp({local_midnight}, '{DASHBOARD_ZONE}')")
     lately = _since(f"timestamp_micros(unix_micros({now}) - {_micros(DAY)})")
-    statements = _totals(today, lately) | _leaderboards(lately) | {"latest_events": _feed(now)} | _quality()
+    feed = _feed(f"{recent}event_fact" if feed_is_recent else _newest_facts(now))
+    statements = _totals(recent, today, lately) | _leaderboards(recent, lately) | {"latest_events": feed} | _quality()
     return {f"v_{name}": statement for name, statement in statements.items()}
 
 
-def _totals(today: str, lately: str) -> dict[str, str]:
+def _totals(recent: str, today: str, lately: str) -> dict[str, str]:
     def of_today(**measures: str) -> str:
-        return f"SELECT {_named(measures)} FROM event_fact WHERE {today}"
+        return f"SELECT {_named(measures)} FROM {recent}event_fact WHERE {today}"
 
     def reach_by(group: str, order: str) -> str:
-        return f"SELECT {group}, {_named(_REACH)} FROM event_fact WHERE {lately} GROUP BY ALL ORDER BY {order}"
+        return f"SELECT {group}, {_named(_REACH)} FROM {recent}event_fact WHERE {lately} GROUP BY ALL ORDER BY {order}"
 
     return {
         "today_actor_repo_summary": of_today(today_developer_count=_DEVELOPERS, today_repo_count=_REPOS),
@@ -46,13 +51,13 @@ def _totals(today: str, lately: str) -> dict[str, str]:
     }
 
 
-def _leaderboards(lately: str) -> dict[str, str]:
+def _leaderboards(recent: str, lately: str) -> dict[str, str]:
     def board(table: str, where: str, ranked_by: str, entity: str = "repo_id repo_name", **measures: str) -> str:
         """The last measure is the newest time, which settles ties before the entity does."""
         best_first = [f"{name} DESC" for name in (*ranked_by.split(), [*measures][-1])]
         order = ", ".join([*best_first, *(f"{column} NULLS LAST" for column in entity.split())])
         columns = ", ".join([*entity.split(), _named(measures)])
-        rows = f"SELECT {columns} FROM {table} WHERE {lately} AND {where}"
+        rows = f"SELECT {columns} FROM {recent}{table} WHERE {lately} AND {where}"
         return f"{rows} GROUP BY ALL ORDER BY {order} LIMIT {BOARD_SIZE}"
 
     stars = {"star_count": _ROWS, "starring_developer_count": _DEVELOPERS, "latest_star_at": _NEWEST}
@@ -117,12 +122,15 @@ def _leaderboards(lately: str) -> dict[str, str]:
     }
 
 
-def _feed(now: str) -> str:
+def _feed(facts: str) -> str:
+    return f"SELECT {', '.join(FEED_COLUMNS)} FROM {facts} ORDER BY created_at DESC, id DESC LIMIT {FEED_SIZE}"
+
+
+def _newest_facts(now: str) -> str:
     """While the last three days have enough events, no earlier day is opened."""
     in_last_days = f"event_date > date_sub({_day_of(now)}, 3)"
     too_few = f"(SELECT count(*) < {FEED_SIZE} FROM event_fact WHERE {in_last_days})"
-    rows = f"SELECT {', '.join(FEED_COLUMNS)} FROM event_fact WHERE {in_last_days} OR {too_few}"
-    return f"{rows} ORDER BY created_at DESC, id DESC LIMIT {FEED_SIZE}"
+    return f"event_fact WHERE {in_last_days} OR {too_few}"
 
 
 def _quality() -> dict[str, str]:

@@ -1,7 +1,8 @@
 """Publish the tables and the metric and quality views to SQL users.
 
 A warehouse's views list its files at every query. So they show each finished write, whichever process made it, and
-nobody has to refresh them.
+nobody has to refresh them. The views of today and the last 24 hours list only the last days, so their cost does not
+grow with history.
 """
 
 from collections.abc import Callable
@@ -10,25 +11,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.functions.times import as_utc, utc_day
+from forgelake.functions.times import DAY, as_utc, now_or, utc_day
 from forgelake.jobs.view_statements import view_statements
+from forgelake.operators.dashboard import FEED_SIZE
 from forgelake.operators.merge import conform
-from forgelake.schemas import CORE_TABLES, TableSpec
+from forgelake.schemas import BY_EVENT_DATE, CORE_TABLES, TableSpec
 from forgelake.session import run_concurrently
+from forgelake.sources.catalog import READER_SETTINGS
 from forgelake.sources.literals import literal_table
 from forgelake.sources.snapshot import Snapshot
-from forgelake.sources.table import StoredTable
 from forgelake.sources.warehouse import Warehouse
 
 PUBLICATION = TableSpec("view_publication", "as_of timestamp", key=("as_of",))
 """One row, once the views have been published: the time that they are fixed at, or null if they follow the clock."""
 
+RECENT = "recent_"
+"""The prefix of the tables by event day, cut down to the day before they were published and all later ones."""
+
 
 def publish_views(warehouse: Warehouse, as_of: datetime | None = None, database: str | None = None) -> list[str]:
     """Make the eight tables and all views queryable by name, replacing earlier ones; return the views' names.
 
     The warehouse records the publication, so every later session has the views from ``open_warehouse``. With a
-    ``database``, they are also stored there in the session's catalog, for all clients of the same metastore.
+    ``database``, they are also stored there in the session's catalog, for all clients of the same metastore. Its
+    tables by event day then have their days as catalog partitions, which every writer that shares the metastore keeps
+    up. A client that has not opened the warehouse needs the ``READER_SETTINGS``, or Spark shows it cached files.
     """
     spark = warehouse.spark
     names = attach_views(warehouse, as_of)
@@ -38,8 +45,7 @@ def publish_views(warehouse: Warehouse, as_of: datetime | None = None, database:
         session = spark.newSession()
         session.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
         session.catalog.setCurrentDatabase(database)
-        _create(session, "VIEW", _table_statements(warehouse))
-        _create(session, "VIEW", view_statements(as_of))
+        _create_all(session, warehouse, as_of, database)
     return names
 
 
@@ -54,11 +60,12 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
 def attach_views(source: Warehouse | Snapshot, as_of: datetime | None = None) -> list[str]:
     """Give only the source's own session the tables and views, and return the views' names."""
     if isinstance(source, Warehouse):
-        _create(source.spark, "TEMPORARY VIEW", _table_statements(source))
-    else:
-        for spec in CORE_TABLES:
-            day = {spec.partition.column: utc_day(spec.partition.source)} if spec.partition else {}
-            conform(source.read(spec), spec).withColumns(day).createOrReplaceTempView(spec.name)
+        for name, value in READER_SETTINGS.items():
+            source.spark.conf.set(name, value)
+        return _create_all(source.spark, source, as_of, None)
+    for spec in CORE_TABLES:
+        day = {spec.partition.column: utc_day(spec.partition.source)} if spec.partition else {}
+        conform(source.read(spec), spec).withColumns(day).createOrReplaceTempView(spec.name)
     statements = view_statements(as_of)
     _create(source.spark, "TEMPORARY VIEW", statements)
     return list(statements)
@@ -87,15 +94,30 @@ def _ask(spark: SparkSession, names: list[str], question: Callable[[DataFrame],
     return literal_table(spark, answers, f"view_name string, {schema}")
 
 
-def _table_statements(warehouse: Warehouse) -> dict[str, str]:
-    def statement(table: StoredTable) -> str:
+def _create_all(spark: SparkSession, warehouse: Warehouse, as_of: datetime | None, database: str | None) -> list[str]:
+    """The clock only moves on and facts are never deleted, so recent days that suffice for a view always will."""
+    kind, first_day, tables = "VIEW" if database else "TEMPORARY VIEW", (now_or(as_of) - DAY).date(), {}
+    for spec in CORE_TABLES:
+        table, is_by_day = warehouse.table(spec), spec.partition == BY_EVENT_DATE
         table.create()
-        spec = table.spec
-        filled = {column: f"coalesce({column}, {value!r}) AS {column}" for column, value in spec.defaults.items()}
-        columns = [*spec.columns, *([spec.partition.column] if spec.partition else [])]
-        return f"SELECT {', '.join(filled.get(column, column) for column in columns)} FROM {table.relation()}"
+        if is_by_day and database:
+            tables[spec.name] = _select(spec, table.catalog_tables.create(database, table.partitions()))
+            tables[RECENT + spec.name] = f"{tables[spec.name]} WHERE {spec.partition.column} >= date '{first_day}'"
+        else:
+            tables[spec.name] = _select(spec, table.relation())
+            if is_by_day:
+                tables[RECENT + spec.name] = _select(spec, table.relation(first_day))
+    _create(spark, kind, tables)
+    feed_is_recent = len(spark.table(f"{RECENT}event_fact").select().take(FEED_SIZE)) == FEED_SIZE
+    statements = view_statements(as_of, RECENT, feed_is_recent)
+    _create(spark, kind, statements)
+    return list(statements)
+
 
-    return {spec.name: statement(warehouse.table(spec)) for spec in CORE_TABLES}
+def _select(spec: TableSpec, relation: str) -> str:
+    filled = {column: f"coalesce({column}, {value!r}) AS {column}" for column, value in spec.defaults.items()}
+    columns = [*spec.columns, *([spec.partition.column] if spec.partition else [])]
+    return f"SELECT {', '.join(filled.get(column, column) for column in columns)} FROM {relation}"
 
 
 def _create(spark: SparkSession, kind: str, statements: dict[str, str]) -> None:

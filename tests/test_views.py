@@ -1,5 +1,10 @@
 """The published views: equal to a fresh computation at all times, and there for later sessions."""
 
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
+
+import pytest
+
 from forgelake import schemas
 from forgelake.jobs import views
 from forgelake.jobs.backfill import backfill
@@ -10,7 +15,7 @@ from forgelake.plans.defaults import DASHBOARD_TIME
 from forgelake.session import run_concurrently
 from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.working_copy import WorkingCopy
-from tests.samples import at, facts, line, rows
+from tests.samples import at, facts, files_listed, line, rows
 
 
 def computed_afresh(source, as_of):
@@ -74,6 +79,35 @@ def test_views_follow_a_load_and_a_replay_and_outlive_their_session(spark, wareh
     assert rows(views.open_warehouse(spark.newSession(), warehouse.root).spark.table("v_forked_repos_24h")) == expected
 
 
+@pytest.mark.parametrize("as_of", [at(days=39), None])
+def test_a_view_of_the_last_day_lists_no_older_one_and_shows_every_later_write(spark, warehouse, as_of):
+    def store(first_id, *days):
+        records = [{"id": n, "created_at": now + timedelta(days=day)} for n, day in enumerate(days, first_id)]
+        warehouse.table(schemas.EVENT_FACT).append(facts(spark, records))
+
+    def assert_shown(events, at_most_listed):
+        for prefix in ("", "by_day."):
+            with files_listed(spark) as listed:
+                assert rows(spark.table(f"{prefix}v_event_type_distribution_24h"), "event_count") == [(events,)]
+                assert spark.table(f"{prefix}v_latest_events").count() == 200
+            assert 0 < listed() <= at_most_listed
+
+    now = as_of or datetime.now(UTC)
+    store(1, *range(-30, -2), *[0] * 200)
+    views.publish_views(warehouse, as_of, database="by_day")
+    assert_shown(200, at_most_listed=4)
+    store(1000, -40, 0, 1, 3000)
+    assert_shown(203, at_most_listed=16)
+    assert spark.table("by_day.event_fact").count() == spark.table("event_fact").count() == 232
+
+
+def test_a_session_sees_a_new_day_that_another_process_has_written(spark, warehouse):
+    views.attach_views(warehouse, at(days=9))
+    folder = Path(warehouse.root, "event_fact", "event_date=2024-01-10")
+    facts(spark, [{"created_at": at(days=9)}]).write.parquet(str(folder))
+    assert rows(spark.table("v_today_event_summary"), "today_event_count") == [(1,)]
+
+
 def test_the_views_of_a_working_copy_show_inherited_and_added_rows(spark, tmp_path):
     facts(spark, [{}]).write.parquet(str(tmp_path / "event_fact.parquet"))
     copy = WorkingCopy(Snapshot(spark, tmp_path), [schemas.EVENT_FACT])
