@@ -3,15 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelake.functions.events import of_types
-from forgelake.functions.times import instant, now_or
+from forgelake.functions.times import now_or
 from forgelake.jobs.backfill import replay
-from forgelake.jobs.ingest import ingest
+from forgelake.jobs.ingest import hours_with_new_files, ingest
+from forgelake.jobs.schedule import replay_due
 from forgelake.operators.manifest import HourSelection
-from forgelake.operators.periods import since
-from forgelake.schemas import DETAIL_TABLES, EVENT_RAW
+from forgelake.operators.merge import stack
+from forgelake.schemas import DETAIL_TABLES
 from forgelake.sources.landing import Landing, listed_hour_files
 from forgelake.sources.scratch import Scratch
 from forgelake.sources.warehouse import Warehouse
@@ -24,19 +26,19 @@ def stream_ingest(
     """Load hour files as they land and log each one's outcome; ``with_details``, replay their events too.
 
     The stream carries files rather than lines. That way an empty file is logged too, and a cut-off one fails
-    its own hour instead of the query. A stream sees each name once: load a replaced file with a retry.
+    its own hour instead of the query. A failed hour is loaded again once its file has another size or modification
+    time. Spark's file source reports each name only once, so a tick makes every trigger look for such files.
     """
 
     def load(arrivals: DataFrame, _batch_id: int, _scratch: Scratch) -> None:
-        hours = [file.hour for file in listed_hour_files(arrivals)]
-        if not hours:
-            return
-        ingest(warehouse, landing, HourSelection(hours))
+        if hours := {*(file.hour for file in listed_hour_files(arrivals)), *hours_with_new_files(warehouse, landing)}:
+            ingest(warehouse, landing, HourSelection(sorted(hours)))
         if with_details:
-            raw = since(warehouse.read(EVENT_RAW), instant(hours[0]), EVENT_RAW.partition)
-            replay(warehouse, raw.where(raw["archive_hour"].isin(hours)), list(DETAIL_TABLES), now_or(None))
+            replay_due(warehouse)
 
-    return for_each_batch(landing.arrivals(), load, warehouse, "ingest", every)
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    no_files = ticks.select(F.lit(None).cast("timestamp").alias("hour"))
+    return for_each_batch(stack([landing.arrivals(), no_files]), load, warehouse, "landing", every)
 
 
 def stream_details(

@@ -129,6 +129,23 @@ def test_streamed_files_give_the_tables_of_a_batch_load(spark, warehouse, landin
     assert [row[:7] for row in stored(warehouse, INGEST_LOG)] == [row[:7] for row in stored(batch, INGEST_LOG)]
 
 
+def test_a_failed_hour_is_loaded_when_its_file_is_replaced_and_not_tried_before(warehouse, landing):
+    def attempts():
+        loading.stream_ingest(warehouse, landing).awaitTermination()
+        return rows(warehouse.read(INGEST_LOG), "archive_hour", "status", "started_at")
+
+    # A line that is made up to be broken.
+    landing.put("2024-01-01-0", ["{cut"])
+    landing.put("2024-01-01-1", [line(1)])
+    first = attempts()
+    assert [status for _, status, _ in first] == ["failed", "success"] and attempts() == first
+
+    landing.put("2024-01-01-0", [line(2)])
+    landing.put("2024-01-01-1", [line(3)])
+    mended, finished = attempts()
+    assert (mended[1], finished) == ("success", first[1]) and rows(warehouse.read(EVENT_FACT), "id") == [(1,), (2,)]
+
+
 def test_streamed_raw_events_are_upserted_or_refused(spark, warehouse, run_through):
     warehouse.table(EVENT_FACT).append(facts(spark, [{}, {}]))
     warehouse.table(WATCH_DETAIL).append(table(spark, WATCH_DETAIL, [{"event_id": 2, "created_at": at(-1)}]))
