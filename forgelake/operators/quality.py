@@ -1,6 +1,6 @@
 """Data quality of the stored tables: load status, missing values, coverage and broken constraints."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from forgelake.schemas import DETAIL_TABLES, EVENT_FACT, INGEST_LOG, TableSpec
 DESCRIPTIVE_COLUMNS = (
     "actor_id actor_login repo_id repo_name org_id org_login action commit_id member_id language".split()
 )
+KEY_COLUMNS = ["actor_id", "repo_id", "type"]
 
 
 def ingest_hourly_status(log: DataFrame) -> DataFrame:
@@ -38,15 +39,15 @@ def failed_ingest_hours(log: DataFrame) -> DataFrame:
 
 def event_hourly_quality(facts: DataFrame) -> DataFrame:
     """Volume, uniqueness and missing keys for every hour with events, newest first."""
-    missing = [
-        F.count_if(F.isnull(column)).alias(f"missing_{column}_count") for column in ("actor_id", "repo_id", "type")
-    ]
+    return hourly_figures(facts, KEY_COLUMNS).orderBy(F.desc("event_hour"))
+
+
+def hourly_figures(facts: DataFrame, optional_columns: Sequence[str]) -> DataFrame:
+    """Per hour with events: their number, their distinct ids, developers and repositories, and some columns' nulls."""
+    missing = [F.count_if(F.isnull(column)).alias(f"missing_{column}_count") for column in optional_columns]
     distinct_events = F.count_distinct("id").alias("distinct_event_count")
-    return (
-        facts.groupBy(utc_hour().alias("event_hour"))
-        .agg(row_count(), distinct_events, developer_count(), repo_count(), *missing)
-        .orderBy(F.desc("event_hour"))
-    )
+    hours = facts.groupBy(utc_hour().alias("event_hour"))
+    return hours.agg(row_count(), distinct_events, developer_count(), repo_count(), *missing)
 
 
 def _null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -57,13 +58,15 @@ def _null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def event_field_null_rate(facts: DataFrame) -> DataFrame:
     """How often each descriptive fact column is null, to four decimal places with halves going up."""
+    return null_rates(_null_counts(facts, DESCRIPTIVE_COLUMNS))
+
+
+def null_rates(counts: DataFrame) -> DataFrame:
+    """Each ``field_name`` with its ``null_count``, its ``total_count`` and their rounded quotient, highest first."""
     # Whole-number arithmetic, because a floating-point quotient can land just below an exact half.
     basis_points = F.expr("(null_count * 20000 + total_count) div (2 * greatest(total_count, 1))")
-    return (
-        _null_counts(facts, DESCRIPTIVE_COLUMNS)
-        .select("field_name", "null_count", "total_count", (basis_points / 10000).alias("null_rate"))
-        .orderBy(F.desc("null_rate"), "field_name")
-    )
+    rates = counts.select("field_name", "null_count", "total_count", (basis_points / 10000).alias("null_rate"))
+    return rates.orderBy(F.desc("null_rate"), "field_name")
 
 
 def column_inventory(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -86,18 +89,17 @@ def column_inventory(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 def event_detail_parse_coverage(raw: DataFrame, details: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Per replayable type in the raw table: its events, and how many of them each detail table holds."""
-    supported = raw.where(F.col("type").isin(*DETAIL_TABLES)).select(F.col("id").alias("event_id"), "type")
+    return coverage_figures(raw, details).orderBy(F.desc("raw_event_count"), "type")
+
+
+def coverage_figures(raw: DataFrame, details: Mapping[TableSpec, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """The counts of ``event_detail_parse_coverage``, per type and values of further columns of ``raw``."""
+    supported = raw.where(F.col("type").isin(*DETAIL_TABLES)).select(F.col("id").alias("event_id"), "type", *by)
     stored = stack(rows.select("event_id", F.lit(True).alias(spec.name)) for spec, rows in details.items())
     # The raw events themselves, then one row per match; a single join serves all the detail tables.
-    return (
-        stack([supported.withColumn("is_raw", F.lit(True)), supported.join(stored, "event_id")])
-        .groupBy("type")
-        .agg(
-            F.count("is_raw").alias("raw_event_count"),
-            *(F.count(spec.name).alias(f"{spec.name}_count") for spec in details),
-        )
-        .orderBy(F.desc("raw_event_count"), "type")
-    )
+    sightings = stack([supported.withColumn("is_raw", F.lit(True)), supported.join(stored, "event_id")])
+    held = [F.count(spec.name).alias(f"{spec.name}_count") for spec in details]
+    return sightings.groupBy(*by, "type").agg(F.count("is_raw").alias("raw_event_count"), *held)
 
 
 def replay_progress(details: Mapping[TableSpec, DataFrame], replayed_at: datetime) -> DataFrame:
