@@ -51,5 +51,6 @@ def follow_warehouse(warehouse: Warehouse, name: str, every: str | None = None)
     job, *inputs = STREAMS[name]
     raw_table = warehouse.table(EVENT_RAW)
     raw_table.create()
+    warehouse.add_follower(name)
     streams = [derive(table_stream(warehouse.spark, raw_table.path, EVENT_RAW)) for derive in inputs]
     return job(warehouse, *streams, every=every)
