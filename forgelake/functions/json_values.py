@@ -18,7 +18,7 @@ _EMPTY_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 # The parser refuses numbers of over 1,000 digits and keys of over 50,000 characters. The groups of this pattern
 # hold what is kept instead: the quotes of a huge key, any other string, and the start of a huge run of digits.
 _STRING_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
-_OVERSIZED = rf"""("){_STRING_CHARACTER}{{10000,}}+(")(?=\s*+:)|("(?:[^"\\]++|\\.)*+"?)|(\d{{300}})\d++"""
+_OVERSIZED = rf"""("){_STRING_CHARACTER}{{25001,}}+(")(?=\s*+:)|("(?:[^"\\]++|\\.)*+"?)|(\d{{300}})\d++"""
 
 # Numbers that a variant may print differently, and characters that it sorts before U+E000 to U+FFFF.
 _FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{19})"
@@ -127,6 +127,13 @@ def faithful_json(document: Column, path: str, printed: Column) -> Column:
     return F.when(printed.rlike(_ASTRAL) | document.rlike(_FRAGILE_NUMBER), restored).otherwise(printed)
 
 
+def lost_a_key(document: Column, path: str, printed: Column) -> Column:
+    """Whether the value at ``path`` has a key that was too long for the parser, and is ``printed`` as empty."""
+    without_empty_keys = F.regexp_replace(document, r'(?<=[{,])\s*+""(?=\s*+:)', '"_"')
+    reprinted = JsonValue(parse_leniently(without_empty_keys))[path].to_json()
+    return printed.contains('"":') & reprinted.rlike(r'[{,]"":')
+
+
 def with_json(rows: DataFrame, text_column: str) -> tuple[DataFrame, JsonValue]:
     """Parse a text column once per row. Text that is not exactly one JSON value reads as absent.
 

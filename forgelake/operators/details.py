@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.functions.events import of_types
-from forgelake.functions.json_values import JsonValue, faithful_json, with_json
+from forgelake.functions.json_values import JsonValue, faithful_json, lost_a_key, with_json
 from forgelake.functions.times import instant, parse_instant
 from forgelake.operators.merge import stack
 from forgelake.schemas import DETAIL_TABLES, FORK, ISSUES, PULL_REQUEST, PUSH, WATCH
 
 MALFORMED_MERGED_AT = "malformed_merged_at"
 MISSING_FACT = "missing_fact"
+OVERSIZED_LABEL_KEY = "oversized_label_key"
 
 # Detail columns that are a JSON value converted to the column's declared type, and where that value lies.
 _COMMON_PATHS = {
@@ -141,7 +142,8 @@ def _pushed_commits(payload: JsonValue) -> dict[str, Column]:
 def _issue_labels(payload: JsonValue) -> dict[str, Column]:
     labels = payload["issue.labels"]
     printed = faithful_json(F.col("raw_event"), "payload.issue.labels", labels.to_json())
-    return {"labels": F.when(labels.is_empty(), "[]").otherwise(printed)}
+    refusal = F.when(lost_a_key(F.col("raw_event"), "payload.issue.labels", labels.to_json()), OVERSIZED_LABEL_KEY)
+    return {"labels": F.when(labels.is_empty(), "[]").otherwise(printed), "refusal": refusal}
 
 
 def _merge_status(payload: JsonValue) -> dict[str, Column]:

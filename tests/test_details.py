@@ -52,6 +52,14 @@ def test_labels_keep_their_numbers_as_written_and_sort_keys_by_code_point(spark)
     assert column(details.extract_details(stored, ISSUES), "labels", by="event_id") == list(expected.values())
 
 
+def test_labels_with_a_key_that_the_parser_cannot_hold_are_refused_rather_than_changed(spark):
+    huge = "k" * 60_000
+    issues = [{"labels": [{huge: 1}]}, {"labels": [{"": 1}], huge: 1}, {"labels": [huge], huge: 1}]
+    extracted = details.extract_details(raw(spark, ISSUES, [{"issue": issue} for issue in issues]), ISSUES)
+    assert column(extracted, "refusal", by="event_id") == [details.OVERSIZED_LABEL_KEY, None, None]
+    assert column(extracted, "labels", by="event_id")[1:] == ['[{"":1}]', f'["{huge}"]']
+
+
 def test_a_pull_request_takes_its_own_number_and_merge_status(spark):
     merged = {"number": 2, "merged": True, "merged_at": "2024-01-01T09:00:00+08:00", "requested_reviewers": [1, None]}
     variants = [merged, {"merged_at": "", "requested_reviewers": "x"}, {"merged_at": "yesterday"}, {"merged_at": 5}, 7]
