@@ -3,17 +3,18 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.functions.hour_names import parse_hour
-from forgelake.jobs import evolve, summaries, views
+from forgelake.jobs import compaction, evolve, quality_history, summaries, views
 from forgelake.jobs.backfill import backfill
 from forgelake.jobs.bootstrap import build_from_landing
 from forgelake.jobs.ingest import ingest, ingest_tolerantly
 from forgelake.jobs.repair import repair_facts
 from forgelake.jobs.reports import REPORTS, run_report
+from forgelake.jobs.schedule import scheduled_run
 from forgelake.operators.manifest import HourSelection, hour_manifest
 from forgelake.operators.quality import constraint_violations
 from forgelake.schemas import ARCHIVE_LINES, CORE_TABLES, DETAIL_TABLES, INGEST_LOG, LIVE_EVENTS
@@ -28,6 +29,7 @@ from forgelake.streaming.loading import stream_ingest
 from forgelake.streaming.runner import table_stream
 
 SHOWN_ROWS = 200
+TABLES_BY_DAY = {spec.name: spec for spec in CORE_TABLES if spec.partition}
 
 Command = Callable[[Warehouse, Namespace], int | None]
 
@@ -73,6 +75,26 @@ def _bootstrap(warehouse: Warehouse, options: Namespace) -> int:
     return 1 if build_from_landing(warehouse, Landing(warehouse.spark, options.landing)).failed else 0
 
 
+def _run(warehouse: Warehouse, options: Namespace) -> int:
+    """Load whatever has landed, and replay the hours that this or any other job has changed."""
+    report = scheduled_run(warehouse, Landing(warehouse.spark, options.landing), options.clock)
+    _present(report.to_frame(warehouse.spark).drop("id_digest", "replayed_at"))
+    return 1 if report.load.failed else 0
+
+
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the small files of past days into large ones."""
+    tables = [TABLES_BY_DAY[name] for name in options.tables]
+    for name, days in compaction.compact(warehouse, options.before, tables, options.target_mb << 20).items():
+        print(f"{name}: {len(days)} days rewritten")
+
+
+def _quality(warehouse: Warehouse, options: Namespace) -> None:
+    """Count the changed days again, and answer a quality report from the stored figures."""
+    quality_history.refresh_quality(warehouse)
+    _present(quality_history.STORED_REPORTS[options.report](warehouse), options.output)
+
+
 def _salvage(warehouse: Warehouse, options: Namespace) -> None:
     """Load the valid lines of hour files, and move the invalid ones to the reject table."""
     _present(ingest_tolerantly(warehouse, Landing(warehouse.spark, options.landing), options.hours))
@@ -166,9 +188,10 @@ def _parser() -> ArgumentParser:
 
     command(_init).add_argument("--adopt", metavar="SNAPSHOT", help="also take over the rows of this snapshot")
 
-    load, salvage, watch = command(_ingest), command(_salvage), command(_watch)
-    for subparser in (load, salvage, watch, command(_bootstrap)):
+    scheduled, load, salvage, watch = command(_run), command(_ingest), command(_salvage), command(_watch)
+    for subparser in (scheduled, load, salvage, watch, command(_bootstrap)):
         subparser.add_argument("landing", help="the folder with the hour files")
+    scheduled.add_argument("--clock", type=datetime.fromisoformat, metavar="TIME", help="leave files that landed later")
     load.add_argument("--hours", nargs="+", default=(), metavar="HOUR")
     load.add_argument("--start", metavar="HOUR", help="the first hour of a range")
     load.add_argument("--end", metavar="HOUR", help="the last hour of that range")
@@ -190,13 +213,19 @@ def _parser() -> ArgumentParser:
     command(_refresh).add_argument("--from-hour", type=parse_hour, required=True, metavar="HOUR")
     command(_check)
 
+    compact, quality = command(_compact), command(_quality)
+    compact.add_argument("--before", type=date.fromisoformat, required=True, metavar="DAY", help="only earlier days")
+    compact.add_argument("--tables", nargs="+", choices=TABLES_BY_DAY, default=TABLES_BY_DAY)
+    compact.add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES >> 20, metavar="N")
+    quality.add_argument("--report", choices=quality_history.STORED_REPORTS, default="daily_history")
+
     publish, sql, report = command(_publish), command(_sql), command(_report)
     publish.add_argument("--database", help="also store the views in this database of the catalog")
     sql.add_argument("statement")
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     for subparser in (publish, sql, report):
         subparser.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="default: now")
-    for subparser in (sql, report):
+    for subparser in (sql, report, quality):
         subparser.add_argument("--output", metavar="FOLDER", help="write Parquet to this new folder, print nothing")
 
     follow, serve = command(_follow), command(_serve)

@@ -6,15 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.jobs import views
-from forgelake.jobs.backfill import replay_stored
+from forgelake.jobs import quality_history, views
+from forgelake.jobs.backfill import OUTCOMES, replay_stored
 from forgelake.jobs.bootstrap import build_from_landing
 from forgelake.jobs.ingest import LoadReport, ingest, ingest_tolerantly
+from forgelake.jobs.schedule import scheduled_run
 from forgelake.operators import dashboard, decode, details, load_log
 from forgelake.operators.manifest import Hour, HourSelection
 from forgelake.operators.merge import stack
+from forgelake.operators.periods import at_times
 from forgelake.schemas import CORE_TABLES, DETAIL_TABLES, EVENT_FACT, EVENT_RAW, INGEST_LOG
-from forgelake.sources.landing import Landing
+from forgelake.sources.landing import Landing, delivered_bytes
 from forgelake.sources.scratch import materialize
 from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.warehouse import Warehouse
@@ -25,9 +27,12 @@ LOAD_TABLES = (INGEST_LOG, EVENT_RAW, EVENT_FACT)
 
 def landed_lines(landing: Landing) -> DataFrame:
     """The lines of all intact hour files that are not blank, with their hour and their place in the file."""
-    intact, _ = landing.verify(landing.hour_files())
-    lines = materialize(landing.lines(intact))
-    return load_log.with_line_numbers(lines).where(~decode.is_blank()).select("archive_hour", "line_no", "line")
+    hour_files = landing.hour_files()
+    lines = materialize(landing.lines(hour_files))
+    delivered = lines.groupBy("archive_hour").agg(delivered_bytes()).toArrow().to_pylist()
+    damage = landing.damage(hour_files, {row["archive_hour"]: row["delivered_bytes"] for row in delivered})
+    intact = lines.where(~at_times("archive_hour", damage))
+    return load_log.with_line_numbers(intact).where(~decode.is_blank()).select("archive_hour", "line_no", "line")
 
 
 def load_range(snapshot: Snapshot, landing: Landing, start: Hour, end: Hour) -> DataFrame:
@@ -80,7 +85,30 @@ def serve_views(
     stages["loaded"] = views.view_figures(spark, names)
     replay_stored(warehouse)
     stages["replayed"] = views.view_figures(views.open_warehouse(spark.newSession(), warehouse.root).spark, names)
-    return stack(figures.select(F.lit(stage).alias("stage"), "*") for stage, figures in stages.items())
+    return _by_stage(stages)
+
+
+def track_quality(snapshot: Snapshot, landing: Landing, last_hours: int, clock: datetime | None = None) -> DataFrame:
+    """The stored quality history at first, refreshed after a load of the last hours, and refreshed after a replay."""
+    warehouse = WorkingCopy(snapshot, CORE_TABLES, in_place=())
+
+    def refreshed_history() -> DataFrame:
+        quality_history.refresh_quality(warehouse)
+        return materialize(quality_history.daily_history(warehouse))
+
+    stages = {"stored": refreshed_history()}
+    ingest(warehouse, landing, HourSelection(last_hours=last_hours), clock=clock)
+    stages["loaded"] = refreshed_history()
+    replay_stored(warehouse, clock=clock)
+    stages["replayed"] = refreshed_history()
+    return _by_stage(stages)
+
+
+def run_on_schedule(snapshot: Snapshot, landing: Landing, times: Sequence[datetime]) -> DataFrame:
+    """Make a scheduled run at each time, each from stored state alone, and return the hours that they replayed."""
+    spark, root = snapshot.spark, WorkingCopy(snapshot, CORE_TABLES, in_place=()).root
+    replayed = stack([scheduled_run(Warehouse(spark, root), landing, time).to_frame(spark) for time in times])
+    return replayed.select(F.col("replayed_at").alias("run_at"), "archive_hour", "raw_count", *OUTCOMES)
 
 
 def build_details(warehouse: Warehouse, landing: Landing) -> DataFrame:
@@ -103,6 +131,10 @@ def facts_with_origin(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(EVENT_FACT).select(EVENT_FACT.columns).join(hours, "id", "left")
 
 
+def _by_stage(stages: dict[str, DataFrame]) -> DataFrame:
+    return stack(rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items())
+
+
 def _outcomes(log: DataFrame) -> DataFrame:
     counters = [F.col(counter).cast("bigint") for counter in load_log.COUNTERS]
     return log.select("archive_hour", "status", *counters, "error_message")

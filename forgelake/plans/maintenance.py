@@ -1,12 +1,12 @@
 """Jobs that write tables, run on a working copy at ``location``. Each returns what it stored."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake import schemas
-from forgelake.jobs import evolve, summaries
+from forgelake.jobs import compaction, evolve, summaries
 from forgelake.jobs.backfill import OUTCOMES, backfill, replay_stored
 from forgelake.jobs.repair import repair_facts
 from forgelake.operators import details, languages, quality, sketches
@@ -15,6 +15,7 @@ from forgelake.plans.defaults import LOAD_TIME
 from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import materialize
 from forgelake.sources.snapshot import Snapshot
+from forgelake.sources.warehouse import Warehouse
 from forgelake.sources.working_copy import WorkingCopy
 
 _EVENT_TABLES = [schemas.EVENT_RAW, schemas.EVENT_FACT]
@@ -122,6 +123,15 @@ def split_raw_by_type(
     return groups.agg(F.count("length").alias("raw_count"), F.sum("length").alias("json_length"), *per_outcome)
 
 
+def compact_and_compare(warehouse: Warehouse, before: date, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Compact the raw and fact days before a date. Return every day's content, and its files before and after."""
+    key, files = ["table_name", "day"], F.col("file_count").alias("files_before")
+    earlier = materialize(compaction.storage_profile(warehouse, _EVENT_TABLES).select(*key, files))
+    compaction.compact(warehouse, before, _EVENT_TABLES, target_bytes)
+    compared = compaction.storage_profile(warehouse, _EVENT_TABLES).join(earlier, key, "left")
+    return compared.withColumn("files_after", F.col("file_count")).drop("file_count")
+
+
 def repair_facts_from_raw(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Restore lost facts and missing values from the raw JSON, and return each raw row's outcome and fact."""
     return repair_facts(WorkingCopy(Snapshot(spark, folder), _EVENT_TABLES, location, [schemas.EVENT_RAW]))

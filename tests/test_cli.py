@@ -39,11 +39,24 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, landing, tmp_path, c
     assert rows(warehouse.read(totals.DAILY_KPIS), "event_count") == [(3,)]
     assert rows(warehouse.read(lifecycles.STAR_THEN_FORK), "fork_event_id") == [(2,), (3,)]
 
-    warehouse.table(WATCH_DETAIL).append(table(spark, WATCH_DETAIL, [{"event_id": 99}]))
+    warehouse.table(WATCH_DETAIL).adopt(table(spark, WATCH_DETAIL, [{"event_id": 99}]))
     assert run("check") == 1
     assert "watch_detail: 1 x missing_fact" in capsys.readouterr().out
 
 
+def test_an_unattended_warehouse_needs_three_commands(spark, warehouse, landing, capsys):
+    def run(command, *arguments):
+        return main([command, warehouse.root, *arguments], spark)
+
+    warehouse.set_up(tables=[FORK_DETAIL])
+    for hour in (5, 0):
+        landing.put(f"2024-01-01-{hour}", [line(hour, FORK)])
+        assert run("run", landing.folder) == 0
+    assert run("compact", "--before", "2024-01-02") == run("quality", "--report", "event_detail_parse_coverage") == 0
+    printed = capsys.readouterr().out
+    assert "fork_detail: 1 days rewritten" in printed and "|ForkEvent|2 " in printed
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
