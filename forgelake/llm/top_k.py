@@ -18,16 +18,17 @@ from forgelake.operators.skew import top_per_group
 from forgelake.session import fixed_partitions
 from forgelake.sources.scratch import materialize
 
+_LOWEST_SCORE, _HIGHEST_SCORE = -(1 << 63), (1 << 63) - 1
+
 
 def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of every component.
+    """``floor(scale * x)`` of every component, as a double, which holds it exactly however large it is.
 
-    The result is null if the vector is null, has a null or non-finite component, or is so large that its inner
-    product with itself does not fit 64 bits.
+    The result is null if the vector is null, or if a component is null or not finite once it is scaled.
     """
     scaled = F.transform(vector, lambda component: component.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + (F.abs(component) + 1) ** 2)
-    return F.when(squared_norm < 2.0**63, F.transform(scaled, lambda component: F.floor(component)))
+    floors = F.transform(scaled, lambda value: F.when(F.abs(value) < 2.0**53, F.floor(value)).otherwise(value))
+    return F.when(F.forall(scaled, lambda value: F.abs(value) < math.inf), floors)
 
 
 def top_k_search(
@@ -35,14 +36,15 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` best matches as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    ``vectors`` has a ``vec_id`` and ``queries`` a ``query_id``; both have integer ``weights``, such as those of
+    ``vectors`` has a ``vec_id`` and ``queries`` a ``query_id``; both have whole ``weights``, such as those of
     ``quantize``. Both are dealt into parts of up to about ``tile_rows`` rows, and a task searches one part of the
     vectors for one part of the queries, so neither side has to fit in memory. There is a tile for every partition.
 
     A query never matches a vector with its own id, and ties go to the smaller ``vec_id``. Rows with a null id,
     null weights or a null weight take no part. A shorter or empty vector is read as ending in zeros. Repeated
     vector rows are separate matches; repeated query rows are answered once, and different queries with one id
-    are ranked separately. If either side is empty, so is the result. Other columns are ignored.
+    are ranked separately. If either side is empty, so is the result. Other columns are ignored. Scores are exact
+    for weights of any size, and the search fails only if one that it would return does not fit 64 bits.
     """
     if min(k, block_size, tile_rows) < 1:
         raise ValueError("k, block_size and tile_rows must be positive")
@@ -63,9 +65,10 @@ def top_k_search(
     indexed = vectors.withColumns({"shard": F.pmod(F.hash("stretch"), shards), "batch": each_of(batches)})
     asked = queries.withColumns({"shard": each_of(shards), "batch": F.pmod(F.hash("query_id", "variant"), batches)})
     tiles = indexed.groupBy("shard", "batch").cogroup(asked.groupBy("shard", "batch"))
-    found = tiles.applyInArrow(search, "query_id long, variant long, vec_id long, score long")
-    best = top_per_group(found, ["query_id", "variant"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    found = tiles.applyInArrow(search, "query_id long, variant long, vec_id long, score long, excess long")
+    best = top_per_group(found, ["query_id", "variant"], [F.desc("score"), F.desc("excess"), "vec_id"], k)
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(F.raise_error("a best score does not fit 64 bits"))
+    return best.select("query_id", F.col("position").alias("rank"), "vec_id", score.alias("score"))
 
 
 class BlockMaxIndex:
@@ -97,17 +100,18 @@ class BlockMaxIndex:
             if len(ids) == k:
                 contends &= new_scores >= scores[-1]
             ids, scores = np.concatenate([ids, new_ids[contends]]), np.concatenate([scores, new_scores[contends]])
-            best = np.lexsort((ids, -scores.astype(np.int64)))[:k]
+            best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
                 may_win_tie = (bounds[waiting] == scores[-1]) & (self._ids[waiting, 0] < ids[-1])
                 waiting = waiting[(bounds[waiting] > scores[-1]) | may_win_tie]
             wave *= 4
-        return ids, scores.astype(np.int64)
+        return ids, scores
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
-    rows = rows.select(F.col(id_column).cast("long"), F.col("weights").cast("array<long>"))
+    exact_type = "array<double>" if dict(rows.dtypes)["weights"] == "array<double>" else "array<long>"
+    rows = rows.select(F.col(id_column).cast("long"), F.col("weights").cast(exact_type))
     return rows.where(F.isnotnull(id_column) & F.forall("weights", F.isnotnull))
 
 
@@ -122,16 +126,21 @@ def _search_tile(indexed: pa.Table, asked: pa.Table, k: int, block_size: int) ->
             ids.append(best_ids)
             scores.append(best_scores)
     found = asked.select(["query_id", "variant"]).take(np.concatenate(rows))
-    return found.append_column("vec_id", [np.concatenate(ids)]).append_column("score", [np.concatenate(scores)])
+    exact = np.concatenate(scores)
+    held = exact.clip(_LOWEST_SCORE, _HIGHEST_SCORE)
+    results = [np.concatenate(ids), held.astype(np.int64), np.sign(exact - held).astype(np.int64)]
+    return pa.table([*found.columns, *results], [*found.column_names, "vec_id", "score", "excess"])
 
 
 def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     """The vectors and the queries padded to one width, in the fastest number type that keeps every sum exact."""
     ragged = [from_lists(side) for side in sides]
     width = max(np.diff(offsets).max(initial=1) for _, offsets in ragged)
-    weights, queries = matrices = [np.zeros((len(side), width), np.int64) for side in sides]
+    weights, queries = matrices = [np.zeros((len(offsets) - 1, width), values.dtype) for values, offsets in ragged]
     for matrix, (values, offsets) in zip(matrices, ragged, strict=True):
         matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
     largest_sum = (np.abs(queries.astype(float)) @ np.abs(weights.astype(float)).max(axis=0)).max()
-    number = np.float32 if largest_sum < 2**24 else np.float64 if largest_sum < 2**52 else object
-    return [matrix.astype(number) for matrix in matrices]
+    largest = max(largest_sum, *(np.abs(matrix.astype(float)).max() for matrix in matrices))
+    if largest >= 2**52:
+        return [np.frompyfunc(int, 1, 1)(matrix) for matrix in matrices]
+    return [matrix.astype(np.float32 if largest < 2**24 else np.float64) for matrix in matrices]

@@ -73,7 +73,19 @@ def test_equal_vectors_are_pruned_by_their_ids():
 
 
 def test_quantizing_rounds_down_and_refuses_unusable_vectors(spark):
-    vectors = [[0.5, -0.0001, 0.0009], [], None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30]]
+    vectors = [[0.5, -0.0001, 0.0009], [], None, [1.0, None], [math.nan], [math.inf], [-math.inf], [2.0**100]]
     frame = literal_table(spark, enumerate(vectors), "n int, vector array<float>")
     weights = column(frame.withColumn("weights", quantize(F.col("vector"), 1024)), "weights", by="n")
-    assert weights == [[512, -1, 0], [], *[None] * 6]
+    assert weights == [[512, -1, 0], [], *[None] * 5, [2**110]]
+
+
+def test_huge_vectors_take_part_and_only_a_returned_score_must_fit_64_bits(spark):
+    def best(k):
+        asked = weighted.where("vec_id = 0").withColumnRenamed("vec_id", "query_id")
+        return rows(top_k_search(weighted, asked, k), "rank", "vec_id", "score")
+
+    vectors = literal_table(spark, enumerate([[1, 0], [3e6, 0], [2, 1e38], [-1e38, 0]]), "vec_id long, x array<float>")
+    weighted = vectors.withColumn("weights", quantize(F.col("x"), 1024))
+    assert best(2) == [(1, 1, 3_000_000 << 20), (2, 2, 2 << 20)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        best(3)
