@@ -32,13 +32,16 @@ def filter_urls(
 ) -> DataFrame:
     """Judge every row of ``pages`` (``page_id``, ``url``, ``html``) by ``rules`` (``RULE_SCHEMA``).
 
-    Returns ``page_id``, ``host``, ``path``, the deciding ``rule``, the ``verdict``, and the host's ``trust`` and
-    ``distrust``. A rule fits its host and all subdomains where the path starts with its own. The longest rule
-    wins, and of equally long ones a blocking one. A page that no rule fits is blocked if its host's distrust
-    exceeds its trust by ``threshold``. A host is seeded with the shares of its pages that rules allow and block,
-    so that scores do not shrink as the crawl grows: a wholly blocked host brings in a distrust of 1. The page is
-    also blocked if its host's exposure exceeds both its endorsement and its trust by ``threshold``. A host that links
-    only to a wholly blocked one has an exposure of ``damping``, however many others do the same.
+    Returns ``page_id``, ``host``, ``path``, the deciding ``rule``, the ``verdict``, the host's ``trust`` and
+    ``distrust``, and what the verdict was ``decided_by``: ``rule``, ``distrust``, ``exposure``, or nothing. Scores
+    spread only over links that pages hold, never between hosts that merely share a domain.
+
+    A rule fits its host and all subdomains where the path starts with its own. The longest rule wins, and of equally
+    long ones a blocking one. A page that no rule fits is blocked if its host's distrust exceeds its trust by
+    ``threshold``. A host is seeded with the shares of its pages that rules allow and block, so that scores do not
+    shrink as the crawl grows: a wholly blocked host brings in a distrust of 1. The page is also blocked if its host's
+    exposure exceeds both its endorsement and its trust by ``threshold``. A host that links only to a wholly blocked
+    one has an exposure of ``damping``, however many others do the same.
 
     A url that is null or lacks ``://`` has an empty host and path, and is allowed. Null or empty html has no
     links, and html of any length is read whole. Repeated pages and null ids are judged like any other row. A rule
@@ -59,12 +62,12 @@ def filter_urls(
             for verdict, score in ((ALLOW, "trust"), (BLOCK, "distrust"))
         ]
         seeds = hot_hosts.join(places, host_rules).groupBy("host").agg(*shares)
-        links = _hyperlinks(located.where(named))
-        standing = propagate_standing(links, seeds, damping, iterations, implied=_domain_links(hosts))
+        standing = propagate_standing(_hyperlinks(located.where(named)), seeds, damping, iterations)
         known = materialize(standing.join(hosts, "host", "left_semi").join(host_rules, "host", "full"))
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     net_exposure = F.zeroifnull("exposure") - F.greatest("endorsement", trust)
-    by_standing = F.when(F.greatest(distrust - trust, net_exposure) > threshold, BLOCK).otherwise(ALLOW)
+    blocking_score = F.when(distrust - trust > threshold, "distrust").when(net_exposure > threshold, "exposure")
+    by_standing = F.when(blocking_score.isNull(), ALLOW).otherwise(BLOCK)
     return hot_hosts.join(places, known, "left").select(
         "page_id",
         "host",
@@ -73,12 +76,11 @@ def filter_urls(
         F.coalesce(ruling["verdict"], by_standing).alias("verdict"),
         trust.alias("trust"),
         distrust.alias("distrust"),
+        F.when(ruling.isNotNull(), "rule").otherwise(blocking_score).alias("decided_by"),
     )
 
 
-def propagate_standing(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20, implied: DataFrame | None = None
-) -> DataFrame:
+def propagate_standing(links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Spread the ``trust`` and ``distrust`` of each seed ``host`` over ``links`` from ``source`` to ``target``.
 
     Both are personalised PageRanks, computed in the same steps. Repeated links count once. A host with no link
@@ -86,14 +88,10 @@ def propagate_standing(
 
     A host's ``exposure`` is ``damping`` times the mean, over the hosts that it links to, of their exposure or their
     seeded distrust, whichever is larger. Its ``endorsement`` is the same for trust, over the hosts that link to it.
-    ``implied`` links, which no page holds, carry only trust and distrust.
     """
     spark = links.sparkSession
     node, part = ["trusting", "host"], damping * F.col("score") / F.col("ways")
     part_of_mean = damping * F.greatest("mean", "seed") / F.col("senders")
-    links = links.select("source", "target", F.lit(True).alias("real"))
-    if implied is not None:
-        links = links.unionByName(implied.select("source", "target", F.lit(False).alias("real")))
     with Scratch(spark) as scratch:
         both = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust").alias("trusting", "score")
         start = scratch.table(seeds.select("host", both).where(F.col("score") > 0))
@@ -126,21 +124,19 @@ def propagate_standing(
 def _moves(links: DataFrame, seeded: DataFrame, scratch: Scratch) -> DataFrame:
     """Where each ``host`` passes trust or distrust: to each ``receiver`` one of ``ways`` equal parts.
 
-    Over a ``real`` link, the host is one of the receiver's so many ``senders``; otherwise that number is null.
+    The host is one of the receiver's so many ``senders``.
     """
     node = seeded.columns
     directions = F.stack(F.lit(2), F.lit(True), "source", "target", F.lit(False), "target", "source")
-    between_hosts = links.where(F.col("source") != F.col("target"))
-    distinct = between_hosts.groupBy("source", "target").agg(F.bool_or("real").alias("real"))
-    steps = scratch.table(distinct.select(directions.alias(*node, "receiver"), "real"))
-    degrees = scratch.table(steps.groupBy(node).agg(F.count("*").alias("ways"), F.count_if("real").alias("senders")))
+    between_hosts = links.select("source", "target").where(F.col("source") != F.col("target"))
+    steps = scratch.table(between_hosts.distinct().select(directions.alias(*node, "receiver")))
+    degrees = scratch.table(steps.groupBy(node).agg(F.count("*").alias("ways"))).withColumn("senders", F.col("ways"))
     reached = seeded.unionByName(degrees.select((~F.col("trusting")).alias("trusting"), "host")).distinct()
     dead_ends = reached.join(degrees, node, "left_anti").withColumns({"receiver": F.col("host"), "ways": F.lit(1)})
     # A host receives one score over the links along which it passes on the other.
     receivers = degrees.select((~F.col("trusting")).alias("trusting"), F.col("host").alias("receiver"), "senders")
     outgoing = scratch.table(lookup_join(steps, degrees.drop("senders"), node))
     moves = lookup_join(outgoing, receivers, ["trusting", "receiver"])
-    moves = moves.withColumn("senders", F.when(F.col("real"), F.col("senders"))).drop("real")
     return moves.unionByName(dead_ends, allowMissingColumns=True)
 
 
@@ -150,13 +146,6 @@ def _hyperlinks(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", _lower(F.col("target")))
 
 
-def _domain_links(hosts: DataFrame) -> DataFrame:
-    """Links both ways between a named host and its last two labels, through which it shares its siblings' standing."""
-    domain = F.substring_index("host", ".", -2)
-    both_ways = F.stack(F.lit(2), "host", domain, domain, "host").alias("source", "target")
-    return hosts.where(F.col("host").rlike(r"\.\p{L}[^.]*$")).select(both_ways)
-
-
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``rules`` of each host and the domains above it, as structs that sort by precedence."""
     domain, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))

@@ -13,6 +13,8 @@ from tests.comparison import assert_same_rows
 from tests.llm.samples import runs_python, with_clashing_columns
 from tests.samples import rows
 
+STANDING = ("trust", "distrust", "decided_by")
+
 
 def judged(spark, pages, rules, **options):
     pages = with_clashing_columns(literal_table(spark, pages, "page_id long, url string, html string"))
@@ -21,9 +23,11 @@ def judged(spark, pages, rules, **options):
 
 def test_the_query_rules_like_its_statement(spark, corpus, database):
     verdicts = queries.url_verdicts(spark, corpus)
-    ruled = verdicts.withColumn("verdict", F.when(F.isnotnull("rule"), F.col("verdict"))).drop("trust", "distrust")
+    ruled = verdicts.withColumn("verdict", F.when(F.col("decided_by") == "rule", F.col("verdict"))).drop(*STANDING)
     assert_same_rows(ruled.toArrow(), database, queries.URL_RULINGS_SQL)
     assert set(rows(verdicts, "verdict")) == {(ALLOW,), (BLOCK,)} and not runs_python(verdicts)
+    # No page there links to another host, so nothing but a rule may block.
+    assert set(rows(verdicts.where("rule is null"), "verdict")) == {(ALLOW,)}
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -42,7 +46,7 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     rules = [*queries.URL_RULES, ("tie.test", None, ALLOW), ("TIE.test", "", BLOCK), (None, "/", BLOCK), ("", "", None)]
     pages = [(n, url, None) for n, url in enumerate(expected)] + [(None, None, "")] * 2
-    verdicts = judged(spark, pages, rules, threshold=9, iterations=1).drop("trust", "distrust")
+    verdicts = judged(spark, pages, rules, threshold=9, iterations=1).drop(*STANDING)
     assert rows(verdicts) == [(n, *row) for n, row in enumerate(expected.values())] + [(None, "", "", None, ALLOW)] * 2
 
 
@@ -59,6 +63,12 @@ def test_linking_to_a_blocked_host_blocks_unless_trusted_hosts_link_back(spark):
     assert rows(verdicts, "page_id", "verdict") == [(1, BLOCK), (2, ALLOW), (3, BLOCK), (4, ALLOW), (5, ALLOW)]
 
 
+def test_a_host_is_not_blocked_for_sharing_a_suffix_with_blocked_ones(spark):
+    pages = [(n, f"http://{name}.co.uk/", "") for n, name in enumerate(["library", "spam1", "spam2"])]
+    verdicts = judged(spark, pages, [("spam1.co.uk", "/", BLOCK), ("spam2.co.uk", "/", BLOCK)], iterations=2)
+    assert rows(verdicts, "page_id", "verdict", "distrust", "decided_by")[0] == (0, ALLOW, 0.0, None)
+
+
 def test_a_link_farm_of_any_size_is_blocked_but_not_its_bystanders(spark):
     def linking(*hosts):
         return "".join(f'<a href="//{host}/">' for host in hosts)
