@@ -8,9 +8,10 @@ time rather than a whole file, and survive lost executors.
 import gzip
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from forgelake.llm.tasks import ship_package
 from forgelake.sources import files
+from forgelake.sources.damage import read_around_damage
+from forgelake.sources.literals import literal_table
 
 BLANK_LINE = b"\r\n\r\n"
 BATCH_BYTES = 4 << 20
@@ -26,6 +29,7 @@ _MAGIC = b"WARC/"
 _BOUNDARY = BLANK_LINE + _MAGIC
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d{1,18})[ \t]*(?:\r|$)", re.IGNORECASE)
+_RECORDS = "file string, error string, head string, block binary"
 _READ_SCHEMA = pa.schema({"file": pa.string(), "error": pa.string(), "head": pa.string(), "block": pa.binary()})
 
 # A gzip member ends with its size, lowest byte first, so one of at most this many bytes ends with a zero byte.
@@ -37,11 +41,13 @@ def field(name: str) -> Column:
     return F.nullif(F.regexp_extract("head", rf"\n(?i:{re.escape(name)}):[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, max_block_bytes: int = 1 << 30) -> DataFrame:
     """The ``file``, ``error``, ``head`` and ``block`` of all records in some ``.warc`` and ``.warc.gz`` files.
 
     A stretch that has no valid header, or not the length it declares, becomes a row with an ``error``, and reading
-    resumes at the next record. Empty files have no rows. A gzip file that is cut off fails the job. Spark divides
+    resumes at the next record. So does one that declares more than ``max_block_bytes``, which a task would have to
+    hold before it could tell. Empty files have no rows. A gzip file that is cut off gives the records before the cut
+    and one row with the error; to find such files, the compressed ones are inflated once right away. Spark divides
     a large uncompressed file where a record seems to start; should that fall inside an archived WARC file, the
     enclosing record is reported as damaged.
     """
@@ -49,12 +55,28 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         for file, own in groupby(pieces, itemgetter(0)):
-            yield from in_batches(((file, *record) for record in _records(map(itemgetter(1), own))), _READ_SCHEMA)
+            records = _records(map(itemgetter(1), own), max_block_bytes)
+            yield from in_batches(((file, *record) for record in records), _READ_SCHEMA)
+
+    def split(paths: str | list[str], strict: bool) -> DataFrame:
+        return spark.read.option("ignoreCorruptFiles", not strict).text(paths, lineSep=_BOUNDARY.decode())
+
+    def inflate(addresses: Sequence[str]) -> None:
+        split([*map(unquote, addresses)], strict=True).select().write.format("noop").mode("append").save()
+
+    def records_of(pieces: DataFrame) -> DataFrame:
+        return pieces.select("_metadata.file_path", F.col("value").cast("binary")).mapInArrow(parse, _RECORDS)
 
     ship_package(spark)
-    pieces = spark.read.text(path, lineSep=_BOUNDARY.decode())
-    pieces = pieces.select(F.col("_metadata.file_path"), F.col("value").cast("binary"))
-    return pieces.mapInArrow(parse, "file string, error string, head string, block binary")
+    everything = split(path, strict=True)
+    addresses = everything.inputFiles()
+    _, failures = read_around_damage(spark, {own: own for own in addresses if own.endswith(".gz")}, inflate)
+    if not failures:
+        return records_of(everything)
+    errors = literal_table(spark, [(file, f"cut off: {why}", None, b"") for file, why in failures.items()], _RECORDS)
+    salvaged = records_of(split([*map(unquote, failures)], strict=False)).union(errors)
+    intact = [unquote(address) for address in addresses if address not in failures]
+    return records_of(split(intact, strict=True)).union(salvaged) if intact else salvaged
 
 
 def write_records(records: DataFrame, folder: str, compression_level: int = 6) -> None:
@@ -99,7 +121,7 @@ def _gzip(content: bytes, level: int) -> bytes:
     return b"".join(gzip.compress(content[start : start + _MEMBER_BYTES], level, mtime=0) for start in starts)
 
 
-def _records(pieces: Iterator[bytes]) -> Iterator[tuple[str | None, str | None, bytes]]:
+def _records(pieces: Iterator[bytes], max_block_bytes: int) -> Iterator[tuple[str | None, str | None, bytes]]:
     """Error, head and block of each record, from a file's pieces between boundaries. A block may contain some."""
     returned: deque[bytes] = deque()
 
@@ -115,6 +137,9 @@ def _records(pieces: Iterator[bytes]) -> Iterator[tuple[str | None, str | None,
         if not declared:
             yield "no valid header", None, start
             continue
+        if int(declared[1]) > max_block_bytes:
+            yield "too long", head.decode(errors="replace"), rest
+            continue
         block_start = len(head) + len(BLANK_LINE)
         block_end, size, more = block_start + int(declared[1]), len(start), []
         while size < block_end and (following := take()) is not None:

@@ -71,6 +71,21 @@ def test_damaged_stretches_are_reported_and_reading_resumes(spark, tmp_path):
     assert rows(found) == intact + [("<urn:wrong>", "wrong length")] * 2 + [(None, "no valid header")] * 2
 
 
+def test_a_cut_off_file_and_an_absurd_length_are_reported_beside_the_converted_rest(spark, tmp_path):
+    source, noise = tmp_path / "the crawl", record("noise", random.Random(1).randbytes(400_000))
+    source.mkdir()
+    cut, whole = (gzip.compress(serialised(record(name, http(b"text")), noise)) for name in ("before", "whole"))
+    (source / "cut.warc.gz").write_bytes(cut[:300_000])
+    (source / "uncut.warc.gz").write_bytes(whole)
+    absurd = ("WARC/1.0\r\nContent-Length: 999999999999", b"x")
+    (source / "plain.warc").write_bytes(serialised(absurd, record("after", http(b"text"))))
+    damaged = rows(convert_archive(spark, str(source), str(tmp_path / "out")), "file", "error")
+    errors = [(Path(file).name, error.partition(":")[0]) for file, error in damaged]
+    assert errors == [("cut.warc.gz", "cut off"), ("plain.warc", "too long")]
+    converted = warc.read_records(spark, str(tmp_path / "out")).select(warc.field("WARC-Refers-To"))
+    assert set(rows(converted)) == {(f"<urn:{name}>",) for name in ("before", "whole", "noise", "after")}
+
+
 def test_a_response_gets_linked_records_that_keep_its_headers_and_digests(spark, tmp_path):
     body = HTML.encode()
     block = http(body, "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b,\r\n\tc")
