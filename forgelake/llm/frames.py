@@ -1,11 +1,14 @@
 """DataFrame helpers that the text operators share."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.operators import skew
+from forgelake.session import fixed_partitions
+
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -17,6 +20,20 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def salted_join(rows: DataFrame, counted: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a stored table that has one row per key, and the ``count`` of ``rows`` with it. Hot keys are salted."""
+    frequent = counted.where(F.col("count") >= skew.MIN_HOT_ROWS).orderBy(F.desc("count"))
+    hashes = tuple(key for (key,) in frequent.select(F.xxhash64(*on)).take(skew.MAX_HOT_KEYS))
+    return skew.HotKeys(tuple(on), hashes, fixed_partitions(rows.sparkSession)).join(rows, counted, how)
+
+
+def counted_join(rows: DataFrame, counted: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``salted_join``, unless the counted table is small enough to broadcast."""
+    if counted.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(counted), list(on), how)
+    return salted_join(rows, counted, on, how)
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken, name = {column.lower() for column in rows.columns}, "_work"

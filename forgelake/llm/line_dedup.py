@@ -8,17 +8,23 @@ A repeated run that is long enough is exactly covered by its *tight* runs: the s
 or end at each of its lines. So only their intervals are needed, the suffixes are sorted just as deep as the longest
 of them, and merging the later copies gives the maximal runs.
 
-A line too short to be such a run may repeat by chance, unless many documents hold it. Then it is boilerplate, and its
-later copies go as well. Only built-in functions are used.
+A line too short to be such a run may repeat by chance, or give code and tables their structure. But if it is a few
+plain words and many documents hold it, it is boilerplate, and its later copies go as well. Only built-in functions
+are used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.llm.frames import broadcast_if_small, let, unused_name
+from forgelake.llm.frames import counted_join, let, salted_join, unused_name
 from forgelake.llm.suffix_array import in_rank_order, lcp_intervals, sort_suffixes
 from forgelake.sources.scratch import Scratch, materialize
 
+RUN, BOILERPLATE = "run", "boilerplate"
+
+# Not indented, without the signs of code and markup, and with two words or a letter of a script that has no case.
+_PLAIN_WORDS = r"(?U)^(?!\s)(?![^\n]*[{}\[\]<>=;|`#*_\\])(?:.*\p{L}\S*\s.*\p{L}|.*\p{Lo})"
+
 _DOCUMENT = ["document", "version"]
 _SEQUENCE = [*_DOCUMENT, "sequence"]
 _LINE_CONTENT = ["hash", "checksum", "chars"]
@@ -30,11 +36,14 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete from each ``text`` every run of lines that occurred before and has at least ``min_chars`` characters.
 
-    A shorter line that occurred before goes too, if it is not blank and at least ``min_documents`` documents hold it.
+    A shorter line that occurred before goes too, if at least ``min_documents`` documents hold it and it is plain
+    words: at least two, not indented, and without any of the signs of code and markup. So a footer goes, while
+    closing braces, code fences and table rules stay.
 
     Lines end at line feeds, count with one, and are compared exactly. "Before" means in a document with a smaller
     ``doc_id``, or starting further up in the same one, so the first occurrence of every line stays. ``column`` lists
-    the deleted maximal runs by their ``start`` line from 0 and their ``length``.
+    the deleted maximal runs by their ``start`` line from 0, their ``length``, and the ``rule`` that deleted them:
+    ``run``, or else ``boilerplate``.
 
     Every row stays, with an empty text if all its lines go. A null text stays null. Null ids come last. Different
     texts with one id are ordered by their hashes, and identical rows are one document and get the same result.
@@ -47,16 +56,18 @@ def remove_repeated_lines(
         boilerplate = _later_boilerplate(suffixes.where(F.col("is_short")), min_documents, scratch)
         depth = suffixes.agg(F.max(F.array_size("ahead"))).first()[0] or 0
         suffixes = sort_suffixes(suffixes.drop("is_short"), _SEQUENCE, "line", depth, scratch)
-        copies = _later_copies(suffixes, scratch).unionByName(boilerplate)
-        deleted = copies.groupBy(_DOCUMENT).agg(F.collect_set("line").alias("lines"))
-        deleted = materialize(deleted.withColumn("lines", F.sort_array("lines")))
+        copies = _later_copies(suffixes, scratch).withColumn("in_run", F.col("line"))
+        listed = (F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("line", "in_run"))
+        deleted = materialize(copies.unionByName(boilerplate, allowMissingColumns=True).groupBy(_DOCUMENT).agg(*listed))
 
     work = unused_name(documents)
     deleted = deleted.select(F.struct("*").alias(work))
     same_document = [key == F.col(work)[name] for name, key in _document_key().items()]
     lines = F.col(work)["lines"]
     text = F.when(lines.isNull(), F.col("text")).otherwise(_without(F.col("text"), lines))
-    runs = let(F.coalesce(lines, F.array()), _runs)
+    in_runs = F.col(work)["in_runs"]
+    runs = F.concat(_runs(in_runs, RUN), let(F.array_except(lines, in_runs), lambda others: _runs(others, BOILERPLATE)))
+    runs = F.coalesce(F.sort_array(runs), F.array())
     return documents.join(deleted, same_document, "left").withColumns({"text": text, column: runs}).drop(work)
 
 
@@ -74,7 +85,7 @@ def _document_key() -> dict[str, Column]:
 def _repeated_lines(documents: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
     """The place, ``chars`` and id, as ``rank``, of each line that is not unique. No text is shuffled.
 
-    A line ``is_short`` if it is not blank, but too short to be a run by itself.
+    A line ``is_short`` if it is plain words, but too short to be a run by itself.
     """
     chars = F.length("content") + 1
     texts = documents.select(*(key.alias(name) for name, key in _document_key().items()), "text")
@@ -85,12 +96,12 @@ def _repeated_lines(documents: DataFrame, min_chars: int, scratch: Scratch) -> D
             F.xxhash64("content").alias("hash"),
             F.hash("content").alias("checksum"),
             chars.alias("chars"),
-            ((chars < min_chars) & F.col("content").rlike(r"(?U)\S")).alias("is_short"),
+            ((chars < min_chars) & F.col("content").rlike(_PLAIN_WORDS)).alias("is_short"),
         )
     )
-    repeated = lines.groupBy(_LINE_CONTENT).count().where(F.col("count") > 1).drop("count")
+    repeated = lines.groupBy(_LINE_CONTENT).count().where(F.col("count") > 1)
     ids = scratch.table(in_rank_order(repeated, "rank"))
-    return lines.join(broadcast_if_small(ids), _LINE_CONTENT).drop("hash", "checksum").distinct()
+    return counted_join(lines, ids, _LINE_CONTENT).drop("hash", "checksum", "count").distinct()
 
 
 def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
@@ -117,10 +128,11 @@ def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
 def _later_boilerplate(lines: DataFrame, min_documents: int, scratch: Scratch) -> DataFrame:
     """The place of every copy but the first of each line that at least ``min_documents`` documents hold."""
     place = F.struct(*_DOCUMENT, "line")
-    holders = lines.groupBy("rank", *_DOCUMENT).agg(F.min("line").alias("line"))
-    counted = holders.groupBy("rank").agg(F.min(place).alias("first"), F.count("*").alias("holders"))
+    holders = lines.groupBy("rank", *_DOCUMENT).agg(F.min("line").alias("line"), F.count("*").alias("count"))
+    sizes = F.count("*").alias("holders"), F.sum("count").alias("count")
+    counted = holders.groupBy("rank").agg(F.min(place).alias("first"), *sizes)
     originals = scratch.table(counted.where(F.col("holders") >= min_documents).drop("holders"))
-    return lines.join(broadcast_if_small(originals), "rank").where(place != F.col("first")).select(*_DOCUMENT, "line")
+    return counted_join(lines, originals, ["rank"]).where(place != F.col("first")).select(*_DOCUMENT, "line")
 
 
 def _later_copies(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -128,8 +140,9 @@ def _later_copies(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     suffixes = suffixes.where(F.isnotnull("ahead"))
     place, longest = F.struct(*_DOCUMENT, "line"), F.size("ahead")
     # Suffixes of equal rank are one entry, so a passage with millions of copies takes up one row.
-    entries = scratch.table(suffixes.groupBy("rank", "shortest", "ahead").agg(F.min(place).alias("first")))
-    members = scratch.table(lcp_intervals(entries, F.sequence("shortest", longest), scratch))
+    equals = suffixes.groupBy("rank", "shortest", "ahead")
+    entries = scratch.table(equals.agg(F.min(place).alias("first"), F.count("*").alias("count")))
+    members = scratch.table(lcp_intervals(entries.drop("count"), F.sequence("shortest", longest), scratch))
     originals = members.groupBy("length", "interval").agg(F.min("first").alias("original"), F.count("*").alias("size"))
     outdone = (
         members.join(scratch.table(originals.where(F.col("size") > 1)), ["length", "interval"])
@@ -137,10 +150,10 @@ def _later_copies(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("rank")
         .agg(F.max("length").alias("outdone"))
     )
-    verdicts = scratch.table(entries.select("rank", "first").join(outdone, "rank", "left"))
+    verdicts = scratch.table(entries.select("rank", "first", "count").join(outdone, "rank", "left"))
     copied = F.when(place == F.col("first"), F.col("outdone")).otherwise(longest)
     covered = F.sequence("line", F.col("line") + copied - 1)
-    return suffixes.join(verdicts, "rank").select(*_DOCUMENT, F.explode(covered).alias("line"))
+    return salted_join(suffixes, verdicts, ["rank"]).select(*_DOCUMENT, F.explode(covered).alias("line"))
 
 
 def _without(text: Column, deleted: Column) -> Column:
@@ -151,8 +164,12 @@ def _without(text: Column, deleted: Column) -> Column:
     return let(F.split(text, "\n"), join_others)
 
 
-def _runs(lines: Column) -> Column:
+def _runs(lines: Column, rule: str) -> Column:
     """The runs of consecutive numbers in a sorted array."""
     starts = F.filter(lines, lambda line, index: ~F.get(lines, index - 1).eqNullSafe(line - 1))
     ends = F.filter(lines, lambda line, index: ~F.get(lines, index + 1).eqNullSafe(line + 1))
-    return F.zip_with(starts, ends, lambda top, end: F.struct(top.alias("start"), (end - top + 1).alias("length")))
+
+    def run(top: Column, end: Column) -> Column:
+        return F.struct(top.alias("start"), (end - top + 1).alias("length"), F.lit(rule).alias("rule"))
+
+    return F.zip_with(starts, ends, run)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from forgelake.llm.arrays import from_lists, rows_to_lists, to_lists
-from forgelake.llm.frames import broadcast_if_small, with_fields
+from forgelake.llm.frames import broadcast_if_small, counted_join, salted_join, with_fields
 from forgelake.llm.superminhash import band_keys, shingle_sets, signatures
 from forgelake.llm.tasks import map_texts
 from forgelake.llm.union_find import unite_similar
@@ -69,9 +69,8 @@ class NearDuplicates:
         with Scratch(documents.sparkSession) as scratch:
             sketches = scratch.table(self._sketch(texts))
             linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-            spans = linkable.groupBy(_FINGERPRINT).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            firsts = scratch.table(spans.where(F.col("first") < F.col("last")).drop("last"))
-            twinned = linkable.join(broadcast_if_small(firsts), _FINGERPRINT, "left")
+            equals = linkable.groupBy(_FINGERPRINT).agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+            twinned = counted_join(linkable, scratch.table(equals.where(F.col("count") > 1)), _FINGERPRINT, "left")
             is_copy = F.col("doc_id") != F.coalesce("first", "doc_id")
             links = twinned.where(is_copy).select("doc_id", "first")
             links = links.union(self._similar(texts, twinned.where(~is_copy), scratch))
@@ -114,7 +113,7 @@ class NearDuplicates:
         placed = sketches.select("doc_id", weight, F.explode("buckets").alias("bucket"))
         sizes = scratch.table(placed.groupBy("bucket").count().where(F.col("count") > 1))
         centrality = F.sum("count").over(Window.partitionBy("doc_id"))
-        members = scratch.table(placed.join(broadcast_if_small(sizes), "bucket").withColumn("centrality", centrality))
+        members = scratch.table(counted_join(placed, sizes, ["bucket"]).withColumn("centrality", centrality))
         blocks = self._blocks(_homes(members, scratch), scratch)
         sets = scratch.table(self._sets(texts.join(broadcast_if_small(blocks.select("doc_id")), "doc_id", "left_semi")))
 
@@ -150,7 +149,7 @@ class NearDuplicates:
         are copied once per block of outsiders rather than once per outsider.
         """
         side = F.xxhash64("majority", F.col("component") == F.col("majority"))
-        home = F.max(F.struct("size", side.alias("side")))["side"]
+        home = F.max(F.struct("count", side.alias("side")))["side"]
         homes = unsettled.groupBy("doc_id", "component").agg(home.alias("home"), F.max("weight").alias("weight"))
         number = F.row_number().over(Window.partitionBy("block").orderBy("component", "doc_id")) - 1
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % _LANE_SIZE)
@@ -218,26 +217,26 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _homes(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Per document, its ``weight`` and ``home``. One bucket is looked up, however many the document is in."""
     leader = F.max(F.struct("centrality", "doc_id"))["doc_id"]
-    leaders = scratch.table(members.groupBy("bucket").agg(leader.alias("home")))
+    leaders = scratch.table(members.groupBy("bucket").agg(leader.alias("home"), F.count("*").alias("count")))
     fullest = F.max(F.struct("count", "bucket"))["bucket"]
     documents = members.groupBy("doc_id").agg(fullest.alias("bucket"), F.max("weight").alias("weight"))
-    return documents.join(broadcast_if_small(leaders), "bucket").drop("bucket")
+    return counted_join(documents, leaders, ["bucket"]).drop("bucket", "count")
 
 
 def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets that span several components and several blocks.
 
-    Each gets its bucket's ``size``, largest component as ``majority``, and number of ``outsiders`` to that.
+    Each gets its bucket's ``count``, largest component as ``majority``, and number of ``outsiders`` to that.
     """
     shares = members.groupBy("bucket", "component").agg(F.count("*").alias("share"), _sole("block").alias("block"))
     buckets = shares.groupBy("bucket").agg(
-        F.sum("share").alias("size"),
+        F.sum("share").alias("count"),
         (F.sum("share") - F.max("share")).alias("outsiders"),
         F.max(F.struct("share", "component"))["component"].alias("majority"),
         F.isnotnull(_sole("block")).alias("have_met"),
     )
     open_buckets = scratch.table(buckets.where((F.col("outsiders") > 0) & ~F.col("have_met")))
-    return scratch.table(members.join(open_buckets, "bucket"))
+    return scratch.table(salted_join(members, open_buckets, ["bucket"]))
 
 
 def _visits(members: DataFrame, scratch: Scratch) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelake.llm.frames import salted_join
 from forgelake.sources.scratch import Scratch
 
 # Above these bits, ``monotonically_increasing_id`` holds the number of the partition.
@@ -33,11 +34,11 @@ def sort_suffixes(
     while sorted_depth < depth:
         with Scratch(suffixes.sparkSession) as step:
             paired = step.table(suffixes.withColumn("onward", F.lead("rank", sorted_depth, -1).over(in_sequence)))
-            ranks = step.table(in_rank_order(paired.select("rank", "onward").distinct(), "refined"))
+            ranks = step.table(in_rank_order(paired.groupBy("rank", "onward").count(), "refined"))
             coarser, classes = classes, ranks.count()
             if classes == coarser:
                 break
-            refined = paired.join(ranks, ["rank", "onward"]).drop("rank", "onward")
+            refined = salted_join(paired, ranks, ["rank", "onward"]).drop("rank", "onward", "count")
             suffixes = scratch.table(refined.withColumnRenamed("refined", "rank"))
         sorted_depth *= 2
     return suffixes

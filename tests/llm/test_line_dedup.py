@@ -18,24 +18,29 @@ from tests.samples import rows
 LONG_LINE = "A line that is long enough to count by itself."
 
 
+def is_plain_words(line):
+    words = [word for word in line.split() if any(map(str.isalpha, word))]
+    return len(words) > 1 and not line[0].isspace() and not set(line) & set("{}[]<>=;|`#*_\\")
+
+
 def brute_force(records, min_chars, min_documents=20):
     """Per id, the remaining text and the deleted runs: boilerplate, and from every line the longest earlier run."""
     holders = Counter(line for _, text in records for line in set(text.split("\n")))
     earlier, result = defaultdict(list), {}
     for key, text in sorted(records):
-        lines, deleted = text.split("\n"), set()
+        lines, deleted = text.split("\n"), {}
         for start, line in enumerate(lines):
             rest = lines[start:]
-            if earlier[line] and line.strip() and holders[line] >= min_documents:
-                deleted.add(start)
+            if earlier[line] and is_plain_words(line) and holders[line] >= min_documents:
+                deleted.setdefault(start, "boilerplate")
             for other in earlier[line]:
                 common = next(n for n in range(len(rest), 0, -1) if rest[:n] == other[:n])
                 if sum(len(shared) + 1 for shared in rest[:common]) >= min_chars:
-                    deleted.update(range(start, start + common))
+                    deleted |= dict.fromkeys(range(start, start + common), "run")
             earlier[line].append(rest)
-        runs = [list(run) for is_deleted, run in groupby(range(len(lines)), deleted.__contains__) if is_deleted]
+        runs = [(rule, list(run)) for rule, run in groupby(range(len(lines)), deleted.get) if rule]
         remaining = "\n".join(line for n, line in enumerate(lines) if n not in deleted)
-        result[key] = remaining, [{"start": run[0], "length": len(run)} for run in runs]
+        result[key] = remaining, [{"start": run[0], "length": len(run), "rule": rule} for rule, run in runs]
     return result
 
 
@@ -69,7 +74,7 @@ def test_the_query_deletes_what_a_full_comparison_deletes(spark, corpus, databas
 def test_runs_of_short_and_long_lines_are_maximal(spark, as_if_huge, monkeypatch, min_chars, min_documents):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
     dice = random.Random(min_chars)
-    lines = ["", "a", "a", "a", "bé", "bé", "a\r", "seven..", "a line of its own"]
+    lines = ["", "a", "a", "a", "b é", "b é", "a\r", "seven..", "a line of its own"]
     records = [(key, "\n".join(dice.choices([*lines, f"only {key}"], k=dice.randint(1, 25)))) for key in range(-5, 70)]
     result = remove_repeated_lines(documents(spark, records[::-1]), min_chars, min_documents=min_documents)
     found = {row["doc_id"]: (row["text"], row["removed_runs"]) for row in result.toArrow().to_pylist()}
@@ -84,6 +89,15 @@ def test_a_lone_short_line_goes_once_twenty_documents_hold_it(spark):
     assert rows(remaining) == rows(documents(spark, [footed[0], *shortened, *rarer]))
 
 
+def test_the_short_lines_that_give_code_and_tables_their_structure_stay(spark):
+    def snippet(key):
+        code = [f"int f{key}() {{", "  }", "}", f"f{key};", "} else if (x) {", f"g{key};", "  return it"]
+        return "\n".join(["```c", *code, "```", f"| a{key} |", "|---|"])
+
+    frame = documents(spark, [(key, snippet(key)) for key in range(25)])
+    assert rows(deduplicate_lines(frame)) == rows(frame)
+
+
 def test_odd_rows_have_defined_results(spark):
     unchanged = [(1, f"{LONG_LINE}\nshort"), (1, f"{LONG_LINE}\nshort"), (2, None), (3, ""), (4, ""), (5, "short")]
     changed = [(6, f"{LONG_LINE}\n "), (None, f"mine\n{LONG_LINE}"), (7, "\n".join([LONG_LINE[::-1]] * 50_000))]
