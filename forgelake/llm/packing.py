@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelake.llm.arrays import cut_bytes, offsets_of
-from forgelake.llm.tasks import ship_package, slices
-from forgelake.llm.token_ids import word_encoder
+from forgelake.llm.tasks import release_memory, ship_package, slices
+from forgelake.llm.token_ids import WordEncoder
 
 # A sequence id holds its bucket, a random lane and its number within the lane, in this many bits for the last two.
 _LANE_BITS, _NUMBER_BITS = 24, 32
 
 # Large slices repeat more of their words, and each distinct word of a slice is encoded once.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 
 
 def pack(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048) -> DataFrame:
@@ -36,7 +36,9 @@ def decompose(documents: DataFrame, tokenizer_file: str, end_id: int, max_length
     any location that Spark can read.
 
     A null or empty text gives one piece, the end id. Every row is split, also if it is repeated or its id is null.
-    An empty table gives no pieces, and other columns are ignored.
+    A text of any length is encoded whole; with a byte-level vocabulary that takes about 15 bytes of memory per byte,
+    and about 60 per byte of a stretch without any word break. An empty table gives no pieces, and other columns are
+    ignored.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
@@ -45,11 +47,13 @@ def decompose(documents: DataFrame, tokenizer_file: str, end_id: int, max_length
     definition = spark.sparkContext.broadcast(spark.read.text(tokenizer_file, wholetext=True).first().value)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition.value)
+        encoder = WordEncoder(definition.value)
         for batch in batches:
             for rows in slices(batch["text"], _SLICE_BYTES):
                 encoded = encoder.encode(batch["text"][rows].fill_null(""))
                 yield _pieces(batch["doc_id"][rows], encoded, end_id, max_length)
+        del encoder
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInArrow(split, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -70,7 +74,7 @@ def fill_buckets(pieces: DataFrame) -> DataFrame:
 
 
 def _pieces(doc_ids: pa.Array, encoded: list[np.ndarray], end_id: int, max_length: int) -> pa.RecordBatch:
-    end = np.array([end_id], np.uint32)
+    end = np.array([end_id], np.int32)
     ids = np.concatenate([part for text_ids in encoded for part in (text_ids, end)]).astype("<u4", copy=False)
     doc_tokens = np.array([len(text_ids) + 1 for text_ids in encoded])
     powers = max_length >> np.arange(max_length.bit_length())

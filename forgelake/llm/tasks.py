@@ -1,10 +1,10 @@
 """Running NumPy and Arrow code inside Spark tasks."""
 
 import io
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from threading import Lock
+from typing import Iterator
 from uuid import uuid4
 from zipfile import ZipFile
 
@@ -14,21 +14,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from forgelake.llm.arrays import portions
 from forgelake.sources import files
 from forgelake.sources.scratch import Scratch
 
 SLICE_BYTES = 1 << 20
 
+BATCH_BYTES = 2 << 20
+"""Executors keep the buffers of their largest Arrow batches, outside their heap. Spark's default allows 64 MB each."""
+
+# A row counts as its text plus this many bytes, which bounds the rows of a slice as well.
+_ROW_BYTES = 128
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
 _shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, through an archive in the shared folder.
+    """Let the executors import this package, through an archive in the shared folder, and feed it small batches.
 
     A package that was itself loaded from an archive, as with ``--py-files``, is on the executors already.
+    A session that has chosen a batch size keeps it.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     with _shipping:
         if spark.sparkContext.applicationId in _supplied_applications or not _PACKAGE.is_dir():
             return
@@ -46,10 +57,29 @@ def ship_package(spark: SparkSession) -> None:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive row ranges that hold ``max_bytes`` plus at most one more text. No text is ever cut."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    group = (np.cumsum(sizes) - sizes) // max_bytes
-    cuts = np.flatnonzero(np.diff(group)) + 1
-    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    return portions(_sizes(texts), max_bytes)
+
+
+def resliced(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
+    """The texts of batches of any size, in slices of ``max_bytes`` plus at most one text, with nulls as empty texts."""
+    waiting, room = [], max_bytes
+    for texts in batches:
+        while len(texts):
+            filled = np.cumsum(_sizes(texts))
+            last = min(np.searchsorted(filled, room), len(texts) - 1)
+            waiting.append(texts[: last + 1].fill_null(""))
+            texts, room = texts[last + 1 :], room - filled[last]
+            if room <= 0:
+                whole, waiting, room = pa.concat_arrays(waiting), [], max_bytes
+                yield whole
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
+def release_memory() -> None:
+    """Hand what a task has freed back to the system, since its Python worker lives on through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(
@@ -57,9 +87,14 @@ def map_texts(
 ) -> Column:
     """The value that ``function`` gives each ``text``. It is handed bounded slices, with nulls as empty texts."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows].fill_null("")) for rows in slices(texts, max_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(function, resliced(batches, max_bytes))
+        release_memory()
 
     ship_package(spark)
     # The marker keeps Catalyst from copying the call into a later filter, which would run it twice.
     return F.arrow_udf(apply, returns).asNondeterministic()("text")
+
+
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy() + np.int64(_ROW_BYTES)

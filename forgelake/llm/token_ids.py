@@ -1,12 +1,13 @@
 """The ids that a byte-level BPE tokenizer file gives texts, computed once per distinct word.
 
-Such a tokenizer never merges across words, so texts are cut between words, the distinct fragments are encoded,
-and NumPy puts their ids back in order. The merges run in ``tiktoken`` on the file's own vocabulary. The result is
-that of ``tokenizers``, which itself takes the rare texts that have a special token or a huge fragment.
+Such a tokenizer never merges across words, so texts are cut between words, and only the distinct fragments are encoded.
+Their merges run in ``tiktoken`` on the file's own vocabulary, and those of a huge fragment in the rank queue. The
+result is that of ``tokenizers``, which itself only serves other kinds of tokenizer.
 """
 
 import json
-from functools import lru_cache
+import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,9 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from forgelake.llm.arrays import cut_bytes, offsets_of, to_lists
-
-# How a byte-level pre-tokenizer splits text.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The first bytes in UTF-8 of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+from forgelake.llm.arrays import to_lists
+from forgelake.llm.byte_pairs import BytePairCodec
+from forgelake.llm.fragments import SPLIT_PATTERN, encode_by_fragment
 
 # The bytes that stand for themselves in a byte-level vocabulary. The others follow from code point 256 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -36,77 +33,56 @@ class WordEncoder:
     def __init__(self, definition: str):
         settings = json.loads(definition)
         self._definition = definition
-        self._special_texts = [token["content"] for token in settings["added_tokens"]]
+        self._special_ids = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._special = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
         self._merger = _merger(settings) if _is_plain_byte_level(settings) else None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text, as unsigned 32-bit numbers. The texts must not be null."""
+        """The ids of each text, as 32-bit numbers. The texts must not be null."""
+        contents = texts.cast(pa.large_binary()).to_pylist()
         if self._merger is None:
-            return [self._encode_whole(text) for text in texts]
-        content = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
-        text_offsets = offsets_of(pc.binary_length(texts).to_numpy())
-        cuts = _safe_cuts(content, text_offsets)
-        fragments = cut_bytes(content, cuts).dictionary_encode()
-        in_order = self._encode_fragments(fragments.dictionary).take(fragments.indices)
-        text_ends = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_offsets[1:])]
-        encoded = np.split(in_order.values.to_numpy(), text_ends)[:-1]
-
-        unusual = set(np.searchsorted(text_offsets, cuts[1:][np.diff(cuts) > _HUGE_FRAGMENT_BYTES]) - 1)
-        for special in self._special_texts:
-            unusual.update(np.flatnonzero(pc.match_substring(texts, special)))
-        for row in unusual:
-            encoded[row] = self._encode_whole(texts[row])
-        return encoded
+            decoded = (content.decode(errors="replace") for content in contents)
+            return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32) for text in decoded]
+        parts = [self._special.split(content) for content in contents]
+        ordinary = pa.array([part for own in parts for part in own[::2]], pa.large_binary())
+        lists = encode_by_fragment(ordinary, self._encode_fragments)
+        encoded = iter(np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:]))
+
+        def ids_of(number: int, part: bytes) -> np.ndarray:
+            return np.array([self._special_ids[part]], np.int32) if number % 2 else next(encoded)
+
+        return [np.concatenate([ids_of(*part) for part in enumerate(own)]) for own in parts]
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
-        """The ids of every fragment but the huge ones, which get none."""
-        ordinary = pc.if_else(pc.greater(pc.binary_length(fragments), _HUGE_FRAGMENT_BYTES), b"", fragments)
-        joined = _SEPARATOR.encode().join([*ordinary.to_numpy(zero_copy_only=False), b""]).decode(errors="replace")
-        ids = self._merger.encode_to_numpy(joined, allowed_special="all")
+        is_huge = pc.greater(pc.binary_length(fragments), _HUGE_FRAGMENT_BYTES)
+        usual = pc.if_else(is_huge, b"", fragments).to_numpy(zero_copy_only=False)
+        joined = _SEPARATOR.encode().join([*usual, b""]).decode(errors="replace")
+        ids = self._merger.encode_to_numpy(joined, allowed_special="all").view(np.int32)
         is_separator = ids == self._merger.max_token_value
         ends = np.flatnonzero(is_separator) - np.arange(len(fragments))
-        return to_lists(ids[~is_separator], np.concatenate([[0], ends]))
-
-    def _encode_whole(self, text: pa.Scalar) -> np.ndarray:
-        decoded = text.as_buffer().to_pybytes().decode(errors="replace")
-        return np.array(_tokenizer(self._definition).encode(decoded, add_special_tokens=False).ids, np.uint32)
-
-
-@lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
-    """The encoder for a definition, kept between the tasks of a Python worker."""
-    return WordEncoder(definition)
+        encoded = to_lists(ids[~is_separator], np.concatenate([[0], ends]))
+        if not is_huge.true_count:
+            return encoded
+        return pc.if_else(is_huge, self._codec.encode_texts(pc.if_else(is_huge, fragments, b"")), encoded)
 
+    @cached_property
+    def _codec(self) -> BytePairCodec:
+        return BytePairCodec(_ranks(json.loads(self._definition)))
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _safe_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Offsets at which the split pattern always ends a match, whatever stands further off.
-
-    These lie before a space that precedes a visible character, and between an ASCII letter and an ASCII character
-    below the letters, such as a digit, a full stop or a line feed.
-    """
-    is_cut = np.zeros(len(content) + 1, bool)
-    visible = content > ord(" ")
-    for lead in _WIDE_SPACE_LEADS:
-        visible &= content != lead
-    is_cut[:-2] = (content[:-1] == ord(" ")) & visible[1:]
-    lowered = content[:-1] | 0x20
-    is_cut[1:-1] |= (lowered >= ord("a")) & (lowered <= ord("z")) & (content[1:] < ord("A"))
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
     """Whether the tokenizer only splits by the usual pattern and then merges in the order of its ids."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [token.get(flag) for token in settings["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")]
     if model["type"] != "BPE" or settings["normalizer"] or any(extras):
         return False
     if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
@@ -115,14 +91,16 @@ def _is_plain_byte_level(settings: dict) -> bool:
     return bool(np.all(np.diff(merged_ids) > 0))
 
 
-def _merger(settings: dict) -> tiktoken.Encoding:
-    vocabulary = settings["model"]["vocab"]
+def _ranks(settings: dict) -> dict[bytes, int]:
     special_ids = {token["id"] for token in settings["added_tokens"]}
     unprintable = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE_BYTES)), start=256))
-    ranks = {
+    return {
         token.translate(unprintable).encode("latin-1"): rank
-        for token, rank in vocabulary.items()
+        for token, rank in settings["model"]["vocab"].items()
         if rank not in special_ids
     }
-    separator = {_SEPARATOR: max(vocabulary.values()) + 1}
-    return tiktoken.Encoding("fragments", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator)
+
+
+def _merger(settings: dict) -> tiktoken.Encoding:
+    special = {_SEPARATOR: max(settings["model"]["vocab"].values()) + 1}
+    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(settings), special_tokens=special)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -48,6 +49,17 @@ def test_every_alphabet_and_huge_fragments_are_encoded_alike():
     assert_encoded_alike(["".join(f" {chr(point)}'s" for point in points), " " * 50_000 + "x", "ab" * 20_000, ""])
 
 
+def test_a_huge_fragment_or_a_special_token_does_not_make_a_long_text_costly():
+    text, encoder = "Some words. " * 100_000 + "x" * 20_000 + "<|endoftext|> end", WordEncoder(DEFINITION)
+    encoder.encode(pa.array([text[-30_000:]]))
+    tracemalloc.start()
+    (ids,) = encoder.encode(pa.array([text]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 15 * len(text) and "_tokenizer" not in vars(encoder)
+    assert ids.tolist() == ids_of("Some words.") + ids_of(" Some words.") * 99_999 + ids_of(text[1_199_999:])
+
+
 def test_another_kind_of_tokenizer_is_used_as_it_is():
     lower_casing = json.dumps(json.loads(DEFINITION) | {"normalizer": {"type": "Lowercase"}})
     (ids,) = WordEncoder(lower_casing).encode(pa.array(["Some WORDS"]))
