@@ -71,7 +71,8 @@ def find_contamination(
 
     Null and empty texts match nothing. A short item has no budget and must occur exactly; those with fewer than
     ``min_words`` words, by default only the wordless ones, are not looked for. Repeated items count once, and an
-    item's id may be null. Every document row is judged whole and on its own, and stays; without items its list is empty.
+    item's id may be null. Every document row is judged whole and on its own, and stays; without items its list is
+    empty.
     """
     if not 0 <= error_percent < 100 or min_words < 1 or passage_words < 1:
         raise ValueError("error_percent must be from 0 to 99, and min_words and passage_words positive")
@@ -144,7 +145,8 @@ class PieceIndex:
         """The hash, first word and item of every run of ``length`` words in an item of ``min_words``."""
         counts = np.where(self._sizes >= max(min_words, length), self._sizes - length + 1, 0)
         firsts = ranges(self._offsets[:-1], counts)
-        return _gram_hashes(self._words, length)[firsts], firsts, np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        return _gram_hashes(self._words, length)[firsts], firsts, owners
 
     def _template_words(self, template_items: int) -> np.ndarray:
         """Whether each word lies in a run that so many items hold. Items with the same words count as one."""

@@ -106,7 +106,7 @@ def survivors_by_subset(cells: Column, filters: int, width: int) -> Column:
 
 
 def _steps(names: list[str], orders: Iterable[Sequence[str]], separator: str) -> Column:
-    """Per step, its filter's ``bit`` and the states ``before`` and ``after`` it, of it ``alone`` and of the ``others``."""
+    """Per step: its filter's ``bit``, and the states ``before``, ``after``, of it ``alone`` and of the ``others``."""
     steps, everything = [], (1 << len(names)) - 1
     for order in orders:
         if len(set(order)) < len(order) or not set(order) <= set(names):

@@ -84,8 +84,8 @@ class ImportanceModel:
             raise ValueError("percent must be from 0 to 100")
         weighed = self.weigh(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
         scored = weighed.drop("text").withColumn("score", F.col("weight") + _gumbel_noise(seed))
-        order = {"descent": F.when(F.col("n_words") >= min_words, -F.col("score")), "row": F.monotonically_increasing_id()}
-        stored = materialize(scored.withColumns(order))
+        descent = F.when(F.col("n_words") >= min_words, -F.col("score"))
+        stored = materialize(scored.withColumns({"descent": descent, "row": F.monotonically_increasing_id()}))
         drawn = percent * stored.where(F.isnotnull("descent")).count() // 100
         ranked = rank_first(stored, ["descent", "doc_id", "row"], drawn)
         return ranked.select("doc_id", "n_features", "weight", "score", "rank")

@@ -134,7 +134,7 @@ class SuffixAutomaton:
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The lower-case ``letters`` that were learned, as sorted code points. Each is a symbol, after the stop and the gap."""
+    """The lower-case ``letters`` that were learned, as sorted code points. Their symbols follow the gap."""
 
     letters: np.ndarray
 

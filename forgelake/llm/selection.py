@@ -68,8 +68,8 @@ def rank_first(rows: DataFrame, key: Sequence[str], k: int) -> DataFrame:
     winners = materialize(rows.where(wins).orderBy(*key).withColumn("rank", F.monotonically_increasing_id()))
     partition, place = F.shiftright("rank", _ROW_BITS).cast("int"), F.col("rank") % (1 << _ROW_BITS)
     sizes = dict(winners.groupBy(partition).count().collect())
-    firsts = constant(list(accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=1)), "array<long>")
-    ranked = winners.withColumn("rank", firsts[partition] + place)
+    firsts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=1))
+    ranked = winners.withColumn("rank", constant(firsts, "array<long>")[partition] + place)
     return ranked.unionByName(rows.where(~wins).withColumn("rank", unranked))
 
 

@@ -44,9 +44,9 @@ def write_odd_corpus(folder: Path) -> str:
     """Documents, labels and benchmark items with nulls in every column that may have them, and many copies."""
     dice = random.Random(1)
     texts = [None, "", " \n", "ÉCOLE İx $5\u00a0😀 " * 9, "A B " * 150, *(prose(dice, 12 * n) for n in range(25))]
-    ids = list(range(-9, 70))
+    ids, sources = list(range(-9, 70)), [None, "", "web"]
     tables = {
-        "documents": {"doc_id": ids, "text": dice.choices(texts, k=79), "source": dice.choices([None, "", "web"], k=79)},
+        "documents": {"doc_id": ids, "text": dice.choices(texts, k=79), "source": dice.choices(sources, k=79)},
         "labels": {"doc_id": ids[::2], **{name: dice.choices([0, 1, None], k=40) for name in ("quality", "toxic")}},
         "benchmark": {"item_id": [None, 1, 1, 2], "text": [texts[8], texts[9], texts[9], None]},
     }

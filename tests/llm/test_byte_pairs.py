@@ -31,7 +31,8 @@ def read_ranks(name):
 
 
 def both_encoders(ranks):
-    return BytePairCodec(ranks), tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return BytePairCodec(ranks), library
 
 
 CODEC, LIBRARY = both_encoders(read_ranks(RANKS_NAME))

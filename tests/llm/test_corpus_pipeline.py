@@ -67,7 +67,7 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, folder,
 
 def test_a_second_quote_of_an_item_is_dropped_although_it_lost_its_repeated_lines(spark, tmp_path):
     dice = random.Random(2)
-    item = "\n".join(prose(dice, count) for count in (20, 30, 5))
+    item = "\n".join(prose(dice, count) for count in (8, 30, 5))
     quoting = [(key, f"{prose(dice, 90)} {item} {prose(dice, 90)}") for key in (30, 31)]
     corpus_rows(spark, [(1, CLEAN[1]), *quoting]).write.parquet(str(tmp_path / "documents.parquet"))
     literal_table(spark, [(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -75,7 +75,7 @@ def test_a_second_quote_of_an_item_is_dropped_although_it_lost_its_repeated_line
 
 
 def test_every_stage_passes_an_empty_table_on(spark, folder):
-    empty = corpus_rows(spark, [])
+    empty = corpus_rows(spark, []).drop("n_chars")
     results = [stage(spark, empty, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.isEmpty() for result in results)
     assert [result.dtypes for result in results[:-1]] == [empty.dtypes] * 4

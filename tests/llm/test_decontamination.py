@@ -145,5 +145,5 @@ def test_clean_documents_stay_unchanged_and_empty_tables_do_no_harm(spark):
 def test_a_document_goes_if_it_keeps_a_line_of_the_quote_that_it_once_held(spark):
     first, second = ITEM[:32], ITEM[32:]
     originals = documents(spark, [(key, f"So: {first}\n{second} Yes.") for key in (1, 2, 3, None)] + [(4, first)])
-    shortened = documents(spark, [(1, f"So: {first}"), (2, "So: Yes."), (3, None), (4, first), (5, first), (None, first)])
+    shortened = documents(spark, [(1, f"So: {first}"), (2, "Yes."), (3, None), (4, first), (5, first), (None, first)])
     assert rows(drop_remnants(shortened, originals, benchmark(spark, [(1, ITEM)]))) == rows(shortened)[1:]

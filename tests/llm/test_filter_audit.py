@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import compress, permutations
 
 import pytest
 
@@ -37,11 +37,12 @@ def run_every_order(records, names):
 @pytest.mark.parametrize("names", [["mask"], ["step", "states"], ["counts", "cells", "bit", "kept", "before", "after"]])
 def test_the_walk_gives_what_running_every_order_gives(spark, names):
     dice = random.Random(len(names))
-    values = [(dice.choice(["a", "a", "", None]), *dice.choices([True, False, None], k=len(names) + 1)) for _ in range(90)]
+    parts = dice.choices(["a", "a", "", None], k=90)
+    values = [(part, *dice.choices([True, False, None], k=len(names) + 1)) for part in parts]
     schema = ", ".join(["source string", *(f"{name} boolean" for name in [*names, "precious"])])
     frame = with_clashing_columns(literal_table(spark, values, schema))
     audit = audit_filters(frame, dict(zip(names, names, strict=True)), "source", {"lost": "precious"}, separator=">")
-    records = [(row[0], {name for name, fails in zip(names, row[1:], strict=False) if fails}, bool(row[-1])) for row in values]
+    records = [(part, set(compress(names, fails)), bool(precious)) for part, *fails, precious in values]
     assert Counter(rows(audit)) == Counter(run_every_order(records, names))
 
 
@@ -50,9 +51,9 @@ def test_chosen_orders_keep_their_figures_and_no_rows_give_none(spark):
     failures, part = {"X": "x", "Y": frame["y"]}, frame["x"].isNull()
     assert rows(audit_filters(frame, failures, part, orders=["YX"])) == rows(audit_filters(frame, failures, part))[2:]
     assert rows(audit_filters(frame.limit(0), failures, part)) == []
-    for unusable in ({"failures": {}}, {"failures": failures, "orders": ["XX"]}, {"failures": dict.fromkeys("123456789")}):
+    for unusable, orders in [({}, None), (failures, ["XX"]), (dict.fromkeys("123456789"), None)]:
         with pytest.raises(ValueError):
-            audit_filters(frame, part=part, **unusable)
+            audit_filters(frame, unusable, part, orders=orders)
 
 
 def test_each_filter_fails_exactly_beyond_its_limit(spark, as_if_huge):

@@ -56,7 +56,8 @@ def test_every_pass_discards_a_quarter_and_the_last_finds_the_exact_key(spark, s
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     for name, value in {"BLOCK_ROWS": 40, "FINISH_ROWS": 0, "weighted_median": watched}.items():
         monkeypatch.setattr(selection, name, value)
-    keys = [(0, 0)] * 200 + [(n // 9, -n) for n in range(200)] + [(dice.randint(-3, 3), -(2**63) + n) for n in range(200)]
+    keys = [(0, 0)] * 200 + [(n // 9, -n) for n in range(200)]
+    keys += [(dice.randint(-3, 3), -(2**63) + n) for n in range(200)]
     frame = literal_table(spark, keys, "first long, second long").coalesce(3)
     for k in (1, 250, 600):
         sizes.clear()
