@@ -26,8 +26,8 @@ from forgelake.schemas import (
     WATCH,
     WATCH_DETAIL,
 )
+from forgelake.sources import files
 from forgelake.sources.scratch import Scratch
-from forgelake.sources.table import StoredTable
 from forgelake.sources.warehouse import Warehouse
 from forgelake.streaming import boards, lifecycles, live_feed, loading, runner, sessions, totals
 from tests.samples import at, facts, line, rows, table
@@ -219,16 +219,18 @@ def test_a_late_event_joins_two_sessions_across_midnight(warehouse, run_through)
 
 
 def test_sessions_are_whole_after_a_stop_halfway_through_a_write(warehouse, feed, monkeypatch):
-    write = StoredTable._writer
+    move = files.move
 
-    def write_one_day_and_stop(target, new_rows):
-        write(target, new_rows.where("end_date = '2024-01-01'")).mode("append").parquet(target.path)
-        raise OSError("a made-up failure between two partitions")
+    def write_one_day_and_stop(session, source, target):
+        move(session, source, target)
+        if "end_date=" in target:
+            raise OSError("a made-up failure between two partitions")
 
     stream = feed(EVENT_FACT, [{"actor_id": 1, "created_at": at(days=day)} for day in (0, 1)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
-        patch.setattr(StoredTable, "_writer", write_one_day_and_stop)
+        patch.setattr(files, "move", write_one_day_and_stop)
         sessions.stream_sessions(warehouse, stream).awaitTermination()
+    assert len(stored(warehouse, sessions.SESSIONS)) == 1
     sessions.stream_sessions(warehouse, stream).awaitTermination()
     assert stored(warehouse, sessions.SESSIONS) == [(1, at(days=day), at(days=day), 1, 0) for day in (0, 1)]
 
