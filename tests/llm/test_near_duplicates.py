@@ -155,7 +155,7 @@ def test_all_components_of_a_bucket_share_a_tile_and_none_is_seated_twice(spark)
     members = [
         (bucket, doc_id, component[doc_id], 1, len(ids), 0) for bucket, ids in enumerate(buckets) for doc_id in ids
     ]
-    schema = "bucket long, doc_id long, component long, weight long, size long, majority long"
+    schema = "bucket long, doc_id long, component long, weight long, count long, majority long"
     with Scratch(spark) as scratch:
         meetings = NearDuplicates(block_weight=150)._meetings(spark.createDataFrame(members, schema), scratch)
         seats = rows(meetings, "doc_id", "tile")

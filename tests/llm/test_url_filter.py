@@ -1,6 +1,7 @@
 """URL rules against SQL, and the standing of hosts against a power iteration. All sites are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -26,8 +27,11 @@ def test_the_query_rules_like_its_statement(spark, corpus, database):
     ruled = verdicts.withColumn("verdict", F.when(F.col("decided_by") == "rule", F.col("verdict"))).drop(*STANDING)
     assert_same_rows(ruled.toArrow(), database, queries.URL_RULINGS_SQL)
     assert set(rows(verdicts, "verdict")) == {(ALLOW,), (BLOCK,)} and not runs_python(verdicts)
-    # No page there links to another host, so nothing but a rule may block.
-    assert set(rows(verdicts.where("rule is null"), "verdict")) == {(ALLOW,)}
+
+    # No page there links to another host, so each host keeps the shares of its own pages that the rules decide.
+    rulings, pages = Counter(rows(ruled, "host", "verdict")), Counter(rows(ruled, "host"))
+    for host, verdict in rows(verdicts.where("rule is null"), "host", "verdict"):
+        assert verdict == (BLOCK if 4 * (rulings[host, BLOCK] - rulings[host, ALLOW]) > pages[(host,)] else ALLOW)
 
 
 def test_the_longest_fitting_rule_decides(spark):
