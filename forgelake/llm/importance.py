@@ -7,15 +7,20 @@ thousandths, so no sum depends on the order of its terms.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.frames import broadcast_if_small, constant, let, with_fields
+from forgelake.llm.arrays import offsets_of
+from forgelake.llm.frames import broadcast_if_small, with_fields
+from forgelake.llm.hashed_ngrams import run_checksums
 from forgelake.llm.selection import rank_first
+from forgelake.llm.tasks import SLICE_BYTES, map_texts, resliced, ship_package
 from forgelake.sources.scratch import materialize
 
 SCALE = 1000
@@ -23,16 +28,14 @@ SCALE = 1000
 MAX_BUCKETS = 1 << 20
 """One count per bucket and side is fetched, and one gain per bucket is sent to every task."""
 
-# Digits, a to z, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 
 @dataclass(frozen=True)
 class ImportanceModel:
     """The gain of each bucket: the log of how much likelier the target makes its features than the corpus does.
 
-    A text's features are all its runs of 1 to ``max_words`` words, joined by one space, with A to Z lower-cased.
-    A feature's bucket is its CRC-32 modulo the number of buckets.
+    A word is a run of ASCII letters and digits and of characters beyond ASCII, with A to Z lower-cased. A text's
+    features are all its runs of 1 to ``max_words`` words, joined by one space. A feature's bucket is its CRC-32 modulo
+    the number of buckets.
     """
 
     gains: tuple[int, ...]
@@ -47,9 +50,17 @@ class ImportanceModel:
         if not 0 < buckets <= MAX_BUCKETS or max_words < 1:
             raise ValueError(f"buckets must be from 1 to {MAX_BUCKETS}, and max_words positive")
 
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(buckets, np.int64)
+            for texts in resliced((batch["text"] for batch in batches), SLICE_BYTES):
+                for checksums, _ in run_checksums(texts, max_words):
+                    counts += np.bincount(checksums % buckets, minlength=buckets)
+            yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
+
         def smoothed_counts(texts: DataFrame) -> list[int]:
-            features = let(_words(), lambda words: _buckets(words, buckets, max_words))
-            counts = dict(texts.select(F.explode(features).alias("bucket")).groupBy("bucket").count().collect())
+            ship_package(texts.sparkSession)
+            per_task = texts.select("text").mapInArrow(count, "bucket long, count long")
+            counts = dict(per_task.groupBy("bucket").sum("count").collect())
             return [counts.get(bucket, 0) + 1 for bucket in range(buckets)]
 
         common, wanted = smoothed_counts(corpus), smoothed_counts(target)
@@ -59,18 +70,18 @@ class ImportanceModel:
 
     def weigh(self, documents: DataFrame) -> DataFrame:
         """Add ``n_words``, ``n_features`` and the ``weight``: the mean gain, rounded down, or 0 without features."""
-        gains = constant(list(self.gains), "array<long>")
-
-        def given_words(words: Column) -> Column:
-            def given_features(features: Column) -> Column:
-                count = F.size(features).cast("long")
-                total = F.aggregate(features, F.lit(0).cast("long"), lambda so_far, bucket: so_far + gains[bucket])
-                weight = let(total, lambda gained: _floor_divide(gained, F.greatest(count, F.lit(1))))
-                return F.struct(F.size(words).alias("n_words"), count.alias("n_features"), weight.alias("weight"))
+        gains, max_words = np.array(self.gains, np.int32), self.max_words
 
-            return let(_buckets(words, len(self.gains), self.max_words), given_features)
+        def weigh_texts(texts: pa.Array) -> pa.Array:
+            sizes, totals = [], 0
+            for checksums, offsets in run_checksums(texts, max_words):
+                sizes.append(np.diff(offsets))
+                totals += np.diff(offsets_of(gains.take(checksums % len(gains)))[offsets])
+            fields = [sizes[0], sum(sizes), totals // np.maximum(sum(sizes), 1)]
+            return pa.StructArray.from_arrays(fields, ["n_words", "n_features", "weight"])
 
-        return with_fields(documents, let(_words(), given_words))
+        weights = map_texts(documents.sparkSession, weigh_texts, "n_words long, n_features long, weight long")
+        return with_fields(documents, weights)
 
     def draw(self, documents: DataFrame, percent: int, min_words: int = 1, seed: int = 0) -> DataFrame:
         """Per row: ``doc_id``, ``n_features``, ``weight``, the noisy ``score``, and its ``rank`` if it is drawn.
@@ -97,26 +108,6 @@ class ImportanceModel:
         return kept.select("row.*")
 
 
-def _words() -> Column:
-    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
-
-
-def _buckets(words: Column, buckets: int, max_words: int) -> Column:
-    def of_runs(length: int) -> Column:
-        def bucket(word: Column, index: Column) -> Column:
-            run = F.concat_ws(" ", word, *(words[index + ahead] for ahead in range(1, length))) if length > 1 else word
-            return (F.crc32(run) % buckets).cast("int")
-
-        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0))), bucket)
-
-    return F.concat(*map(of_runs, range(1, max_words + 1)))
-
-
-def _floor_divide(total: Column, count: Column) -> Column:
-    return F.call_function("div", total - F.pmod(total, count), count)
-
-
 def _gumbel_noise(seed: int) -> Column:
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32

@@ -8,9 +8,14 @@ from collections import Counter
 from hashlib import sha256
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
 from forgelake.llm import queries, selection
+from forgelake.llm.hashed_ngrams import run_checksums
 from forgelake.llm.importance import ImportanceModel
 from forgelake.sources.literals import literal_table
 from tests.comparison import assert_same_rows
@@ -18,10 +23,11 @@ from tests.llm.samples import corpus_database, documents, prose
 from tests.samples import rows
 
 
-def draw_plainly(records, targets, percent, min_words, seed, buckets=10_000, max_words=2):
-    def words_of(text):
-        return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+def words_of(text):
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
 
+def draw_plainly(records, targets, percent, min_words, seed, buckets=10_000, max_words=2):
     def features(text):
         words = words_of(text)
         runs = (words[at : at + n] for n in range(1, max_words + 1) for at in range(len(words) - n + 1))
@@ -29,8 +35,8 @@ def draw_plainly(records, targets, percent, min_words, seed, buckets=10_000, max
 
     own = [features(text) for _, text in records]
     s, t = Counter(bucket for each in own for bucket in each), Counter(b for text in targets for b in features(text))
-    ratios = ((t[b] + 1) * (all_s + buckets) / ((s[b] + 1) * (all_t + buckets))
-              for all_s, all_t in [(s.total(), t.total())] for b in range(buckets))
+    all_s, all_t = s.total(), t.total()
+    ratios = ((t[b] + 1) * (all_s + buckets) / ((s[b] + 1) * (all_t + buckets)) for b in range(buckets))
     gains = [math.floor(1000 * math.log(ratio)) for ratio in ratios]
     result, competitors = [], []
     for (key, text), each in zip(records, own, strict=True):
@@ -46,6 +52,15 @@ def draw_plainly(records, targets, percent, min_words, seed, buckets=10_000, max
     return Counter(map(tuple, result))
 
 
+@hypothesis_settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("aZ9 _\n\x00\x7fé😀", max_size=30) | st.text(max_size=9), min_size=1, max_size=6))
+def test_combined_checksums_are_those_of_the_joined_words(texts):
+    for length, (checksums, offsets) in enumerate(run_checksums(pa.array(texts), 3), start=1):
+        for words, (start, end) in zip(map(words_of, texts), pairwise(offsets), strict=True):
+            runs = [b" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
+            assert checksums[start:end].tolist() == list(map(zlib.crc32, runs))
+
+
 def test_every_pass_discards_a_quarter_and_the_last_finds_the_exact_key(spark, settings, monkeypatch):
     dice, sizes, weighted_median = random.Random(1), [], selection.weighted_median
 
