@@ -36,9 +36,8 @@ def decompose(documents: DataFrame, tokenizer_file: str, end_id: int, max_length
     any location that Spark can read.
 
     A null or empty text gives one piece, the end id. Every row is split, also if it is repeated or its id is null.
-    A text of any length is encoded whole; with a byte-level vocabulary that takes about 15 bytes of memory per byte,
-    and about 60 per byte of a stretch without any word break. An empty table gives no pieces, and other columns are
-    ignored.
+    A text of any length is encoded whole, with memory in proportion; a huge word or a special token in it does not
+    make the rest cost more. An empty table gives no pieces, and other columns are ignored.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
