@@ -50,6 +50,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
             move(spark, child(source, name), child(target, name))
 
 
+def read_size(spark: SparkSession) -> int:
+    """How many bytes of a compressed file a task reads at a time."""
+    return spark._jsparkSession.sessionState().newHadoopConf().getInt("io.file.buffer.size", 4096)
+
+
 def last_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     file_system, location = locate(spark, path)
     return _bytes_from(file_system, location, max(file_system.getFileStatus(location).getLen() - count, 0))

@@ -25,6 +25,8 @@ _LINE_SCHEMA = "archive_hour timestamp, line_order bigint, line string"
 
 # A gzip file ends with the size of its content, in this many bytes with the lowest first.
 _SIZE_BYTES = 4
+# So many of its last bytes may hold no content: the trailer, and the empty blocks that flushing leaves before it.
+_CLOSING_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -104,9 +106,15 @@ class Landing:
 
         A file whose lines add up to the size in its gzip trailer was read to its end, and is not inflated again.
         Only the others are, strictly: they are damaged, or else empty or made of several gzip members.
+
+        A wrong checksum shows in the size too, as it costs the lines that were read along with it. The one file in
+        a thousand whose last read may hold no line is therefore inflated again as well.
         """
+        read_size = files.read_size(self.spark)
 
         def adds_up(file: HourFile) -> bool:
+            if 0 < file.size % read_size <= _CLOSING_BYTES:
+                return False
             trailer = files.last_bytes(self.spark, files.child(self.folder, file.name), _SIZE_BYTES)
             surplus = (delivered.get(file.hour, 0) - int.from_bytes(trailer, "little")) % (1 << 8 * _SIZE_BYTES)
             # The last line is counted with a line feed, which it may lack.

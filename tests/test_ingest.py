@@ -94,6 +94,20 @@ def test_unusual_gzip_files_load_and_subtly_damaged_ones_do_not(warehouse, landi
     assert outcomes(report)[3:] == [("failed", 0, 0, 0)] * 6 and ids(warehouse, EVENT_FACT) == [1, 2, 3, 4]
 
 
+def test_a_wrong_checksum_is_found_where_the_trailer_lies_in_a_later_read_than_the_content(warehouse, landing):
+    def stored(event_id, size):
+        plain = gzip.compress(f"{line(event_id)}\n".encode(), compresslevel=0)
+        # The header's flag for a file name, and a name that brings the file to its size.
+        return plain[:3] + b"\x08" + plain[4:10] + b"n" * (size - len(plain) - 1) + b"\0" + plain[10:]
+
+    read_size = 1 << 16
+    damaged = [stored(9, read_size + overhang).replace(b"dev10", b"dev11") for overhang in (0, 5, 8, 9)]
+    for hour, content in enumerate([stored(1, read_size + 6), *damaged]):
+        Path(landing.folder, f"2024-01-01-{hour}.json.gz").write_bytes(content)
+    report = ingest(warehouse, landing, hours(0, 4))
+    assert outcomes(report) == [("success", 1, 1, 1), *[("failed", 0, 0, 0)] * 4]
+
+
 def test_a_read_that_was_interrupted_fails_its_hour_although_the_file_is_intact(landing):
     landing.put("2024-01-01-0", [line(1), line(2)])
     assert "interrupted" in landing.damage(landing.hour_files(), {at(0): len(line(1)) + 1})[at(0)]
