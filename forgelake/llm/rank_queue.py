@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from forgelake.llm.arrays import joined_bytes, offsets_of, to_lists
 
 _WORD_BITS = 64
+# Follows the byte values, and marks the edges of pre-tokens.
+_WALL = 256
 
 
 class RankBitmap:
@@ -60,7 +62,7 @@ class RankQueue:
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """Ranks from ``size`` on stand for pairs that do not merge, and are left out."""
-        order = ranks.argsort()
+        order = ranks.argsort(kind="stable")
         ranks, entries = ranks[order], positions[order].astype(np.int32, copy=False).data
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()][: len(ranks)]
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None], strict=False):
@@ -72,7 +74,24 @@ class RankQueue:
     def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
         while self._in_use:
             rank = self._in_use.pop_lowest()
-            yield rank, np.frombuffer(self._buckets.pop(rank), np.int32)
+            yield rank, np.frombuffer(self._buckets.pop(rank), np.int32).astype(np.intp)
+
+
+class _Partners:
+    """For each token, the tokens on one side of it that it merges with, and the ranks of these merges."""
+
+    def __init__(self, tokens: np.ndarray, partners: np.ndarray, ranks: np.ndarray, size: int):
+        order = tokens.argsort(kind="stable")
+        self._offsets = offsets_of(np.bincount(tokens, minlength=size))
+        self._partners, self._ranks, self._size = partners[order], ranks[order], size
+
+    def ranks(self, token: int, neighbours: np.ndarray | int, blank: np.ndarray) -> np.ndarray:
+        """The rank of ``token`` with each neighbour. ``blank`` has ``size`` for every id, before and afterwards."""
+        own = slice(self._offsets[token], self._offsets[token + 1])
+        blank[self._partners[own]] = self._ranks[own]
+        found = blank.take(neighbours)
+        blank[self._partners[own]] = self._size
+        return found
 
 
 class MergeTable:
@@ -82,15 +101,22 @@ class MergeTable:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.size = max(ranks.values()) + 1
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        merges = sorted(
-            (self._key(ranks[token[:cut]], ranks[token[cut:]]), rank)
+        # Up to 16 bits, NumPy sorts by radix.
+        self._id_type = np.min_scalar_type(self.size)
+        self._byte_ids = np.array([*(ranks[bytes([byte])] for byte in range(256)), self.size], self._id_type)
+        merges = [
+            (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        )
-        keys, merged = zip(*merges, (self._key(self.size, self.size), self.size), strict=True)
-        self._keys, self._merged = np.array(keys, np.int64), np.array(merged, np.int32)
+        ]
+        lefts, rights, merged = np.array(merges, np.intp).reshape(-1, 3).T
+        self._on_left = _Partners(rights, lefts, merged.astype(self._id_type), self.size)
+        self._on_right = _Partners(lefts, rights, merged.astype(self._id_type), self.size)
+        self._byte_pair_ranks = np.full((_WALL + 1, _WALL + 1), self.size, self._id_type)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self._byte_pair_ranks[tuple(token)] = rank
 
     def merge(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each byte string, after merging its lowest-ranked pair, the leftmost on a tie, until none is left.
@@ -101,11 +127,11 @@ class MergeTable:
         offsets = offsets_of(pc.binary_length(pre_tokens).to_numpy())
         walls = offsets + np.arange(len(offsets))
         # The id ``size`` merges with nothing. It stands around every pre-token, and in the place of absorbed tokens.
-        tokens = np.insert(self._byte_ids[joined_bytes(pre_tokens)], offsets, self.size)
+        symbols = np.insert(joined_bytes(pre_tokens).astype(np.uint16), offsets, _WALL)
+        tokens, pair_ranks = self._byte_ids[symbols], self._byte_pair_ranks[symbols[:-1], symbols[1:]]
         positions = np.arange(len(tokens), dtype=np.int32)
         preceding, following = positions - 1, positions + 1
-        pair_ranks = self._pair_ranks(tokens[:-1], tokens[1:])
-        queue = RankQueue(self.size)
+        queue, blank = RankQueue(self.size), np.full(self.size + 1, self.size, self._id_type)
         queue.push(pair_ranks, positions[:-1])
         for rank, entries in queue:
             current = entries[pair_ranks[entries] == rank]
@@ -113,11 +139,11 @@ class MergeTable:
                 continue
             current.sort()
             firsts = _without_overlaps(current, following)
-            afters = following[following[firsts]]
-            to_left = self._pair_ranks(tokens[preceding[firsts]], rank)
-            to_right = self._pair_ranks(rank, tokens[afters])
+            afters = following.take(following[firsts]).astype(np.intp)
+            to_left = self._on_left.ranks(rank, tokens.take(preceding[firsts]), blank)
+            to_right = self._on_right.ranks(rank, tokens[afters], blank)
             (touching,) = (afters[:-1] == firsts[1:]).nonzero()
-            doubled = self._pair_ranks(rank, rank) if len(touching) else self.size
+            doubled = self._on_right.ranks(rank, rank, blank) if len(touching) else self.size
             if min(to_left.min(), to_right.min(), doubled) < rank:
                 queue.push(pair_ranks[current], current)
                 _, leading = np.unique(walls.searchsorted(firsts), return_index=True)
@@ -132,15 +158,7 @@ class MergeTable:
             pair_ranks[changed] = new_ranks
             queue.push(new_ranks, changed)
         (remaining,) = (tokens < self.size).nonzero()
-        return to_lists(tokens[remaining], remaining.searchsorted(walls))
-
-    def _key(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        return left * np.int64(self.size + 1) + right
-
-    def _pair_ranks(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        keys = self._key(left, right)
-        places = self._keys.searchsorted(keys)
-        return np.where(self._keys[places] == keys, self._merged[places], self.size)
+        return to_lists(tokens[remaining].astype(np.int32), remaining.searchsorted(walls))
 
 
 def _without_overlaps(firsts: np.ndarray, following: np.ndarray) -> np.ndarray:
