@@ -2,7 +2,8 @@
 
 The method is that of Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max Pruning"
 (2024). A vector's dimensions are its terms. Weights may be negative, so a block also keeps each term's minimum,
-which is the maximum of the negated term.
+which is the maximum of the negated term. As there, rows are first renumbered by recursive bisection, so that a
+range of them holds similar vectors and has tight bounds.
 """
 
 import math
@@ -19,6 +20,7 @@ from forgelake.session import fixed_partitions
 from forgelake.sources.scratch import materialize
 
 _LOWEST_SCORE, _HIGHEST_SCORE = -(1 << 63), (1 << 63) - 1
+_POWER_STEPS = 2
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -72,15 +74,16 @@ def top_k_search(
 
 
 class BlockMaxIndex:
-    """Vectors in id order, cut into blocks: each block's forward index and its extreme weight per term."""
+    """Vectors in order of likeness, cut into blocks: each block's forward index and its extreme weight per term."""
 
     def __init__(self, ids: np.ndarray, weights: np.ndarray, block_size: int):
         blocks = math.ceil(len(ids) / block_size)
         places = np.arange(blocks * block_size).reshape(blocks, block_size)
         # The last block is filled up with its own last row, which leaves its bounds as they are.
-        rows = np.argsort(ids)[np.minimum(places, len(ids) - 1)]
+        rows = _bisection_order(ids, weights, block_size)[np.minimum(places, len(ids) - 1)]
         self._is_real = places < len(ids)
         self._ids = ids[rows]
+        self._least_ids = self._ids.min(axis=1)
         self._forward = weights[rows]
         self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
         self.blocks_scored = 0
@@ -103,12 +106,34 @@ class BlockMaxIndex:
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
-                may_win_tie = (bounds[waiting] == scores[-1]) & (self._ids[waiting, 0] < ids[-1])
+                may_win_tie = (bounds[waiting] == scores[-1]) & (self._least_ids[waiting] < ids[-1])
                 waiting = waiting[(bounds[waiting] > scores[-1]) | may_win_tie]
             wave *= 4
         return ids, scores
 
 
+def _bisection_order(ids: np.ndarray, weights: np.ndarray, block_size: int) -> np.ndarray:
+    """Halve the rows along the direction in which they spread most, and so each half, down to single blocks.
+
+    All parts of one level are halved together. Equal vectors stay in id order. No result depends on this order.
+    """
+    points = weights.astype(float)
+    points = (points / max(np.abs(points).max(), 1)).astype(np.float32)
+    order, edges = np.argsort(ids), np.array([0, len(ids)])
+    guess = np.random.default_rng(0).standard_normal(points.shape[1], np.float32)
+    while (sizes := np.diff(edges)).max() > block_size:
+        starts, parts = edges[:-1], np.repeat(np.arange(len(sizes)), sizes)
+        centred = points[order]
+        centred -= (np.add.reduceat(centred, starts) / sizes[:, None].astype(np.float32))[parts]
+        along = np.einsum("ij,j->i", centred, guess)
+        for _ in range(_POWER_STEPS):
+            directions = np.add.reduceat(centred * np.sign(along)[:, None], starts)
+            along = np.einsum("ij,ij->i", centred, directions[parts])
+        order = order[np.lexsort((along, parts))]
+        edges = np.union1d(edges, starts + -(-sizes // block_size) // 2 * block_size)
+    return order
+
+
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     exact_type = "array<double>" if dict(rows.dtypes)["weights"] == "array<double>" else "array<long>"
     rows = rows.select(F.col(id_column).cast("long"), F.col("weights").cast(exact_type))

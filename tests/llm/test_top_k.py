@@ -66,6 +66,17 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     assert index.blocks_scored <= 25
 
 
+def test_clusters_are_found_although_their_ids_are_shuffled():
+    random_source = np.random.default_rng(0)
+    centres = random_source.integers(-100, 100, (50, 32))[random_source.integers(50, size=4003)]
+    weights = (centres + random_source.integers(-5, 5, centres.shape)).astype(float)
+    index = BlockMaxIndex(np.arange(len(weights)), weights, block_size=8)
+    for query in weights[:100]:
+        ids, _ = index.search(query, own_id=-1, k=10)
+        assert ids.tolist() == np.argsort(-(weights @ query), kind="stable")[:10].tolist()
+    assert index.blocks_scored / (100 * len(weights) / 8) < 0.15
+
+
 def test_equal_vectors_are_pruned_by_their_ids():
     index = BlockMaxIndex(np.arange(4000), np.ones((4000, 2)), block_size=8)
     assert index.search(np.ones(2), own_id=0, k=10)[0].tolist() == list(range(1, 11))
