@@ -11,6 +11,9 @@ from forgelake.session import fixed_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+BITMAP_WORDS = 1 << 20
+_WORD_BITS = 64
+
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of a few numbers per row for broadcast, unless it has too many rows.
@@ -34,6 +37,26 @@ def counted_join(rows: DataFrame, counted: DataFrame, on: Sequence[str], how: st
     return salted_join(rows, counted, on, how)
 
 
+def split_by_ids(rows: DataFrame, own_id: Column, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be in the one long column of the stored ``ids``, and the rest, without a shuffle of either.
+
+    The ids are broadcast as a hashed bitmap of at most ``BITMAP_WORDS`` rows. The fuller it is, the more rows fall
+    needlessly into the first part, and with more ids than bits all do.
+    """
+    if ids.count() > BITMAP_WORDS * _WORD_BITS:
+        return rows, rows.limit(0)
+
+    def place(number: Column) -> tuple[Column, Column]:
+        word = F.pmod(F.xxhash64(number), F.lit(BITMAP_WORDS))
+        return word, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(number), F.lit(_WORD_BITS)))
+
+    word, bit = place(ids[0])
+    bitmap = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = place(own_id)
+    is_marked = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken, name = {column.lower() for column in rows.columns}, "_work"

@@ -16,7 +16,7 @@ are used.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelake.llm.frames import counted_join, let, salted_join, unused_name
+from forgelake.llm.frames import counted_join, let, salted_join, split_by_ids, unused_name
 from forgelake.llm.suffix_array import in_rank_order, lcp_intervals, sort_suffixes
 from forgelake.sources.scratch import Scratch, materialize
 
@@ -60,7 +60,9 @@ def remove_repeated_lines(
         listed = (F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("line", "in_run"))
         deleted = materialize(copies.unionByName(boilerplate, allowMissingColumns=True).groupBy(_DOCUMENT).agg(*listed))
 
-    work = unused_name(documents)
+    touched, untouched = split_by_ids(documents, _document_key()["document"], deleted.select("document"))
+    unchanged = untouched.withColumn(column, F.array())
+    work = unused_name(unchanged)
     deleted = deleted.select(F.struct("*").alias(work))
     same_document = [key == F.col(work)[name] for name, key in _document_key().items()]
     lines = F.col(work)["lines"]
@@ -68,7 +70,8 @@ def remove_repeated_lines(
     in_runs = F.col(work)["in_runs"]
     runs = F.concat(_runs(in_runs, RUN), let(F.array_except(lines, in_runs), lambda others: _runs(others, BOILERPLATE)))
     runs = F.coalesce(F.sort_array(runs), F.array())
-    return documents.join(deleted, same_document, "left").withColumns({"text": text, column: runs}).drop(work)
+    shortened = touched.join(deleted, same_document, "left").withColumns({"text": text, column: runs}).drop(work)
+    return shortened.union(unchanged)
 
 
 def deduplicate_lines(documents: DataFrame, min_chars: int = 32, min_documents: int = 20) -> DataFrame:

@@ -108,5 +108,20 @@ def test_odd_rows_have_defined_results(spark):
     assert sorted(len(text) for (text,) in rows(remaining.where("doc_id = 8"), "text")) == [1, len(twins[0][1])]
 
 
+def test_only_the_texts_that_may_change_are_shuffled(spark):
+    frame = documents(spark, [(key, "text") for key in range(-100, 900)]).selectExpr("*", "1 as word", "2 as bits")
+    touched, untouched = frames.split_by_ids(frame, F.col("doc_id"), spark.range(-100, 900, 50))
+    assert rows(touched) == rows(frame.where("doc_id % 50 = 0"))
+    assert rows(untouched) == rows(frame.where("doc_id % 50 != 0"))
+
+
+@pytest.mark.parametrize("bitmap_words", [0, 1])
+def test_a_crowded_or_overfull_bitmap_changes_no_text(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(frames, "BITMAP_WORDS", bitmap_words)
+    records = [(key, f"own {key}" if key % 5 else f"own {key}\n{LONG_LINE}") for key in range(200)]
+    result = remove_repeated_lines(documents(spark, records)).toArrow().sort_by("doc_id").to_pylist()
+    assert [(row["text"], row["removed_runs"]) for row in result] == list(brute_force(records, 32).values())
+
+
 def test_no_documents_stay_none(spark):
     assert rows(remove_repeated_lines(documents(spark, []))) == []
