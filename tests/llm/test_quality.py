@@ -1,13 +1,18 @@
 """Word vectors against a plain loop, and the classifier on held-out rows. The junk texts are made up."""
 
+import math
 import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from forgelake.llm import queries
+from forgelake.llm.corpus import read_table
 from forgelake.llm.network import Network
 from forgelake.llm.quality import QualityModel
 from forgelake.llm.word_vectors import WordVectors, index_places
@@ -21,6 +26,28 @@ def labels(spark, records):
     return with_clashing_columns(literal_table(spark, records, "doc_id long, quality int"))
 
 
+def plain_features(texts, slots=1 << 16, dimensions=64):
+    """Per id, the pooled word vectors of its text, word by word."""
+
+    def slots_of(text):
+        found = regex.findall(r"[\p{L}\p{N}\p{M}]+|[^\s\p{L}\p{N}\p{M}]+", text)
+        return [xxh3_64_intdigest(word.encode("utf-32-le")) % slots for word in found]
+
+    def pooled(words):
+        size = math.log1p(len(words))
+        return [*vectors[words].mean(axis=0), *vectors[words].std(axis=0), size, size - math.log1p(len(set(words)))]
+
+    index_vectors, sums = np.zeros((2, slots, dimensions))
+    for places, sign in zip(index_places(slots, dimensions), (1, -1, 1, -1), strict=True):
+        index_vectors[np.arange(slots), places] += sign
+    worded = {key: slots_of(text) for key, text in texts.items()}
+    for words in worded.values():
+        for place, word in enumerate(words):
+            sums[word] += index_vectors[words[max(place - 2, 0) : place] + words[place + 1 : place + 3]].sum(axis=0)
+    vectors = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    return {key: np.array(pooled(words)) for key, words in worded.items()}
+
+
 def test_words_are_runs_of_one_kind_of_character():
     text = "Héllo,  wo2rld!! 語語 a\u0301"
     for verbatim, expected in ((True, "Héllo , wo2rld !! 語 語 a\u0301"), (False, "Héllo wo2rld 語 語 a\u0301")):
@@ -64,6 +91,20 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, corpus, databa
         assert np.mean(np.equal(verdicts, quality)) >= 0.9
 
 
+def test_every_score_is_that_of_a_plain_model_that_never_saw_a_held_out_label(spark, corpus, database):
+    def plain_score(pooled):
+        hidden = np.tanh((pooled - network.centre) / network.scale @ network.hidden_weights + network.hidden_bias)
+        return 1 / (1 + math.exp(-(hidden @ network.output_weights + network.output_bias[0]) / network.temperature))
+
+    features = plain_features(dict(database.sql("SELECT doc_id, text FROM documents").fetchall()))
+    truth = dict(database.sql("SELECT doc_id, quality FROM labels WHERE quality IS NOT NULL").fetchall())
+    drawn = rows(read_table(spark, corpus, "documents").select(F.xxhash64("doc_id", "text").alias("draw"), "doc_id"))
+    taught = [key for _, key in drawn if key in truth and zlib.crc32(b"%d" % key) % 4 != 2]
+    network = Network.fit(np.array([features[key] for key in taught]), np.array([truth[key] for key in taught], float))
+    expected = {key: plain_score(pooled) for key, pooled in features.items()}
+    assert dict(rows(queries.quality_scores(spark, corpus), "doc_id", "score")) == pytest.approx(expected, abs=1e-3)
+
+
 def test_odd_rows_teach_nothing_wrong_and_get_defined_scores(spark):
     dice = random.Random(2)
 
