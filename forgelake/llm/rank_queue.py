@@ -8,6 +8,7 @@ and one of a million bytes costs no more than as many bytes of short ones.
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,15 @@ class _Partners:
         return found
 
 
+class _Chain(NamedTuple):
+    """The linked list. A token lies at the position of its first byte, as does the rank of the pair that it begins."""
+
+    tokens: np.ndarray
+    pair_ranks: np.ndarray
+    preceding: np.ndarray
+    following: np.ndarray
+
+
 class MergeTable:
     """Which two tokens merge into which. A token's id is its rank, and any two whose bytes make up a token merge."""
 
@@ -122,7 +132,7 @@ class MergeTable:
         """The ids of each byte string, after merging its lowest-ranked pair, the leftmost on a tie, until none is left.
 
         All pairs of one rank are merged in one step. That is the same as one by one from the left, unless a merge
-        makes a pair of a lower rank; then only the first of each pre-token is merged, and the others wait again.
+        makes a pair of a lower rank, as it can in a pruned or renumbered vocabulary; then they are merged in turn.
         """
         offsets = offsets_of(pc.binary_length(pre_tokens).to_numpy())
         walls = offsets + np.arange(len(offsets))
@@ -131,6 +141,7 @@ class MergeTable:
         tokens, pair_ranks = self._byte_ids[symbols], self._byte_pair_ranks[symbols[:-1], symbols[1:]]
         positions = np.arange(len(tokens), dtype=np.int32)
         preceding, following = positions - 1, positions + 1
+        chain = _Chain(tokens, pair_ranks, preceding, following)
         queue, blank = RankQueue(self.size), np.full(self.size + 1, self.size, self._id_type)
         queue.push(pair_ranks, positions[:-1])
         for rank, entries in queue:
@@ -145,10 +156,10 @@ class MergeTable:
             (touching,) = (afters[:-1] == firsts[1:]).nonzero()
             doubled = self._on_right.ranks(rank, rank, blank) if len(touching) else self.size
             if min(to_left.min(), to_right.min(), doubled) < rank:
-                queue.push(pair_ranks[current], current)
-                _, leading = np.unique(walls.searchsorted(firsts), return_index=True)
-                firsts, afters, to_left, to_right = (part[leading] for part in (firsts, afters, to_left, to_right))
-            elif len(touching):
+                changed = np.unique(np.fromiter(self._merge_in_turn(chain, rank, current, blank), np.intp))
+                queue.push(pair_ranks[changed], changed)
+                continue
+            if len(touching):
                 to_right[touching], to_left[touching + 1] = doubled, self.size
 
             seconds = following[firsts]
@@ -160,6 +171,25 @@ class MergeTable:
         (remaining,) = (tokens < self.size).nonzero()
         return to_lists(tokens[remaining].astype(np.int32), remaining.searchsorted(walls))
 
+    def _merge_in_turn(self, chain: _Chain, rank: int, firsts: np.ndarray, blank: np.ndarray) -> Iterator[int]:
+        """Merge the pairs of the lowest bucket from left to right, and yield the positions of the pairs that result.
+
+        A lower rank can only appear beside the newest token. So that token grows until it has none on either side,
+        and the rest of the bucket need not be queued again.
+        """
+        tokens, pair_ranks, preceding, following = chain
+        for first in firsts.tolist():
+            while (merged := int(pair_ranks[first])) <= rank:
+                before, second = preceding[first], following[first]
+                after = following[second]
+                tokens[first], following[first], preceding[after] = merged, after, first
+                tokens[second] = pair_ranks[second] = self.size
+                pair_ranks[before] = self._on_left.ranks(merged, tokens[before], blank)
+                pair_ranks[first] = self._on_right.ranks(merged, tokens[after], blank)
+                yield from (before, first)
+                if pair_ranks[before] <= pair_ranks[first]:
+                    first = before
+
 
 def _without_overlaps(firsts: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Of each chain of pairs that overlap, as in a run of one letter, every other one from the left."""

@@ -88,6 +88,25 @@ def test_a_huge_pre_token_takes_each_rank_only_once(monkeypatch):
     assert taken == sorted(set(taken))
 
 
+@pytest.mark.parametrize(
+    ("tokens", "unit"),
+    [(["abc", "ab"], "abc"), (["cab", "ab"], "cab"), (["aaaa", "aa"], "a"), (["cabcc", "abcc", "abc", "ab"], "cabcc")],
+)
+def test_merges_that_lower_the_rank_do_not_queue_a_long_pre_token_again(monkeypatch, tokens, unit):
+    ranks = {token: rank for rank, token in enumerate([*SINGLE_BYTES, *map(str.encode, tokens)])}
+    taken, pop_lowest = [], RankBitmap.pop_lowest
+    monkeypatch.setattr(RankBitmap, "pop_lowest", lambda bitmap: taken.append(pop_lowest(bitmap)) or taken[-1])
+    assert_encoded_alike([unit * 3001], *both_encoders(ranks))
+    assert taken == sorted(set(taken))
+
+
+def test_a_real_vocabulary_with_shuffled_ranks_gives_the_ids_of_the_library(database):
+    tokens = list(read_ranks(RANKS_NAME))
+    random.Random(2).shuffle(tokens)
+    texts = [text or "" for (text,) in database.sql("SELECT text FROM documents").fetchall()]
+    assert_encoded_alike(texts, *both_encoders({token: rank for rank, token in enumerate(tokens)}))
+
+
 def test_the_query_digests_every_document(spark, corpus, database):
     expected = []
     for doc_id, text in database.sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall():
