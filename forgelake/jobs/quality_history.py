@@ -3,9 +3,12 @@
 The figures are partitioned like the events that they count. Those of the facts are kept per hour, the finest grain
 of any report, because distinct counts cannot be added up. Those of the replay coverage are kept per archive day and
 event day, because one event day's raw rows can arrive in any later file.
+
+A report shows the state of the last refresh. With ``current``, it also counts the days that have changed since, and
+stores nothing. So a reader gets the result of a full count for the cost of those days, without being a writer.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,10 +19,13 @@ from forgelake.functions.times import utc_day
 from forgelake.operators import merge, quality
 from forgelake.schemas import DETAIL_TABLES, EVENT_FACT, EVENT_RAW, DayPartition, TableSpec
 from forgelake.session import in_waves, run_concurrently
+from forgelake.sources.day_index import Bookmark
 from forgelake.sources.warehouse import Warehouse
 
 OPTIONAL_COLUMNS = ["type", *quality.DESCRIPTIVE_COLUMNS]
 
+_COUNTED = (EVENT_FACT, EVENT_RAW, *DETAIL_TABLES.values())
+_JOB = "quality_figures"
 _VOLUMES = ["event_count", "distinct_event_count", "developer_count", "repo_count"]
 _MISSING = {column: f"missing_{column}_count" for column in OPTIONAL_COLUMNS}
 _COVERAGE = ["raw_event_count", *(f"{spec.name}_count" for spec in DETAIL_TABLES.values())]
@@ -58,60 +64,62 @@ def refresh_quality(warehouse: Warehouse, days_per_wave: int = 180) -> Recount:
     the raw days that can share an id with a written day of a detail table. A day's figures are replaced and never
     added to, so a refresh that is repeated, or restarted after a crash, counts nothing twice.
     """
-    details, targets = DETAIL_TABLES.values(), [warehouse.table(FACT_FIGURES), warehouse.table(COVERAGE_FIGURES)]
+    targets = [warehouse.table(FACT_FIGURES), warehouse.table(COVERAGE_FIGURES)]
     for table in targets:
         table.recover()
     is_new = not all(table.exists() for table in targets)
-    bookmark = warehouse.bookmark("quality_figures", [EVENT_FACT, EVENT_RAW, *details], start_over=is_new)
-    fact_days = sorted(bookmark.changed_days(EVENT_FACT))
-    raw_days = sorted(bookmark.changed_days(EVENT_RAW) | bookmark.days_reached(EVENT_RAW, by=details))
+    bookmark = warehouse.bookmark(_JOB, _COUNTED, start_over=is_new)
 
-    def recount(spec: TableSpec, days: list[str], count: Callable[[Warehouse, Collection[str]], DataFrame]) -> None:
+    def recount(spec: TableSpec) -> list[str]:
+        days = sorted(_outdated_days(bookmark, spec))
         for wave in in_waves(days, days_per_wave):
-            warehouse.table(spec).overwrite(count(warehouse, wave), wave)
+            warehouse.table(spec).overwrite(_count(warehouse, spec, wave), wave)
         warehouse.table(spec).create()
+        return days
 
-    work = [(FACT_FIGURES, fact_days, _count_facts), (COVERAGE_FIGURES, raw_days, _count_coverage)]
-    run_concurrently(warehouse.spark, lambda part: recount(*part), work)
+    recounted = Recount(*run_concurrently(warehouse.spark, recount, [FACT_FIGURES, COVERAGE_FIGURES]))
     bookmark.advance()
-    return Recount(fact_days, raw_days)
+    return recounted
 
 
-def daily_history(warehouse: Warehouse) -> DataFrame:
+def daily_history(warehouse: Warehouse, current: bool = False) -> DataFrame:
     """Per UTC event ``day`` and ``check_name``: the rows that the check applies to, and those that fail it.
 
     A check named after a fact column counts its nulls. One named after a detail table counts the raw events of that
     table's type which it lacks, on whatever day.
     """
     sums = [F.sum(counter).alias(column) for column, counter in _MISSING.items()]
-    by_day = warehouse.read(FACT_FIGURES).groupBy(F.col("event_date").alias("day"))
+    by_day = _figures(warehouse, FACT_FIGURES, current).groupBy(F.col("event_date").alias("day"))
     nulls = by_day.agg(F.sum("event_count").alias("total_count"), *sums)
     of_own_table = [
         F.when(F.col("type") == event_type, F.struct(F.lit(spec.name).alias("name"), F.col(counter).alias("count")))
         for (event_type, spec), counter in zip(DETAIL_TABLES.items(), _COVERAGE[1:], strict=True)
     ]
     own, total = F.coalesce(*of_own_table), F.sum("raw_event_count")
-    by_table = warehouse.read(COVERAGE_FIGURES).groupBy("day", own["name"].alias("check_name"))
+    by_table = _figures(warehouse, COVERAGE_FIGURES, current).groupBy("day", own["name"].alias("check_name"))
     gaps = by_table.agg(total.alias("total_count"), (total - F.sum(own["count"])).alias("missing_count"))
     return gaps.unionByName(nulls.unpivot(["day", "total_count"], OPTIONAL_COLUMNS, "check_name", "missing_count"))
 
 
-def event_hourly_quality(warehouse: Warehouse) -> DataFrame:
-    """The like-named report of ``operators.quality``, as of the last refresh."""
+def event_hourly_quality(warehouse: Warehouse, current: bool = False) -> DataFrame:
+    """The like-named report of ``operators.quality``, as of the last refresh unless ``current``."""
     missing = [_MISSING[column] for column in quality.KEY_COLUMNS]
-    return warehouse.read(FACT_FIGURES).select("event_hour", *_VOLUMES, *missing).orderBy(F.desc("event_hour"))
+    hours = _figures(warehouse, FACT_FIGURES, current)
+    return hours.select("event_hour", *_VOLUMES, *missing).orderBy(F.desc("event_hour"))
 
 
-def event_field_null_rate(warehouse: Warehouse) -> DataFrame:
-    """The like-named report of ``operators.quality``, as of the last refresh."""
+def event_field_null_rate(warehouse: Warehouse, current: bool = False) -> DataFrame:
+    """The like-named report of ``operators.quality``, as of the last refresh unless ``current``."""
     sources = {"total_count": "event_count"} | _MISSING
-    sums = warehouse.read(FACT_FIGURES).agg(*(F.zeroifnull(F.sum(sources[name])).alias(name) for name in sources))
+    hours = _figures(warehouse, FACT_FIGURES, current)
+    sums = hours.agg(*(F.zeroifnull(F.sum(sources[name])).alias(name) for name in sources))
     return quality.null_rates(sums.unpivot("total_count", quality.DESCRIPTIVE_COLUMNS, "field_name", "null_count"))
 
 
-def event_detail_parse_coverage(warehouse: Warehouse) -> DataFrame:
-    """The like-named report of ``operators.quality``, as of the last refresh."""
-    sums = warehouse.read(COVERAGE_FIGURES).groupBy("type").agg(*(F.sum(name).alias(name) for name in _COVERAGE))
+def event_detail_parse_coverage(warehouse: Warehouse, current: bool = False) -> DataFrame:
+    """The like-named report of ``operators.quality``, as of the last refresh unless ``current``."""
+    by_type = _figures(warehouse, COVERAGE_FIGURES, current).groupBy("type")
+    sums = by_type.agg(*(F.sum(name).alias(name) for name in _COVERAGE))
     return sums.orderBy(F.desc("raw_event_count"), "type")
 
 
@@ -121,6 +129,26 @@ STORED_REPORTS = {
 }
 
 
+def _figures(warehouse: Warehouse, spec: TableSpec, current: bool) -> DataFrame:
+    table = warehouse.table(spec)
+    if not current:
+        return table.read()
+    days = set(warehouse.table(EVENT_FACT if spec is FACT_FIGURES else EVENT_RAW).partitions())
+    outdated = _outdated_days(warehouse.bookmark(_JOB, _COUNTED), spec) if table.exists() else days
+    counted = table.layout.placed(merge.conform(_count(warehouse, spec, outdated), spec))
+    return table.read(days - outdated).unionByName(counted)
+
+
+def _outdated_days(bookmark: Bookmark, spec: TableSpec) -> set[str]:
+    if spec is FACT_FIGURES:
+        return bookmark.changed_days(EVENT_FACT)
+    return bookmark.changed_days(EVENT_RAW) | bookmark.days_reached(EVENT_RAW, by=DETAIL_TABLES.values())
+
+
+def _count(warehouse: Warehouse, spec: TableSpec, days: Collection[str]) -> DataFrame:
+    return _count_facts(warehouse, days) if spec is FACT_FIGURES else _count_coverage(warehouse, days)
+
+
 def _count_facts(warehouse: Warehouse, days: Collection[str]) -> DataFrame:
     return quality.hourly_figures(warehouse.table(EVENT_FACT).read(days), OPTIONAL_COLUMNS)
 

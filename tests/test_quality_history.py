@@ -15,7 +15,7 @@ from forgelake.sources.working_copy import WorkingCopy
 from tests.samples import at, facts, rows, spoil, table
 
 
-def assert_equal_to_a_full_count(warehouse):
+def assert_equal_to_a_full_count(warehouse, current=False):
     events, details = warehouse.read(EVENT_FACT), {spec: warehouse.read(spec) for spec in DETAIL_TABLES.values()}
     counted = {
         "event_hourly_quality": quality.event_hourly_quality(events),
@@ -23,8 +23,8 @@ def assert_equal_to_a_full_count(warehouse):
         "event_detail_parse_coverage": quality.event_detail_parse_coverage(warehouse.read(EVENT_RAW), details),
     }
     for name, expected in counted.items():
-        report = history.STORED_REPORTS[name](warehouse)
-        assert all("_figures/" in path for path in report.inputFiles())
+        report = history.STORED_REPORTS[name](warehouse, current)
+        assert current or all("_figures/" in path for path in report.inputFiles())
         assert report.dtypes == expected.dtypes and report.toArrow().to_pylist() == expected.toArrow().to_pylist()
 
 
@@ -81,6 +81,29 @@ def test_a_refresh_reads_and_rewrites_only_the_changed_days(warehouse, store):
     assert set(Path(warehouse.root).glob("*/*=2024-01-01/**/*.parquet")) == of_first_day
 
 
+def test_current_reports_count_only_the_changed_days_and_store_nothing(warehouse, store):
+    def written():
+        return {path: path.stat().st_mtime_ns for path in Path(warehouse.root).rglob("*")}
+
+    events = [event(1, 0), event(100, 1), event(200, 2, language="Go"), event(300, 3)]
+    store(EVENT_RAW, *events)
+    store(EVENT_FACT, *events)
+    assert_equal_to_a_full_count(warehouse, current=True)
+    refresh_quality(warehouse)
+    store(EVENT_FACT, event(101, 1, language="C"))
+    store(WATCH_DETAIL, event(200, 2))
+    shutil.rmtree(Path(warehouse.root, "event_raw", "archive_date=2024-01-04"))
+
+    before, report = written(), history.daily_history(warehouse, current=True)
+    opened = [path for path in report.inputFiles() if "_figures/" not in path]
+    assert len(opened) == 4 and not any(day in path for path in opened for day in ("2024-01-01", "2024-01-04"))
+    assert_equal_to_a_full_count(warehouse, current=True)
+    shown = rows(report)
+    assert written() == before and shown != rows(history.daily_history(warehouse))
+    refresh_quality(warehouse)
+    assert shown == rows(history.daily_history(warehouse))
+
+
 def test_figures_follow_moved_and_purged_rows_and_a_restart_counts_nothing_twice(spark, warehouse, store, monkeypatch):
     store(EVENT_RAW, event(1, 0), event(2, 1))
     store(EVENT_FACT, event(1, 0), event(2, 1))
