@@ -8,19 +8,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.functions.hour_names import parse_hour
-from forgelake.jobs import compaction, evolve, quality_history, summaries, views
+from forgelake.jobs import compaction, evolve, indexing, quality_history, summaries, views
 from forgelake.jobs.backfill import backfill
 from forgelake.jobs.bootstrap import build_from_landing
 from forgelake.jobs.ingest import ingest, ingest_tolerantly
 from forgelake.jobs.repair import repair_facts
 from forgelake.jobs.reports import REPORTS, run_report
 from forgelake.jobs.schedule import scheduled_run
+from forgelake.jobs.trace import trace_events
 from forgelake.operators.manifest import HourSelection, hour_manifest
 from forgelake.operators.quality import constraint_violations
 from forgelake.schemas import ARCHIVE_LINES, CORE_TABLES, DETAIL_TABLES, INGEST_LOG, LIVE_EVENTS
 from forgelake.session import build_session
 from forgelake.sources import files
 from forgelake.sources.landing import Landing
+from forgelake.sources.literals import literal_table
 from forgelake.sources.snapshot import Snapshot
 from forgelake.sources.warehouse import Warehouse
 from forgelake.streaming.catalog import STREAMS, follow_warehouse
@@ -30,6 +32,7 @@ from forgelake.streaming.runner import table_stream
 
 SHOWN_ROWS = 200
 TABLES_BY_DAY = {spec.name: spec for spec in CORE_TABLES if spec.partition}
+INDEXED_TABLES = {spec.name: spec for spec in indexing.INDEXED_TABLES}
 
 Command = Callable[[Warehouse, Namespace], int | None]
 
@@ -91,8 +94,9 @@ def _compact(warehouse: Warehouse, options: Namespace) -> None:
 
 def _quality(warehouse: Warehouse, options: Namespace) -> None:
     """Count the changed days again, and answer a quality report from the stored figures."""
-    quality_history.refresh_quality(warehouse)
-    _present(quality_history.STORED_REPORTS[options.report](warehouse), options.output)
+    if not options.read_only:
+        quality_history.refresh_quality(warehouse)
+    _present(quality_history.STORED_REPORTS[options.report](warehouse, current=options.read_only), options.output)
 
 
 def _salvage(warehouse: Warehouse, options: Namespace) -> None:
@@ -127,12 +131,31 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _check(warehouse: Warehouse, _options: Namespace) -> int:
-    """Check keys, required columns, and that every detail row has its fact."""
+    """Check keys, required columns, that every detail row has its fact, and that the indexes find every id."""
     counts = constraint_violations({spec: warehouse.read(spec) for spec in CORE_TABLES})
     broken = counts.where("violation_count > 0").collect()
     for table_name, rule, count in broken:
         print(f"{table_name}: {count} x {rule}")
-    return 1 if broken else 0
+    missed = indexing.audit_indexes(warehouse).where("missed_count > 0").collect()
+    for table_name, day, _, count in sorted(missed):
+        print(f"{table_name}: the index misses {count} ids of {day}; run reindex")
+    return 1 if broken or missed else 0
+
+
+def _reindex(warehouse: Warehouse, options: Namespace) -> None:
+    """Index days anew after another tool has changed their files."""
+    tables = [INDEXED_TABLES[name] for name in dict.fromkeys(options.tables)]
+    for name, days in indexing.reindex(warehouse, tables, options.days).items():
+        print(f"{name}: {len(days)} days surveyed")
+
+
+def _trace(warehouse: Warehouse, options: Namespace) -> None:
+    """Look up events by id, and say how far each has come."""
+    if options.ids_from:
+        wanted = warehouse.spark.read.parquet(options.ids_from)
+    else:
+        wanted = literal_table(warehouse.spark, [(event_id,) for event_id in options.ids], "id bigint")
+    _present(trace_events(warehouse, wanted), options.output)
 
 
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
@@ -218,6 +241,14 @@ def _parser() -> ArgumentParser:
     compact.add_argument("--tables", nargs="+", choices=TABLES_BY_DAY, default=TABLES_BY_DAY)
     compact.add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES >> 20, metavar="N")
     quality.add_argument("--report", choices=quality_history.STORED_REPORTS, default="daily_history")
+    quality.add_argument("--read-only", action="store_true", help="count the changed days without storing them")
+
+    reindex, trace = command(_reindex), command(_trace)
+    reindex.add_argument("--tables", nargs="+", choices=INDEXED_TABLES, default=INDEXED_TABLES)
+    reindex.add_argument("--days", nargs="+", type=date.fromisoformat, metavar="DAY", help="default: all")
+    wanted = trace.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--ids", nargs="+", type=int, metavar="ID")
+    wanted.add_argument("--ids-from", metavar="PARQUET", help="a table of any size with the column id")
 
     publish, sql, report = command(_publish), command(_sql), command(_report)
     publish.add_argument("--database", help="also store the views in this database of the catalog")
@@ -225,7 +256,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     for subparser in (publish, sql, report):
         subparser.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="default: now")
-    for subparser in (sql, report, quality):
+    for subparser in (sql, report, quality, trace):
         subparser.add_argument("--output", metavar="FOLDER", help="write Parquet to this new folder, print nothing")
 
     follow, serve = command(_follow), command(_serve)

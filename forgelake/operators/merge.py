@@ -5,7 +5,7 @@ from functools import reduce
 from heapq import nlargest
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import utc_day
@@ -16,6 +16,7 @@ MAX_PUSHED_RANGES = 32
 
 # A day's events span a few blocks of this many bits.
 _NEIGHBOURHOOD_BITS, _NEIGHBOURHOODS = 24, 61
+_UNDATED_NEIGHBOURHOODS = 4093
 
 IdRange = tuple[int, int]
 
@@ -39,9 +40,9 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(columns)
 
 
-def id_neighbourhood(id_column: str) -> Column:
+def id_neighbourhood(id_column: str, groups: int = _NEIGHBOURHOODS) -> Column:
     """One of a few groups, which close ids share. Grouping by it gives a stray id a range of its own, most likely."""
-    return F.pmod(F.shiftright(id_column, _NEIGHBOURHOOD_BITS), F.lit(_NEIGHBOURHOODS))
+    return F.pmod(F.shiftright(id_column, _NEIGHBOURHOOD_BITS), F.lit(groups))
 
 
 def id_ranges(events: DataFrame, id_column: str = "id") -> list[IdRange]:
@@ -50,7 +51,15 @@ def id_ranges(events: DataFrame, id_column: str = "id") -> list[IdRange]:
     Ids rise roughly with time, so a few late events add a few narrow ranges instead of widening one range
     over all history. The ranges cover every id whether or not that order holds.
     """
-    groups = events.groupBy(utc_day(), id_neighbourhood(id_column))
+    return _id_bounds(events.groupBy(utc_day(), id_neighbourhood(id_column)), id_column)
+
+
+def undated_id_ranges(ids: DataFrame, id_column: str = "id") -> list[IdRange]:
+    """Ranges that together hold bare ids, a few thousand at most. Ids that lie far apart hardly ever share one."""
+    return _id_bounds(ids.groupBy(id_neighbourhood(id_column, _UNDATED_NEIGHBOURHOODS)), id_column)
+
+
+def _id_bounds(groups: GroupedData, id_column: str) -> list[IdRange]:
     bounds = groups.agg(F.min(id_column).alias("low"), F.max(id_column).alias("high"))
     return [(low, high) for low, high in bounds.select("low", "high").collect()]
 

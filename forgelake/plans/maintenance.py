@@ -9,6 +9,7 @@ from forgelake import schemas
 from forgelake.jobs import compaction, evolve, summaries
 from forgelake.jobs.backfill import OUTCOMES, backfill, replay_stored
 from forgelake.jobs.repair import repair_facts
+from forgelake.jobs.trace import trace_events
 from forgelake.operators import details, languages, quality, sketches
 from forgelake.operators.merge import stack
 from forgelake.plans.defaults import LOAD_TIME
@@ -182,6 +183,13 @@ def approx_rolling_developers(spark: SparkSession, folder: str, location: str |
     return sketches.rolling_developers(daily)
 
 
+def trace_polled_events(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Store the event tables by day, and look up how far each event of the live feed has come in them."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = WorkingCopy(snapshot, [*_EVENT_TABLES, *schemas.DETAIL_TABLES.values()], location, in_place=())
+    return trace_events(warehouse, snapshot.read(schemas.LIVE_EVENTS)).drop("refusal")
+
+
 def refresh_hourly_summary(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store the hourly summary, then correct the hours that the landed files add events to."""
     snapshot = Snapshot(spark, folder)

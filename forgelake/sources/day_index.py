@@ -5,7 +5,7 @@ can hold its ids before any file is listed, and lets a recurring job see which d
 
 It is one small JSON file per table, and only ever errs towards more work. A write widens a day's ranges before its
 rows appear, and a day that the file does not describe may hold any id and counts as changed. So the file may be lost
-at any time; the table's next writer rebuilds it. It has to be taken away after another tool has changed a day.
+at any time; the table's next writer rebuilds it. A day that another tool has changed needs ``jobs.indexing``.
 """
 
 import json
@@ -63,7 +63,7 @@ class DayIndex:
         """Note a write to some days: first before it begins, and again when it is ``finished``."""
         if ranges:
             revision = uuid4().hex if finished else None
-            written = {name: (own, revision) for name, own in ranges.items()}
+            written = {name: (bridged(own, RANGES_PER_DAY), revision) for name, own in ranges.items()}
             files.write_json(self._spark, self._path, _read_hints(self._spark, self._path) | written)
 
 

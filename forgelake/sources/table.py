@@ -154,8 +154,20 @@ class StoredTable:
             if files.exists(self.spark, files.child(self._staging, name, _READY)):
                 self._publish(files.child(self._staging, name))
         if self.index and (unknown := self.index.unknown_days()):
-            found = self._extents(self._stored_rows(unknown))
-            self.index.record({day: found.get(day, []) for day in unknown}, finished=True)
+            self._index_days(unknown)
+
+    def reindex(self, days: Collection[str] | None = None) -> list[str]:
+        """Index some days anew from their files, by default all, and return those of them that exist."""
+        self.recover()
+        present = [day for day in self.partitions() if days is None or day in days]
+        if present:
+            self._index_days(present)
+        return present
+
+    def _index_days(self, days: Collection[str]) -> None:
+        found = self._extents(self._stored_rows(days))
+        self.catalog_tables.add_days(days)
+        self.index.record({day: found.get(day, []) for day in days}, finished=True)
 
     def _insert_missing(self, rows: DataFrame, check_parents: bool) -> None:
         self.recover()
