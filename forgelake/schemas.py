@@ -187,3 +187,8 @@ ARCHIVE_LINES = TableSpec(
     "file_name string not null, line_no bigint not null, line string not null",
     key=("file_name", "line_no"),
 )
+
+
+def tables_referring_to(parent: TableSpec) -> list[TableSpec]:
+    """Tables are told by name, since one that has gained columns is still the same."""
+    return [spec for spec in CORE_TABLES if spec.references and spec.references.name == parent.name]

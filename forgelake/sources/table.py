@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from forgelake.operators import merge
 from forgelake.operators.merge import IdRange
-from forgelake.schemas import TableSpec
+from forgelake.schemas import TableSpec, tables_referring_to
 from forgelake.session import run_concurrently, whole_file_session
 from forgelake.sources import files
 from forgelake.sources.catalog import CatalogTables, file_relation
@@ -37,7 +37,10 @@ class ConstraintError(ValueError):
 
 
 class StoredTable:
-    """The ``parent`` is the table that the spec ``references``. Every write refuses rows whose key it lacks."""
+    """The ``parent`` is the table that the spec ``references``. Every write refuses rows whose key it lacks.
+
+    In turn, no write may take a key away that a row of a detail table refers to.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, parent: "StoredTable | None" = None):
         self.spark = spark
@@ -47,6 +50,7 @@ class StoredTable:
         self.catalog_tables = CatalogTables(spark, files.child(root, "_catalog", f"{spec.name}.json"), spec, self.path)
         index_file = files.child(root, "_index", f"{spec.name}.json")
         self.index = DayIndex(spark, index_file, self.partitions) if self.layout.rows_can_move else None
+        self._root = root
         self._parent = parent
         self._staging = files.child(root, "_staging", spec.name)
         self._key = list(spec.key)
@@ -124,7 +128,8 @@ class StoredTable:
         if arriving or replaced:
             kept = self._stored_rows(replaced)
             kept = kept if remove is None else merge.match_keys(kept, remove, self._key, "left_anti")
-            self._store(merge.upsert(kept, incoming, self._key), replaced, arriving, check_parents=False)
+            merged = merge.upsert(kept, incoming, self._key)
+            self._store(merged, replaced, arriving, check_parents=False, check_children=remove is not None)
         return counts
 
     def overwrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
@@ -232,6 +237,18 @@ class StoredTable:
         if are_present:
             raise ConstraintError(f"rows for {self.spec.name} have a key that {self._parent.spec.name} lacks")
 
+    def _refuse_lost_parents(self, staged_rows: DataFrame, replaced: Collection[str]) -> None:
+        """Only keys are compared, and the referring tables are opened only near those that would go."""
+        children = [StoredTable(self.spark, self._root, spec) for spec in tables_referring_to(self.spec)]
+        if not any(child.exists() for child in children):
+            return
+        lost = merge.absent_from(staged_rows, self._stored_rows(replaced).select(self._key), self._key[0])
+        ranges = merge.undated_id_ranges(lost, self._key[0])
+        for child in children if ranges else ():
+            referring = child.near(ranges).select(*child.spec.key).toDF(*self._key)
+            if not referring.join(lost.hint("merge"), self._key, "left_semi").isEmpty():
+                raise ConstraintError(f"{self.spec.name} would lose a key that {child.spec.name} refers to")
+
     def _store(
         self,
         rows: DataFrame,
@@ -240,6 +257,7 @@ class StoredTable:
         *,
         replace_touched: bool = False,
         check_parents: bool = True,
+        check_children: bool = True,
     ) -> None:
         """Stage ``rows`` as the whole content of the ``replaced`` partitions, and as additions to all others.
 
@@ -250,6 +268,8 @@ class StoredTable:
             written, ranges = self.layout.partitions(self.spark, staged), {}
             replaced = {*replaced, *(written if replace_touched else ())}
             replaced = replaced and replaced.intersection(self.partitions())
+            if self.index and replaced and check_children:
+                self._refuse_lost_parents(self.layout.read(self.spark, staged, rows.schema, written), replaced)
             if self.index and (written or replaced):
                 if extents is None or (check_parents and self._parent):
                     extents = self._survey(self.layout.read(self.spark, staged, rows.schema), check_parents)
