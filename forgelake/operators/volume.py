@@ -1,7 +1,9 @@
 """Event volume by time and by dashboard filter."""
 
+import math
+from collections.abc import Iterable
 from datetime import datetime
-from itertools import product
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ from forgelake.operators.skew import top_per_group
 
 FEED_FILTERS = ("language", "type", "repo_id", "actor_id")
 
+CUBE_EVENTS_PER_TASK = 200_000
+"""The cube has a sorting task for so many events, which bounds a task's memory however large the table is."""
+
 # The cube's filters, and the flags that tell "any value" from a real null.
 _CUBE_FILTERS = {"day": "all_days", "type": "all_types", "language": "all_languages"}
 
@@ -37,9 +42,11 @@ def filter_cube(facts: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:
     """Exact key figures for every combination of the day, event type and language filters.
 
     ``cube`` with two distinct counts would shuffle up to 24 copies of each event. Here events are first
-    reduced to the cells that each developer and repository appears in. Those are partitioned by that
-    entity, so that its eight coarser cells are de-duplicated without a further shuffle.
+    reduced to the cells that each developer and repository visits. Of an entity's visits within a coarser cell,
+    exactly one is marked, so distinct counts become counts of marks. Tasks only sort the visits they are sent, and
+    keep one counter per cell instead of one per cell and entity. The facts are counted right away, to size the tasks.
     """
+    tasks = max(math.ceil(facts.count() / CUBE_EVENTS_PER_TASK), facts.sparkSession.sparkContext.defaultParallelism)
     visits = (
         facts.select(
             local_day(zone=zone).alias("day"),
@@ -47,31 +54,57 @@ def filter_cube(facts: DataFrame, zone: str = DASHBOARD_ZONE) -> DataFrame:
             "language",
             F.stack(F.lit(2), F.lit(True), "actor_id", F.lit(False), "repo_id").alias("is_developer", "entity_id"),
         )
-        .groupBy(*_CUBE_FILTERS, "is_developer", "entity_id")
+        # An aggregation that spills sorts by its keys, which is fastest if the first one tells most rows apart.
+        .groupBy("entity_id", "is_developer", *_CUBE_FILTERS)
         .agg(row_count("events"))
-        .repartition("is_developer", "entity_id")
+        .repartition(tasks, "entity_id", "is_developer")
     )
-    flags = list(_CUBE_FILTERS.values())
     settings = [
-        F.struct(*(F.lit(is_off).alias(flag) for flag, is_off in zip(flags, setting, strict=True)))
-        for setting in product([False, True], repeat=len(flags))
+        F.struct(
+            *(F.lit(name not in chosen).alias(flag) for name, flag in _CUBE_FILTERS.items()),
+            F.col(_first_by(chosen)).alias("is_first"),
+        )
+        for size in range(len(_CUBE_FILTERS) + 1)
+        for chosen in combinations(_CUBE_FILTERS, size)
     ]
-    cell = [*_CUBE_FILTERS, *flags]
-    is_developer = F.col("is_developer")
+    is_developer, is_counted = F.col("is_developer"), F.col("is_first") & known("entity_id")
     return (
-        visits.select("*", F.inline(F.array(*settings)))
+        _mark_first_visits(visits)
+        .select("*", F.inline(F.array(*settings)))
         .withColumns({name: F.when(~F.col(flag), F.col(name)) for name, flag in _CUBE_FILTERS.items()})
-        .groupBy(*cell, "is_developer", "entity_id")
-        .agg(F.sum("events").alias("events"))
-        .groupBy(cell)
+        .groupBy(*_CUBE_FILTERS, *_CUBE_FILTERS.values())
         .agg(
             F.sum(F.when(is_developer, F.col("events"))).alias("event_count"),
-            F.count_if(is_developer & known("entity_id")).alias("developer_count"),
-            F.count_if(~is_developer & known("entity_id")).alias("repo_count"),
+            F.count_if(is_developer & is_counted).alias("developer_count"),
+            F.count_if(~is_developer & is_counted).alias("repo_count"),
         )
     )
 
 
+def _mark_first_visits(visits: DataFrame) -> DataFrame:
+    """Add a flag per subset of the filters, true on one of an entity's visits that agree in those filters.
+
+    A sort serves every subset that its order starts with, so three sorts serve all.
+    """
+    marked = visits.withColumn(_first_by(_CUBE_FILTERS), F.lit(True))
+    for major, minor in (("day", "type"), ("type", "language"), ("language", "day")):
+        in_order = Window.partitionBy("entity_id", "is_developer").orderBy(major, minor)
+        changes = {name: ~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in (major, minor)}
+        starts = F.row_number().over(in_order) == 1
+        marked = marked.withColumns(
+            {
+                _first_by([]): starts,
+                _first_by([major]): starts | changes[major],
+                _first_by([major, minor]): starts | changes[major] | changes[minor],
+            }
+        )
+    return marked
+
+
+def _first_by(filters: Iterable[str]) -> str:
+    return "_".join(["first", *sorted(filters)])
+
+
 def filtered_feeds(facts: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """The newest events for every language, event type, repository and developer."""
 
