@@ -77,17 +77,30 @@ def replay_stored(
     return tally
 
 
-def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime) -> Tally:
+def look_up_facts(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """The ``id``, ``type`` and ``archive_hour`` of raw events, and whether each ``has_fact``. No JSON is read."""
+    facts = warehouse.table(EVENT_FACT).near(merge.id_ranges(raw)).select("id", F.lit(True).alias("has_fact"))
+    return raw.select("id", "type", "archive_hour").join(facts.hint("merge"), "id", "left").fillna(False, "has_fact")
+
+
+def replay(
+    warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime, looked_up: DataFrame | None = None
+) -> Tally:
     """Upsert the given raw events into their detail tables.
 
     An event without a fact, or with a value that cannot be stored, goes to the table of refused events
     instead, and leaves that table once a later replay accepts it.
+
+    The fact table is searched once for all types. A caller that has just stored ``look_up_facts`` of these events,
+    or of more, passes that as ``looked_up``.
     """
     spark = warehouse.spark
     raw = of_types(raw, types)
     accepted = F.isnull("refusal")
     with Scratch(spark) as scratch:
-        orphans = merge.absent_from(warehouse.table(EVENT_FACT).near(merge.id_ranges(raw)), raw.select("id"), "id")
+        if looked_up is None:
+            looked_up = scratch.table(look_up_facts(warehouse, raw))
+        orphans = of_types(looked_up, types).where(~F.col("has_fact"))
         orphans = scratch.table(orphans.select(F.col("id").alias("event_id"), F.lit(True).alias("is_orphan")))
 
         def extract(event_type: str) -> DataFrame:
@@ -101,7 +114,8 @@ def replay(warehouse: Warehouse, raw: DataFrame, types: list[str], now: datetime
 
         def store(event_type: str) -> Tally:
             table = warehouse.table(DETAIL_TABLES[event_type])
-            counts = table.upsert(extracted[event_type].where(accepted), count_by=["archive_hour"]).items()
+            rows, facts = extracted[event_type].where(accepted), of_types(looked_up, [event_type]).where("has_fact")
+            counts = table.upsert(rows, count_by=["archive_hour"], parent_keys=facts.select("id")).items()
             return Counter({(event_type, hour, UPDATED if replaced else INSERTED): n for (hour, replaced), n in counts})
 
         def set_aside() -> Tally:

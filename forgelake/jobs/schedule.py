@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.functions.times import as_utc, now_or
-from forgelake.jobs.backfill import DAYS_PER_WAVE, OUTCOMES, replay
+from forgelake.jobs.backfill import DAYS_PER_WAVE, OUTCOMES, look_up_facts, replay
 from forgelake.jobs.ingest import LoadReport, ingest
-from forgelake.operators import merge
 from forgelake.operators.manifest import HourSelection
 from forgelake.operators.periods import at_times
 from forgelake.schemas import DETAIL_TABLES, EVENT_FACT, EVENT_RAW, REPLAYED_HOURS
 from forgelake.session import in_waves
 from forgelake.sources.landing import Landing
 from forgelake.sources.literals import literal_table
+from forgelake.sources.scratch import Scratch
 from forgelake.sources.warehouse import Warehouse
 
 
@@ -74,24 +74,26 @@ def replay_due(warehouse: Warehouse, clock: datetime | None = None, days_per_wav
     replayed = []
     for days in in_waves(sorted(written | (reached & awaiting_facts)), days_per_wave):
         raw = warehouse.table(EVENT_RAW).read(days)
-        if due := _take_census(warehouse, raw) - known:
-            rows = _replay_hours(warehouse, raw, due, now_or(clock))
-            record.append(literal_table(warehouse.spark, rows, REPLAYED_HOURS.schema))
-            replayed += rows
+        with Scratch(warehouse.spark) as scratch:
+            looked_up = scratch.table(look_up_facts(warehouse, raw))
+            if due := _take_census(looked_up) - known:
+                rows = _replay_hours(warehouse, raw, looked_up, due, now_or(clock))
+                record.append(literal_table(warehouse.spark, rows, REPLAYED_HOURS.schema))
+                replayed += rows
     bookmark.advance()
     return replayed
 
 
-def _take_census(warehouse: Warehouse, raw: DataFrame) -> set[Census]:
-    """Only ids and times are read, no JSON."""
-    facts = warehouse.table(EVENT_FACT).near(merge.id_ranges(raw)).select("id", F.lit(True).alias("has_fact"))
-    hours = raw.select("id", "archive_hour").join(facts.hint("merge"), "id", "left").groupBy("archive_hour")
-    return _censuses(hours.agg(F.count("*"), F.count("has_fact"), F.bit_xor(F.xxhash64("id"))).toDF(*Census._fields))
+def _take_census(looked_up: DataFrame) -> set[Census]:
+    hours = looked_up.groupBy("archive_hour")
+    return _censuses(hours.agg(F.count("*"), F.count_if("has_fact"), F.bit_xor(F.xxhash64("id"))).toDF(*Census._fields))
 
 
-def _replay_hours(warehouse: Warehouse, raw: DataFrame, due: Collection[Census], now: datetime) -> list[tuple]:
+def _replay_hours(
+    warehouse: Warehouse, raw: DataFrame, looked_up: DataFrame, due: Collection[Census], now: datetime
+) -> list[tuple]:
     chosen, counts = raw.where(at_times("archive_hour", [hour.archive_hour for hour in due])), Counter()
-    for (_, archive_hour, outcome), count in replay(warehouse, chosen, list(DETAIL_TABLES), now).items():
+    for (_, archive_hour, outcome), count in replay(warehouse, chosen, list(DETAIL_TABLES), now, looked_up).items():
         counts[archive_hour, outcome] += count
     return [(*hour, *(counts[hour.archive_hour, outcome] for outcome in OUTCOMES), now) for hour in sorted(due)]
 

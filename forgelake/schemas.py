@@ -53,6 +53,8 @@ class TableSpec:
     """The table that must have a row with the key of each row here."""
     is_journal: bool = False
     """Whether rows are replaced by appending newer ones, which suits a small table that is read while it changes."""
+    row_group_bytes: int | None = None
+    """One task reads a whole row group, so rows that are costly to process need far smaller ones than Parquet's."""
 
     @cached_property
     def schema(self) -> StructType:
@@ -89,6 +91,7 @@ EVENT_RAW = TableSpec(
     key=("id",),
     partition=BY_ARCHIVE_DATE,
     split_by_type=True,
+    row_group_bytes=2 << 20,
 )
 
 EVENT_FACT = TableSpec(

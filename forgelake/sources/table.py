@@ -106,7 +106,13 @@ class StoredTable:
         """``insert_missing`` for rows that were stored elsewhere, which are taken over even if they have no parent."""
         self._insert_missing(rows, check_parents=False)
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None, count_by: Sequence[str] = ()) -> Counter[tuple]:
+    def upsert(
+        self,
+        rows: DataFrame,
+        remove: DataFrame | None = None,
+        count_by: Sequence[str] = (),
+        parent_keys: DataFrame | None = None,
+    ) -> Counter[tuple]:
         """Replace or add ``rows`` by key. After a crash and the next ``recover``, all of it is stored or none.
 
         A table with an index rewrites only the days that hold one of the keys, and adds new files to the others. It
@@ -115,6 +121,9 @@ class StoredTable:
 
         ``remove`` names further rows to take out, by their key and the column that decides their partition.
         Both inputs are read more than once, so they should be cheap or already stored.
+
+        ``parent_keys`` lets several writes share one search of the parent table. It must hold only keys that were just
+        found there, and a row with any other key is refused.
         """
         self.recover()
         incoming = self._storable(rows)
@@ -122,7 +131,7 @@ class StoredTable:
         leaving = self._extents(self.layout.placed(remove)) if remove is not None and self.exists() else {}
         if self.index:
             remove = remove if leaving and self.index.days_with(_ranges(leaving)) else None
-            replaced, counts = self._match(rows, remove, arriving, leaving, count_by)
+            replaced, counts = self._match(rows, remove, arriving, leaving, count_by, parent_keys)
         else:
             replaced, counts = {*arriving, *leaving}.intersection(self.partitions()), Counter()
         if arriving or replaced:
@@ -201,7 +210,13 @@ class StoredTable:
         return self.near(_ranges(extents)) if self.index else self.read(extents)
 
     def _match(
-        self, rows: DataFrame, remove: DataFrame | None, arriving: Extents, leaving: Extents, count_by: Sequence[str]
+        self,
+        rows: DataFrame,
+        remove: DataFrame | None,
+        arriving: Extents,
+        leaving: Extents,
+        count_by: Sequence[str],
+        parent_keys: DataFrame | None,
     ) -> tuple[set[str], Counter[tuple]]:
         """The days that hold a key of the change, and its counts. The same shuffle of keys checks both constraints."""
         replaced, counts, partition = set(), Counter(), self.layout.column
@@ -215,7 +230,8 @@ class StoredTable:
         if remove is not None:
             sightings.append(remove.select(*self._key, F.lit(0).alias("_copies")))
         if self._parent:
-            sightings.append(self._parent_keys(arriving).withColumn("_has_parent", F.lit(True)))
+            parents = self._parent_keys(arriving) if parent_keys is None else parent_keys.toDF(*self._key)
+            sightings.append(parents.withColumn("_has_parent", F.lit(True)))
         seen = [F.max(column).alias(column) for column in (partition, "_has_parent", *count_by)]
         per_key = merge.stack(sightings).groupBy(self._key).agg(F.sum("_copies").alias("_copies"), *seen)
         kinds = per_key.where(F.isnotnull("_copies")).groupBy(self.layout.spelled(), "_has_parent", *count_by)
@@ -350,6 +366,8 @@ class StoredTable:
             "mapreduce.job.application.attempt.id": randbits(30),
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
         }
+        if self.spec.row_group_bytes:
+            options["parquet.block.size"] = self.spec.row_group_bytes
         return rows.sortWithinPartitions(*folders, *self._key).write.partitionBy(folders).options(**options)
 
 

@@ -8,7 +8,7 @@ import pytest
 from forgelake.jobs import schedule
 from forgelake.jobs.backfill import backfill
 from forgelake.jobs.repair import repair_facts
-from forgelake.schemas import EVENT_FACT, EVENT_RAW, REFUSED_EVENTS, REPLAYED_HOURS, WATCH, WATCH_DETAIL
+from forgelake.schemas import DETAIL_TABLES, EVENT_FACT, EVENT_RAW, REFUSED_EVENTS, REPLAYED_HOURS, WATCH, WATCH_DETAIL
 from forgelake.sources.day_index import Bookmark
 from forgelake.sources.journal import Journal
 from forgelake.sources.table import StoredTable
@@ -69,6 +69,24 @@ def test_a_run_leaves_files_that_land_after_its_clock_and_passes_over_failed_hou
     assert run(at(3)) == [(at(2), 1, 1, 0, 0)]
 
 
+@pytest.mark.parametrize("job", [schedule.replay_due, backfill])
+def test_a_replay_searches_the_fact_table_once_for_all_types(spark, warehouse, monkeypatch, job):
+    history = [stored_raw(n, 0, event_type) for n, event_type in enumerate([*DETAIL_TABLES, WATCH])]
+    warehouse.table(EVENT_RAW).append(table(spark, EVENT_RAW, history))
+    warehouse.table(EVENT_FACT).append(facts(spark, history[:-1]))
+    searched, near = [], StoredTable.near
+
+    def noting_the_table(stored, ranges):
+        searched.append(stored.spec)
+        return near(stored, ranges)
+
+    monkeypatch.setattr(StoredTable, "near", noting_the_table)
+    job(warehouse)
+    assert searched.count(EVENT_FACT) == 1
+    assert [rows(warehouse.read(spec), "event_id") for spec in DETAIL_TABLES.values()] == [[(n,)] for n in range(5)]
+    assert rows(warehouse.read(REFUSED_EVENTS), "event_id", "reason") == [(5, "missing_fact")]
+
+
 @pytest.mark.parametrize(
     ("owner", "step", "spec", "left_to_do"),
     [

@@ -1,14 +1,16 @@
 """Stored tables: keys, upserts, and what is left after a crash."""
 
+import random
 import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgelake.operators import merge
-from forgelake.schemas import CORE_TABLES, EVENT_FACT, INGEST_LOG, WATCH_DETAIL
+from forgelake.schemas import CORE_TABLES, EVENT_FACT, EVENT_RAW, INGEST_LOG, WATCH_DETAIL
 from forgelake.sources.literals import literal_table
 from forgelake.sources.scratch import Scratch, shared_folder
 from forgelake.sources.snapshot import Snapshot
@@ -80,6 +82,23 @@ def test_every_write_refuses_a_detail_row_without_a_fact(spark, warehouse, store
     assert content(stored)[-1] == (10, 3, "stored elsewhere")
 
 
+def test_an_upsert_refuses_a_row_that_is_not_among_the_facts_found_for_it(spark, warehouse, stored):
+    before, found = content(stored), warehouse.read(EVENT_FACT).select("id")
+    with pytest.raises(ConstraintError, match="a key that event_fact lacks"):
+        stored.upsert(watches(spark, (9, 3, "has a fact"), (10, 3, "has none")), parent_keys=found)
+    stored.upsert(watches(spark, (8, 3, "has a fact")), parent_keys=found)
+    assert content(stored) == [*before, (8, 3, "has a fact")]
+
+
+def test_several_tasks_share_the_raw_json_of_one_day_and_type(spark, warehouse, settings):
+    # The texts are made up, and random so that they hardly compress.
+    noise, raw = random.Random(1), warehouse.table(EVENT_RAW)
+    raw.append(table(spark, EVENT_RAW, [{"raw_event": noise.randbytes(1000).hex()} for _ in range(5000)]))
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    assert len(data_files(raw)) == 1
+    assert raw.read().select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_journal_shows_the_latest_row_of_a_key_and_spoils_no_earlier_reader(spark, warehouse):
     def note(status, *hours):
         log.append(table(spark, INGEST_LOG, [{"archive_hour": at(hour), "status": status} for hour in hours]))
